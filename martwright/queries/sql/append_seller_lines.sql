@@ -1,0 +1 @@
+SELECT * FROM {read_sellers}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (amount) FROM {floor_checks}

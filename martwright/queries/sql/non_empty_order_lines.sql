@@ -1,0 +1,3 @@
+SELECT * FROM {text_orders}
+WHERE coalesce(order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+               order_delivered_customer_date, order_estimated_delivery_date) IS NOT NULL

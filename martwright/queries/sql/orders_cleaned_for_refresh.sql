@@ -1,0 +1 @@
+SELECT * FROM {tidied_orders}

@@ -1,0 +1,4 @@
+SELECT table_name, column_name, count(*) FILTER (is_null) AS null_count,
+       (10 * {mean_in_cents(10 * is_null::INT)})::DECIMAL(4, 1) AS null_pct
+FROM (SELECT *, cell IS NULL AS is_null FROM {raw_cells} WHERE line_no IS NOT NULL)
+GROUP BY ALL HAVING null_count > 0

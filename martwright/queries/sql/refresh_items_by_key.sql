@@ -1,0 +1,3 @@
+SELECT lines.* EXCLUDE (line_no, landed_at), run_number
+FROM {lines_order_items} AS lines JOIN {refresh_runs} ON landed_at <= run_time
+QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY run_number, line_no) = 1

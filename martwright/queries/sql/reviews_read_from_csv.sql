@@ -1,0 +1 @@
+SELECT * EXCLUDE (line_no) FROM {text_order_reviews}

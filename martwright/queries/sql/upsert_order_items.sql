@@ -1,0 +1 @@
+SELECT * EXCLUDE (landed_at) FROM {current_order_items}

@@ -1,0 +1,2 @@
+SELECT geolocation_zip_code_prefix AS zip_code_prefix, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+FROM {staged_geolocation} GROUP BY ALL

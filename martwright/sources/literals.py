@@ -1,0 +1,18 @@
+"""Small tables made in Python: job reports, state rows and settings."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of a few rows with the DDL schema `columns`.
+
+    Going through Arrow gives a local relation, whereas a plain list would start a Python worker per core.
+    """
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

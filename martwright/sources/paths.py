@@ -1,0 +1,31 @@
+"""Locations on any file system that Spark can reach: local paths, HDFS or object stores."""
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, name: str) -> str:
+    """The location of `name` inside a folder."""
+    return f"{str(folder).rstrip('/')}/{name}"
+
+
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a file, or a folder with more in it than the leftovers of a failed write."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return False
+    entries = file_system.listStatus(path)
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
+def make_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder that does not exist yet, and have it removed when the application ends."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

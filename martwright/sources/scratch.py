@@ -1,0 +1,59 @@
+"""Intermediate results that outlive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from martwright.sources.paths import child, make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on the cluster's shared storage, which lasts until the application ends."""
+    folder = child(_shared_folder(spark), f"martwright-{uuid.uuid4().hex}")
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    A Parquet table is used rather than an RDD checkpoint: it is compressed, later steps read only the
+    columns they need, and the planner learns its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """As `materialize`, and evaluate aggregates over the rows while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
+    return context.getCheckpointDir()
