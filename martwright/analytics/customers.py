@@ -12,10 +12,9 @@ from martwright.models.marts import revenue_per_order
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import distribution
+from martwright.schema import PERSON
 from martwright.sources.scratch import materialize, materialize_and_measure
 
-PERSON = "customer_unique_id"
-
 
 def lifetime_values(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Accounts, orders and spending of each person, from current rows."""

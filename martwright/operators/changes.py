@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordered import SplitWindow
 from martwright.schema import LANDED_AT, LINE_NO
+from martwright.sources.scratch import materialize
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def version_history(lines: DataFrame, key: Sequence[str], tracked: Sequence[str]
     states = lines.dropna(subset=list(key)).select(*key, *tracked, LANDED_AT, LINE_NO).distinct()
     states = window.split(states).withColumn("state", F.struct(*tracked))
     starts = window.with_previous(states, "state", "before").where("NOT (state <=> before)")
-    numbered = window.with_running_sum(starts.withColumn("one", F.lit(1)), "one", "version_no", "versions")
+    numbered = window.with_row_number(materialize(starts.drop("state", "before")), "version_no")
     return window.with_next(numbered, LANDED_AT, "valid_to").selectExpr(
         *key, "int(version_no) AS version_no", *tracked, f"{LANDED_AT} AS valid_from", "valid_to"
     )

@@ -48,6 +48,13 @@ class SplitWindow:
         }
         return self._carry(rows, F.sum(value), carried).withColumns(sums).drop(*carried)
 
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position in its group, from 1."""
+        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
+        carried = {"_earlier": F.sum("_summary").over(earlier)}
+        position = or_zero("_earlier") + F.row_number().over(self._within_range())
+        return self._carry(rows, F.count("*"), carried).withColumn(name, position).drop(*carried)
+
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the non-null `value` of the row before, null for the first row of a group."""
         return self._with_neighbour(rows, value, name, F.max_by(value, F.struct(*self.order_by)), 1)

@@ -11,6 +11,7 @@ from martwright.queries import (
     drilldowns,
     estimates,
     inbox,
+    predictions,
     quality,
     refresh,
     reports,
@@ -30,6 +31,7 @@ _TOPICS = (
     drilldowns,
     reports,
     estimates,
+    predictions,
     streams,
 )
 

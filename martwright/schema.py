@@ -7,6 +7,9 @@ from enum import Enum
 LINE_NO = "line_no"
 LANDED_AT = "landed_at"
 
+# A customer_id names an account; this field names the person, who may have many.
+PERSON = "customer_unique_id"
+
 
 class Kind(Enum):
     """How the text of a field becomes a value."""
