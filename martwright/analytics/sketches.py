@@ -9,12 +9,17 @@ from martwright.functions.dates import order_month
 from martwright.functions.parsing import quoted
 from martwright.operators.cleaning import missing_to_null, only_fields
 from martwright.operators.joins import lookup
+from martwright.operators.ordered import distribution
+from martwright.sources.scratch import materialize_and_measure
 
 # HyperLogLog with 2^15 registers: a standard error of 0.6% in 16 KiB.
 SKETCH_BITS = 15
 PRICE_PERCENTILES = (50, 90, 99)
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+# The quantile sketch holds doubles, which lose the cents of any larger amount.
+EXACT_AS_DOUBLE_BELOW = 10**13
+CATEGORY = "product_category_name"
 
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
@@ -59,19 +64,18 @@ def buyer_rollup(summaries: DataFrame) -> DataFrame:
 
 
 def price_quantiles(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The median and the upper price levels of each category, from current rows."""
-    categories = products.select("product_id", "product_category_name")
+    """The median and the upper price levels of each category, from current rows. Each is a price that occurs."""
+    priced = lookup(items.dropna(subset="price"), products.select("product_id", CATEGORY), "product_id")
     shares = [percent / 100 for percent in PRICE_PERCENTILES]
-    return (
-        lookup(items.dropna(subset="price"), categories, "product_id")
-        .groupBy("product_category_name")
-        .agg(F.count("*").alias("item_rows"), F.percentile_approx("price", shares, QUANTILE_ACCURACY).alias("levels"))
-        .selectExpr(
-            "product_category_name",
-            "item_rows",
-            *(f"levels[{index}] AS p{percent}_price" for index, percent in enumerate(PRICE_PERCENTILES)),
-        )
+    levels = priced.groupBy(CATEGORY).agg(
+        F.count("*").alias("item_rows"), F.percentile_approx("price", shares, QUANTILE_ACCURACY).alias("levels")
     )
+    too_long = F.expr(f"bool_or(exists(levels, level -> abs(level) >= {EXACT_AS_DOUBLE_BELOW}))")
+    levels, seen = materialize_and_measure(levels, too_long=too_long)
+    if seen["too_long"]:
+        levels = _exact_price_levels(priced)
+    named = (f"levels[{index}] AS p{percent}_price" for index, percent in enumerate(PRICE_PERCENTILES))
+    return levels.selectExpr(CATEGORY, "item_rows", *named)
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
@@ -96,3 +100,12 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100)
         .where(f"key_value IS NOT NULL AND approx_rows * {one_in} >= all_rows")
         .drop("all_rows")
     )
+
+
+def _exact_price_levels(priced: DataFrame) -> DataFrame:
+    levels = (
+        F.expr(f"min(price) FILTER (WHERE 100 * (below + equal) >= {percent} * (below + equal + above))")
+        for percent in PRICE_PERCENTILES
+    )
+    by_category = distribution(priced, "price", [CATEGORY]).groupBy(CATEGORY)
+    return by_category.agg(F.sum("equal").alias("item_rows"), F.array(*levels).alias("levels"))

@@ -40,9 +40,9 @@ WHITE_SPACE = (
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 # Spark's casts also accept '1e3', 'NaN', '2023-1' and zone offsets, so the shape is checked first.
-TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-NUMBER_SHAPE = "^[+-]?[0-9]{1,15}([.][0-9]+)?$"
-WHOLE_SHAPE = "^[+-]?[0-9]{1,15}([.]0+)?$"
+TIME_SHAPE = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
+NUMBER_SHAPE = r"[+-]?\d{1,15}(?:\.\d+)?"
+WHOLE_SHAPE = r"[+-]?\d{1,15}(?:\.0+)?"
 
 _MISSING_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
@@ -84,27 +84,29 @@ def as_id(text: str) -> str:
 
 def as_time(text: str) -> str:
     """An ISO date with an optional time of day, as a timestamp without zone; null if unreadable."""
-    value = trimmed(text)
-    in_range = f"{value} BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR + 1}'"
-    return f"IF({value} RLIKE '{TIME_SHAPE}' AND {in_range}, try_cast({value} AS TIMESTAMP_NTZ), NULL)"
+    in_range = f"{{0}} >= '{FIRST_YEAR}' AND {{0}} < '{LAST_YEAR + 1}'"
+    return _convert(text, TIME_SHAPE, f"IF({in_range}, try_cast({{0}} AS TIMESTAMP_NTZ), NULL)")
 
 
 def as_money(text: str) -> str:
     """An exact amount in cents, halves rounded away from zero; null if unreadable."""
-    value = trimmed(text)
-    return f"IF({value} RLIKE '{NUMBER_SHAPE}', try_cast({value} AS DECIMAL(18, 2)), NULL)"
+    return _convert(text, NUMBER_SHAPE, "try_cast({0} AS DECIMAL(18, 2))")
 
 
 def as_whole(text: str) -> str:
     """A whole number, which may have leading zeros or end in '.0'; null if unreadable."""
-    value = trimmed(text)
-    return f"IF({value} RLIKE '{WHOLE_SHAPE}', try_cast(substring_index({value}, '.', 1) AS BIGINT), NULL)"
+    return _convert(text, WHOLE_SHAPE, "try_cast(substring_index({0}, '.', 1) AS BIGINT)")
 
 
 def as_real(text: str) -> str:
     """A floating-point number; null if unreadable."""
-    value = trimmed(text)
-    return f"IF({value} RLIKE '{NUMBER_SHAPE}', try_cast({value} AS DOUBLE), NULL)"
+    return _convert(text, NUMBER_SHAPE, "try_cast({0} AS DOUBLE)")
+
+
+def _convert(text: str, shape: str, conversion: str) -> str:
+    """Apply the `conversion` template to text of the right shape. Few values are padded, so trimming is last."""
+    attempts = (rf"WHEN {value} RLIKE r'\A{shape}\z' THEN {conversion.format(value)}" for value in (text, trimmed(text)))
+    return f"CASE {' '.join(attempts)} END"
 
 
 _PARSERS = {

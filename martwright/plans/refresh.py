@@ -1,7 +1,7 @@
 """Keeping staging up to date from repeated exports: in full, by key or by timestamp.
 
 The two incremental loads only insert. Every load writes its rows first and its state second, so a load
-that is cut short between the two is repeated by the next run rather than lost.
+that is cut short between the two is completed by the next run, with no row lost or doubled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -34,12 +34,12 @@ def load_in_full(raw: DataFrame, table: Table, state: LoadState, now: datetime)
 
 
 def load_by_key(raw: DataFrame, table: Table, state: LoadState, now: datetime, key: Sequence[str]) -> Load:
-    """Store the first row, in file order, of each key that is not stored yet. Safe to repeat."""
-    previous = state.last_load(table.name)
+    """Store the first row, in file order, of each key that is not stored yet."""
+    previous, stored = state.last_load(table.name), _stored_rows(table)
     lines = tidy_lines(raw)
-    if previous and table.exists():
-        lines = with_unseen_key(lines, table.read(), key)
-    return state.record(_insert(only_fields(first_per_key(lines, key)), table, previous, now))
+    if previous and stored is not None:
+        lines = with_unseen_key(lines, stored, key)
+    return state.record(_insert(only_fields(first_per_key(lines, key)), table, stored, previous, now))
 
 
 def load_by_timestamp(
@@ -47,12 +47,16 @@ def load_by_timestamp(
 ) -> Load:
     """Store everything at first, and later the rows whose `column` is after the stored cut-off.
 
-    The cut-off is the time of the last run, so a row that arrives late is skipped for good. With
-    `follow_data` it is the latest stored time instead, ignoring times in the future. Rows are not
-    compared with stored ones: only `load_by_key` is safe against late and repeated rows.
+    The cut-off is the time of the last run, so a row that arrives late is skipped for good, and one dated
+    in the future is stored by every run. With `follow_data` it is the latest stored time that is not in
+    the future. Only `load_by_key` is safe against both.
     """
-    previous = state.last_load(table.name)
-    load = _insert(since_load(tidy(raw), column, previous), table, previous, now)
+    previous, stored = state.last_load(table.name), _stored_rows(table)
+    rows = since_load(tidy(raw), column, previous)
+    if previous and stored is not None and RUN_NUMBER in stored.columns:
+        from_unfinished_attempt = stored.where(F.col(RUN_NUMBER) > previous.run_number)
+        rows = rows.exceptAll(from_unfinished_attempt.to(rows.schema))
+    load = _insert(rows, table, stored, previous, now)
     if follow_data:
         (latest,) = table.read().where(F.col(column) <= moment(now)).agg(F.max(column)).first()
         load = load._replace(last_loaded_at=latest or NEVER_LOADED)
@@ -88,18 +92,22 @@ def refresh_staging(
     return side_by_side(export.spark, refresh, strategies)
 
 
-def _insert(rows: DataFrame, table: Table, previous: Load | None, now: datetime) -> Load:
+def _stored_rows(table: Table) -> DataFrame | None:
+    """Only an absent table counts as empty; one that cannot be read stops the load."""
+    return table.read() if table.exists() else None
+
+
+def _insert(rows: DataFrame, table: Table, stored: DataFrame | None, previous: Load | None, now: datetime) -> Load:
     """Write an increment. A first run replaces the table; without rows an existing table is not touched."""
     run_number = _next_run(previous)
     stamped = rows.withColumns({RUN_NUMBER: F.lit(run_number).cast("bigint"), LOADED_AT: moment(now)})
-    if not table.exists():
+    if stored is None:
         row_count = table.replace(stamped)
     elif previous is None:
         row_count = _write_unless_empty(stamped, table.replace)
     else:
         # A table that the initial load has rewritten since the last run has no place for the stamps.
-        has_stamps = RUN_NUMBER in table.read().columns
-        row_count = _write_unless_empty(stamped if has_stamps else rows, table.append)
+        row_count = _write_unless_empty(stamped if RUN_NUMBER in stored.columns else rows, table.append)
     load_type = "no_change" if row_count == 0 else "full" if previous is None else "incremental"
     return Load(table.name, now, row_count, load_type, run_number)
 

@@ -1,31 +1,56 @@
 """CSV exports on disk: a file, or a folder of files with one header, read and written without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.operators.cleaning import normalize_column_names, only_fields
 from martwright.schema import LINE_NO
 
 # RFC 4180: a quote inside a value is doubled, and no other character is special there.
-DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+IRREGULAR = "_irregular_record"
 
 
-def read_csv(spark: SparkSession, location: str, multiline: bool = True, line_end: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
     """The fields as text under trimmed, lower-cased names, and a `line_no` that sorts in file order.
 
-    Files count in the order of their paths. A file that may have line breaks inside quotes is read by
-    one task; pass `multiline=False` for large files without them, which Spark can then split. Line
-    endings are detected unless `line_end` names them; only then are quoted ones kept exactly.
+    Files count in the order of their paths. A short record lacks its last values; a record with values
+    beyond the header, or a file with another header, fails the read. A file that may have line breaks
+    inside quotes is read by one task, so pass `multiline=False` for large files without them.
     """
-    rows = spark.read.csv(location, multiLine=multiline, lineSep=line_end, enforceSchema=False, **DIALECT)
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    options = {**QUOTING, "header": True, "multiLine": multiline}
+    if multiline:
+        options["lineSep"] = _line_end(spark, location)
+    sample = spark.read.csv(location, **options)
+    rows = spark.read.csv(
+        location,
+        StructType([*sample.schema, StructField(IRREGULAR, StringType())]),
+        columnNameOfCorruptRecord=IRREGULAR,
+        enforceSchema=len(sample.inputFiles()) == 1,
+        **options,
     )
-    return normalize_column_names(rows.select("*", position.alias(LINE_NO)))
+    position = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)")
+    checked = rows.withColumn(LINE_NO, position).where(_assert_fits(len(sample.columns)))
+    return normalize_column_names(checked.drop(IRREGULAR))
 
 
 def write_csv(raw: DataFrame, location: str) -> None:
     """Write the fields unchanged to a new folder, as files whose order is that of `line_no`."""
     only_fields(raw.orderBy(LINE_NO)).write.csv(
-        location, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT
+        location, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING
     )
+
+
+def _line_end(spark: SparkSession, location: str) -> str:
+    """How the header ends. Left to detect this itself, Spark rewrites the line breaks inside quotes."""
+    header = spark.read.text(location, lineSep="\n").select(F.instr("value", "\r"), F.length("value")).first()
+    first_return, length = header or (0, 0)
+    return "\n" if first_return == 0 else "\r\n" if first_return == length else "\r"
+
+
+def _assert_fits(width: int) -> Column:
+    """True, or an error for a record that has a value after its first `width` ones."""
+    one_wider = ", ".join(f"_{place} string" for place in range(width + 1))
+    fits = F.col(IRREGULAR).isNull() | F.from_csv(IRREGULAR, one_wider, QUOTING)[f"_{width}"].isNull()
+    return F.assert_true(fits, F.concat(F.lit("More values than the header has names: "), IRREGULAR)).isNull()

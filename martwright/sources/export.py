@@ -1,6 +1,6 @@
 """An export: the folder that holds the raw tables of the marketplace."""
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,13 @@ class Export:
     """The raw tables in `folder`, each named by putting the entity's name into `file_pattern`.
 
     Parquet tables come from the collector and carry `line_no` and `landed_at`. Any other ending is read
-    as CSV, with `csv_options` passed to `read_csv`.
+    as CSV, and `multiline` says whether its values may hold line breaks.
     """
 
     spark: SparkSession
     folder: str
     file_pattern: str = PARQUET_FILES
-    csv_options: dict = field(default_factory=dict)
+    multiline: bool = True
     landed_by: datetime | None = None
 
     def at(self, time: datetime) -> "Export":
@@ -45,7 +45,7 @@ class Export:
         if self.file_pattern.endswith(".parquet"):
             rows = self.spark.read.parquet(self.location(entity))
         else:
-            rows = read_csv(self.spark, self.location(entity), **self.csv_options)
+            rows = read_csv(self.spark, self.location(entity), self.multiline)
         return rows if self.landed_by is None else rows.where(F.col(LANDED_AT) <= moment(self.landed_by))
 
     def staged(self, entity: Entity) -> DataFrame:

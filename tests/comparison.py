@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of a DuckDB statement: names, types and the bag of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,13 +40,28 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, tolerance: float = 1e-7) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """The result has the columns and rows of the expanded statement. Returns the number of rows."""
     with open_tables(data_dir) as database:
         cursor = database.execute(statement)
         columns = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
         expected = cursor.fetchall()
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
-    assert_same_rows(result, expected, tolerance)
+    assert_same_rows(result, expected)
+    return len(expected)
+
+
+def data_files(location: str) -> set[Path]:
+    """The Parquet files below a folder. Spark names every new file differently."""
+    return set(Path(location).rglob("*.parquet"))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution had its say."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
 
 
 def _order(row: tuple) -> tuple:
