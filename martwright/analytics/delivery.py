@@ -8,6 +8,7 @@ from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT,
 from martwright.functions.labels import is_late
 from martwright.models.intermediate import reviews_per_order
 from martwright.operators.joins import lookup
+from martwright.operators.ordered import whole_percentiles
 from martwright.sources.scratch import materialize_and_measure
 
 LANE_PERCENTILES = (50, 90, 99)
@@ -63,17 +64,9 @@ def lane_percentiles(orders: DataFrame, items: DataFrame, sellers: DataFrame, cu
         lookup(departures, arrivals, "order_id", "inner")
         .groupBy(*lane, "days")
         .agg(F.count("*").alias("shipments"), F.count_if("late").alias("late"))
-        .withColumn("so_far", F.sum("shipments").over(Window.partitionBy(*lane).orderBy("days")))
-        .withColumn("in_all", F.sum("shipments").over(Window.partitionBy(*lane)))
-    )
-    return histogram.groupBy(*lane).agg(
-        F.sum("shipments").alias("shipments"),
-        *(
-            F.expr(f"min(days) FILTER (WHERE 100 * so_far >= {percent} * in_all) AS p{percent}_days")
-            for percent in LANE_PERCENTILES
-        ),
-        F.sum("late").alias("late_shipments"),
     )
+    late_shipments = F.sum("late").alias("late_shipments")
+    return whole_percentiles(histogram, lane, "days", "shipments", LANE_PERCENTILES, late_shipments)
 
 
 def daily_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,43 +9,49 @@ from martwright.functions.dates import order_month
 from martwright.functions.parsing import quoted
 from martwright.operators.cleaning import missing_to_null, only_fields
 from martwright.operators.joins import lookup
-from martwright.operators.ordered import distribution
-from martwright.sources.scratch import materialize_and_measure
+from martwright.schema import PERSON
 
-# HyperLogLog with 2^15 registers: a standard error of 0.6% in 16 KiB.
-SKETCH_BITS = 15
+# HyperLogLog with 2^15 registers: a standard error of 0.6% in 32 KiB.
+DISTINCT_SKETCH_BITS = 15
+# KLL with this many items per level: ranks are off by well under 0.1%.
+QUANTILE_SKETCH_SIZE = 4000
 PRICE_PERCENTILES = (50, 90, 99)
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-# The quantile sketch holds doubles, which lose the cents of any larger amount.
-EXACT_AS_DOUBLE_BELOW = 10**13
-CATEGORY = "product_category_name"
+# Every scan task makes a sketch. Merging them in this many groups first keeps them from meeting in one task.
+MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """Per field, in one scan: the filled rows, the longest value and about how many distinct values."""
     values = only_fields(missing_to_null(raw))
     columns = [quoted(name) for name in values.columns]
-    profiles = values.selectExpr(
-        *(
-            f"struct(count({column}) AS filled_rows, max(length({column})) AS max_length,"
-            f" hll_sketch_estimate(hll_sketch_agg({column}, {SKETCH_BITS})) AS approx_distinct) AS {column}"
-            for column in columns
-        )
+    sketch = (
+        "struct(count({0}) AS filled, max(length({0})) AS longest,"
+        f" hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}) AS sketch) AS {{0}}"
+    )
+    merge = (
+        "struct(coalesce(sum({0}.filled), 0) AS filled_rows, max({0}.longest) AS max_length,"
+        " hll_sketch_estimate(hll_union_agg({0}.sketch)) AS approx_distinct) AS {0}"
+    )
+    return (
+        values.selectExpr("*", MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(*(F.expr(sketch.format(column)) for column in columns))
+        .selectExpr(*map(merge.format, columns))
+        .unpivot([], columns, "column_name", "profile")
+        .select("column_name", "profile.*")
     )
-    return profiles.unpivot([], columns, "column_name", "profile").select("column_name", "profile.*")
 
 
 def buyer_summaries(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state and month, the number of orders and a mergeable sketch of the `persons`."""
     purchases = orders.groupBy("customer_id", order_month()).agg(F.count("*").alias("orders")).dropna()
-    buyers = customers.select("customer_id", "customer_unique_id", "customer_state").dropna(subset="customer_unique_id")
+    buyers = customers.select("customer_id", PERSON, "customer_state").dropna(subset=PERSON)
     return (
         lookup(purchases, buyers, "customer_id", "inner")
         .groupBy("customer_state", "order_month")
         .agg(
             F.sum("orders").alias("total_orders"),
-            F.hll_sketch_agg("customer_unique_id", SKETCH_BITS).alias("persons"),
+            F.hll_sketch_agg(PERSON, DISTINCT_SKETCH_BITS).alias("persons"),
         )
     )
 
@@ -64,18 +70,24 @@ def buyer_rollup(summaries: DataFrame) -> DataFrame:
 
 
 def price_quantiles(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The median and the upper price levels of each category, from current rows. Each is a price that occurs."""
-    priced = lookup(items.dropna(subset="price"), products.select("product_id", CATEGORY), "product_id")
-    shares = [percent / 100 for percent in PRICE_PERCENTILES]
-    levels = priced.groupBy(CATEGORY).agg(
-        F.count("*").alias("item_rows"), F.percentile_approx("price", shares, QUANTILE_ACCURACY).alias("levels")
+    """The median and the upper price levels of each category, from current rows.
+
+    The sketch holds whole cents, so each level is exactly a price that occurs.
+    """
+    category = "product_category_name"
+    levels = (
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {percent / 100}D) * 0.01 AS DECIMAL(18, 2)) AS p{percent}_price"
+        for percent in PRICE_PERCENTILES
+    )
+    return (
+        lookup(items.dropna(subset="price"), products.select("product_id", category), "product_id")
+        .selectExpr(category, "bigint(100 * price) AS cents", MERGE_GROUP)
+        .groupBy(category, "merge_group")
+        .agg(F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("cents"))
+        .groupBy(category)
+        .agg(F.kll_merge_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("cents"))
+        .selectExpr(category, "kll_sketch_get_n_bigint(cents) AS item_rows", *levels)
     )
-    too_long = F.expr(f"bool_or(exists(levels, level -> abs(level) >= {EXACT_AS_DOUBLE_BELOW}))")
-    levels, seen = materialize_and_measure(levels, too_long=too_long)
-    if seen["too_long"]:
-        levels = _exact_price_levels(priced)
-    named = (f"levels[{index}] AS p{percent}_price" for index, percent in enumerate(PRICE_PERCENTILES))
-    return levels.selectExpr(CATEGORY, "item_rows", *named)
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
@@ -100,12 +112,3 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100)
         .where(f"key_value IS NOT NULL AND approx_rows * {one_in} >= all_rows")
         .drop("all_rows")
     )
-
-
-def _exact_price_levels(priced: DataFrame) -> DataFrame:
-    levels = (
-        F.expr(f"min(price) FILTER (WHERE 100 * (below + equal) >= {percent} * (below + equal + above))")
-        for percent in PRICE_PERCENTILES
-    )
-    by_category = distribution(priced, "price", [CATEGORY]).groupBy(CATEGORY)
-    return by_category.agg(F.sum("equal").alias("item_rows"), F.array(*levels).alias("levels"))

@@ -36,11 +36,11 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Times outside these years are typing errors, and nanosecond timestamps downstream cannot hold them.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+# The years 1678 to 2261. Others are typing errors, and nanosecond timestamps downstream cannot hold them.
+YEAR_SHAPE = r"(?:2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
 
 # Spark's casts also accept '1e3', 'NaN', '2023-1' and zone offsets, so the shape is checked first.
-TIME_SHAPE = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
+TIME_SHAPE = rf"{YEAR_SHAPE}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
 NUMBER_SHAPE = r"[+-]?\d{1,15}(?:\.\d+)?"
 WHOLE_SHAPE = r"[+-]?\d{1,15}(?:\.0+)?"
 
@@ -72,41 +72,36 @@ def as_text(text: str) -> str:
     return f"IF({text} IN ({_MISSING_LIST}), NULL, {text})"
 
 
-def key_spelling(text: str) -> str:
+def key_spelling(text: str, if_blank: str = "''") -> str:
     """The one spelling under which a join key is compared: trimmed and upper-cased."""
-    return f"upper({trimmed(text)})"
+    # Trimming would take a quarter of the time of staging. This test for unpadded ASCII spares most keys.
+    unpadded = f"{text} >= '!' AND substring({text}, octet_length({text})) >= '!'"
+    return f"upper(CASE WHEN {unpadded} THEN {text} WHEN {trimmed(text)} = '' THEN {if_blank} ELSE {trimmed(text)} END)"
 
 
 def as_id(text: str) -> str:
     """A join key, null if missing or blank."""
-    return f"nullif({key_spelling(as_text(text))}, '')"
+    return f"IF({text} IN ({_MISSING_LIST}), NULL, {key_spelling(text, if_blank='NULL')})"
 
 
 def as_time(text: str) -> str:
     """An ISO date with an optional time of day, as a timestamp without zone; null if unreadable."""
-    in_range = f"{{0}} >= '{FIRST_YEAR}' AND {{0}} < '{LAST_YEAR + 1}'"
-    return _convert(text, TIME_SHAPE, f"IF({in_range}, try_cast({{0}} AS TIMESTAMP_NTZ), NULL)")
+    return f"try_cast({_of_shape(text, TIME_SHAPE)} AS TIMESTAMP_NTZ)"
 
 
 def as_money(text: str) -> str:
     """An exact amount in cents, halves rounded away from zero; null if unreadable."""
-    return _convert(text, NUMBER_SHAPE, "try_cast({0} AS DECIMAL(18, 2))")
+    return f"CAST({_of_shape(text, NUMBER_SHAPE)} AS DECIMAL(18, 2))"
 
 
 def as_whole(text: str) -> str:
     """A whole number, which may have leading zeros or end in '.0'; null if unreadable."""
-    return _convert(text, WHOLE_SHAPE, "try_cast(substring_index({0}, '.', 1) AS BIGINT)")
+    return f"CAST(substring_index({_of_shape(text, WHOLE_SHAPE)}, '.', 1) AS BIGINT)"
 
 
 def as_real(text: str) -> str:
     """A floating-point number; null if unreadable."""
-    return _convert(text, NUMBER_SHAPE, "try_cast({0} AS DOUBLE)")
-
-
-def _convert(text: str, shape: str, conversion: str) -> str:
-    """Apply the `conversion` template to text of the right shape. Few values are padded, so trimming is last."""
-    attempts = (rf"WHEN {value} RLIKE r'\A{shape}\z' THEN {conversion.format(value)}" for value in (text, trimmed(text)))
-    return f"CASE {' '.join(attempts)} END"
+    return f"CAST({_of_shape(text, NUMBER_SHAPE)} AS DOUBLE)"
 
 
 _PARSERS = {
@@ -127,3 +122,9 @@ def read_as(kind: Kind, text: str) -> str:
 def unreadable_text(kind: Kind, text: str) -> str:
     """The text as written where it is present but does not parse, otherwise null."""
     return f"IF({read_as(kind, text)} IS NULL, {as_text(text)}, NULL)"
+
+
+def _of_shape(text: str, shape: str) -> str:
+    """The trimmed text if it has the shape, otherwise null. Few values are padded, so trimming comes last."""
+    attempts = (rf"WHEN {value} RLIKE r'\A{shape}\z' THEN {value}" for value in (text, trimmed(text)))
+    return f"CASE {' '.join(attempts)} END"

@@ -71,8 +71,10 @@ def rank_by_surprise(signals: DataFrame) -> DataFrame:
     """Each order's `suspicion_score`, its rank from most suspect, its `main_reason` and its signals."""
     signals = materialize(signals)
     surprises = _surprises(signals)
-    strongest = F.greatest(*(F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items()))
-    scored = signals.withColumns({"suspicion_score": F.round(sum(surprises.values()), 4), "main_reason": strongest["name"]})
+    reasons = (F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items())
+    scored = signals.withColumns(
+        {"suspicion_score": F.round(sum(surprises.values()), 4), "main_reason": F.greatest(*reasons)["name"]}
+    )
     return with_descending_rank(scored, "suspicion_score", "suspicion_rank").select(
         "order_id", "suspicion_score", "suspicion_rank", "main_reason", *SIGNALS
     )

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.analytics.distances import located
-from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivery_days, moment
+from martwright.functions.amounts import or_zero
+from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivery_days, moment, order_date
 from martwright.functions.geo import distance_km
 from martwright.functions.labels import is_late
-from martwright.operators.joins import expand, lookup
+from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize, materialize_and_measure
 
 # A habit counts in full only once it rests on many more parcels than this.
@@ -25,7 +26,8 @@ PRIOR_PARCELS = 5
 # A lost parcel says little about its seller, so no single delay counts for more days than this.
 LONGEST_DELAY = 10
 
-SIGNALS = {
+# What an order's parcels say about it. Days are counted from the usual delivery time.
+PARCEL_SIGNALS = {
     "slowest_parcel": "max(travel_days + seller_id_delay)",
     "typical_parcel": "avg(travel_days + seller_id_delay)",
     "longest_way": "max(travel_days)",
@@ -34,8 +36,8 @@ SIGNALS = {
     "parcels": "ln(count(*))",
     "weight": "log1p(greatest(sum(grams), 0))",
     "handling_allowance": "least(greatest(max(handling_days), 0), 30)",
-    "promised_days": "least(greatest(max(promised_days), -30), 180)",
 }
+SIGNALS = (*PARCEL_SIGNALS, "promised_days")
 
 
 def order_features(
@@ -54,29 +56,32 @@ def order_features(
     is_past = (F.col(PURCHASED_AT) < moment(cutoff)) & (F.col(DELIVERED_AT) < moment(cutoff))
     known = orders.dropna(subset=[PURCHASED_AT, DELIVERED_AT, PROMISED_AT]).withColumn("training", is_past)
     known = known.where(F.col("training") | (F.col(PURCHASED_AT) >= moment(cutoff)))
-    destinations = lookup(known, located(customers, centres, "customer"), "customer_id")
-    parcels = (
-        lookup(items, products, "product_id")
-        .groupBy("order_id", "seller_id")
-        .agg(F.expr("sum(double(product_weight_g)) AS grams"), F.max("shipping_limit_date").alias("ship_by"))
-    )
-    origins = lookup(parcels, located(sellers, centres, "seller"), "seller_id")
-    legs = expand(materialize(destinations), materialize(origins), "order_id").select(
+    deliveries = lookup(known, located(customers, centres, "customer"), "customer_id").select(
         "order_id",
         "training",
         delivery_days(),
         is_late().alias("is_late"),
+        order_date(),
+        F.expr(f"least(greatest(datediff({PROMISED_AT}, {PURCHASED_AT}), -30), 180) AS promised_days"),
+        "customer_state",
+        "customer_lat",
+        "customer_lng",
+    )
+    deliveries = materialize(deliveries)
+    legs = lookup(_parcels(items, products, sellers, centres), deliveries, "order_id", "inner").select(
+        "order_id",
+        "training",
+        "actual_delivery_days",
         "seller_id",
         "customer_state",
-        F.month(PURCHASED_AT).alias("purchase_month"),
-        F.datediff(PROMISED_AT, PURCHASED_AT).alias("promised_days"),
-        F.datediff("ship_by", PURCHASED_AT).alias("handling_days"),
         "grams",
+        F.month("order_date").alias("purchase_month"),
+        F.datediff("ship_by", "order_date").alias("handling_days"),
         distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng").alias("km"),
     )
-    signals = [F.expr(f"double({signal}) AS {name}") for name, signal in SIGNALS.items()]
-    outcome = ["order_id", "training", "actual_delivery_days", "is_late"]
-    return materialize(_with_habits(legs).groupBy(*outcome).agg(*signals))
+    aggregates = (F.expr(f"{signal} AS {name}") for name, signal in PARCEL_SIGNALS.items())
+    features = deliveries.join(_with_habits(legs).groupBy("order_id").agg(*aggregates), "order_id", "left")
+    return materialize(features.select("order_id", "training", "actual_delivery_days", "is_late", *SIGNALS).fillna(0))
 
 
 def predict_days(features: DataFrame) -> DataFrame:
@@ -103,18 +108,29 @@ def predict_lateness(features: DataFrame) -> DataFrame:
     return features.where("NOT training").select("order_id", "is_late", risk.alias("late_risk"))
 
 
+def _parcels(items: DataFrame, products: DataFrame, sellers: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each seller's part of each order, with its weight, its shipping deadline and where it starts."""
+    parcels = (
+        lookup(items, products, "product_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.expr("sum(double(product_weight_g)) AS grams"), F.max("shipping_limit_date").alias("ship_by"))
+    )
+    return lookup(parcels, located(sellers, centres, "seller"), "seller_id")
+
+
 def _with_habits(legs: DataFrame) -> DataFrame:
     """Add the days that each parcel's distance implies, and the usual delay of its seller, state and month."""
     past_days = "IF(training, actual_delivery_days, NULL)"
     legs, fit = materialize_and_measure(
         legs,
-        usual=F.expr(f"coalesce(avg({past_days}), 0)"),
-        base=F.expr(f"regr_intercept({past_days}, round(km))"),
-        per_km=F.expr(f"regr_slope({past_days}, round(km))"),
+        usual_days=F.expr(f"coalesce(avg({past_days}), 0)"),
+        usual_km=F.expr("coalesce(avg(IF(training, km, NULL)), 0)"),
+        days_per_km=F.expr(f"coalesce(regr_slope({past_days}, round(km)), 0)"),
     )
-    travel_days = F.coalesce(F.col("km") * fit["per_km"] + fit["base"], F.lit(fit["usual"]))
-    delay = f"least(greatest(actual_delivery_days - travel_days, -{LONGEST_DELAY}), {LONGEST_DELAY})"
-    legs = legs.withColumn("travel_days", travel_days).withColumn("delay", F.expr(f"IF(training, {delay}, 0)"))
+    delay = F.col("actual_delivery_days") - fit["usual_days"] - F.col("travel_days")
+    counted_delay = F.least(F.greatest(delay, F.lit(-LONGEST_DELAY)), F.lit(LONGEST_DELAY))
+    legs = legs.withColumn("travel_days", or_zero((F.col("km") - fit["usual_km"]) * fit["days_per_km"]))
+    legs = legs.withColumn("delay", F.when(F.col("training"), counted_delay).otherwise(0))
 
     result = legs
     for trait in ("seller_id", "customer_state", "purchase_month"):

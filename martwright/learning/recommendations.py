@@ -8,7 +8,7 @@ list comes from a number of candidates that is linear in the history, not from b
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import PURCHASED_AT, moment
@@ -19,6 +19,8 @@ from martwright.sources.scratch import materialize_and_measure
 
 # The whole shop counts for as much as this many of a buyer's own purchases.
 SHOP_WEIGHT = 4
+# The number of places in the first section of a shelf.
+FIRST_SECTION = 10
 # Puts a row on the shelf of the whole shop, which is null, and on that of its category if it has one.
 _SHELVES = "explode(array_distinct(array(NULL, product_category_name))) AS shelf"
 
@@ -34,13 +36,15 @@ def recommend(history: DataFrame, products: DataFrame, length: int = 5) -> DataF
     """For each person, the `length` likeliest products of the history that they do not have, best first."""
     history = lookup(history, products.select("product_id", "product_category_name"), "product_id")
     history, seen = materialize_and_measure(history, purchases=F.count("*"))
-    wanted_places = (
+    interests = (
         history.selectExpr(PERSON, _SHELVES)
         .groupBy(PERSON, "shelf")
         .agg(F.count("*").alias("owned"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + length)))
+        .withColumn("section", F.explode(F.sequence(F.lit(0), _section(F.col("owned") + length))))
     )
-    candidates = lookup(wanted_places, _shelf_places(history), ["shelf", "place"], "inner", nulls_match=True)
+    stock = _shelf_places(history).withColumn("section", _section(F.col("place")))
+    candidates = lookup(interests, stock, ["shelf", "section"], "inner", nulls_match=True)
+    candidates = candidates.where(F.col("place") <= F.col("owned") + length)
     from_shop = f"{SHOP_WEIGHT} * max(buyers) / {seen['purchases']}"
     from_category = "max(IF(shelf IS NULL, 0, owned * buyers / shelf_buyers))"
     scored = (
@@ -53,6 +57,11 @@ def recommend(history: DataFrame, products: DataFrame, length: int = 5) -> DataF
     return scored.select(PERSON, list_rank.alias("list_rank"), "product_id").where(F.col("list_rank") <= length)
 
 
+def _section(place: Column) -> Column:
+    """Shelves are joined in growing sections: most buyers need only the first, and a reseller not very many."""
+    return F.floor(F.sqrt((place - 1) / FIRST_SECTION))
+
+
 def _shelf_places(history: DataFrame) -> DataFrame:
     """Each product's `place` on each of its shelves, most bought first, with its and the shelf's buyers."""
     window = SplitWindow(order_by=["most_first", "product_id"], partition_by=["shelf"])

@@ -14,13 +14,13 @@ def delivery_zones(areas: DataFrame, zones: int = 8, seed: int = 1) -> DataFrame
     An area is one point whose `weight` is its number of customers, so the fit costs the same for any
     number of them. It runs until no area changes its zone.
     """
-    areas, seen = materialize_and_measure(areas, areas=F.count("*"))
-    if seen["areas"]:
-        points = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(areas)
-        means = KMeans(k=zones, weightCol="weight", predictionCol="zone_id", seed=seed, tol=1e-12, maxIter=300)
-        zoned = means.fit(points).transform(points)
-    else:
-        zoned = areas.withColumn("zone_id", F.lit(0))
+    position = F.struct("lat", "lng")
+    areas, seen = materialize_and_measure(areas, scattered=F.min(position) != F.max(position))
+    if not seen["scattered"]:
+        return areas.withColumns({"zone_id": F.lit(0), "zone_lat": F.col("lat"), "zone_lng": F.col("lng")})
+    points = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(areas)
+    means = KMeans(k=zones, weightCol="weight", predictionCol="zone_id", seed=seed, tol=1e-12, maxIter=300)
+    zoned = means.fit(points).transform(points)
     middles = zoned.groupBy("zone_id").agg(
         F.expr("sum(weight * lat) / sum(weight) AS zone_lat"), F.expr("sum(weight * lng) / sum(weight) AS zone_lng")
     )

@@ -54,13 +54,10 @@ _STAGING_ENTITIES = {entity.staging_table: entity for entity in ENTITIES}
 
 
 class WarehouseView(dict[str, DataFrame]):
-    """Staging and warehouse tables by name, derived on first use instead of read from storage.
+    """Staging and warehouse tables by name, derived on first use from the `staged` rows of each entity."""
 
-    `staged` supplies the staged rows of an entity. A table given as a keyword replaces the derived one.
-    """
-
-    def __init__(self, staged: Callable[[Entity], DataFrame], **given: DataFrame):
-        super().__init__(given)
+    def __init__(self, staged: Callable[[Entity], DataFrame]):
+        super().__init__()
         self._staged = staged
 
     def __missing__(self, name: str) -> DataFrame:

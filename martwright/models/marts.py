@@ -113,8 +113,11 @@ def mart_delivery_reviews(orders: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def mart_payments(summaries: DataFrame, orders: DataFrame) -> DataFrame:
     """The payment summary of each order with its purchase month and installment segment."""
-    months = orders.select("order_id", order_year(), order_month())
-    return lookup(summaries, months, "order_id").select(
+    # Every summary has an order row, given one undated row for the null id. An inner join is then enough,
+    # and unlike a left join it can be split where an order has very many rows.
+    months = orders.dropna(subset="order_id").select("order_id", order_year(), order_month())
+    months = months.union(orders.sparkSession.sql("SELECT NULL, NULL, NULL"))
+    return lookup(summaries, months, "order_id", "inner", nulls_match=True).select(
         "order_id",
         "customer_id",
         "total_paid",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup
 from martwright.operators.ordered import SplitWindow
 from martwright.schema import LANDED_AT, LINE_NO
 from martwright.sources.scratch import materialize
@@ -45,3 +46,19 @@ def version_history(lines: DataFrame, key: Sequence[str], tracked: Sequence[str]
     return window.with_next(numbered, LANDED_AT, "valid_to").selectExpr(
         *key, "int(version_no) AS version_no", *tracked, f"{LANDED_AT} AS valid_from", "valid_to"
     )
+
+
+def as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], time: str, unique_by: Sequence[str]) -> DataFrame:
+    """Each row with the version of its key, from `version_history`, that was valid at its `time`, if any.
+
+    A range join would pair every row of a key with all its versions. Here rows and version starts are
+    sorted together instead: the starts counted before a row give the number of its version. The columns
+    `unique_by` tell rows apart, so that many rows with one key and time can still be spread out.
+    """
+    starts = history.selectExpr(*key, f"valid_from AS {time}", "1 AS _starts", "-version_no AS _precedence")
+    timeline = rows.withColumns({"_starts": F.lit(0), "_precedence": F.lit(0)})
+    timeline = timeline.unionByName(starts, allowMissingColumns=True)
+    window = SplitWindow(order_by=[time, "_precedence", *unique_by], partition_by=key)
+    counted = window.with_running_sum(window.split(timeline), "_starts", "_started", "_versions")
+    numbered = counted.where("_starts = 0").selectExpr(*rows.columns, "int(nullif(_started, 0)) AS version_no")
+    return lookup(numbered, history, [*key, "version_no"])

@@ -100,13 +100,12 @@ def coerce_numerics(rows: DataFrame, keep_text: tuple[str, ...] = TEXT_DESPITE_N
 
 def trim_and_truncate(rows: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
     """Trim all text and cut it to `width` code points, to fit the columns of a serving database."""
-    fitted = {name: f"left({parsing.trimmed(quoted(name))}, {width})" for name in _text_fields(rows)}
-    return _rewrite(rows, fitted)
+    return _rewrite(rows, _fitted(rows, width))
 
 
 def read_values(raw: DataFrame) -> DataFrame:
     """Parse every field of every row. Missing values, unreadable values and blank ids become null."""
-    return _rewrite(raw, {name: parsing.read_as(kind_of(name), quoted(name)) for name in _text_fields(raw)})
+    return _rewrite(raw, _parsed(raw, tuple(Kind)))
 
 
 def stage(raw: DataFrame, distinct: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -148,11 +147,20 @@ def current_rows(raw: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _staged_values(rows: DataFrame) -> DataFrame:
-    return empty_to_null(coerce_timestamps(normalize_keys(rows)))
+    return _rewrite(rows, _parsed(rows, [Kind.ID, Kind.TIME]))
 
 
 def _tidy_values(rows: DataFrame) -> DataFrame:
-    return trim_and_truncate(coerce_timestamps(normalize_keys(rows)))
+    keys = {name: f"left({parsing.key_spelling(name)}, {TEXT_WIDTH})" for name in _text_fields(rows, [Kind.ID])}
+    return _rewrite(rows, _fitted(rows, TEXT_WIDTH) | keys | _parsed(rows, [Kind.TIME]))
+
+
+def _parsed(rows: DataFrame, kinds: Sequence[Kind]) -> dict[str, str]:
+    return {name: parsing.read_as(kind_of(name), quoted(name)) for name in _text_fields(rows, kinds)}
+
+
+def _fitted(rows: DataFrame, width: int) -> dict[str, str]:
+    return {name: f"left({parsing.trimmed(quoted(name))}, {width})" for name in _text_fields(rows)}
 
 
 def _text_fields(rows: DataFrame, kinds: Sequence[Kind] = tuple(Kind)) -> list[str]:

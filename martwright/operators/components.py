@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     for seed in itertools.count():
         moved, seen = materialize_and_measure(
-            _contract(edges, seed), open_edges=F.expr("count_if(leader <> neighbours_leader)")
+            _choose_leaders(edges, seed), open_edges=F.expr("count_if(leader <> neighbours_leader)")
         )
         moves.append(moved.select("node", "leader").distinct())
         if not seen["open_edges"]:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """The distinct edges in both directions, with the leaders that their two ends choose."""
     links = (
         edges.where("node <> neighbour")

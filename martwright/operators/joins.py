@@ -28,7 +28,10 @@ def lookup(
     aliases = [f"_other_key_{index}" for index in range(len(key))]
     equals = "<=>" if nulls_match else "="
 
-    left = rows.selectExpr("*", f"{key_hash} AS _key_hash")
+    # Spark would push a semi or anti join below the parsing of `rows`, and then parse the key anew to
+    # partition, to sort and to compare. It pushes nothing below a generator.
+    own_hash = f"explode(array({key_hash}))" if how in ("semi", "anti") else key_hash
+    left = rows.selectExpr("*", f"{own_hash} AS _key_hash")
     right = other.selectExpr(
         f"{key_hash} AS _other_key_hash",
         *(f"{column} AS {alias}" for column, alias in zip(key_columns, aliases)),

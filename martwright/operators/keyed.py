@@ -25,7 +25,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str = LINE_NO) -> D
 
 
 def with_unseen_key(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `seen`, of which only the key columns are read."""
+    """The rows whose key does not occur in `seen`, which should hold a key about once. Only its keys are read."""
     return lookup(rows, seen.select(*key), key, "anti", nulls_match=True)
 
 

@@ -8,7 +8,7 @@ wholly inside the radius is counted unopened, so neither a dense city nor a remo
 import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import EARTH_RADIUS_KM, cartesian, chord_km, distance_km
@@ -89,7 +89,7 @@ def _open_cubes(frontier: DataFrame, summaries: DataFrame, reach_km: float) -> D
     )
 
 
-def _cube(edge_km: float):
+def _cube(edge_km: float) -> Column:
     return F.expr(_cube_number(*(f"floor({axis} / {edge_km}D)" for axis in AXES)))
 
 

@@ -107,3 +107,19 @@ def medians(rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str]
     return middle.groupBy(*partition_by).agg(
         *(F.avg(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns)
     )
+
+
+def whole_percentiles(
+    histogram: DataFrame, by: Sequence[str], value: str, count: str, percents: Sequence[int], *others: Column
+) -> DataFrame:
+    """Per group, the total `count`, the lowest `value` that covers each percentage of it, and other aggregates.
+
+    For a histogram over few values, such as days, which one task can sort however many rows it stands for.
+    """
+    group = Window.partitionBy(*by)
+    sums = {"_so_far": F.sum(count).over(group.orderBy(value)), "_in_all": F.sum(count).over(group)}
+    levels = (
+        F.expr(f"min({value}) FILTER (WHERE 100 * _so_far >= {percent} * _in_all) AS p{percent}_{value}")
+        for percent in percents
+    )
+    return histogram.withColumns(sums).groupBy(*by).agg(F.sum(count).alias(count), *levels, *others)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize_and_measure
+from martwright.sources.scratch import materialize, materialize_and_measure
 
 MAX_STEPS = 200
 
@@ -19,37 +19,49 @@ MAX_STEPS = 200
 def co_occurrence_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """The `score` of each `node`, within the relative `tolerance` of the exact solution.
 
-    `members` has one row per `node` and `clique`, with the clique's `size`, which is at least 2. It is read
-    in every step and so should be a stored table.
+    `members` has one row per `node` and `clique`, with the clique's `size`, which is at least 2.
     """
+    # Every step shuffles the memberships, so names are swapped for numbers, which storing makes final.
+    number = F.monotonically_increasing_id()
     nodes = members.groupBy("node").agg(F.expr("double(sum(size - 1)) AS weight"), F.count("*").alias("cliques"))
-    nodes, seen = materialize_and_measure(nodes, nodes=F.count("*"), weight=F.sum("weight"))
-    if not seen["nodes"]:
+    nodes = nodes.withColumn("node_no", number)
+    nodes, graph = materialize_and_measure(nodes, nodes=F.count("*"), weight=F.sum("weight"))
+    if not graph["nodes"]:
         return nodes.selectExpr("node", "weight AS score")
-    teleport = (1 - damping) / seen["nodes"]
-    first_guess = teleport + damping * F.col("weight") / seen["weight"]
-    state = nodes.withColumns({"score": first_guess, "before": first_guess})
+    names = nodes.select("node", "node_no")
+    cliques = materialize(members.select("clique").distinct().withColumn("clique_no", number))
+    links = materialize(lookup(lookup(members, names, "node"), cliques, "clique").select("node_no", "clique_no"))
 
-    # If every residual is at most e * teleport + f * weight, then every error is at most
-    # e * (exact score) + f * weight / (1 - damping). Half of the tolerance goes to each term.
+    teleport = (1 - damping) / graph["nodes"]
+    first_guess = nodes.drop("node").withColumn("score", teleport + damping * F.col("weight") / graph["weight"])
+    return _solve(links, first_guess, teleport, damping, tolerance).join(names, "node_no").select("node", "score")
+
+
+def _solve(links: DataFrame, state: DataFrame, teleport: float, damping: float, tolerance: float) -> DataFrame:
+    """Iterate until the residuals prove that every score is within the tolerance.
+
+    If every residual is at most e * teleport + f * weight, then every error is at most
+    e * (exact score) + f * weight / (1 - damping). Half of the tolerance goes to each term.
+    """
     excess = (F.abs(F.col("stepped") - F.col("score")) - tolerance / 2 * teleport) / F.col("weight")
     leverage = F.col("weight") / F.greatest("stepped", F.lit(teleport))
 
-    momentum = 1.0
+    state, momentum = state.withColumn("before", F.col("score")), 1.0
     for step in range(MAX_STEPS):
-        stepped = _inflows(members, state).withColumn("stepped", teleport + damping * F.col("inflow"))
-        stepped, seen = materialize_and_measure(stepped, excess=F.max(excess), leverage=F.max(leverage))
-        if seen["excess"] * seen["leverage"] / (1 - damping) <= tolerance / 2:
-            return stepped.selectExpr("node", "stepped AS score")
+        stepped = _inflows(links, state).withColumn("stepped", teleport + damping * F.col("inflow")).drop("inflow")
+        stepped, worst = materialize_and_measure(stepped, excess=F.max(excess), leverage=F.max(leverage))
+        if worst["excess"] * worst["leverage"] / (1 - damping) <= tolerance / 2:
+            return stepped.selectExpr("node_no", "stepped AS score")
         accelerated = momentum * F.col("stepped") + (1 - momentum) * F.col("before")
-        state = stepped.withColumns({"score": accelerated, "before": F.col("score")}).drop("inflow", "stepped")
+        state = stepped.withColumns({"score": accelerated, "before": F.col("score")}).drop("stepped")
         momentum = 1 / (1 - damping**2 * momentum / (4 if step else 2))
     raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps.")
 
 
-def _inflows(members: DataFrame, state: DataFrame) -> DataFrame:
+def _inflows(links: DataFrame, state: DataFrame) -> DataFrame:
     """The state with each node's `inflow`: the shares that its neighbours pass along their links."""
-    shares = lookup(members, state.selectExpr("node", "score / weight AS share"), "node")
-    pools = shares.groupBy("clique").agg(F.sum("share").alias("pool"))
-    received = lookup(members, pools, "clique").groupBy("node").agg(F.sum("pool").alias("pools"))
-    return received.join(state, "node").withColumn("inflow", F.expr("pools - cliques * score / weight")).drop("pools")
+    shares = lookup(links, state.selectExpr("node_no", "score / weight AS share"), "node_no")
+    pools = shares.groupBy("clique_no").agg(F.sum("share").alias("pool"))
+    received = lookup(links, pools, "clique_no").groupBy("node_no").agg(F.sum("pool").alias("pools"))
+    own_part = F.col("cliques") * F.col("score") / F.col("weight")
+    return received.join(state, "node_no").withColumn("inflow", F.col("pools") - own_part).drop("pools")

@@ -10,7 +10,6 @@ from martwright.plans.parallel import side_by_side
 from martwright.quality.integrity import with_rejection_reasons
 from martwright.schema import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
 from martwright.sources.export import Export
-from martwright.sources.scratch import cached
 from martwright.sources.tables import Store
 
 # The tables of a sample, and the report column that counts the rows of each.
@@ -20,10 +19,10 @@ LOTS = 1_000_000
 
 def quarantine_items(export: Export, store: Store) -> DataFrame:
     """Store accepted item lines typed, and rejected ones as delivered with their reasons; return the latter."""
-    parents = (export.staged(entity) for entity in (ORDERS, PRODUCTS, SELLERS))
-    with cached(with_rejection_reasons(export.raw(ITEMS), *parents)) as lines:
-        store.save("accepted_order_items", read_values(lines.where("reasons IS NULL").drop("reasons")))
-        return store.save("rejected_order_items", lines.where("reasons IS NOT NULL"))
+    parents = (read_values(export.raw(entity)) for entity in (ORDERS, PRODUCTS, SELLERS))
+    lines = with_rejection_reasons(export.raw(ITEMS), *parents)
+    store.save("accepted_order_items", read_values(lines.where("reasons = ''").drop("reasons").distinct()))
+    return store.save("rejected_order_items", lines.where("reasons <> ''").distinct())
 
 
 def sample_orders(export: Export, staging: Store, fraction: float = 0.05) -> DataFrame:
@@ -38,7 +37,7 @@ def sample_orders(export: Export, staging: Store, fraction: float = 0.05) -> Dat
     def sample(entity: Entity) -> DataFrame:
         if entity == ORDERS:
             return orders
-        children = lookup(export.staged(entity).where(drawn), orders.select("order_id"), "order_id", "semi")
+        children = lookup(export.staged(entity).where(drawn), orders.select("order_id").distinct(), "order_id", "semi")
         return staging.save(entity.staging_table, children)
 
     samples = zip(SAMPLED.values(), side_by_side(export.spark, sample, SAMPLED))

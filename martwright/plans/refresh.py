@@ -15,6 +15,7 @@ from martwright.functions.dates import moment
 from martwright.operators.cleaning import only_fields, tidy, tidy_lines
 from martwright.operators.keyed import first_per_key, with_unseen_key
 from martwright.plans.parallel import side_by_side
+from martwright.quality.reconciliation import rows_never_loaded
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
 from martwright.sources.export import Export
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
@@ -68,6 +69,17 @@ def since_load(rows: DataFrame, column: str, previous: Load | None) -> DataFrame
     return rows if previous is None else rows.where(F.col(column) > moment(previous.last_loaded_at))
 
 
+def backfill_skipped(raw: DataFrame, table: Table, now: datetime, column: str, previous: Load) -> int:
+    """Append the late and undated rows that loads by timestamp have skipped, and return their number.
+
+    They get no run number. Rows after the cut-off are left to the next load, which would store them again.
+    """
+    not_due = ~F.coalesce(F.col(column) > moment(previous.last_loaded_at), F.lit(False))
+    stored = table.read()
+    skipped = rows_never_loaded(tidy(raw).where(not_due), stored, column).withColumn(LOADED_AT, moment(now))
+    return _write_unless_empty(skipped.to(stored.schema), table.append)
+
+
 STRATEGIES: Mapping[Entity, Strategy] = {
     ORDERS: load_in_full,
     ITEMS: partial(load_by_key, key=ITEMS.key),

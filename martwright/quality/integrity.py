@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import parsing
-from martwright.operators.combine import union_all
+from martwright.operators.cleaning import read_values
+from martwright.operators.combine import stack, union_all
 from martwright.operators.joins import lookup
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
+from martwright.sources.scratch import materialize
 
 
 class Link(NamedTuple):
@@ -72,18 +74,26 @@ def grain_violations(staged: DataFrame, entity: Entity) -> DataFrame:
 def with_rejection_reasons(
     raw_items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Each distinct item line as delivered, with all `reasons` to reject it; null if it is sound."""
-    lines = raw_items.distinct()
+    """Each raw item row as delivered, with all `reasons` to reject it; the empty string if it is sound.
+
+    The ids that a parent lacks are found first, from the id columns alone. They are normally few, so the
+    wide rows meet them in a broadcast instead of being shuffled once per parent.
+    """
+    parents, ids = {"order": orders, "product": products, "seller": sellers}, read_values(raw_items)
+
+    def lacking(name: str) -> DataFrame:
+        used, known = (rows.selectExpr(f"{name}_id AS id").distinct() for rows in (ids, parents[name]))
+        return used.join(known.withColumn("known", F.lit(True)), "id", "left").where("known IS NULL").select("id")
+
+    strangers = materialize(stack({name: lacking(name) for name in parents}, "parent"))
+    lines = raw_items.selectExpr("*", *(f"{parsing.as_id(f'{name}_id')} AS _{name}" for name in parents))
     faults = {
         "no_key": f"_order IS NULL OR {parsing.as_whole('order_item_id')} IS NULL",
         "bad_price": f"({parsing.as_money('price')} >= 0) IS NOT TRUE",
         "bad_freight": f"({parsing.as_money('freight_value')} >= 0) IS NOT TRUE",
     }
-    for name, parent in {"order": orders, "product": products, "seller": sellers}.items():
-        known = parent.select(f"{name}_id").distinct().selectExpr(f"{name}_id AS _{name}", f"true AS _has_{name}")
-        lines = lookup(lines.withColumn(f"_{name}", F.expr(parsing.as_id(f"{name}_id"))), known, f"_{name}")
-        faults[f"unknown_{name}"] = f"_has_{name} IS NULL"
+    for name in parents:
+        lines = lookup(lines, strangers.where(f"parent = '{name}'").toDF(f"_lacks_{name}", f"_{name}"), f"_{name}")
+        faults[f"unknown_{name}"] = f"_{name} IS NULL OR _lacks_{name} IS NOT NULL"
     reasons = ", ".join(f"IF({fault}, '{reason}', NULL)" for reason, fault in faults.items())
-    return lines.selectExpr(
-        *map(parsing.quoted, raw_items.columns), f"nullif(concat_ws(',', {reasons}), '') AS reasons"
-    )
+    return lines.selectExpr(*map(parsing.quoted, raw_items.columns), f"concat_ws(',', {reasons}) AS reasons")

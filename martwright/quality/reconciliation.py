@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.amounts import TOTAL_TYPE, or_zero, total, total_or_zero
-from martwright.functions.dates import month_label
+from martwright.functions.amounts import TOTAL_TYPE, or_zero, ratio, total, total_or_zero
+from martwright.functions.dates import month_label, order_month
+from martwright.models.intermediate import payments_per_order
 from martwright.models.marts import revenue_per_order
 from martwright.operators.combine import stack
 from martwright.operators.keyed import with_unseen_key
@@ -77,3 +78,31 @@ def amount_corrections(item_lines: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def stale_months(stored_fact: DataFrame, fresh_fact: DataFrame) -> DataFrame:
+    """The months in which two builds of the fact table differ: what a backfill would add, remove and earn."""
+    both = stored_fact.withColumn("surplus", F.lit(-1)).unionByName(fresh_fact.withColumn("surplus", F.lit(1)))
+    return (
+        both.groupBy(*fresh_fact.columns)
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus <> 0")
+        .groupBy("order_month")
+        .agg(
+            F.expr("sum(greatest(surplus, 0)) AS rows_to_add"),
+            F.expr("sum(greatest(-surplus, 0)) AS rows_to_remove"),
+            total_or_zero(F.expr("surplus * item_total")).alias("revenue_change"),
+        )
+    )
+
+
+def payment_overcount(payment_mart: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month, what the payment mart reports as paid beside what the current payments of current orders say."""
+    received = payments_per_order(payments).join(orders, "order_id").select(order_month(), "paid")
+    return (
+        payment_mart.select("order_month", "total_paid")
+        .unionByName(received, allowMissingColumns=True)
+        .groupBy("order_month")
+        .agg(total_or_zero("total_paid").alias("reported_paid"), total_or_zero("paid").alias("actually_paid"))
+        .withColumn("overcount", ratio("reported_paid - actually_paid", "actually_paid"))
+    )

@@ -2,5 +2,5 @@
 
 A query that runs a job lets it write to a scratch store and returns what ended up there; to keep the
 tables, call the job in `martwright.plans` or `martwright.streaming` with a store of your own. Where plain
-SQL can state a query's result, the folder `sql` holds that statement under the name of the function.
+SQL can state a query's result, that statement is in `sql/<module>/<function>.sql`.
 """

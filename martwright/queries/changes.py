@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import moment
-from martwright.operators.changes import snapshot_diff, version_history
+from martwright.functions.dates import PURCHASED_AT, moment
+from martwright.models.catalog import WarehouseView
+from martwright.operators.changes import as_of, snapshot_diff, version_history
 from martwright.operators.cleaning import read_values
+from martwright.operators.joins import lookup
 from martwright.plans import corrections
-from martwright.quality.reconciliation import amount_corrections
+from martwright.quality.reconciliation import amount_corrections, stale_months
 from martwright.queries.timeline import AUTUMN_2023, MID_2023, START_OF_2023
 from martwright.schema import ITEMS, LANDED_AT, LINE_NO, ORDERS, SELLERS
 from martwright.sources.export import Export
@@ -50,6 +52,15 @@ def seller_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).save("seller_address_history", history)
 
 
+def items_with_seller_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current item of a dated order with the address that its seller had when it was bought."""
+    export = Export(spark, data_dir)
+    purchases = export.current(ORDERS).select("order_id", PURCHASED_AT).dropna()
+    sales = lookup(export.current(ITEMS).select(*ITEMS.key, "seller_id"), purchases, "order_id", "inner")
+    addressed = as_of(sales, seller_address_history(spark, data_dir), SELLERS.key, PURCHASED_AT, unique_by=ITEMS.key)
+    return addressed.drop("valid_from", "valid_to")
+
+
 def mart_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order mart of autumn 2023 brought up to date; `recomputed` marks the orders that were touched."""
     export = Export(spark, data_dir)
@@ -59,6 +70,13 @@ def mart_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().withColumn("recomputed", recomputed).drop("updated_after", "order_month")
 
 
+def stale_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which the fact table of mid-2023 is out of date, to choose which are worth a backfill."""
+    export = Export(spark, data_dir)
+    stored, fresh = (WarehouseView(source.staged)["fact_order_items"] for source in (export.at(MID_2023), export))
+    return stale_months(stored, fresh)
+
+
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of mid-2023 after its three unsettled months were rebuilt from the whole export."""
     export = Export(spark, data_dir)

@@ -12,12 +12,12 @@ and every pair that the Spark code avoids. They use three kinds of placeholder:
 import re
 from collections.abc import Callable, Collection
 from functools import partial
-from importlib.resources import files
+from pathlib import Path
 
 from martwright.functions.parsing import MISSING_TOKENS
 from martwright.schema import ENTITIES, NUMBER_KINDS, Entity, Kind, kind_of
 
-_STATEMENTS = files(__package__) / "sql"
+_STATEMENTS = {file.stem: file for file in Path(__file__).with_name("sql").glob("*/*.sql")}
 _RELATION = re.compile(r"\{([a-z][a-z_]+)(?:@([0-9-]+))?\}")
 _MACRO = re.compile(r"\{([a-z_]+)\((.+?)\)\}")
 
@@ -33,8 +33,7 @@ _SHAPES_AND_TYPES = {
 
 def sql_for(query: Callable) -> str | None:
     """One self-contained statement over the raw tables that returns what `query` does, if there is one."""
-    has_statement = (_STATEMENTS / f"{query.__name__}.sql").is_file()
-    return expand(_definition(query.__name__, None)) if has_statement else None
+    return expand(_definition(query.__name__, None)) if query.__name__ in _STATEMENTS else None
 
 
 def expand(statement: str) -> str:
@@ -60,7 +59,7 @@ def _definition(name: str, landed_by: str | None) -> str:
     for entity in ENTITIES:
         if entity.name == table and view in (views := _views(entity, landed_by)):
             return views[view]
-    return (_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8")
+    return _STATEMENTS[name].read_text(encoding="utf-8")
 
 
 def _views(entity: Entity, landed_by: str | None) -> dict[str, str]:

@@ -12,9 +12,20 @@ from martwright.plans.extracts import quarantine_items
 from martwright.plans.grading import grade_export
 from martwright.plans.staging import load_staging
 from martwright.plans.warehouse import CHECK_COLUMNS, check_row_floors
-from martwright.quality import integrity, places, raw, reconciliation
+from martwright.quality import integrity, places, raw, reconciliation, timing
 from martwright.queries.refresh import STAGING_TABLES, recorded_state
-from martwright.schema import CUSTOMERS, ENTITIES, GEOLOCATION, ITEMS, LINE_NO, ORDERS, PAYMENTS, SELLERS
+from martwright.schema import (
+    CUSTOMERS,
+    ENTITIES,
+    GEOLOCATION,
+    ITEMS,
+    LANDED_AT,
+    LINE_NO,
+    ORDERS,
+    PAYMENTS,
+    REVIEWS,
+    SELLERS,
+)
 from martwright.sources.export import Export
 from martwright.sources.literals import literal_table
 from martwright.sources.tables import Store
@@ -126,6 +137,26 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.payment_mismatches(*map(Export(spark, data_dir).current, (ORDERS, ITEMS, PAYMENTS)))
 
 
+def payment_mart_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much repeated rows and multiple reviews inflate the payment mart, month by month."""
+    export = Export(spark, data_dir)
+    mart = WarehouseView(export.staged)["mart_payments"]
+    return reconciliation.payment_overcount(mart, export.current(ORDERS), export.current(PAYMENTS))
+
+
+def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current orders whose times and status contradict each other or their reviews."""
+    return timing.timeline_faults(*map(Export(spark, data_dir).current, (ORDERS, REVIEWS)))
+
+
+def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the purchase the lines of each table land: how far back a refresh has to look."""
+    export = Export(spark, data_dir)
+    tables = {entity.raw_table: export.raw(entity) for entity in ENTITIES if "order_id" in entity.fields}
+    lines = stack({name: read_values(rows.select("order_id", LANDED_AT)) for name, rows in tables.items()})
+    return timing.arrival_lags(lines, export.current(ORDERS))
+
+
 def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that are impossible, or over 50 km from the median point of their zip prefix."""
     return places.stray_points(Export(spark, data_dir).staged(GEOLOCATION))

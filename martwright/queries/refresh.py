@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import PURCHASED_AT, moment
 from martwright.operators.cleaning import tidy_lines
+from martwright.operators.combine import stack
+from martwright.operators.joins import expand
 from martwright.operators.keyed import first_per_key, with_unseen_key
 from martwright.plans import refresh
 from martwright.plans.parallel import side_by_side
 from martwright.plans.refresh import LOADED_AT, STRATEGIES, Strategy
 from martwright.quality.reconciliation import rows_never_loaded
-from martwright.queries.timeline import AUTUMN_2023, END_OF_HISTORY, MID_2023, REFRESH_TIMES
-from martwright.schema import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
+from martwright.queries.timeline import AUTUMN_2023, DAY_AFTER, END_OF_HISTORY, MID_2023, REFRESH_TIMES
+from martwright.schema import (
+    CUSTOMERS,
+    ENTITIES,
+    ITEMS,
+    LANDED_AT,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+    Entity,
+)
 from martwright.sources.export import Export
 from martwright.sources.literals import literal_table
 from martwright.sources.load_state import STATE_COLUMNS, Load, LoadState
@@ -104,10 +117,21 @@ def skipped_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_never_loaded(delivered, refresh_reviews_by_timestamp(spark, data_dir), "review_creation_date")
 
 
+def backfill_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews after two loads by timestamp and a backfill of those they skipped, which have no run number."""
+    export, staging = Export(spark, data_dir), Store.scratch(spark)
+    table, state = staging.table(REVIEWS.staging_table), LoadState(staging)
+    for now in (MID_2023, END_OF_HISTORY):
+        load = STRATEGIES[REVIEWS](export.at(now).raw(REVIEWS), table, state, now)
+    refresh.backfill_skipped(export.raw(REVIEWS), table, DAY_AFTER, "review_creation_date", load)
+    return table.read().drop(LOADED_AT)
+
+
 def items_with_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied item lines whose key had not been seen by the first refresh."""
     export = Export(spark, data_dir)
-    return with_unseen_key(tidy_lines(export.raw(ITEMS)), tidy_lines(export.at(MID_2023).raw(ITEMS)), ITEMS.key)
+    seen = tidy_lines(export.at(MID_2023).raw(ITEMS)).select(*ITEMS.key).distinct()
+    return with_unseen_key(tidy_lines(export.raw(ITEMS)), seen, ITEMS.key)
 
 
 def first_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +144,13 @@ def load_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorded_state(spark, data_dir).look_up(STAGING_TABLES)
 
 
-def next_load_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load time and run number from which the next refresh of each staging table would start."""
-    state = load_state_upsert(spark, data_dir).where(F.col("table_name").isin(STAGING_TABLES))
-    return state.select("table_name", "last_loaded_at", "run_number")
+def pending_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last logged load of each staging table, and how many raw rows have landed since."""
+    export = Export(spark, data_dir)
+    arrivals = stack({entity.staging_table: export.raw(entity).groupBy(LANDED_AT).count() for entity in ENTITIES})
+    loads = load_state_upsert(spark, data_dir).where(F.col("table_name").isin(STAGING_TABLES))
+    pending = F.expr(f"sum(IF({LANDED_AT} > last_loaded_at, count, 0)) AS pending_rows")
+    return expand(loads, arrivals, "table_name").groupBy("table_name", "last_loaded_at", "run_number").agg(pending)
 
 
 def load_state_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:

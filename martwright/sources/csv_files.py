@@ -10,14 +10,17 @@ from martwright.schema import LINE_NO
 # RFC 4180: a quote inside a value is doubled, and no other character is special there.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 IRREGULAR = "_irregular_record"
+# Keeps each written file small enough for the one task that will read it.
+ROWS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
     """The fields as text under trimmed, lower-cased names, and a `line_no` that sorts in file order.
 
-    Files count in the order of their paths. A short record lacks its last values; a record with values
-    beyond the header, or a file with another header, fails the read. A file that may have line breaks
-    inside quotes is read by one task, so pass `multiline=False` for large files without them.
+    Files count by name, shorter ones first, so that part-10 follows part-9. A short record lacks its last
+    values; a record with values beyond the header, or a file with another header, fails the read. A file
+    that may have line breaks inside quotes is read by one task, so pass `multiline=False` for large files
+    without them.
     """
     options = {**QUOTING, "header": True, "multiLine": multiline}
     if multiline:
@@ -30,14 +33,17 @@ def read_csv(spark: SparkSession, location: str, multiline: bool = True) -> Data
         enforceSchema=len(sample.inputFiles()) == 1,
         **options,
     )
-    position = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)")
+    path = F.col("_metadata.file_path")
+    position = F.struct(F.length(path), path, "_metadata.file_block_start", F.monotonically_increasing_id())
     checked = rows.withColumn(LINE_NO, position).where(_assert_fits(len(sample.columns)))
     return normalize_column_names(checked.drop(IRREGULAR))
 
 
 def write_csv(raw: DataFrame, location: str) -> None:
     """Write the fields unchanged to a new folder, as files whose order is that of `line_no`."""
-    only_fields(raw.orderBy(LINE_NO)).write.csv(
+    # The number of the scan task breaks ties, so that a flood of copies of one line is still spread out.
+    ordered = raw.withColumn("_task", F.spark_partition_id()).orderBy(LINE_NO, "_task").drop("_task")
+    only_fields(ordered).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         location, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING
     )
 

@@ -1,5 +1,6 @@
 """Parquet tables in a folder. Each table is assumed to have one writer at a time."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -69,8 +70,10 @@ class PartitionedTable:
 
     def part(self, label: str | int | None) -> Table:
         """One partition as a table of its own, without the partition column."""
-        folder = f"{self.partition}={NULL_PARTITION if label is None else label}"
-        return Table(self.spark, self.name, child(self.location, folder))
+        folder = NULL_PARTITION if label is None else str(label)
+        if not re.fullmatch(r"[\w-]+", folder, re.ASCII):
+            raise ValueError(f"{label!r} is not a plain partition label.")
+        return Table(self.spark, self.name, child(self.location, f"{self.partition}={folder}"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""

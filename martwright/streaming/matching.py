@@ -44,8 +44,9 @@ def match_payments(raw_orders: DataFrame, raw_payments: DataFrame, store: Store)
         log.part(batch_id).replace(with_unseen_key(batch.distinct(), nearby, ["is_order", LINE_NO]))
         found = _new_matches(log.part(batch_id).read(), nearby).withColumn(BATCH_ID, F.lit(str(batch_id)))
         with cached(found):
+            # The rows that give way are the flags of these orders, and what a failed attempt has stored.
             flags = found.withColumn("payment_line_no", F.lit(None))
-            matches.replace_keys(found.unionByName(flags).select(*PAIR), found)
+            matches.replace_keys(flags.unionByName(found).select(*PAIR).distinct(), found)
 
     return resumable(lines, store, matches.name).foreachBatch(match)
 
@@ -61,9 +62,10 @@ def _within_reach(logged: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _new_matches(new: DataFrame, old: DataFrame) -> DataFrame:
     """The pairs in which at least one line is new, and the new order lines that are in none."""
-    pairs = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
-    unpaid = with_unseen_key(_order_lines(new).drop("ordered_at"), pairs.select("order_line_no").distinct(), ["order_line_no"])
-    return pairs.unionByName(unpaid, allowMissingColumns=True)
+    of_new_orders = _pairs(new, old.unionByName(new))
+    paid = of_new_orders.select("order_line_no").distinct()
+    unpaid = _order_lines(new).join(paid, "order_line_no", "anti").drop("ordered_at")
+    return of_new_orders.unionByName(_pairs(old, new)).unionByName(unpaid, allowMissingColumns=True)
 
 
 def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:

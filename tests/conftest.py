@@ -14,6 +14,8 @@ from tests.exports import write_awkward_export, write_export
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Makes any join that degenerates into a Cartesian product an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.

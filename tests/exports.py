@@ -36,18 +36,20 @@ LOG_COLUMNS = {
     "run_number": WHOLE,
 }
 
-# Arrivals on, just before and just after the times at which the replaying queries cut the history.
-ARRIVALS = [
-    datetime(*day) + timedelta(microseconds=offset)
-    for day in ((1965, 3, 1), (2023, 1, 1), (2023, 5, 2), (2023, 7, 1), (2023, 7, 8), (2023, 10, 1), (2024, 4, 1), (2024, 4, 2))
-    for offset in (-1, 0, 1)
-]
+# Arrivals on, just before and just after the times at which the queries cut the history or match payments.
+CUTS = ["1965-03-01", "2023-01-01", "2023-05-02", "2023-07-01", "2023-07-08", "2023-10-01", "2024-04-01", "2024-04-02"]
+ARRIVALS = [datetime.fromisoformat(day) + timedelta(microseconds=offset) for day in CUTS for offset in (-1, 0, 1)]
+BUSY_DAYS = [datetime(2022, 6, 20), datetime(2023, 4, 25), datetime(2023, 6, 25), datetime(2023, 9, 20)]
+STATUSES = ["delivered", "delivered", "shipped", "canceled", "unavailable", "Canceled"]
 MISSING = [None, None, "", "NA", "null", "#N/A N/A", "-1.#IND"]
 PADDING = [" ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE} ", "\n", "\r\n", "\x85"]
 CORRUPT = {
     Kind.ID: [" ", "\N{IDEOGRAPHIC SPACE}", " NA", "nobody", "\x1fo1"],
-    Kind.TEXT: [" ", "NA ", 'say ""hi"", \\', "#x\r", "\N{PACKAGE}" * 300, "x" * 254 + " y", "\N{FULLWIDTH TILDE}", "\x00"],
-    Kind.TIME: ["2023-02-30", "2023-1-5", "2023-05-01 24:00:00", "2023-05-01 10:00", "1677-12-31", "2262-01-01", "today"],
+    Kind.TEXT: [
+        *(" ", "NA ", 'say ""hi"", \\', "#x\r"),
+        *("\N{PACKAGE}" * 300, "x" * 254 + " y", "\N{FULLWIDTH TILDE}", "\x00"),
+    ],
+    Kind.TIME: ["2023-02-30", "2023-1-5", "2023-05-01 24:00:00", "2023-05-01 10:00", "1677-12-31", "2262-01-01", "now"],
     Kind.MONEY: ["12,90", "1e3", ".5", "5.", "-0.005", "-7.5", "2.675", "1" * 16, "123456789012.345", "Infinity", "0"],
     Kind.WHOLE: ["1.5", "1e1", "-0", "-3", "1" * 16, "\N{ARABIC-INDIC DIGIT THREE}", " ", "x"],
     Kind.REAL: ["1e1", "-0.0", "0", "190.5", "1d", "north"],
@@ -92,7 +94,7 @@ def _plausible_fields(dice: random.Random) -> dict[Entity, list[tuple]]:
         return f"{prefix}{dice.randrange(count)}"
 
     def time(days_later: int = 0, after: datetime | None = None) -> datetime:
-        start = after or dice.choice([datetime(2022, 6, 20), datetime(2023, 4, 25), datetime(2023, 6, 25), datetime(2023, 9, 20)])
+        start = after or dice.choice(BUSY_DAYS)
         return start + timedelta(days=dice.randint(-1, days_later or 20), hours=dice.choice([0, 0, 9, 23]))
 
     def money() -> str:
@@ -103,7 +105,7 @@ def _plausible_fields(dice: random.Random) -> dict[Entity, list[tuple]]:
         return name("", 24), city, dice.choice(["AA", "AA", "BB", "aa"])
 
     def order() -> tuple:
-        bought, status = time(), dice.choice(["delivered", "delivered", "shipped", "canceled", "unavailable", "Canceled"])
+        bought, status = time(), dice.choice(STATUSES)
         return name("o", 150), name("c", 70), status, bought, bought, time(20, bought), time(20, bought).date()
 
     def item(order_id: str, number: int) -> tuple:
@@ -113,27 +115,29 @@ def _plausible_fields(dice: random.Random) -> dict[Entity, list[tuple]]:
         prefix = dice.randrange(22)
         lat, lng = [(-23, -46), (-23.4, -46.5), (12, 179.9), (12, -179.9), (89.8, 30)][prefix % 5]
         stray = dice.choice([0, 0, 0, 0, 1.5])
-        return prefix, f"{lat - stray - prefix / 50 + dice.randrange(3) / 100:.2f}", f"{lng + dice.randrange(3) / 100:.2f}"
+        north, east = dice.randrange(3) / 100, dice.randrange(3) / 100
+        return prefix, f"{lat - stray - prefix / 50 + north:.2f}", f"{lng + east:.2f}"
+
+    def review() -> tuple:
+        ids, score = (name("r", 150), name("o", 160)), dice.randint(1, 5)
+        comment = dice.choice(["bom bom", "Ruim!", 'um, "dois"\ntres\\'])
+        return *ids, score, comment, dice.choice([time()] * 9 + ["2033-01-01"]), time()
 
     bulk = [
         (f"o{order_no}", 10 + number, f"p{product}", "s1", time(), money(), money())
         for order_no in range(4)
         for number, product in enumerate(dice.sample(range(150), 110))
     ]
-    comments = ["bom bom", "Ruim!", 'um, "dois"\ntres\\']
     return {
-        ORDERS: [order() for _ in range(200)],
+        ORDERS: [order() for _ in range(280)],
         ITEMS: [item(name("o", 160), dice.randint(1, 4)) for _ in range(400)] + bulk,
         PAYMENTS: [
             (name("o", 160), dice.randint(1, 2), dice.choice(["card", "Card", "voucher"]), dice.randrange(9), money())
             for _ in range(200)
         ],
-        REVIEWS: [
-            (name("r", 150), name("o", 160), dice.randint(1, 5), dice.choice(comments), dice.choice([time()] * 9 + ["2033-01-01"]), time())
-            for _ in range(200)
-        ],
-        CUSTOMERS: [(name("c", 80), name("u", 70), *address()) for _ in range(120)],
-        PRODUCTS: [(name("p", dice.choice([8, 120])), name("kind ", 6), dice.randint(1, 5000)) for _ in range(60)],
+        REVIEWS: [review() for _ in range(200)],
+        CUSTOMERS: [(name("c", 80), name("u", 70), *address()) for _ in range(160)],
+        PRODUCTS: [(name("p", 120), name("kind ", 6), dice.randint(1, 5000)) for _ in range(200)],
         SELLERS: [(name("s", 12), *address()) for _ in range(20)],
         GEOLOCATION: [point() for _ in range(300)],
     }
@@ -167,8 +171,10 @@ def _inbox_files(dice: random.Random, rows: Mapping[Entity, list[tuple]]) -> lis
     files = []
     for entity in [ITEMS, REVIEWS] * 10:
         places = dice.choices(range(len(entity.fields)), k=7)
-        header = [dice.choice([entity.fields[place]] * 4 + [f" {entity.fields[place].upper()}", "Paid Amount", "payment_type"]) for place in places]
-        records = [[row[place] for place in places][: dice.choice([7, 7, 3])] for row in dice.sample(rows[entity], dice.randrange(12))]
+        names = [entity.fields[place] for place in places]
+        header = [dice.choice([name] * 4 + [f" {name.upper()}", "Paid Amount", "payment_type"]) for name in names]
+        lines = dice.sample(rows[entity], dice.randrange(12))
+        records = [[line[place] for place in places][: dice.choice([7, 7, 3])] for line in lines]
         text = io.StringIO()
         csv.writer(text, lineterminator=dice.choice(["\n", "\r\n", "\r", "\n\n"])).writerows([header, *records])
         files.append((f"{entity.name}_{len(files)}.csv", dice.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()))

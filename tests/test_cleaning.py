@@ -1,10 +1,13 @@
 """The cleaning steps and their combinations. The dirty rows are made up for the tests."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from martwright.operators import cleaning
-from martwright.schema import PAYMENTS, SELLERS
+from martwright.schema import ITEMS, PAYMENTS, SELLERS
 from martwright.sources.literals import literal_table
 from tests.comparison import assert_same_rows, final_plan
 
@@ -67,3 +70,12 @@ def test_staging_takes_one_shuffle(export_of):
 def test_current_rows_scan_only_the_columns_in_use(export_of):
     plan = final_plan(export_of({SELLERS: SELLER_LINES}).current(SELLERS).select("seller_state"))
     assert "seller_city" not in plan
+
+
+@pytest.mark.parametrize("clean", [cleaning.stage, cleaning.tidy, cleaning.tidy_lines, cleaning.read_values])
+def test_generated_code_is_small_enough_to_be_compiled(export_of, settings, capsys, clean):
+    """The JVM only interprets a method of over 8000 bytes, which makes parsing several times slower."""
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        clean(export_of({}).raw(ITEMS)).dropna(subset=list(ITEMS.key)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -25,7 +25,8 @@ def assert_close_counts(estimated, exact):
 
 
 def test_column_cardinality(spark, folder):
-    exact = "SELECT table_name, column_name, count(cell), max(length(cell)), count(DISTINCT cell) FROM {raw_cells} GROUP BY ALL"
+    exact = """SELECT table_name, column_name, count(cell), max(length(cell)), count(DISTINCT cell)
+               FROM {raw_cells} GROUP BY ALL"""
     assert_close_counts(estimates.approx_column_cardinality(spark, folder), sql_rows(folder, exact))
 
 
@@ -72,8 +73,9 @@ def test_dominant_keys(spark, folder):
 def test_sample_has_the_right_size_and_all_children(spark, folder, store):
     report = sample_orders(Export(spark, folder), store).collect()
     drawn = {row["order_id"] for row in report}
-    months = "SELECT list(DISTINCT order_id) FROM {dated_orders} WHERE order_id IS NOT NULL GROUP BY ROLLUP (order_month)"
-    for (ids,) in sql_rows(folder, f"{months} HAVING count(*) > 0"):
+    months = """SELECT list(DISTINCT order_id) FROM {dated_orders} WHERE order_id IS NOT NULL
+                GROUP BY ROLLUP (order_month) HAVING count(*) > 0"""
+    for (ids,) in sql_rows(folder, months):
         assert abs(len(drawn.intersection(ids)) - 0.05 * len(ids)) <= math.sqrt(len(ids)) + 1
     assert all(row["order_rows"] > 0 for row in report)
     for entity, measure in SAMPLED.items():

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from martwright.queries import predictions
-from martwright.schema import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
+from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from tests.comparison import assert_same_rows, sql_rows
 
 COMPLETE_ORDERS = "{order_outcomes} WHERE delivery_days IS NOT NULL AND order_estimated_delivery_date IS NOT NULL"
@@ -56,7 +56,8 @@ def test_a_held_out_outcome_does_not_reach_its_prediction(spark, export_of):
     past = [order(f"past{n}", date(2023, 1 + n % 8, 1), 3 + n % 8) for n in range(24)]
     twins = [order("quick", date(2023, 10, 5), 1), order("slow", date(2023, 10, 5), 60)]
     items = [(row[0], "1", "p", "s", None, "1", "1") for row in past + twins]
-    quick, slow = predictions.delivery_days_estimate(spark, export_of({ORDERS: past + twins, ITEMS: items}).folder).collect()
+    folder = export_of({ORDERS: past + twins, ITEMS: items}).folder
+    quick, slow = predictions.delivery_days_estimate(spark, folder).collect()
     assert quick["predicted_days"] == slow["predicted_days"]
 
 
@@ -81,7 +82,8 @@ def test_sentiment_reads_the_whole_comment_in_any_case(spark, export_of):
     new = [(name, "o", "3", comment, "2023-10-01", None) for name, comment in comments.items()]
 
     def probabilities(reviews) -> dict:
-        return dict(predictions.review_text_sentiment(spark, export_of({REVIEWS: reviews}).folder).drop("is_negative").collect())
+        scored = predictions.review_text_sentiment(spark, export_of({REVIEWS: reviews}).folder)
+        return dict(scored.drop("is_negative").collect())
 
     learned = probabilities(past + new)
     assert learned["lower"] == learned["upper"] == learned["buried"] > learned["wordless"] > learned["good"]
@@ -106,6 +108,14 @@ def test_zones_are_a_settled_weighted_clustering(spark, tables, awkward_tables,
     assert cost < 0.2 * weights @ ((points - np.average(points, 0, weights)) ** 2).sum(1)
 
 
+@pytest.mark.parametrize("areas", [1, 3])
+def test_with_few_areas_each_is_its_own_zone(spark, export_of, areas):
+    customers = [(f"c{n}", "u", str(n), None, None) for n in range(areas)]
+    folder = export_of({CUSTOMERS: customers, GEOLOCATION: [(str(n), "1", str(n)) for n in range(areas)]}).folder
+    zoned = predictions.delivery_zone_clusters(spark, folder).select("zone_lat", "zone_lng")
+    assert_same_rows(zoned, [(1.0, float(n)) for n in range(areas)])
+
+
 def recommended_lists(spark, folder) -> tuple[dict, dict]:
     """The lists and the past purchases of each person, after checking that every list is well-formed."""
     owned, lists = defaultdict(set), defaultdict(list)
@@ -117,7 +127,8 @@ def recommended_lists(spark, folder) -> tuple[dict, dict]:
     catalogue = set().union(*owned.values())
     assert lists.keys() <= owned.keys()
     for person, products in owned.items():
-        assert len(set(lists[person]) & (catalogue - products)) == len(lists[person]) == min(5, len(catalogue - products))
+        eligible = catalogue - products
+        assert len(eligible.intersection(lists[person])) == len(lists[person]) == min(5, len(eligible))
     return lists, owned
 
 
@@ -139,6 +150,17 @@ def test_recommendations_are_well_formed_on_awkward_data(spark, awkward_tables):
     assert lists
 
 
+def test_a_buyer_of_nearly_everything_gets_what_is_left(spark, export_of):
+    baskets = {"reseller": range(100), "other": range(98, 103)}
+    rows = {
+        CUSTOMERS: [(person, person, None, None, None) for person in baskets],
+        ORDERS: [(person, person, None, "2023-01-01", None, None, None) for person in baskets],
+        ITEMS: [(person, str(n), f"p{n}", None, None, None, None) for person in baskets for n in baskets[person]],
+    }
+    lists, _ = recommended_lists(spark, export_of(rows).folder)
+    assert lists["reseller"] == ["P100", "P101", "P102"]
+
+
 def test_forecast_is_close_on_held_out_weeks(spark, tables):
     weeks = predictions.category_demand_forecast(spark, tables("sf0.1")).collect()
     sold = """
@@ -165,7 +187,8 @@ def test_planted_oddities_are_the_most_suspect_orders(spark, export_of):
     items = [(f"o{n}", "1", "p", "s", None, "90", "10") for n in range(200)]
     payments = [(f"o{n}", "1", "card", "1", "100") for n in range(2, 200)]
     payments += [("o0", "1", "card", "1", "1"), *(("o1", str(n), "card", "1", "5") for n in range(20))]
-    scored = predictions.suspicious_order_scores(spark, export_of({ORDERS: orders, ITEMS: items, PAYMENTS: payments}).folder)
+    folder = export_of({ORDERS: orders, ITEMS: items, PAYMENTS: payments}).folder
+    scored = predictions.suspicious_order_scores(spark, folder)
     suspects = scored.where("suspicion_rank = 1").select("order_id", "suspicion_score", "main_reason")
     surprise = round(math.log(200), 4)
     assert_same_rows(suspects, [("O0", surprise, "payment_gap"), ("O1", surprise, "split_payments")])

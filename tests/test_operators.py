@@ -35,10 +35,11 @@ def dice():
 
 @pytest.fixture
 def lopsided(spark, dice):
-    rows = [
-        (dice.choice(["hot", "hot", None, f"g{dice.randrange(20)}"]), n, dice.choice([None, 5, dice.randrange(-50, 50)]))
-        for n in dice.sample(range(10_000), 600)
-    ]
+    def row(n: int) -> tuple:
+        group = dice.choice(["hot", "hot", None, f"g{dice.randrange(20)}"])
+        return group, n, dice.choice([None, 5, dice.randrange(-50, 50)])
+
+    rows = map(row, dice.sample(range(10_000), 600))
     return literal_table(spark, rows, "g string, n bigint, v bigint")
 
 
@@ -51,7 +52,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(hot_rows,
     counts = hot_rows.groupBy("key").count()
     with settings(AS_IF_LARGE):
         assert "skew=true" not in final_plan(hot_rows.join(counts, "key", "left"))
-        assert final_plan(lookup(lookup(hot_rows, counts, "key"), counts.toDF("key", "again"), "key")).count("skew=true") == 2
+        twice = lookup(lookup(hot_rows, counts, "key"), counts.toDF("key", "again"), "key")
+        assert final_plan(twice).count("skew=true") == 2
 
 
 def test_expand_lets_spark_split_the_children_of_a_hot_parent(spark, hot_rows, settings):
@@ -100,7 +102,8 @@ def test_snapshot_diff_tells_all_three_changes_apart(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star = [f"c{n:04}" for n in range(1500)], [f"s{n}" for n in range(300)]
-    edges = [*itertools.pairwise(chain), *(("hub", leaf) for leaf in star), ("x", "y"), ("y", "x"), ("z", "z"), ("x", None)]
+    edges = [*itertools.pairwise(chain), *(("hub", leaf) for leaf in star)]
+    edges += [("x", "y"), ("y", "x"), ("z", "z"), ("x", None)]
     found = defaultdict(list)
     for node, component in connected_components(literal_table(spark, edges, "a string, b string")).collect():
         found[component].append(node)
@@ -167,7 +170,8 @@ def test_copurchase_rank_solves_the_pagerank_equations(spark, orders):
     weights = np.zeros((len(place), len(place)))
     for (a, b), both in shared.items():
         weights[place[a], place[b]] = weights[place[b], place[a]] = both
-    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place)))
+    teleport = np.full(len(place), 0.15 / len(place))
+    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), teleport)
 
     ranked = baskets.copurchase_rank(items_of(spark, orders)).collect()
     assert sorted(product for product, _, _ in ranked) == sorted(place)

@@ -55,6 +55,11 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
     assert data_files(monthly.part("2023-03").location) == march
 
 
+def test_a_partition_label_cannot_lead_out_of_the_table(spark, monthly):
+    with pytest.raises(ValueError, match="plain partition label"):
+        monthly.replace_partitions(sales(spark), ["2023-01/../.."])
+
+
 def test_replacing_keys_moves_rows_between_partitions(spark, monthly):
     march = data_files(monthly.part("2023-03").location)
     keys = literal_table(spark, [("a",), (None,)], "id string")
