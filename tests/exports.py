@@ -109,7 +109,7 @@ def _plausible_fields(dice: random.Random) -> dict[Entity, list[tuple]]:
         return name("o", 150), name("c", 70), status, bought, bought, time(20, bought), time(20, bought).date()
 
     def item(order_id: str, number: int) -> tuple:
-        return order_id, number, name("p", dice.choice([8, 120])), name("s", 10), time(), money(), money()
+        return order_id, number, name("p", dice.choice([8, 120])), name("s", 20), time(), money(), money()
 
     def point() -> tuple:
         prefix = dice.randrange(22)
@@ -124,7 +124,7 @@ def _plausible_fields(dice: random.Random) -> dict[Entity, list[tuple]]:
         return *ids, score, comment, dice.choice([time()] * 9 + ["2033-01-01"]), time()
 
     bulk = [
-        (f"o{order_no}", 10 + number, f"p{product}", "s1", time(), money(), money())
+        (f"o{order_no}", 10 + number, f"p{product}", name("s", 20), time(), money(), money())
         for order_no in range(4)
         for number, product in enumerate(dice.sample(range(150), 110))
     ]
@@ -138,7 +138,7 @@ def _plausible_fields(dice: random.Random) -> dict[Entity, list[tuple]]:
         REVIEWS: [review() for _ in range(200)],
         CUSTOMERS: [(name("c", 80), name("u", 70), *address()) for _ in range(160)],
         PRODUCTS: [(name("p", 120), name("kind ", 6), dice.randint(1, 5000)) for _ in range(200)],
-        SELLERS: [(name("s", 12), *address()) for _ in range(20)],
+        SELLERS: [(name("s", 22), *address()) for _ in range(50)],
         GEOLOCATION: [point() for _ in range(300)],
     }
 
