@@ -1,12 +1,13 @@
 """Dashboard figures on revenue, products and payments."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.amounts import TOTAL_TYPE, item_total, or_zero, ratio, rounded_mean, total, total_or_zero
+from martwright.functions.amounts import TOTAL_TYPE, item_total, ratio, rounded_mean, total, total_or_zero
 from martwright.functions.dates import month_label, order_month
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import SplitWindow
+from martwright.sources.scratch import materialize
 
 # A product is in class A or B while the products before it hold less than this percentage of revenue.
 CLASS_A_BELOW, CLASS_B_BELOW = 80, 95
@@ -24,13 +25,11 @@ def monthly_kpis(order_mart: DataFrame) -> DataFrame:
             F.count("*").alias("order_rows"),
         )
     )
-    # The window spans one row per calendar month, whatever the size of the mart.
-    calendar = Window.orderBy(F.expr("12 * year(first_day) + month(first_day)"))
-
-    def revenue_before(months_back: int) -> Column:
-        return F.sum("revenue").over(calendar.rangeBetween(-months_back, -months_back))
-
-    return months.withColumns({"last_month": revenue_before(1), "last_year": revenue_before(12)}).select(
+    months = compared = materialize(months)
+    for name, months_back in {"last_month": 1, "last_year": 12}.items():
+        earlier = months.selectExpr(f"add_months(first_day, {months_back}) AS first_day", f"revenue AS {name}")
+        compared = compared.join(earlier, "first_day", "left")
+    return compared.select(
         month_label("first_day").alias("order_month"),
         "total_orders",
         "total_customers",
@@ -48,24 +47,19 @@ def daily_trend(order_mart: DataFrame) -> DataFrame:
         .groupBy(F.col("order_date").alias("sales_day"))
         .agg(F.count("*").alias("order_rows"), total("total_revenue").alias("revenue"))
     )
-    # The windows span one row per calendar day, whatever the size of the mart.
-    eve_of_next = F.date_sub(F.lead("sales_day").over(Window.orderBy("sales_day")), 1)
-    every_day = (
-        sales_days.withColumn("quiet_until", F.coalesce(eve_of_next, "sales_day"))
-        .withColumn("order_date", F.explode(F.sequence("sales_day", "quiet_until")))
-        .selectExpr(
-            "order_date",
-            "IF(order_date = sales_day, order_rows, 0) AS order_rows",
-            "IF(order_date = sales_day, revenue, 0) AS revenue",
+    sales_days = materialize(sales_days)
+    calendar = sales_days.selectExpr("explode(sequence(min(sales_day), max(sales_day))) AS order_date")
+    weeks = sales_days.selectExpr("*", "explode(sequence(sales_day, sales_day + 6)) AS order_date")
+    year_so_far = Window.partitionBy(F.year("order_date")).orderBy("order_date")
+    return (
+        calendar.join(weeks, "order_date", "left")
+        .groupBy("order_date")
+        .agg(
+            F.expr("sum(IF(sales_day = order_date, order_rows, 0)) AS order_rows"),
+            total(F.expr("IF(sales_day = order_date, revenue, 0)")).alias("revenue"),
+            total_or_zero("revenue").alias("revenue_7d"),
         )
-    )
-    week = Window.orderBy("order_date").rowsBetween(-6, Window.currentRow)
-    year = Window.partitionBy(F.year("order_date")).orderBy("order_date")
-    return every_day.withColumns(
-        {
-            "revenue_7d": F.sum("revenue").over(week).cast(TOTAL_TYPE),
-            "revenue_ytd": F.sum("revenue").over(year).cast(TOTAL_TYPE),
-        }
+        .withColumn("revenue_ytd", F.sum("revenue").over(year_so_far).cast(TOTAL_TYPE))
     )
 
 
@@ -148,7 +142,7 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
             ratio("sum(installments)", "sum(plans)").alias("avg_installments"),
         )
     )
-    month_total = or_zero(F.sum("total_paid").over(Window.partitionBy("order_month")))
+    month_total = F.sum("total_paid").over(Window.partitionBy("order_month"))
     return mix.withColumn("month_total", month_total).select(
         "order_month",
         "payment_type",

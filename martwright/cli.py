@@ -40,7 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the shape of each table of an export."""
     export = _export(spark, args)
-    _show(stack({entity.raw_table: table_shape(export.raw(entity)) for entity in ENTITIES}))
+    shapes = {entity.raw_table: table_shape(export.raw(entity)) for entity in ENTITIES if export.has(entity)}
+    if not shapes:
+        raise SystemExit(f"{args.export} has no table named like {args.files}")
+    _show(stack(shapes))
 
 
 def inbox(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,23 +91,25 @@ def nightly(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the collector's Parquet tables."""
-    result = QUERIES[args.name](spark, args.folder)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](spark, args.folder), args)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL query on the tables of a staging or warehouse folder."""
+    Store(spark, args.folder).create_views()
+    _deliver(spark.sql(args.statement), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable, *folders: str) -> argparse.ArgumentParser:
+    def add(command: Callable, *positional: str) -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        for folder in folders:
-            options.add_argument(folder)
-        if "export" in folders:
+        for name in positional:
+            options.add_argument(name)
+        if "export" in positional:
             options.add_argument("--files", default=PARQUET_FILES, help="file name pattern, such as 'shop_{}.csv'")
             options.add_argument("--single-line", action="store_true", help="CSV values hold no line breaks")
         return options
@@ -119,7 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="the time of the run")
     named = add(query, "folder")
     named.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    named.add_argument("--output", help="a new folder for the whole result as Parquet")
+    for reading in (named, add(sql, "folder", "statement")):
+        reading.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 
 
@@ -127,6 +133,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> Export:
     return Export(spark, args.export, args.files, multiline=not args.single_line)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _show(report: DataFrame) -> DataFrame:
     report.show(SHOWN_ROWS, truncate=False)
     return report

@@ -15,22 +15,19 @@ from martwright.schema import LINE_NO
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = LINE_NO) -> DataFrame:
-    """The row with the lowest `order` for each key."""
-    return _one_per_key(rows, key, order, "min_by")
+    """The row with the lowest `order` for each key. Loads store whole rows, so it is chosen as one value."""
+    rest = F.struct(*(quoted(name) for name in rows.columns if name not in (*key, order)))
+    firsts = rows.groupBy(*key).agg(F.min_by(rest, order).alias("_first"), F.min(order).alias(order))
+    return firsts.select(*key, order, "_first.*").selectExpr(*map(quoted, rows.columns))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str = LINE_NO) -> DataFrame:
-    """The row with the greatest `order` for each key."""
-    return _one_per_key(rows, key, order, "max_by")
+    """The row with the greatest `order` for each key, chosen column by column so that unused ones are not read."""
+    rest = [quoted(name) for name in rows.columns if name not in key]
+    lasts = rows.groupBy(*key).agg(*(F.expr(f"max_by({column}, {quoted(order)}) AS {column}") for column in rest))
+    return lasts.selectExpr(*map(quoted, rows.columns))
 
 
 def with_unseen_key(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `seen`, which should hold a key about once. Only its keys are read."""
     return lookup(rows, seen.select(*key), key, "anti", nulls_match=True)
-
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, choose: str) -> DataFrame:
-    # One aggregate per column, not one over a struct, so that unused columns are pruned from the scan.
-    others = [quoted(name) for name in rows.columns if name not in key]
-    chosen = [F.expr(f"{choose}({column}, {quoted(order)}) AS {column}") for column in others]
-    return rows.groupBy(*key).agg(*chosen).selectExpr(*map(quoted, rows.columns))

@@ -5,7 +5,8 @@ the whole table there. `SplitWindow` cuts the sorted rows into balanced ranges i
 inside each range, and passes one summary row from range to range. The results are exact.
 """
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.amounts import or_zero
 from martwright.operators.joins import lookup
+from martwright.sources.literals import literal_table
 from martwright.sources.scratch import materialize
 
 RANGE = "_range"
@@ -34,26 +36,21 @@ class SplitWindow:
         return materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
 
     def with_running_sum(self, rows: DataFrame, value: str, running: str, total: str) -> DataFrame:
-        """Add the sum of `value` up to and including each row, and its sum over the whole group."""
-        across = self._across_ranges()
-        carried = {
-            "_earlier": F.sum("_summary").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-            "_later": F.sum("_summary").over(across.rowsBetween(1, Window.unboundedFollowing)),
-        }
+        """Add the sum of the non-null `value` up to and including each row, and its sum over the whole group."""
         so_far = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self._within_range().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = {
             running: or_zero("_earlier") + F.sum(value).over(so_far),
-            total: or_zero("_earlier") + F.sum(value).over(whole) + or_zero("_later"),
+            total: F.coalesce("_overall", F.sum(value).over(whole)),
         }
-        return self._carry(rows, F.sum(value), carried).withColumns(sums).drop(*carried)
+        offsets = self._offsets(self._summaries(rows, F.sum(value)))
+        return self._carry(rows, offsets).withColumns(sums).drop("_earlier", "_overall")
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
-        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        carried = {"_earlier": F.sum("_summary").over(earlier)}
         position = or_zero("_earlier") + F.row_number().over(self._within_range())
-        return self._carry(rows, F.count("*"), carried).withColumn(name, position).drop(*carried)
+        offsets = self._offsets(self._summaries(rows, F.count("*")))
+        return self._carry(rows, offsets).withColumn(name, position).drop("_earlier", "_overall")
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the non-null `value` of the row before, null for the first row of a group."""
@@ -64,23 +61,37 @@ class SplitWindow:
         return self._with_neighbour(rows, value, name, F.min_by(value, F.struct(*self.order_by)), -1)
 
     def _with_neighbour(self, rows: DataFrame, value: str, name: str, edge: Column, lag: int) -> DataFrame:
-        carried = {"_edge": F.lag("_summary", lag).over(self._across_ranges())}
-        neighbour = F.coalesce(F.lag(value, lag).over(self._within_range()), "_edge")
-        return self._carry(rows, edge, carried).withColumn(name, neighbour).drop(*carried)
-
-    def _carry(self, rows: DataFrame, summary: Column, carried: Mapping[str, Column]) -> DataFrame:
-        piece = [*self.partition_by, RANGE]
-        summaries = rows.groupBy(*piece).agg(summary.alias("_summary"))
+        beyond_cut = F.lag("_summary", lag).over(Window.partitionBy(*self.partition_by).orderBy(RANGE))
+        edges = self._summaries(rows, edge).withColumn("_summary", beyond_cut).dropna(subset="_summary")
+        neighbour = F.coalesce(F.lag(value, lag).over(self._within_range()), "_summary")
+        return self._carry(rows, edges).withColumn(name, neighbour).drop("_summary")
+
+    def _summaries(self, rows: DataFrame, summary: Column) -> DataFrame:
+        return rows.groupBy(*self.partition_by, RANGE).agg(summary.alias("_summary"))
+
+    def _offsets(self, sums: DataFrame) -> DataFrame:
+        """For each range of a group that has several, the sum of the `_earlier` ones and the `_overall` sum."""
+        if self.partition_by:
+            group = Window.partitionBy(*self.partition_by)
+            offsets = {
+                "_earlier": F.sum("_summary").over(group.orderBy(RANGE)) - F.col("_summary"),
+                "_overall": F.when(F.count("*").over(group) > 1, F.sum("_summary").over(group)),
+            }
+            return sums.withColumns(offsets).dropna(subset="_overall").drop("_summary")
+        # Without groups there is just one number per range.
+        parts = dict(sorted(sums.collect()))
+        *earlier, overall = itertools.accumulate(parts.values(), initial=0)
+        number = sums.schema["_summary"].dataType.simpleString()
+        rows = zip(parts, earlier, itertools.repeat(overall))
+        return literal_table(sums.sparkSession, rows, f"{RANGE} int, _earlier {number}, _overall {number}")
+
+    def _carry(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
         # Only a group that straddles a cut has anything to carry: at most two rows per range.
-        straddling = summaries.withColumns(dict(carried)).drop("_summary").dropna("all", subset=list(carried))
-        return lookup(rows, F.broadcast(straddling), piece, nulls_match=True)
+        return lookup(rows, F.broadcast(carried), [*self.partition_by, RANGE], nulls_match=True)
 
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(*self.partition_by, RANGE).orderBy(*self.order_by)
 
-    def _across_ranges(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition_by).orderBy(RANGE)
-
 
 def distribution(rows: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """For each distinct value of a group, how many rows lie `below`, are `equal` and lie `above`.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -95,6 +96,7 @@ def check_row_floors(store: Store, floors: Mapping[str, int]) -> list[FloorCheck
 
 
 def _build_tables(staging: Store, warehouse: Store, models: Mapping[str, Model]) -> list[Outcome]:
+    @cache
     def read(name: str) -> DataFrame:
         return (warehouse if name in models else staging).table(name).read()
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.cleaning import missing_to_null
+from martwright.plans.intake import take_in
 from martwright.quality import files
 from martwright.schema import ITEMS, REVIEWS
-from martwright.sources.inbox import broken_files, entity_records, is_file_of, parse_files, read_inbox_table
+from martwright.sources.inbox import parse_files, read_inbox_table
 from martwright.sources.tables import Store
 
 
@@ -30,6 +32,7 @@ def type_columns_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all review files in one table. Broken files are listed in a table of their own."""
-    parsed = parse_files(read_inbox_table(spark, data_dir).where(is_file_of(REVIEWS)))
-    Store.scratch(spark).save("broken_order_reviews_files", broken_files(parsed))
-    return entity_records(parsed, REVIEWS)
+    store = Store.scratch(spark)
+    reviews, quarantine = store.table("inbox_order_reviews"), store.table("broken_order_reviews_files")
+    take_in(read_inbox_table(spark, data_dir), REVIEWS, missing_to_null, reviews, quarantine)
+    return reviews.read()

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import csv_text
-from martwright.operators.cleaning import missing_to_null
 from martwright.schema import Entity
 from martwright.sources.paths import child
 
@@ -64,10 +63,10 @@ def broken_files(parsed: DataFrame) -> DataFrame:
 
 
 def entity_records(parsed: DataFrame, entity: Entity) -> DataFrame:
-    """One row per record with the entity's fields as text, matched by name; null if absent or missing."""
+    """One row per record with the entity's fields as written, matched by name; null if absent."""
     places = ", ".join(f"array_position(names, '{field}') - 1" for field in entity.fields)
     values = [f"get(record, int(places[{index}])) AS {field}" for index, field in enumerate(entity.fields)]
-    return missing_to_null(
+    return (
         parsed.selectExpr("file_id", f"array({places}) AS places", "records")
         .selectExpr("file_id", "places", "posexplode(records) AS (position, record)")
         .selectExpr("file_id", "bigint(position + 1) AS record_no", *values)

@@ -1,5 +1,7 @@
 """Locations on any file system that Spark can reach: local paths, HDFS or object stores."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,13 +10,17 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def visible_names(spark: SparkSession, location: str) -> Iterator[str]:
+    """What Spark would read at the location: the names in a folder that are not hidden, or that of a file."""
+    file_system, path = _resolve(spark, location)
+    for entry in file_system.listStatus(path) if file_system.exists(path) else ():
+        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+            yield name
+
+
 def holds_data(spark: SparkSession, location: str) -> bool:
     """Whether the location is a file, or a folder with more in it than the leftovers of a failed write."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return False
-    entries = file_system.listStatus(path)
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+    return any(visible_names(spark, location))
 
 
 def make_temporary_folder(spark: SparkSession, location: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.parsing import quoted
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import with_unseen_key
-from martwright.sources.paths import child, holds_data
+from martwright.sources.paths import child, holds_data, visible_names
 from martwright.sources.scratch import cached, scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -185,3 +185,9 @@ class Store:
         location = child(self.folder, name)
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
+
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its own name."""
+        for table in map(self.table, visible_names(self.spark, self.folder)):
+            if table.exists():
+                table.read().createOrReplaceTempView(quoted(table.name))

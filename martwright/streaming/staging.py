@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from martwright.functions.parsing import is_missing
 from martwright.operators.cleaning import read_values, stage, tidy_lines
 from martwright.operators.keyed import first_per_key
+from martwright.plans.intake import take_in
 from martwright.schema import LANDED_AT, LINE_NO, Entity
-from martwright.sources import inbox
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
-from martwright.sources.scratch import cached
 from martwright.sources.tables import PartitionedTable, Store
 from martwright.streaming.feeds import BATCH_ID, resumable
 
@@ -27,15 +27,17 @@ def ingest_inbox(files: DataFrame, entity: Entity, store: Store) -> DataStreamWr
 
     Each batch is a partition of both, so a batch that is run again replaces its own output.
     """
+    table = inbox_table(store, entity)
     quarantine = store.partitioned(f"broken_{entity.name}_files", by=BATCH_ID)
 
+    def typed(records: DataFrame) -> DataFrame:
+        all_missing = " AND ".join(map(is_missing, entity.fields))
+        return read_values(records.where(f"NOT ({all_missing})"))
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(inbox.parse_files(batch)) as parsed:
-            records = inbox.entity_records(parsed, entity).dropna("all", subset=list(entity.fields))
-            inbox_table(store, entity).part(batch_id).replace(read_values(records))
-            quarantine.part(batch_id).replace(inbox.broken_files(parsed))
+        take_in(batch, entity, typed, table.part(batch_id), quarantine.part(batch_id))
 
-    return resumable(files.where(inbox.is_file_of(entity)), store, f"inbox_{entity.name}").foreachBatch(load)
+    return resumable(files, store, table.name).foreachBatch(load)
 
 
 def stage_continuously(raw: DataFrame, entity: Entity, staging: Store) -> DataStreamWriter:

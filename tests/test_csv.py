@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from martwright.operators.cleaning import only_fields
+from martwright.operators.cleaning import missing_to_null, only_fields
 from martwright.schema import REVIEWS
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.inbox import entity_records, parse_files, read_inbox_folder
@@ -92,7 +92,7 @@ def test_inbox_names_the_defect_of_a_broken_file(spark):
 def test_inbox_matches_columns_by_name(spark):
     files = parsed(spark, 'Review_Score ,extra,review_id,review_id\n5,x,"NA",second\n4\n')
     expected = [(0, 1, None, None, "5", None, None, None), (0, 2, None, None, "4", None, None, None)]
-    assert_same_rows(entity_records(files, REVIEWS), expected)
+    assert_same_rows(missing_to_null(entity_records(files, REVIEWS)), expected)
 
 
 def test_a_folder_can_serve_as_inbox(spark, tmp_path):

@@ -168,4 +168,6 @@ def test_command_line_runs_from_csv_to_marts(spark, tmp_path, capsys):
     assert main(["nightly", *export, staging, warehouse, "--now", "2018-03-01"]) == 0
     assert "COMPLETED WITH WARNINGS" in capsys.readouterr().out
     columns, expected = BY_HAND["mart_seller"]
-    assert_same_rows(Store(spark, warehouse).table("mart_seller").read().select(*columns.split()), expected)
+    statement, output = f"SELECT {', '.join(columns.split())} FROM mart_seller", str(tmp_path / "answer")
+    assert main(["sql", warehouse, statement, "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output), expected)
