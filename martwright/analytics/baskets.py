@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.pagerank import co_occurrence_rank
-from martwright.sources.literals import literal_table
-from martwright.sources.scratch import materialize, materialize_and_measure
+from martwright.runtime.literals import literal_table
+from martwright.runtime.scratch import materialize, materialize_and_measure
 
 # A basket above this size is bulky: it may be set aside, and otherwise is paired in tiles of this size.
 TILE = 64
@@ -74,7 +74,7 @@ def frequent_category_sets(
     baskets, seen = materialize_and_measure(baskets, baskets=F.count("*"))
     if not seen["baskets"]:
         return literal_table(items.sparkSession, [], "categories string, set_size int, baskets bigint")
-    # FPGrowth takes a share and rounds its count up; half a basket less makes that land on `needed`.
+    # FPGrowth takes a share and uses the ceiling of its count; half a basket less makes that land on `needed`.
     model = FPGrowth(minSupport=(needed - 0.5) / seen["baskets"]).fit(baskets)
     return model.freqItemsets.selectExpr(
         "array_join(sort_array(items), '|') AS categories", "size(items) AS set_size", "freq AS baskets"

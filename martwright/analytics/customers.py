@@ -12,8 +12,8 @@ from martwright.models.marts import revenue_per_order
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import distribution
+from martwright.runtime.scratch import materialize, materialize_and_measure
 from martwright.schema import PERSON
-from martwright.sources.scratch import materialize, materialize_and_measure
 
 
 def lifetime_values(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

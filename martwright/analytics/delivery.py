@@ -9,7 +9,7 @@ from martwright.functions.labels import is_late
 from martwright.models.intermediate import reviews_per_order
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import whole_percentiles
-from martwright.sources.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize_and_measure
 
 LANE_PERCENTILES = (50, 90, 99)
 CLOSED_STATUSES = ("canceled", "unavailable")

@@ -8,7 +8,7 @@ from martwright.functions.geo import distance_km, is_valid_point
 from martwright.models.intermediate import mean_coordinates
 from martwright.operators.joins import lookup
 from martwright.operators.nearest import nearest_sites
-from martwright.sources.scratch import materialize
+from martwright.runtime.scratch import materialize
 
 
 def zip_centres(geolocation: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from martwright.functions.amounts import TOTAL_TYPE, item_total, ratio, rounded_
 from martwright.functions.dates import month_label, order_month
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import SplitWindow
-from martwright.sources.scratch import materialize
+from martwright.runtime.scratch import materialize
 
 # A product is in class A or B while the products before it hold less than this percentage of revenue.
 CLASS_A_BELOW, CLASS_B_BELOW = 80, 95

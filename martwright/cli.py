@@ -17,11 +17,11 @@ from martwright.plans.warehouse import build_warehouse
 from martwright.quality.files import file_shapes
 from martwright.quality.raw import table_shape
 from martwright.queries.catalog import QUERIES
+from martwright.runtime.literals import literal_table
 from martwright.schema import ENTITIES
 from martwright.session import get_session
 from martwright.sources.export import PARQUET_FILES, Export
 from martwright.sources.inbox import parse_files, read_inbox_folder
-from martwright.sources.literals import literal_table
 from martwright.sources.load_state import STATE_COLUMNS
 from martwright.sources.tables import Store
 

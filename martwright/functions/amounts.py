@@ -34,13 +34,12 @@ def ratio(numerator: str, denominator: str) -> Column:
 def rounded_mean(amount: str, count: str, places: int = 2, digits: int = 28) -> Column:
     """`amount / count`, both SQL expressions, as decimal(digits, places); null if the count is 0.
 
-    Halves round away from zero. The division is done in integers, because a decimal division rounds
-    once by itself and a second rounding can then tip a near-half the wrong way.
+    Halves go away from zero. A decimal division is itself rounded, after as few as six places if the amount
+    has Spark's widest type, which can tip a near-half the wrong way. Narrowing the amount leaves sixteen
+    places, enough to be exact for any count below 10^14.
     """
-    doubled = f"CAST(abs({amount}) AS DECIMAL(32, 2)) * {2 * 10**places}"
-    units = f"({doubled} + {count}) DIV nullif(2 * ({count}), 0)"
-    signed_units = f"IF({amount} < 0, -1, 1) * ({units})"
-    return F.expr(f"CAST({signed_units} * 1E-{places}BD AS DECIMAL({digits}, {places}))")
+    quotient = f"try_divide(CAST({amount} AS DECIMAL(24, 2)), bigint({count}))"
+    return F.expr(f"CAST({quotient} AS DECIMAL({digits}, {places}))")
 
 
 def percentage(part: str, whole: str, places: int) -> Column:

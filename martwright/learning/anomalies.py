@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import with_descending_rank
+from martwright.runtime.scratch import materialize
 from martwright.schema import PERSON
-from martwright.sources.scratch import materialize
 
 LEVELS_PER_DOUBLING = 4
 

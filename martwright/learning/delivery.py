@@ -19,7 +19,7 @@ from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT,
 from martwright.functions.geo import distance_km
 from martwright.functions.labels import is_late
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize, materialize_and_measure
+from martwright.runtime.scratch import materialize, materialize_and_measure
 
 # A habit counts in full only once it rests on many more parcels than this.
 PRIOR_PARCELS = 5

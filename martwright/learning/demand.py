@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import PURCHASED_AT
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize_and_measure
 
 # The shop's growth rate counts for as much as this many units of a category's own sales.
 PRIOR_UNITS = 5000

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import PURCHASED_AT, moment
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import SplitWindow
+from martwright.runtime.scratch import materialize_and_measure
 from martwright.schema import PERSON
-from martwright.sources.scratch import materialize_and_measure
 
 # The whole shop counts for as much as this many of a buyer's own purchases.
 SHOP_WEIGHT = 4

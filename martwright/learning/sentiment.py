@@ -14,7 +14,7 @@ from martwright.functions.labels import NEUTRAL_FROM
 from martwright.functions.parsing import has_content
 from martwright.functions.text import words
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize_and_measure
 
 # Every word is taken to have been seen this many times more, in the usual mix, so rare words weigh little.
 PRIOR_USES = 10

@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize_and_measure
 
 
 def delivery_zones(areas: DataFrame, zones: int = 8, seed: int = 1) -> DataFrame:

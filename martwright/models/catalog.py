@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import intermediate, marts
+from martwright.runtime.parallel import side_by_side
 from martwright.schema import ENTITIES, Entity
 
 
@@ -56,13 +57,14 @@ _STAGING_ENTITIES = {entity.staging_table: entity for entity in ENTITIES}
 class WarehouseView(dict[str, DataFrame]):
     """Staging and warehouse tables by name, derived on first use from the `staged` rows of each entity."""
 
-    def __init__(self, staged: Callable[[Entity], DataFrame]):
+    def __init__(self, spark: SparkSession, staged: Callable[[Entity], DataFrame]):
         super().__init__()
+        self._spark = spark
         self._staged = staged
 
     def __missing__(self, name: str) -> DataFrame:
         if name in MODELS:
-            self[name] = MODELS[name].build(*(self[source] for source in MODELS[name].inputs))
+            self[name] = MODELS[name].build(*side_by_side(self._spark, self.__getitem__, MODELS[name].inputs))
         else:
             self[name] = self._staged(_STAGING_ENTITIES[name])
         return self[name]

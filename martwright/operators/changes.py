@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import SplitWindow
+from martwright.runtime.scratch import materialize
 from martwright.schema import LANDED_AT, LINE_NO
-from martwright.sources.scratch import materialize
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

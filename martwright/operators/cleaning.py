@@ -55,9 +55,7 @@ def drop_empty_rows(rows: DataFrame) -> DataFrame:
     return rows.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in fields_of(rows)))
 
 
-def drop_duplicate_rows(
-    rows: DataFrame, distinct: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def drop_duplicate_rows(rows: DataFrame, distinct: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep the fields of one of each set of equal rows, with the numbers parsed.
 
     Readable numbers compare by value, so '3.0' repeats '3'. Everything else compares as written,
@@ -170,6 +168,4 @@ def _text_fields(rows: DataFrame, kinds: Sequence[Kind] = tuple(Kind)) -> list[s
 def _rewrite(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     if not expressions:
         return rows
-    return rows.selectExpr(
-        *(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
-    )
+    return rows.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.geo import EARTH_RADIUS_KM, cartesian, chord_km, distance_km
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize_and_measure
 
 AXES = ("x", "y", "z")
 # Distances are compared in whole metres, so every bound is widened by a little more than one.

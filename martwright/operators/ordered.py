@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.amounts import or_zero
 from martwright.operators.joins import lookup
-from martwright.sources.literals import literal_table
-from martwright.sources.scratch import materialize
+from martwright.runtime.literals import literal_table
+from martwright.runtime.scratch import materialize
 
 RANGE = "_range"
 

@@ -12,9 +12,9 @@ from martwright.models.catalog import WarehouseView
 from martwright.models.marts import mart_orders
 from martwright.operators.cleaning import current_rows, read_values, stage
 from martwright.operators.joins import lookup
+from martwright.runtime.scratch import materialize
 from martwright.schema import ITEMS, LANDED_AT, LINE_NO, ORDERS, Entity, kind_of
 from martwright.sources.export import Export
-from martwright.sources.scratch import materialize
 from martwright.sources.tables import PartitionedTable, Store
 
 
@@ -56,7 +56,7 @@ def update_order_mart(export: Export, mart: PartitionedTable, since: datetime) -
 def store_fact_by_month(export: Export, warehouse: Store) -> PartitionedTable:
     """Build the fact table by month, ready for `backfill_fact`."""
     fact = warehouse.partitioned("fact_order_items_by_month", by="order_month")
-    fact.replace(WarehouseView(export.staged)["fact_order_items"])
+    fact.replace(WarehouseView(export.spark, export.staged)["fact_order_items"])
     return fact
 
 
@@ -69,7 +69,7 @@ def backfill_fact(export: Export, fact: PartitionedTable, months: Collection[str
         raw = export.raw(entity)
         return stage(_of_orders(raw, wanted) if "order_id" in entity.fields else raw)
 
-    fact.replace_partitions(WarehouseView(staged)["fact_order_items"], months)
+    fact.replace_partitions(WarehouseView(export.spark, staged)["fact_order_items"], months)
 
 
 def _order_mart_rows(raw_orders: DataFrame, raw_items: DataFrame, updated_after: Column) -> DataFrame:

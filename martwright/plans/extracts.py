@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from martwright.operators.cleaning import read_values
 from martwright.operators.combine import stack
 from martwright.operators.joins import lookup
-from martwright.plans.parallel import side_by_side
 from martwright.quality.integrity import with_rejection_reasons
+from martwright.runtime.parallel import side_by_side
 from martwright.schema import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
 from martwright.sources.export import Export
 from martwright.sources.tables import Store

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from martwright.runtime.scratch import cached
 from martwright.schema import Entity
 from martwright.sources.inbox import broken_files, entity_records, is_file_of, parse_files
-from martwright.sources.scratch import cached
 from martwright.sources.tables import Table
 
 log = logging.getLogger(__name__)

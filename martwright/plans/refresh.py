@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.operators.cleaning import only_fields, tidy, tidy_lines
 from martwright.operators.keyed import first_per_key, with_unseen_key
-from martwright.plans.parallel import side_by_side
 from martwright.quality.reconciliation import rows_never_loaded
+from martwright.runtime.parallel import side_by_side
+from martwright.runtime.scratch import cached
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
 from martwright.sources.export import Export
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
-from martwright.sources.scratch import cached
 from martwright.sources.tables import Store, Table
 
 # What an incremental load adds to each row it stores.

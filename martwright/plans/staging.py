@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import quoted
 from martwright.operators.cleaning import stage_and_count
-from martwright.plans.parallel import side_by_side
+from martwright.runtime.literals import literal_table
+from martwright.runtime.parallel import side_by_side
 from martwright.schema import ENTITIES, Entity
 from martwright.sources.export import Export
-from martwright.sources.literals import literal_table
 from martwright.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import MODELS, ROW_FLOORS, Model
-from martwright.plans.parallel import side_by_side
-from martwright.sources.literals import literal_table
+from martwright.runtime.literals import literal_table
+from martwright.runtime.parallel import side_by_side
 from martwright.sources.tables import Store
 
 log = logging.getLogger(__name__)

@@ -10,8 +10,8 @@ from martwright.functions import parsing
 from martwright.operators.cleaning import read_values
 from martwright.operators.combine import stack, union_all
 from martwright.operators.joins import lookup
+from martwright.runtime.scratch import materialize
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
-from martwright.sources.scratch import materialize
 
 
 class Link(NamedTuple):

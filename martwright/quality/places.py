@@ -8,8 +8,8 @@ from martwright.functions.parsing import has_content
 from martwright.functions.text import folded
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import medians
+from martwright.runtime.scratch import materialize
 from martwright.schema import GEOLOCATION
-from martwright.sources.scratch import materialize
 
 PREFIX, LAT, LNG = GEOLOCATION.fields
 

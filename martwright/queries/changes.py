@@ -73,8 +73,8 @@ def mart_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the fact table of mid-2023 is out of date, to choose which are worth a backfill."""
     export = Export(spark, data_dir)
-    stored, fresh = (WarehouseView(source.staged)["fact_order_items"] for source in (export.at(MID_2023), export))
-    return stale_months(stored, fresh)
+    then, now = WarehouseView(spark, export.at(MID_2023).staged), WarehouseView(spark, export.staged)
+    return stale_months(then["fact_order_items"], now["fact_order_items"])
 
 
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

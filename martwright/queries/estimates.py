@@ -4,30 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.analytics import sketches
 from martwright.operators.cleaning import read_values
-from martwright.operators.combine import stack
 from martwright.plans.extracts import sample_orders
-from martwright.schema import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PRODUCTS
+from martwright.queries.inputs import current, per_raw_table
+from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from martwright.sources.export import Export
 from martwright.sources.tables import Store
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values every raw column holds, with its exact fill and longest value."""
-    export = Export(spark, data_dir)
-    return stack({entity.raw_table: sketches.column_cardinality(export.raw(entity)) for entity in ENTITIES})
+    return per_raw_table(spark, data_dir, lambda rows, _: sketches.column_cardinality(rows))
 
 
 def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers by state, by month, by both and in all, from one stored sketch per state and month."""
-    export = Export(spark, data_dir)
-    summaries = sketches.buyer_summaries(export.current(ORDERS), export.current(CUSTOMERS))
+    summaries = sketches.buyer_summaries(*current(spark, data_dir, ORDERS, CUSTOMERS))
     return sketches.buyer_rollup(Store.scratch(spark).save("buyer_summaries", summaries))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of the prices in each category."""
-    export = Export(spark, data_dir)
-    return sketches.price_quantiles(export.current(ITEMS), export.current(PRODUCTS))
+    return sketches.price_quantiles(*current(spark, data_dir, ITEMS, PRODUCTS))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,65 +4,61 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.analytics.distances import areas, item_routes, zip_centres
+from martwright.analytics.distances import areas, item_routes
 from martwright.learning import anomalies, delivery, demand, freight, recommendations, sentiment, zones
+from martwright.queries.inputs import current
 from martwright.queries.timeline import AUTUMN_2023
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
-from martwright.sources.export import Export
 
 FIRST_MONDAY_OF_AUTUMN = date(2023, 10, 2)
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each order was, at purchase time, to arrive after its promise, and whether it did."""
-    return delivery.predict_lateness(_delivery_features(Export(spark, data_dir)))
+    return delivery.predict_lateness(_delivery_features(spark, data_dir))
 
 
 def delivery_days_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each delivery was expected to take at purchase time, and how many it took."""
-    return delivery.predict_days(_delivery_features(Export(spark, data_dir)))
+    return delivery.predict_days(_delivery_features(spark, data_dir))
 
 
 def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each review is negative going by its comment alone, and whether its score is."""
-    return sentiment.score_comments(Export(spark, data_dir).current(REVIEWS), AUTUMN_2023)
+    return sentiment.score_comments(*current(spark, data_dir, REVIEWS), AUTUMN_2023)
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freight tariff per seller state: a base fee, a price per kilogram and a price per 100 km."""
-    export = Export(spark, data_dir)
-    tables = map(export.current, (ITEMS, ORDERS, CUSTOMERS, SELLERS))
-    routes = item_routes(*tables, zip_centres(export.staged(GEOLOCATION)))
-    return freight.fit_tariffs(routes, export.current(PRODUCTS))
+    products, *tables = current(spark, data_dir, PRODUCTS, ITEMS, ORDERS, CUSTOMERS, SELLERS, GEOLOCATION)
+    return freight.fit_tariffs(item_routes(*tables), products)
 
 
 def delivery_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer zip prefixes grouped into eight delivery zones, weighted by their customers."""
-    export = Export(spark, data_dir)
-    homes = areas(export.current(CUSTOMERS), zip_centres(export.staged(GEOLOCATION)), "customer")
+    homes = areas(*current(spark, data_dir, CUSTOMERS, GEOLOCATION), "customer")
     names = {"zip_code_prefix": "customer_zip_code_prefix", "weight": "accounts"}
     return zones.delivery_zones(homes).withColumnsRenamed(names)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for every past buyer that they have not bought yet, best first."""
-    export = Export(spark, data_dir)
-    history = recommendations.purchase_history(*map(export.current, (ITEMS, ORDERS, CUSTOMERS)), AUTUMN_2023)
-    return recommendations.recommend(history, export.current(PRODUCTS))
+    products, *tables = current(spark, data_dir, PRODUCTS, ITEMS, ORDERS, CUSTOMERS)
+    return recommendations.recommend(recommendations.purchase_history(*tables, AUTUMN_2023), products)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units forecast for each category over four weeks, beside those that were sold."""
-    tables = map(Export(spark, data_dir).current, (ITEMS, ORDERS, PRODUCTS))
+    tables = current(spark, data_dir, ITEMS, ORDERS, PRODUCTS)
     return demand.forecast_units(*tables, FIRST_MONDAY_OF_AUTUMN)
 
 
 def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders ranked by how unusual their basket, payments and shipping are, with the main reason."""
-    tables = map(Export(spark, data_dir).current, (ORDERS, ITEMS, PAYMENTS, CUSTOMERS, SELLERS))
+    tables = current(spark, data_dir, ORDERS, ITEMS, PAYMENTS, CUSTOMERS, SELLERS)
     return anomalies.rank_by_surprise(anomalies.order_signals(*tables))
 
 
-def _delivery_features(export: Export) -> DataFrame:
-    tables = map(export.current, (ORDERS, ITEMS, PRODUCTS, CUSTOMERS, SELLERS))
-    return delivery.order_features(*tables, zip_centres(export.staged(GEOLOCATION)), AUTUMN_2023)
+def _delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = current(spark, data_dir, ORDERS, ITEMS, PRODUCTS, CUSTOMERS, SELLERS, GEOLOCATION)
+    return delivery.order_features(*tables, AUTUMN_2023)

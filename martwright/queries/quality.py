@@ -1,10 +1,7 @@
 """Quality reports on the raw export, on staging and on the warehouse."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models.catalog import WarehouseView
 from martwright.models.marts import product_months
 from martwright.operators.cleaning import missing_to_null, read_values
 from martwright.operators.combine import stack
@@ -13,7 +10,10 @@ from martwright.plans.grading import grade_export
 from martwright.plans.staging import load_staging
 from martwright.plans.warehouse import CHECK_COLUMNS, check_row_floors
 from martwright.quality import integrity, places, raw, reconciliation, timing
+from martwright.queries.inputs import current, per_raw_table, per_staged_table, warehouse_view
 from martwright.queries.refresh import STAGING_TABLES, recorded_state
+from martwright.runtime.literals import literal_table
+from martwright.runtime.parallel import side_by_side
 from martwright.schema import (
     CUSTOMERS,
     ENTITIES,
@@ -27,7 +27,6 @@ from martwright.schema import (
     SELLERS,
 )
 from martwright.sources.export import Export
-from martwright.sources.literals import literal_table
 from martwright.sources.tables import Store
 
 
@@ -43,33 +42,32 @@ def raw_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and fields of each raw table."""
-    return _per_raw_table(spark, data_dir, lambda rows, _: raw.table_shape(rows))
+    return per_raw_table(spark, data_dir, lambda rows, _: raw.table_shape(rows))
 
 
 def raw_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table lack their key; any is a failure."""
-    return _per_raw_table(spark, data_dir, raw.grade_table).select("table_name", "null_keys", "null_key_status")
+    return _grades(spark, data_dir).select("table_name", "null_keys", "null_key_status")
 
 
 def raw_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table repeat an earlier key; any is a warning."""
-    grades = _per_raw_table(spark, data_dir, raw.grade_table)
-    return grades.select("table_name", "duplicate_keys", "duplicate_status")
+    return _grades(spark, data_dir).select("table_name", "duplicate_keys", "duplicate_status")
 
 
 def raw_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of missing cells in each raw table."""
-    return _per_raw_table(spark, data_dir, lambda rows, _: raw.missing_rate(rows))
+    return per_raw_table(spark, data_dir, lambda rows, _: raw.missing_rate(rows))
 
 
 def raw_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw columns that have missing values, and how many."""
-    return _per_raw_table(spark, data_dir, lambda rows, _: raw.column_nulls(missing_to_null(rows)))
+    return per_raw_table(spark, data_dir, lambda rows, _: raw.column_nulls(missing_to_null(rows)))
 
 
 def raw_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the first field of each raw table is from identifying its rows."""
-    return _per_raw_table(spark, data_dir, raw.key_uniqueness)
+    return per_raw_table(spark, data_dir, lambda rows, entity: raw.key_uniqueness(rows, raw.CHECKED_KEYS[entity]))
 
 
 def customer_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +77,7 @@ def customer_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times and numbers of each raw column staging would turn into null."""
-    return _per_raw_table(spark, data_dir, lambda rows, _: raw.parsing_losses(rows))
+    return per_raw_table(spark, data_dir, lambda rows, _: raw.parsing_losses(rows))
 
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +88,12 @@ def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table remain after staging."""
-    export = Export(spark, data_dir)
-    return stack({table.staging_table: export.staged(table).selectExpr("count(*) AS row_count") for table in ENTITIES})
+    return per_staged_table(spark, data_dir, lambda rows, _: rows.selectExpr("count(*) AS row_count"))
 
 
 def staged_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged columns that have nulls, whether the value was missing or unreadable."""
-    export = Export(spark, data_dir)
-    return stack({entity.staging_table: raw.column_nulls(export.staged(entity)) for entity in ENTITIES})
+    return per_staged_table(spark, data_dir, lambda rows, _: raw.column_nulls(rows))
 
 
 def staging_row_floors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,20 +108,19 @@ def staging_row_floors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows lack the parent row that the warehouse joins them to."""
-    export = Export(spark, data_dir)
-    return integrity.orphan_report({entity: export.staged(entity) for entity in ENTITIES})
+    staged = side_by_side(spark, Export(spark, data_dir).staged, ENTITIES)
+    return integrity.orphan_report(dict(zip(ENTITIES, staged)))
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that still repeat after staging, and so multiply rows in the marts."""
-    export = Export(spark, data_dir)
     keyed = [entity for entity in ENTITIES if entity.key]
-    return stack({entity.staging_table: integrity.grain_violations(export.staged(entity), entity) for entity in keyed})
+    return per_staged_table(spark, data_dir, integrity.grain_violations, keyed)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the fact table and three marts, to expose rows that joins lose or multiply."""
-    tables = WarehouseView(Export(spark, data_dir).staged)
+    tables = warehouse_view(spark, data_dir)
     products = product_months(tables["int_order_items_enriched"], tables["int_orders_enriched"])
     return reconciliation.revenue_by_table(
         tables["mart_orders"], tables["fact_order_items"], products, tables["mart_seller"]
@@ -134,19 +129,18 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments, each counted once, differ from what their items cost."""
-    return reconciliation.payment_mismatches(*map(Export(spark, data_dir).current, (ORDERS, ITEMS, PAYMENTS)))
+    return reconciliation.payment_mismatches(*current(spark, data_dir, ORDERS, ITEMS, PAYMENTS))
 
 
 def payment_mart_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much repeated rows and multiple reviews inflate the payment mart, month by month."""
-    export = Export(spark, data_dir)
-    mart = WarehouseView(export.staged)["mart_payments"]
-    return reconciliation.payment_overcount(mart, export.current(ORDERS), export.current(PAYMENTS))
+    mart = warehouse_view(spark, data_dir)["mart_payments"]
+    return reconciliation.payment_overcount(mart, *current(spark, data_dir, ORDERS, PAYMENTS))
 
 
 def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders whose times and status contradict each other or their reviews."""
-    return timing.timeline_faults(*map(Export(spark, data_dir).current, (ORDERS, REVIEWS)))
+    return timing.timeline_faults(*current(spark, data_dir, ORDERS, REVIEWS))
 
 
 def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +161,5 @@ def city_name_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.canonical_cities(*map(Export(spark, data_dir).staged, (CUSTOMERS, SELLERS)))
 
 
-def _per_raw_table(spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    export = Export(spark, data_dir)
-    return stack({entity.raw_table: measure(export.raw(entity), key) for entity, key in raw.CHECKED_KEYS.items()})
+def _grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return per_raw_table(spark, data_dir, lambda rows, entity: raw.grade_table(rows, raw.CHECKED_KEYS[entity]))

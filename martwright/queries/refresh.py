@@ -14,10 +14,12 @@ from martwright.operators.combine import stack
 from martwright.operators.joins import expand
 from martwright.operators.keyed import first_per_key, with_unseen_key
 from martwright.plans import refresh
-from martwright.plans.parallel import side_by_side
 from martwright.plans.refresh import LOADED_AT, STRATEGIES, Strategy
 from martwright.quality.reconciliation import rows_never_loaded
 from martwright.queries.timeline import AUTUMN_2023, DAY_AFTER, END_OF_HISTORY, MID_2023, REFRESH_TIMES
+from martwright.runtime.literals import literal_table
+from martwright.runtime.parallel import side_by_side
+from martwright.runtime.paths import child
 from martwright.schema import (
     CUSTOMERS,
     ENTITIES,
@@ -31,9 +33,7 @@ from martwright.schema import (
     Entity,
 )
 from martwright.sources.export import Export
-from martwright.sources.literals import literal_table
 from martwright.sources.load_state import STATE_COLUMNS, Load, LoadState
-from martwright.sources.paths import child
 from martwright.sources.tables import Store
 
 STAGING_TABLES = [entity.staging_table for entity in ENTITIES]

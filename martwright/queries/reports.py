@@ -3,71 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.analytics import baskets, customers, delivery, distances, sales
-from martwright.models.catalog import WarehouseView
 from martwright.models.marts import product_months
-from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
+from martwright.queries.inputs import current, warehouse_view
+from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from martwright.sources.export import Export
 
 
 def monthly_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and revenue per month, with growth over the previous month and year."""
-    return sales.monthly_kpis(_warehouse(spark, data_dir)["mart_orders"])
+    return sales.monthly_kpis(warehouse_view(spark, data_dir)["mart_orders"])
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every calendar day, with the trailing week and the year to date."""
-    return sales.daily_trend(_warehouse(spark, data_dir)["mart_orders"])
+    return sales.daily_trend(warehouse_view(spark, data_dir)["mart_orders"])
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table totalled by every combination of year, category and delivery status."""
-    return sales.cube(_warehouse(spark, data_dir)["fact_order_items"])
+    return sales.cube(warehouse_view(spark, data_dir)["fact_order_items"])
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products of each category and month, with their share of its revenue."""
-    tables = _warehouse(spark, data_dir)
+    tables = warehouse_view(spark, data_dir)
     return sales.best_sellers(product_months(tables["int_order_items_enriched"], tables["int_orders_enriched"]))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products classed by their place in cumulative revenue."""
-    return sales.abc_classes(*_current(spark, data_dir, ITEMS))
+    return sales.abc_classes(*current(spark, data_dir, ITEMS))
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly volume, share and installments of each payment type."""
-    return sales.payment_mix(*_current(spark, data_dir, ORDERS, PAYMENTS))
+    return sales.payment_mix(*current(spark, data_dir, ORDERS, PAYMENTS))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three orders, and how much more often than by chance."""
-    return baskets.bought_together(*_current(spark, data_dir, ITEMS))
+    return baskets.bought_together(*current(spark, data_dir, ITEMS))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return baskets.copurchase_rank(*_current(spark, data_dir, ITEMS))
+    return baskets.copurchase_rank(*current(spark, data_dir, ITEMS))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of categories, of any size, that are often ordered together."""
-    return baskets.frequent_category_sets(*_current(spark, data_dir, ITEMS, PRODUCTS))
+    return baskets.frequent_category_sets(*current(spark, data_dir, ITEMS, PRODUCTS))
 
 
 def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value and repeat buying per person, across all their accounts."""
-    return customers.lifetime_values(*_current(spark, data_dir, CUSTOMERS, ORDERS, ITEMS))
+    return customers.lifetime_values(*current(spark, data_dir, CUSTOMERS, ORDERS, ITEMS))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new buyers who order again in each later month."""
-    return customers.cohort_retention(*_current(spark, data_dir, CUSTOMERS, ORDERS))
+    return customers.cohort_retention(*current(spark, data_dir, CUSTOMERS, ORDERS))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(*_current(spark, data_dir, CUSTOMERS, ORDERS, ITEMS))
+    return customers.rfm_scores(*current(spark, data_dir, CUSTOMERS, ORDERS, ITEMS))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,42 +77,30 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, lateness and review score per seller, counting orders rather than items."""
-    return delivery.seller_scorecard(*_current(spark, data_dir, ITEMS, ORDERS, REVIEWS))
+    return delivery.seller_scorecard(*current(spark, data_dir, ITEMS, ORDERS, REVIEWS))
 
 
 def lateness_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the delivery outcome goes with review sentiment, month by month."""
-    return delivery.sentiment_by_outcome(_warehouse(spark, data_dir)["mart_delivery_reviews"])
+    return delivery.sentiment_by_outcome(warehouse_view(spark, data_dir)["mart_delivery_reviews"])
 
 
 def delivery_lane_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of delivery time from each seller state to each customer state."""
-    return delivery.lane_percentiles(*_current(spark, data_dir, ORDERS, ITEMS, SELLERS, CUSTOMERS))
+    return delivery.lane_percentiles(*current(spark, data_dir, ORDERS, ITEMS, SELLERS, CUSTOMERS))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and the overdue orders at the end of every day, per customer state."""
-    return delivery.daily_backlog(*_current(spark, data_dir, ORDERS, CUSTOMERS))
+    return delivery.daily_backlog(*current(spark, data_dir, ORDERS, CUSTOMERS))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight and delivery time rise with the distance from seller to customer."""
-    tables = _current(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, SELLERS)
-    return distances.freight_by_band(distances.item_routes(*tables, _centres(spark, data_dir)))
+    routes = distances.item_routes(*current(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, SELLERS, GEOLOCATION))
+    return distances.freight_by_band(routes)
 
 
 def nearest_seller_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest seller location for every customer area, and the sellers within 100 km of it."""
-    return distances.nearest_supply(*_current(spark, data_dir, CUSTOMERS, SELLERS), _centres(spark, data_dir))
-
-
-def _warehouse(spark: SparkSession, data_dir: str) -> WarehouseView:
-    return WarehouseView(Export(spark, data_dir).staged)
-
-
-def _current(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    return [Export(spark, data_dir).current(entity) for entity in entities]
-
-
-def _centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distances.zip_centres(Export(spark, data_dir).staged(GEOLOCATION))
+    return distances.nearest_supply(*current(spark, data_dir, CUSTOMERS, SELLERS, GEOLOCATION))

@@ -8,6 +8,7 @@ from martwright.operators.cleaning import missing_to_null, only_fields, read_val
 from martwright.plans import staging
 from martwright.plans.publish import publish_as_csv
 from martwright.queries.timeline import MID_2023
+from martwright.runtime.scratch import scratch_folder
 from martwright.schema import (
     ENTITIES,
     GEOLOCATION,
@@ -21,7 +22,6 @@ from martwright.schema import (
     Entity,
 )
 from martwright.sources.export import Export
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Store
 
 

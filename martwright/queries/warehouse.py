@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.models.catalog import MODELS, Model, WarehouseView
+from martwright.models.catalog import MODELS, Model
 from martwright.operators.combine import union_all
 from martwright.plans import warehouse
 from martwright.plans.nightly import run_nightly
 from martwright.plans.publish import publish_as_csv
 from martwright.plans.refresh import refresh_staging
 from martwright.plans.staging import load_staging
+from martwright.queries.inputs import warehouse_view
 from martwright.queries.timeline import END_OF_HISTORY, MID_2023
+from martwright.runtime.scratch import materialize, scratch_folder
 from martwright.sources.export import Export
-from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.tables import Store
 
 
@@ -99,7 +100,7 @@ def mart_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Store.scratch(spark).save(name, WarehouseView(Export(spark, data_dir).staged)[name])
+    return Store.scratch(spark).save(name, warehouse_view(spark, data_dir)[name])
 
 
 def _loaded_staging(spark: SparkSession, data_dir: str) -> Store:

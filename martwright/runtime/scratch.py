@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.sources.paths import child, make_temporary_folder
+from martwright.runtime.paths import child, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.operators import cleaning
+from martwright.runtime.paths import child, holds_data
 from martwright.schema import LANDED_AT, Entity
 from martwright.sources.csv_files import read_csv
-from martwright.sources.paths import child, holds_data
 
 PARQUET_FILES = "raw_{}.parquet"
 CSV_FILES = "raw_{}.csv"

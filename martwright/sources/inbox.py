@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import csv_text
+from martwright.runtime.paths import child
 from martwright.schema import Entity
-from martwright.sources.paths import child
 
 
 def read_inbox_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.amounts import or_zero
 from martwright.functions.dates import moment
 from martwright.operators.keyed import last_per_key
-from martwright.sources.literals import literal_table
+from martwright.runtime.literals import literal_table
 from martwright.sources.tables import Store
 
 # The load time reported for a table that has never been loaded.

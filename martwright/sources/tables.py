@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from martwright.functions.parsing import quoted
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import with_unseen_key
-from martwright.sources.paths import child, holds_data, visible_names
-from martwright.sources.scratch import cached, scratch_folder
+from martwright.runtime.paths import child, holds_data, visible_names
+from martwright.runtime.scratch import cached, scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

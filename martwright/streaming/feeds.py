@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.operators.combine import union_all
+from martwright.runtime.literals import literal_table
+from martwright.runtime.paths import child
+from martwright.runtime.scratch import scratch_folder
 from martwright.schema import LANDED_AT
-from martwright.sources.literals import literal_table
-from martwright.sources.paths import child
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import PartitionedTable, Store
 
 BATCH_ID = "batch_id"

@@ -16,8 +16,8 @@ from martwright.functions.dates import moment
 from martwright.operators.cleaning import read_values
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import with_unseen_key
+from martwright.runtime.scratch import cached
 from martwright.schema import LANDED_AT, LINE_NO
-from martwright.sources.scratch import cached
 from martwright.sources.tables import PartitionedTable, Store
 from martwright.streaming.feeds import BATCH_ID, earlier_batches, resumable
 

@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 
 from martwright.operators import cleaning
+from martwright.runtime.literals import literal_table
 from martwright.schema import ITEMS, PAYMENTS, SELLERS
-from martwright.sources.literals import literal_table
 from tests.comparison import assert_same_rows, final_plan
 
 LONG_NAME = "x" * 300

@@ -7,10 +7,10 @@ import random
 import pytest
 
 from martwright.operators.cleaning import missing_to_null, only_fields
+from martwright.runtime.literals import literal_table
 from martwright.schema import REVIEWS
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.inbox import entity_records, parse_files, read_inbox_folder
-from martwright.sources.literals import literal_table
 from tests.comparison import assert_same_rows
 
 HOSTILE = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "a", "#", "\x00", "\N{PACKAGE}", "\x85", "'"]

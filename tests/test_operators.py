@@ -15,7 +15,7 @@ from martwright.operators.components import connected_components
 from martwright.operators.joins import expand, lookup
 from martwright.operators.nearest import nearest_sites
 from martwright.operators.ordered import RANGE, SplitWindow, medians, with_descending_rank
-from martwright.sources.literals import literal_table
+from martwright.runtime.literals import literal_table
 from tests.comparison import assert_same_rows, final_plan
 
 # Thresholds scaled down so that kilobytes are treated as gigabytes would be.

@@ -12,8 +12,8 @@ from martwright.functions import parsing
 from martwright.functions.amounts import rounded_mean
 from martwright.functions.geo import distance_km
 from martwright.functions.text import folded, words
+from martwright.runtime.literals import literal_table
 from martwright.schema import Kind, kind_of
-from martwright.sources.literals import literal_table
 
 READINGS = {
     Kind.TEXT: {" a ": " a ", " ": " ", " NA": " NA", "none": "none", **dict.fromkeys(parsing.MISSING_TOKENS)},

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from martwright.sources.literals import literal_table
+from martwright.runtime.literals import literal_table
+from martwright.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
-from martwright.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tests.comparison import assert_same_rows, data_files
 
 
