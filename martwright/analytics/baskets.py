@@ -95,13 +95,13 @@ def _largest_baskets(members: DataFrame, per_product: int) -> DataFrame:
 
 def _partners(members: DataFrame, others: DataFrame) -> DataFrame:
     """Each member with each `partner` among the others of its basket; tiles spread a basket over tasks."""
-    tiles = f"int(ceil(size / {TILE}))"
-    left = members.selectExpr("order_id", "product_id", f"pmod(hash(product_id), {tiles}) AS tile")
-    bulky_tiles = left.where(f"size > {TILE}").select("order_id", "tile").distinct()
-    partners = others.selectExpr("order_id", "product_id AS partner", "size")
-    right = partners.where(f"size <= {TILE}").withColumn("tile", F.lit(0))
-    right = right.unionByName(lookup(partners.where(f"size > {TILE}"), bulky_tiles, "order_id", "inner"))
-    return left.join(right, ["order_id", "tile"]).where("product_id <> partner").select("product_id", "partner")
+    tiled = members.withColumn("tile", F.expr(f"pmod(hash(product_id), int(ceil(size / {TILE})))"))
+    bulky_tiles = tiled.where(f"size > {TILE}").select("order_id", "tile").distinct()
+    partners = others.withColumnRenamed("product_id", "partner")
+    in_small_baskets = partners.where(f"size <= {TILE}").withColumn("tile", F.lit(0))
+    in_every_tile = lookup(partners.where(f"size > {TILE}"), bulky_tiles, "order_id", "inner")
+    pairs = tiled.join(in_small_baskets.unionByName(in_every_tile), ["order_id", "tile"])
+    return pairs.where("product_id <> partner").select("product_id", "partner")
 
 
 def _holding_partner(rows: DataFrame, members: DataFrame, how: str) -> DataFrame:

@@ -16,7 +16,7 @@ from martwright.operators.cleaning import only_fields, tidy, tidy_lines
 from martwright.operators.keyed import first_per_key, with_unseen_key
 from martwright.quality.reconciliation import rows_never_loaded
 from martwright.runtime.parallel import side_by_side
-from martwright.runtime.scratch import cached
+from martwright.runtime.scratch import materialize_and_measure
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
 from martwright.sources.export import Export
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
@@ -125,11 +125,10 @@ def _insert(rows: DataFrame, table: Table, stored: DataFrame | None, previous: L
 
 
 def _write_unless_empty(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
-    with cached(rows):
-        row_count = rows.count()
-        if row_count:
-            write(rows)
-    return row_count
+    increment, seen = materialize_and_measure(rows, row_count=F.count("*"))
+    if seen["row_count"]:
+        write(increment)
+    return seen["row_count"]
 
 
 def _next_run(previous: Load | None) -> int:

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small cached increment is then written as a few files instead of one per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A nightly run has several hundred stages, many of them alike; by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

@@ -11,7 +11,7 @@ from martwright.functions.parsing import quoted
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import with_unseen_key
 from martwright.runtime.paths import child, holds_data, visible_names
-from martwright.runtime.scratch import cached, scratch_folder
+from martwright.runtime.scratch import materialize_and_measure, scratch_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,7 +62,9 @@ class PartitionedTable:
     partition: str
 
     def exists(self) -> bool:
-        return holds_data(self.spark, self.location)
+        """Whether any partition has been written to its end."""
+        folders = visible_names(self.spark, self.location)
+        return any(holds_data(self.spark, child(self.location, folder)) for folder in folders)
 
     def read(self) -> DataFrame:
         rows = self.spark.read.parquet(self.location)
@@ -96,10 +98,10 @@ class PartitionedTable:
             return
         stored = self.read()
         losing = lookup(stored, keys, keys.columns, "semi", nulls_match=True)
-        touched = self._rows_per_partition(losing.select(self.partition).union(rows.select(self.partition)))
+        (touched,) = losing.select(self.partition).union(rows.select(self.partition)).agg(self._labels()).first()
         if touched:
             kept = with_unseen_key(stored, keys, keys.columns)
-            self.replace_partitions(kept.unionByName(rows), touched)
+            self.replace_partitions(kept.unionByName(rows), [label for (label,) in touched])
 
     def merge(
         self,
@@ -131,18 +133,16 @@ class PartitionedTable:
             .selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
             .to(stored.schema)
         )
-        with cached(changes):
-            touched = self._rows_per_partition(changes)
-            if touched:
-                kept = with_unseen_key(stored.where(self._is_in(touched)), changes, key)
-                self.overwrite_partitions(kept.unionByName(changes))
-        return sum(touched.values())
+        changes, seen = materialize_and_measure(changes, labels=self._labels(), row_count=F.count("*"))
+        if seen["row_count"]:
+            touched = stored.where(self._is_in([label for (label,) in seen["labels"]]))
+            self.overwrite_partitions(with_unseen_key(touched, changes, key).unionByName(changes))
+        return seen["row_count"]
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> set[str | None]:
         written = Observation()
-        labels = F.collect_set(F.struct(self.partition)).alias("labels")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition).observe(written, labels).write
+        writer = rows.hint("rebalance", self.partition).observe(written, self._labels().alias("labels")).write
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location, "overwrite", self.partition)
         filled = {label for (label,) in written.get["labels"]}
         if not filled and not self.exists():
@@ -153,8 +153,9 @@ class PartitionedTable:
         """Leave a file without rows in the partition, from which readers still learn the schema."""
         like.drop(self.partition).limit(0).write.mode("overwrite").parquet(self.part(label).location)
 
-    def _rows_per_partition(self, rows: DataFrame) -> dict[str | None, int]:
-        return dict(rows.groupBy(self.partition).count().collect())
+    def _labels(self) -> Column:
+        """Aggregate: the partitions that occur, each wrapped in a struct so that null is kept."""
+        return F.collect_set(F.struct(self.partition))
 
     def _is_in(self, labels: Collection[str | None]) -> Column:
         column = F.col(self.partition)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from martwright.operators.combine import union_all
 from martwright.runtime.literals import literal_table
@@ -16,13 +17,15 @@ from martwright.sources.tables import PartitionedTable, Store
 BATCH_ID = "batch_id"
 
 
-def open_feed(spark: SparkSession, folder: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """The files of a folder as a stream, with the schema of those already there.
+def open_feed(
+    spark: SparkSession, folder: str, schema: StructType | None = None, batch_bytes: int = 64 * 2**30
+) -> DataFrame:
+    """The files of a folder as a stream, by default with the schema of those already there.
 
     A backlog is worked off in batches of about `batch_bytes`.
     """
-    schema = spark.read.parquet(folder).schema
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(schema or spark.read.parquet(folder).schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def resumable(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
@@ -60,4 +63,4 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], de
     for number in range(deliveries):
         for rows, folder in zip(tables, folders):
             rows.where(delivery == number).write.mode("append").parquet(folder)
-        catch_up(job(*(open_feed(spark, folder) for folder in folders)))
+        catch_up(job(*(open_feed(spark, folder, rows.schema) for rows, folder in zip(tables, folders))))

@@ -16,7 +16,7 @@ from martwright.functions.dates import moment
 from martwright.operators.cleaning import read_values
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import with_unseen_key
-from martwright.runtime.scratch import cached
+from martwright.runtime.scratch import materialize
 from martwright.schema import LANDED_AT, LINE_NO
 from martwright.sources.tables import PartitionedTable, Store
 from martwright.streaming.feeds import BATCH_ID, earlier_batches, resumable
@@ -42,11 +42,11 @@ def match_payments(raw_orders: DataFrame, raw_payments: DataFrame, store: Store)
     def match(batch: DataFrame, batch_id: int) -> None:
         nearby = _within_reach(earlier_batches(log, batch_id, like=batch), batch)
         log.part(batch_id).replace(with_unseen_key(batch.distinct(), nearby, ["is_order", LINE_NO]))
-        found = _new_matches(log.part(batch_id).read(), nearby).withColumn(BATCH_ID, F.lit(str(batch_id)))
-        with cached(found):
-            # The rows that give way are the flags of these orders, and what a failed attempt has stored.
-            flags = found.withColumn("payment_line_no", F.lit(None))
-            matches.replace_keys(flags.unionByName(found).select(*PAIR).distinct(), found)
+        found = _new_matches(log.part(batch_id).read(), nearby)
+        found = materialize(found.withColumn(BATCH_ID, F.lit(str(batch_id))))
+        # The rows that give way are the flags of these orders, and what a failed attempt has stored.
+        flags = found.withColumn("payment_line_no", F.lit(None))
+        matches.replace_keys(flags.unionByName(found).select(*PAIR).distinct(), found)
 
     return resumable(lines, store, matches.name).foreachBatch(match)
 

@@ -46,6 +46,8 @@ def test_append_creates_then_conforms_and_refuses_new_columns(spark, store):
 def test_leftovers_of_a_failed_write_are_no_table(store, tmp_path):
     (tmp_path / "store" / "t" / "_temporary").mkdir(parents=True)
     assert not store.table("t").exists()
+    (tmp_path / "store" / "t" / "batch=0" / "_temporary").mkdir(parents=True)
+    assert not store.partitioned("t", by="batch").exists()
 
 
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spark, monthly):
