@@ -23,6 +23,8 @@ def lookup(
     `other` without the key.
     """
     key = [on] if isinstance(on, str) else list(on)
+    if any(rows.schema[name].dataType != other.schema[name].dataType for name in key):
+        raise TypeError(f"The key {key} must have the same types on both sides, or equal values would hash apart.")
     key_columns = [quoted(name) for name in key]
     key_hash = f"hash({', '.join(key_columns)})"
     aliases = [f"_other_key_{index}" for index in range(len(key))]

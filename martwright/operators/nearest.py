@@ -6,21 +6,22 @@ wholly inside the radius is counted unopened, so neither a dense city nor a remo
 """
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.geo import EARTH_RADIUS_KM, cartesian, chord_km, distance_km
+from martwright.functions.geo import cartesian, chord_km, distance_km
 from martwright.operators.joins import lookup
-from martwright.runtime.scratch import materialize_and_measure
+from martwright.runtime.scratch import materialize
 
 AXES = ("x", "y", "z")
 # Distances are compared in whole metres, so every bound is widened by a little more than one.
 DISTANCE_PLACES = 3
 SLACK_KM = 0.002
 # Edges in kilometres. The first cuts the globe into octants; each is a quarter of the one before.
-CUBE_EDGES = tuple(2 ** math.ceil(math.log2(EARTH_RADIUS_KM)) / 4**level for level in range(7))
+CUBE_EDGES = (8192, 2048, 512, 128, 32, 8, 2)
+# Up to this many sites in a cube are simply compared one by one.
+CROWDED_ABOVE = 64
 
 
 def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
@@ -29,11 +30,8 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
     `places` has a unique `place` with `lat` and `lng`; `sites` has a unique `site` with `lat`, `lng` and
     `weight`. Of equally near sites the lowest wins. Without sites there are no rows.
     """
-    sites = sites.select("site", "lat", "lng", "weight").withColumns(cartesian("lat", "lng"))
-    occupied = {f"cubes_{level}": F.approx_count_distinct(_cube(edge)) for level, edge in enumerate(CUBE_EDGES)}
-    sites, seen = materialize_and_measure(sites, sites=F.count("*"), **occupied)
-    # A level whose cubes hold hardly more than one site each would save nothing over the sites themselves.
-    edges = [edge for level, edge in enumerate(CUBE_EDGES) if level == 0 or 2 * seen[f"cubes_{level}"] < seen["sites"]]
+    sites = materialize(sites.select("site", "lat", "lng", "weight").withColumns(cartesian("lat", "lng")))
+    edges = _edges_needed(sites)
 
     octants = ", ".join(_cube_number(*corner) for corner in itertools.product(("-1", "0"), repeat=3))
     frontier = places.withColumns(cartesian("lat", "lng")).selectExpr(
@@ -57,7 +55,15 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
     )
 
 
-def _summaries(sites: DataFrame, outer_edge: float, inner_edge: float) -> DataFrame:
+def _edges_needed(sites: DataFrame) -> tuple[int, ...]:
+    """The cube sizes down to the first at which no cube is crowded."""
+    cubes = sites.select(F.posexplode(F.array(*map(_cube, CUBE_EDGES))).alias("level", "cube"))
+    crowded = cubes.groupBy("level", "cube").count().where(f"count > {CROWDED_ABOVE}")
+    (deepest,) = crowded.agg(F.max("level")).first()
+    return CUBE_EDGES[: 1 if deepest is None else deepest + 2]
+
+
+def _summaries(sites: DataFrame, outer_edge: int, inner_edge: int) -> DataFrame:
     """The weight and the bounding box of the sites in each `inner` cube, under the `cube` around it."""
     return sites.groupBy(_cube(outer_edge).alias("cube"), _cube(inner_edge).alias("inner")).agg(
         F.sum("weight").alias("weight"),
@@ -89,9 +95,10 @@ def _open_cubes(frontier: DataFrame, summaries: DataFrame, reach_km: float) -> D
     )
 
 
-def _cube(edge_km: float) -> Column:
+def _cube(edge_km: int) -> Column:
     return F.expr(_cube_number(*(f"floor({axis} / {edge_km}D)" for axis in AXES)))
 
 
 def _cube_number(x: str, y: str, z: str) -> str:
+    """SQL that packs a cube's three grid positions, each far below 2^15 in size, into one number."""
     return f"(({x}) * 65536L + ({y})) * 65536L + ({z})"

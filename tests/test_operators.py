@@ -69,6 +69,11 @@ def test_lookup_matches_nulls_only_on_request(spark, nulls_match, of_null):
     assert_same_rows(lookup(rows, other, "k", nulls_match=nulls_match), expected)
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 @pytest.mark.parametrize("groups", [[], ["g"]])
 def test_split_window_equals_a_plain_window(lopsided, many_partitions, groups):
     window, rows = SplitWindow(["n"], groups), lopsided.fillna(0)
