@@ -2,7 +2,8 @@
 
 Each function maps the SQL text of a string expression to the SQL text of the parsed value. They are
 applied to every field of every table, and one `selectExpr` is far cheaper to build than the same
-tree of `Column` calls.
+tree of `Column` calls. Keep them compact: Spark generates one method for all fields of a row, and the JVM
+does not compile a method of over 8000 bytes.
 """
 
 from martwright.schema import Kind

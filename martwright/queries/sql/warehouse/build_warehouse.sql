@@ -1 +1 @@
-SELECT * EXCLUDE (amount) FROM {floor_checks}
+SELECT * EXCLUDE (amount) FROM {validated_tables}

@@ -18,8 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
+        # The suite generates thousands of classes, which outgrow the JVM's default code cache.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
