@@ -5,6 +5,7 @@ seller, its destination and the season. Those habits are learned as shrunken mea
 number of sellers by one aggregate and one join, and leaves a small linear model to weigh the signals.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,8 +24,6 @@ from martwright.runtime.scratch import materialize, materialize_and_measure
 
 # A habit counts in full only once it rests on many more parcels than this.
 PRIOR_PARCELS = 5
-# A lost parcel says little about its seller, so no single delay counts for more days than this.
-LONGEST_DELAY = 10
 
 # What an order's parcels say about it. Days are counted from the usual delivery time.
 PARCEL_SIGNALS = {
@@ -35,11 +34,20 @@ PARCEL_SIGNALS = {
     "season_delay": "avg(purchase_month_delay)",
     "parcels": "ln(count(*))",
     "weight": "log1p(greatest(sum(grams), 0))",
-    "handling_allowance": "least(greatest(max(handling_days), 0), 30)",
+    "handling_allowance": "max(handling_days)",
 }
 SIGNALS = (*PARCEL_SIGNALS, "promised_days")
 
 
+@dataclass(frozen=True)
+class Bounds:
+    """The least and most days at which a signal counts, so that a lost parcel or a mistyped year cannot skew a fit."""
+
+    delay: tuple[float, float] = (-10, 10)
+    handling_days: tuple[float, float] = (0, 30)
+    promised_days: tuple[float, float] = (-30, 180)
+
+
 def order_features(
     orders: DataFrame,
     items: DataFrame,
@@ -48,6 +56,7 @@ def order_features(
     sellers: DataFrame,
     centres: DataFrame,
     cutoff: datetime,
+    bounds: Bounds = Bounds(),
 ) -> DataFrame:
     """One stored row of signals per delivered order that is `training` data or was bought from `cutoff` on.
 
@@ -62,7 +71,7 @@ def order_features(
         delivery_days(),
         is_late().alias("is_late"),
         order_date(),
-        F.expr(f"least(greatest(datediff({PROMISED_AT}, {PURCHASED_AT}), -30), 180) AS promised_days"),
+        _within(F.datediff(PROMISED_AT, PURCHASED_AT), *bounds.promised_days).alias("promised_days"),
         "customer_state",
         "customer_lat",
         "customer_lng",
@@ -76,38 +85,46 @@ def order_features(
         "customer_state",
         "grams",
         F.month("order_date").alias("purchase_month"),
-        F.datediff("ship_by", "order_date").alias("handling_days"),
+        _within(F.datediff("ship_by", "order_date"), *bounds.handling_days).alias("handling_days"),
         distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng").alias("km"),
     )
     aggregates = (F.expr(f"{signal} AS {name}") for name, signal in PARCEL_SIGNALS.items())
-    features = deliveries.join(_with_habits(legs).groupBy("order_id").agg(*aggregates), "order_id", "left")
+    features = deliveries.join(_with_habits(legs, bounds).groupBy("order_id").agg(*aggregates), "order_id", "left")
     return materialize(features.select("order_id", "training", "actual_delivery_days", "is_late", *SIGNALS).fillna(0))
 
 
-def predict_days(features: DataFrame) -> DataFrame:
+def predict_days(features: DataFrame, extrapolate: bool = False) -> DataFrame:
     """The `predicted_days` of each order that is not training data; null without training data.
 
     The fit is on the logarithm of the days, which aims at the typical delivery rather than the long tail.
+    Unless it may `extrapolate`, it predicts nothing shorter or longer than the deliveries it has seen.
     """
     training, lowest, highest = _training_set(features, F.log1p(F.greatest("actual_delivery_days", F.lit(0))))
     estimate = F.lit(lowest).cast("double")
     if lowest != highest:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        estimate = F.least(F.greatest(_linear_score(model), F.lit(lowest)), F.lit(highest))
+        estimate = _linear_score(model) if extrapolate else _within(_linear_score(model), lowest, highest)
     days = F.expm1(estimate).alias("predicted_days")
     return features.where("NOT training").select("order_id", "actual_delivery_days", days)
 
 
-def predict_lateness(features: DataFrame) -> DataFrame:
+def predict_lateness(features: DataFrame, max_steps: int = 500) -> DataFrame:
     """The `late_risk` of each order that is not training data; null without training data."""
     training, lowest, highest = _training_set(features, F.col("is_late").cast("double"))
     risk = F.lit(lowest).cast("double")
     if lowest != highest:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=max_steps).fit(training)
+        if model.summary.totalIterations >= max_steps:
+            raise RuntimeError(f"The lateness model did not converge in {max_steps} steps.")
         risk = 1 / (1 + F.exp(-_linear_score(model)))
     return features.where("NOT training").select("order_id", "is_late", risk.alias("late_risk"))
 
 
+def _within(value: Column, least: float, most: float) -> Column:
+    """The value, or the bound that it passes. Null counts as the least."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
+
+
 def _parcels(items: DataFrame, products: DataFrame, sellers: DataFrame, centres: DataFrame) -> DataFrame:
     """Each seller's part of each order, with its weight, its shipping deadline and where it starts."""
     parcels = (
@@ -118,7 +135,7 @@ def _parcels(items: DataFrame, products: DataFrame, sellers: DataFrame, centres:
     return lookup(parcels, located(sellers, centres, "seller"), "seller_id")
 
 
-def _with_habits(legs: DataFrame) -> DataFrame:
+def _with_habits(legs: DataFrame, bounds: Bounds) -> DataFrame:
     """Add the days that each parcel's distance implies, and the usual delay of its seller, state and month."""
     past_days = "IF(training, actual_delivery_days, NULL)"
     legs, fit = materialize_and_measure(
@@ -128,9 +145,8 @@ def _with_habits(legs: DataFrame) -> DataFrame:
         days_per_km=F.expr(f"coalesce(regr_slope({past_days}, round(km)), 0)"),
     )
     delay = F.col("actual_delivery_days") - fit["usual_days"] - F.col("travel_days")
-    counted_delay = F.least(F.greatest(delay, F.lit(-LONGEST_DELAY)), F.lit(LONGEST_DELAY))
     legs = legs.withColumn("travel_days", or_zero((F.col("km") - fit["usual_km"]) * fit["days_per_km"]))
-    legs = legs.withColumn("delay", F.when(F.col("training"), counted_delay).otherwise(0))
+    legs = legs.withColumn("delay", F.when(F.col("training"), _within(delay, *bounds.delay)).otherwise(0))
 
     result = legs
     for trait in ("seller_id", "customer_state", "purchase_month"):

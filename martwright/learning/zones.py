@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from martwright.runtime.scratch import materialize_and_measure
 
 
-def delivery_zones(areas: DataFrame, zones: int = 8, seed: int = 1) -> DataFrame:
+def delivery_zones(areas: DataFrame, zones: int = 8, seed: int = 1, max_steps: int = 1000) -> DataFrame:
     """Each area with its `zone_id` and that zone's weighted mean position.
 
     An area is one point whose `weight` is its number of customers, so the fit costs the same for any
-    number of them. It runs until no area changes its zone.
+    number of them. It runs until no area changes its zone, and fails if that takes `max_steps`.
     """
     position = F.struct("lat", "lng")
     areas, seen = materialize_and_measure(areas, scattered=F.min(position) != F.max(position))
     if not seen["scattered"]:
         return areas.withColumns({"zone_id": F.lit(0), "zone_lat": F.col("lat"), "zone_lng": F.col("lng")})
     points = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(areas)
-    means = KMeans(k=zones, weightCol="weight", predictionCol="zone_id", seed=seed, tol=1e-12, maxIter=300)
-    zoned = means.fit(points).transform(points)
+    means = KMeans(k=zones, weightCol="weight", predictionCol="zone_id", seed=seed, tol=1e-12, maxIter=max_steps)
+    model = means.fit(points)
+    if model.summary.numIter >= max_steps:
+        raise RuntimeError(f"The zones did not settle in {max_steps} steps.")
+    zoned = model.transform(points)
     middles = zoned.groupBy("zone_id").agg(
         F.expr("sum(weight * lat) / sum(weight) AS zone_lat"), F.expr("sum(weight * lng) / sum(weight) AS zone_lng")
     )
