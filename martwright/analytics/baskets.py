@@ -59,6 +59,11 @@ def copurchase_rank(items: DataFrame) -> DataFrame:
     return _neighbour_counts(members).join(scores.toDF("product_id", "score"), "product_id")
 
 
+def neighbour_counts(items: DataFrame) -> DataFrame:
+    """Each product that shares a basket, with its number of distinct `neighbours`."""
+    return _neighbour_counts(_memberships(items).where("size > 1"))
+
+
 def frequent_category_sets(
     items: DataFrame, products: DataFrame, min_baskets: int = 5, one_in: int = 500
 ) -> DataFrame:
@@ -111,13 +116,45 @@ def _holding_partner(rows: DataFrame, members: DataFrame, how: str) -> DataFrame
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """A product's neighbours are the rest of its largest basket, plus the partners that basket lacks."""
-    anchors = materialize(_largest_baskets(members, 1))
-    elsewhere = _partners(lookup(members, anchors, ["order_id", "product_id"], "anti"), members).distinct()
-    beyond_anchor = _holding_partner(lookup(elsewhere, anchors, "product_id"), members, "anti")
+    """A product's neighbours are the rest of its largest bulky basket, plus the partners that basket lacks.
+
+    Products in exactly the same bulky baskets have the same neighbours there, so one `proxy` stands for them all.
+    """
+    bulky, small = members.where(f"size > {TILE}"), members.where(f"size <= {TILE}")
+    proxy_of = materialize(_proxies(bulky))
+    proxies = proxy_of.where("product_id = proxy").drop("proxy")
+    bulky = materialize(lookup(bulky, proxies, "product_id", "semi"))
+    anchors = materialize(_largest_baskets(bulky, 1))
+
+    def beyond_anchor(pairs: DataFrame) -> DataFrame:
+        return _holding_partner(lookup(pairs, anchors, "product_id"), bulky, "anti").select(*pairs.columns)
+
+    pair = ["product_id", "partner"]
+    elsewhere = _partners(lookup(bulky, anchors, ["order_id", "product_id"], "anti"), bulky).distinct()
+    elsewhere = materialize(beyond_anchor(elsewhere))
+    per_proxy = (
+        anchors.selectExpr("product_id AS proxy", "size - 1 AS neighbours")
+        .union(lookup(elsewhere, proxies.toDF("partner", "alike"), "partner").drop("partner"))
+        .groupBy("proxy")
+        .agg(F.sum("neighbours").alias("neighbours"))
+    )
+
+    in_small = lookup(_partners(small, small).distinct(), proxy_of.drop("alike"), "product_id")
+    in_small = lookup(in_small, proxy_of.drop("alike").toDF("partner", "partners_proxy"), "partner")
+    in_small = in_small.groupBy("product_id", "proxy", "partners_proxy").count().toDF("owner", *pair, "count")
+    only_in_small = lookup(beyond_anchor(in_small), elsewhere, pair, "anti")
     return (
-        anchors.selectExpr("product_id", "size - 1 AS neighbours")
-        .union(beyond_anchor.selectExpr("product_id", "1"))
+        lookup(proxy_of, per_proxy, "proxy")
+        .select("product_id", "neighbours")
+        .union(only_in_small.select("owner", "count"))
         .groupBy("product_id")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
+
+
+def _proxies(members: DataFrame) -> DataFrame:
+    """Each product with the least `proxy` that is in the same baskets, and how many are `alike` in that."""
+    baskets = "struct(bit_xor(xxhash64(1, order_id)), sum(CAST(xxhash64(2, order_id) AS DECIMAL(20)))) AS baskets"
+    products = members.groupBy("product_id").agg(F.expr(baskets))
+    kinds = products.groupBy("baskets").agg(F.min("product_id").alias("proxy"), F.count("*").alias("alike"))
+    return lookup(products, kinds, "baskets").drop("baskets")
