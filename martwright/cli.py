@@ -7,25 +7,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.combine import stack
+from martwright.plans.erasure import erase_expired_accounts
 from martwright.plans.grading import grade_export
 from martwright.plans.nightly import run_nightly
 from martwright.plans.publish import publish_as_csv
 from martwright.plans.refresh import refresh_staging
+from martwright.plans.release import release_warehouse
 from martwright.plans.staging import load_staging
-from martwright.plans.warehouse import build_warehouse
-from martwright.quality.files import file_shapes
-from martwright.quality.raw import table_shape
+from martwright.plans.warehouse import Build, build_warehouse
+from martwright.quality.files import file_shapes, folder_shapes
 from martwright.queries.catalog import QUERIES
 from martwright.runtime.literals import literal_table
-from martwright.schema import ENTITIES
 from martwright.session import get_session
 from martwright.sources.export import PARQUET_FILES, Export
 from martwright.sources.inbox import parse_files, read_inbox_folder
 from martwright.sources.load_state import STATE_COLUMNS
-from martwright.sources.tables import Store
+from martwright.sources.tables import Store, Table
 
-SHOWN_ROWS = 50
+# The preview of a query that is run without --output. Reports are always shown whole.
+PREVIEW_ROWS = 50
+ALL_ROWS = 2**31 - 1
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -38,17 +39,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the shape of each table of an export."""
-    export = _export(spark, args)
-    shapes = {entity.raw_table: table_shape(export.raw(entity)) for entity in ENTITIES if export.has(entity)}
-    if not shapes:
-        raise SystemExit(f"{args.export} has no table named like {args.files}")
-    _show(stack(shapes))
+    """Report the shape of each CSV file in a folder, whatever its name or size, or that it is broken."""
+    _deliver(folder_shapes(spark, args.folder), args, _show)
 
 
 def inbox(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the shape of each small CSV file in a folder, or that it is broken."""
-    _show(file_shapes(parse_files(read_inbox_folder(spark, args.folder))))
+    """As profile, but faster for a folder of very many small files."""
+    _deliver(file_shapes(parse_files(read_inbox_folder(spark, args.folder))), args, _show)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,8 +56,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def grade(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Grade an export on missing keys, repeated keys and missing cells."""
     grades = grade_export(_export(spark, args), Store(spark, args.reports))
-    _show(grades.tables)
-    _show(grades.issues)
+    for report in (grades.tables, grades.columns, grades.issues):
+        _show(report)
     return grades.verdict == "FAILED"
 
 
@@ -78,26 +75,38 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the warehouse from staging and validate it."""
-    result = build_warehouse(Store(spark, args.staging), Store(spark, args.warehouse))
-    _show(result.validation)
-    return result.verdict == "FAILED"
+    return _has_failed(build_warehouse(*_stores(spark, args)))
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Stage an export, rebuild the warehouse, and publish its tables in a namespace of Spark's catalog."""
+    return _has_failed(release_warehouse(_export(spark, args), *_stores(spark, args), args.namespace))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Erase the accounts that have bought nothing since a date from staging and the warehouse."""
+    return _has_failed(erase_expired_accounts(*_stores(spark, args), args.inactive_since))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop a table's superseded rows and combine its small files. Stop the job that writes to it first."""
+    Table.at(spark, args.table).compact(args.cluster_by)
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Grade, refresh and build in one run."""
-    stores = Store(spark, args.staging), Store(spark, args.warehouse)
-    return _show(run_nightly(_export(spark, args), *stores, args.now)).first()["verdict"] == "FAILED"
+    return _show(run_nightly(_export(spark, args), *_stores(spark, args), args.now)).first()["verdict"] == "FAILED"
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of the collector's Parquet tables."""
-    _deliver(QUERIES[args.name](spark, args.folder), args)
+    """Run a ready-made query on a folder of the collector's Parquet tables, or a mart report on a warehouse."""
+    _deliver(QUERIES[args.name](spark, args.folder), args, _preview)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL query on the tables of a staging or warehouse folder."""
     Store(spark, args.folder).create_views()
-    _deliver(spark.sql(args.statement), args)
+    _deliver(spark.sql(args.statement), args, _preview)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,35 +120,49 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(name)
         if "export" in positional:
             options.add_argument("--files", default=PARQUET_FILES, help="file name pattern, such as 'shop_{}.csv'")
-            options.add_argument("--single-line", action="store_true", help="CSV values hold no line breaks")
+            options.add_argument("--time-format", help="how times that are not ISO are written: 'dd/MM/yyyy HH:mm:ss'")
         return options
 
-    add(profile, "export")
-    add(inbox, "folder")
     add(publish, "export", "target")
     add(grade, "export", "reports")
     add(stage, "export", "staging")
     add(build, "staging", "warehouse")
+    add(release, "export", "staging", "warehouse", "namespace")
+    add(erase, "staging", "warehouse").add_argument("inactive_since", type=datetime.fromisoformat)
+    add(compact, "table").add_argument("--cluster-by", nargs="+", default=(), help="columns that readers filter on")
     for timed in (add(refresh, "export", "staging"), add(nightly, "export", "staging", "warehouse")):
         timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="the time of the run")
     named = add(query, "folder")
     named.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    for reading in (named, add(sql, "folder", "statement")):
+    for reading in (named, add(sql, "folder", "statement"), add(profile, "folder"), add(inbox, "folder")):
         reading.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> Export:
-    return Export(spark, args.export, args.files, multiline=not args.single_line)
+    return Export(spark, args.export, args.files, args.time_format)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _stores(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Store]:
+    return Store(spark, args.staging), Store(spark, args.warehouse)
+
+
+def _has_failed(result: Build) -> bool:
+    _show(result.validation)
+    return result.verdict == "FAILED"
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace, show: Callable[[DataFrame], object]) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result)
+        show(result)
+
+
+def _preview(result: DataFrame) -> None:
+    result.show(PREVIEW_ROWS, truncate=False)
 
 
 def _show(report: DataFrame) -> DataFrame:
-    report.show(SHOWN_ROWS, truncate=False)
+    report.show(ALL_ROWS, truncate=False)
     return report

@@ -1,6 +1,6 @@
 """CSV held in a string column (RFC 4180).
 
-`from_csv` needs one known schema and forgives bad quoting. Inbox files each bring their own header and
+`from_csv` needs one known schema and forgives bad quoting. Delivered files each bring their own header and
 must be rejected when broken, so they are split with regular expressions instead. All quantifiers are
 possessive, which keeps matching linear and off the stack for values of any length.
 """
@@ -20,10 +20,26 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\ufeff", "")
 
 
+def is_well_quoted(text: Column) -> Column:
+    """Whether every quote opens a value, closes one, or is doubled inside one."""
+    return text.rlike(_DOCUMENT)
+
+
+def is_one_record(text: Column, width: int) -> Column:
+    """Whether the text is a single well-quoted record of at most `width` values."""
+    return text.rlike(rf"\A{_VALUE}(?:,{_VALUE}){{0,{width - 1}}}+\z")
+
+
+def outline(text: Column) -> Column:
+    """The text with each run of ordinary characters cut to one. It has the same records, values and defects."""
+    return F.regexp_replace(text, r'[^",\r\n]++', "x")
+
+
 def split_records(text: Column) -> Column:
     """An array of records, each an array of unquoted values, without empty lines; null if badly quoted."""
     records = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _split_values)
-    return F.when(text.rlike(_DOCUMENT), records)
+    is_bare_record = (text != "") & ~(text.contains('"') | text.contains("\r") | text.contains("\n"))
+    return F.when(is_bare_record, F.array(F.split(text, ","))).when(is_well_quoted(text), records)
 
 
 def column_name(header_name: Column) -> Column:

@@ -90,6 +90,14 @@ def as_time(text: str) -> str:
     return f"try_cast({_of_shape(text, TIME_SHAPE)} AS TIMESTAMP_NTZ)"
 
 
+def as_formatted_time(text: str, time_format: str) -> str:
+    """A time that is written in a datetime pattern such as 'dd/MM/yyyy HH:mm:ss'; null if unreadable."""
+    pattern = time_format.replace("\\", "\\\\").replace("'", "\\'")
+    arguments = f"{trimmed(text)}, '{pattern}'"
+    is_readable = rf"string(year(try_to_timestamp({arguments}))) RLIKE r'\A{YEAR_SHAPE}\z'"
+    return f"IF({is_readable}, to_timestamp_ntz({arguments}), NULL)"
+
+
 def as_money(text: str) -> str:
     """An exact amount in cents, halves rounded away from zero; null if unreadable."""
     return f"CAST({_of_shape(text, NUMBER_SHAPE)} AS DECIMAL(18, 2))"
@@ -115,8 +123,10 @@ _PARSERS = {
 }
 
 
-def read_as(kind: Kind, text: str) -> str:
-    """The value of a field of the given kind."""
+def read_as(kind: Kind, text: str, time_format: str | None = None) -> str:
+    """The value of a field of the given kind. A time that is not ISO may be in `time_format`."""
+    if kind is Kind.TIME and time_format:
+        return f"coalesce({as_time(text)}, {as_formatted_time(text, time_format)})"
     return _PARSERS[kind](text)
 
 

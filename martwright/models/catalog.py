@@ -51,7 +51,28 @@ ROW_FLOORS = {
     "mart_seller": 3_000,
 }
 
+# The column whose sum serves as a table's control total.
+AMOUNT_COLUMNS = {
+    "stg_order_payments": "payment_value",
+    "int_order_items_enriched": "item_total",
+    "int_payments_reviews": "total_paid",
+    "mart_orders": "total_revenue",
+    "fact_order_items": "item_total",
+    "mart_customer": "lifetime_value",
+    "mart_payments": "total_paid",
+    "mart_product": "total_revenue",
+    "mart_seller": "total_gmv",
+}
+
 _STAGING_ENTITIES = {entity.staging_table: entity for entity in ENTITIES}
+# Derived by themselves, the tables that use only the reviews of int_payments_reviews need no payments.
+_DERIVATIONS = MODELS | {
+    "review_summaries": Model(intermediate.review_summaries, ("stg_orders", "stg_order_reviews")),
+    "fact_order_items": Model(
+        marts.fact_order_items, ("int_order_items_enriched", "int_orders_enriched", "review_summaries")
+    ),
+    "mart_delivery_reviews": Model(marts.mart_delivery_reviews, ("int_orders_enriched", "review_summaries")),
+}
 
 
 class WarehouseView(dict[str, DataFrame]):
@@ -63,8 +84,14 @@ class WarehouseView(dict[str, DataFrame]):
         self._staged = staged
 
     def __missing__(self, name: str) -> DataFrame:
-        if name in MODELS:
-            self[name] = MODELS[name].build(*side_by_side(self._spark, self.__getitem__, MODELS[name].inputs))
+        if model := _DERIVATIONS.get(name):
+            self[name] = model.build(*side_by_side(self._spark, self.__getitem__, model.inputs))
         else:
             self[name] = self._staged(_STAGING_ENTITIES[name])
         return self[name]
+
+    def product_months(self) -> DataFrame:
+        """`mart_product` without its rank, which is not worth deriving for a report that does not use it."""
+        if "mart_product" in self:
+            return self["mart_product"].drop("revenue_rank")
+        return marts.product_months(*map(self.__getitem__, MODELS["mart_product"].inputs))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.amounts import TOTAL_TYPE, item_total, total
 from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, delivery_days
 from martwright.functions.labels import delivery_status
-from martwright.operators.joins import lookup
+from martwright.operators.joins import expand, lookup
 from martwright.schema import CUSTOMERS, ORDERS, PRODUCTS
 
 
@@ -46,9 +46,8 @@ def priced_items(items: DataFrame) -> DataFrame:
 
 def int_order_items_enriched(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each item row with its total and the attributes of its product and seller, where those are known."""
-    with_product = lookup(priced_items(items), products.select(*PRODUCTS.fields), "product_id")
     addresses = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
-    return lookup(with_product, addresses, "seller_id")
+    return expand(priced_items(items), (products.select(*PRODUCTS.fields), "product_id"), (addresses, "seller_id"))
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -72,6 +71,11 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_summaries(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows and review columns of `int_payments_reviews`, which need no payments."""
+    return lookup(orders.select("order_id", "customer_id").distinct(), reviews_per_order(reviews), "order_id")
+
+
 def int_payments_reviews(
     orders: DataFrame, payments: DataFrame, reviews: DataFrame, count_payments_once: bool = False
 ) -> DataFrame:
@@ -82,9 +86,9 @@ def int_payments_reviews(
     combinations are never built: both children are summarized first and the sum is multiplied.
     """
     pairs = orders.groupBy("order_id", "customer_id").agg(F.count("*").alias("order_rows"))
-    with_payments = lookup(pairs, payments_per_order(payments), "order_id")
+    summaries = payments_per_order(payments).join(reviews_per_order(reviews), "order_id", "full")
     times_counted = "1" if count_payments_once else "order_rows * coalesce(review_rows, 1)"
-    return lookup(with_payments, reviews_per_order(reviews), "order_id").selectExpr(
+    return lookup(pairs, summaries, "order_id").selectExpr(
         "order_id",
         "customer_id",
         f"CAST(paid * ({times_counted}) AS {TOTAL_TYPE}) AS total_paid",

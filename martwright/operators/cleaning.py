@@ -6,6 +6,8 @@ The single steps come first, then the four ways in which the rest of the library
 - `stage`: without empty and repeated rows, parsed; what the warehouse is built from;
 - `tidy`: as staged, with all text trimmed and cut to a column width; what the refresh job stores;
 - `current_rows`: the last version of each key; what most reports use.
+
+All read ISO times, and also those in the datetime pattern `time_format` if one is given.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,14 +18,14 @@ from pyspark.sql import functions as F
 from martwright.functions import parsing
 from martwright.functions.parsing import quoted
 from martwright.operators.keyed import last_per_key
-from martwright.schema import LANDED_AT, LINE_NO, NUMBER_KINDS, TEXT_DESPITE_NAME, Kind, kind_of
+from martwright.schema import LANDED_AT, LINE_NO, NUMBER_KINDS, ROW_DIGEST, TEXT_DESPITE_NAME, Kind, kind_of
 
 TEXT_WIDTH = 255
 
 
 def fields_of(rows: DataFrame) -> list[str]:
-    """The columns that came from the export, without those the collector added."""
-    return [name for name in rows.columns if name not in (LINE_NO, LANDED_AT)]
+    """The columns that came from the export, without those the collector or a load added."""
+    return [name for name in rows.columns if name not in (LINE_NO, LANDED_AT, ROW_DIGEST)]
 
 
 def only_fields(rows: DataFrame) -> DataFrame:
@@ -55,19 +57,26 @@ def drop_empty_rows(rows: DataFrame) -> DataFrame:
     return rows.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in fields_of(rows)))
 
 
-def drop_duplicate_rows(rows: DataFrame, distinct: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def drop_duplicate_rows(
+    rows: DataFrame, digests: bool = False, distinct: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Keep the fields of one of each set of equal rows, with the numbers parsed.
 
     Readable numbers compare by value, so '3.0' repeats '3'. Everything else compares as written,
-    including the text of an unreadable number. A stream passes its own `distinct`.
+    including the text of an unreadable number. With `digests`, a 128-bit hash of what was compared is added.
     """
     unreadable = {
         f"_unreadable_{index}": parsing.unreadable_text(kind_of(name), quoted(name))
-        for index, name in enumerate(_text_fields(rows, NUMBER_KINDS))
+        for index, name in enumerate(sorted(_text_fields(rows, NUMBER_KINDS)))
     }
     comparable = only_fields(rows).selectExpr("*", *(f"{sql} AS {name}" for name, sql in unreadable.items()))
     comparable = coerce_numerics(comparable)
-    return (distinct(comparable) if distinct else comparable.distinct()).drop(*unreadable)
+    unique = distinct(comparable) if distinct else comparable.distinct()
+    if digests:
+        # The hash skips nulls, so it is told where they are.
+        compared = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, sorted(unique.columns)))
+        unique = unique.selectExpr("*", f"struct(xxhash64(1, {compared}), xxhash64(2, {compared})) AS {ROW_DIGEST}")
+    return unique.drop(*unreadable)
 
 
 def normalize_keys(rows: DataFrame) -> DataFrame:
@@ -75,18 +84,9 @@ def normalize_keys(rows: DataFrame) -> DataFrame:
     return _rewrite(rows, {name: parsing.key_spelling(name) for name in _text_fields(rows, [Kind.ID])})
 
 
-def coerce_timestamps(rows: DataFrame, other_format: str | None = None) -> DataFrame:
-    """Parse the time fields as ISO or else by the datetime pattern `other_format`; null if unreadable."""
-
-    def parse(text: str) -> str:
-        if other_format is None:
-            return parsing.as_time(text)
-        pattern = other_format.replace("'", "\\'")
-        readable = f"try_to_timestamp({parsing.trimmed(text)}, '{pattern}') IS NOT NULL"
-        by_pattern = f"IF({readable}, to_timestamp_ntz({parsing.trimmed(text)}, '{pattern}'), NULL)"
-        return f"coalesce({parsing.as_time(text)}, {by_pattern})"
-
-    return _rewrite(rows, {name: parse(quoted(name)) for name in _text_fields(rows, [Kind.TIME])})
+def coerce_timestamps(rows: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Parse the time fields; null if unreadable."""
+    return _rewrite(rows, _parsed(rows, [Kind.TIME], time_format))
 
 
 def coerce_numerics(rows: DataFrame, keep_text: tuple[str, ...] = TEXT_DESPITE_NAME) -> DataFrame:
@@ -101,24 +101,21 @@ def trim_and_truncate(rows: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
     return _rewrite(rows, _fitted(rows, width))
 
 
-def read_values(raw: DataFrame) -> DataFrame:
+def read_values(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """Parse every field of every row. Missing values, unreadable values and blank ids become null."""
-    return _rewrite(raw, _parsed(raw, tuple(Kind)))
+    return _rewrite(raw, _parsed(raw, tuple(Kind), time_format))
 
 
-def stage(raw: DataFrame, distinct: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def stage(
+    raw: DataFrame, time_format: str | None = None, digests: bool = False, observation: Observation | None = None
+) -> DataFrame:
     """The staged rows, in one shuffle.
 
     Repeats are dropped before ids and times are normalized, so two rows that differ only in such a
     spelling both stay and end up identical. No key is unique afterwards.
-    """
-    return _staged_values(drop_duplicate_rows(drop_empty_rows(missing_to_null(raw)), distinct))
 
-
-def stage_and_count(raw: DataFrame, observation: Observation) -> DataFrame:
-    """As `stage`, and report the number of `raw_rows` to the observation without a second scan.
-
-    The count is carried through the shuffle, since a scan task that is run again would count twice.
+    An `observation` learns the number of `raw_rows` without a second scan. The count is carried through the
+    shuffle, since a scan task that is run again would count twice.
     """
 
     def counting_distinct(rows: DataFrame) -> DataFrame:
@@ -126,35 +123,35 @@ def stage_and_count(raw: DataFrame, observation: Observation) -> DataFrame:
         observed = counted.observe(observation, F.expr("coalesce(sum(_copies), 0) AS raw_rows"))
         return drop_empty_rows(observed.drop("_copies"))
 
-    return _staged_values(drop_duplicate_rows(missing_to_null(raw), counting_distinct))
+    if observation is None:
+        rows = drop_duplicate_rows(drop_empty_rows(missing_to_null(raw)), digests)
+    else:
+        rows = drop_duplicate_rows(missing_to_null(raw), digests, counting_distinct)
+    return _rewrite(rows, _parsed(rows, [Kind.ID, Kind.TIME], time_format))
 
 
-def tidy(raw: DataFrame) -> DataFrame:
+def tidy(raw: DataFrame, time_format: str | None = None, digests: bool = False) -> DataFrame:
     """The same rows as `stage`, with all text trimmed and cut. Blank text, ids too, ends as ''."""
-    return _tidy_values(drop_duplicate_rows(drop_empty_rows(missing_to_null(raw))))
+    return _tidy_values(drop_duplicate_rows(drop_empty_rows(missing_to_null(raw)), digests), time_format)
 
 
-def tidy_lines(raw: DataFrame) -> DataFrame:
+def tidy_lines(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """As `tidy`, but with repeats and `line_no`: no shuffle, for callers that keep one row per key anyway."""
-    return _tidy_values(coerce_numerics(drop_empty_rows(missing_to_null(raw.drop(LANDED_AT)))))
+    return _tidy_values(coerce_numerics(drop_empty_rows(missing_to_null(raw.drop(LANDED_AT)))), time_format)
 
 
-def current_rows(raw: DataFrame, key: Sequence[str]) -> DataFrame:
+def current_rows(raw: DataFrame, key: Sequence[str], time_format: str | None = None) -> DataFrame:
     """The read values and `line_no` of the last line of each complete key."""
-    return last_per_key(read_values(raw.drop(LANDED_AT)).dropna(subset=list(key)), key)
-
-
-def _staged_values(rows: DataFrame) -> DataFrame:
-    return _rewrite(rows, _parsed(rows, [Kind.ID, Kind.TIME]))
+    return last_per_key(read_values(raw.drop(LANDED_AT), time_format).dropna(subset=list(key)), key)
 
 
-def _tidy_values(rows: DataFrame) -> DataFrame:
+def _tidy_values(rows: DataFrame, time_format: str | None) -> DataFrame:
     keys = {name: f"left({parsing.key_spelling(name)}, {TEXT_WIDTH})" for name in _text_fields(rows, [Kind.ID])}
-    return _rewrite(rows, _fitted(rows, TEXT_WIDTH) | keys | _parsed(rows, [Kind.TIME]))
+    return _rewrite(rows, _fitted(rows, TEXT_WIDTH) | keys | _parsed(rows, [Kind.TIME], time_format))
 
 
-def _parsed(rows: DataFrame, kinds: Sequence[Kind]) -> dict[str, str]:
-    return {name: parsing.read_as(kind_of(name), quoted(name)) for name in _text_fields(rows, kinds)}
+def _parsed(rows: DataFrame, kinds: Sequence[Kind], time_format: str | None) -> dict[str, str]:
+    return {name: parsing.read_as(kind_of(name), quoted(name), time_format) for name in _text_fields(rows, kinds)}
 
 
 def _fitted(rows: DataFrame, width: int) -> dict[str, str]:

@@ -23,7 +23,8 @@ def lookup(
     `other` without the key.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if any(rows.schema[name].dataType != other.schema[name].dataType for name in key):
+    own_types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(own_types[name] != other_types[name] for name in key):
         raise TypeError(f"The key {key} must have the same types on both sides, or equal values would hash apart.")
     key_columns = [quoted(name) for name in key]
     key_hash = f"hash({', '.join(key_columns)})"
@@ -44,11 +45,16 @@ def lookup(
     return joined.drop("_key_hash", "_other_key_hash", *aliases)
 
 
-def expand(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
-    """`parents` left-joined to their `children`, of which one parent may have very many.
+def expand(parents: DataFrame, *branches: tuple[DataFrame, str]) -> DataFrame:
+    """`parents` left-joined to each table of children on its key, where one key may have very many on either side.
 
-    Spark cannot split the right side of a left join, so this is an inner join, in which it can split
-    either side, plus the parents without children.
+    Spark cannot split the right side of a left join. So the children get a row of nulls for each key of `parents`
+    that they lack, and an inner join, in which it can split either side, gives the same result.
     """
-    childless = lookup(parents, children.select(on).distinct(), on, "anti")
-    return lookup(parents, children, on, "inner").unionByName(childless, allowMissingColumns=True)
+    joined = parents
+    for children, on in branches:
+        children = children.dropna(subset=on)
+        childless = parents.select(on).distinct().join(children.select(on).distinct(), on, "anti")
+        padded = children.unionByName(childless, allowMissingColumns=True)
+        joined = lookup(joined, padded, on, "inner", nulls_match=True)
+    return joined

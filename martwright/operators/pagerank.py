@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.runtime.scratch import materialize, materialize_and_measure
+from martwright.runtime.scratch import Iteration, materialize, materialize_and_measure
 
 MAX_STEPS = 200
 
@@ -46,10 +46,10 @@ def _solve(links: DataFrame, state: DataFrame, teleport: float, damping: float,
     excess = (F.abs(F.col("stepped") - F.col("score")) - tolerance / 2 * teleport) / F.col("weight")
     leverage = F.col("weight") / F.greatest("stepped", F.lit(teleport))
 
-    state, momentum = state.withColumn("before", F.col("score")), 1.0
+    state, momentum, iteration = state.withColumn("before", F.col("score")), 1.0, Iteration()
     for step in range(MAX_STEPS):
         stepped = _inflows(links, state).withColumn("stepped", teleport + damping * F.col("inflow")).drop("inflow")
-        stepped, worst = materialize_and_measure(stepped, excess=F.max(excess), leverage=F.max(leverage))
+        stepped, worst = iteration.advance(stepped, excess=F.max(excess), leverage=F.max(leverage))
         if worst["excess"] * worst["leverage"] / (1 - damping) <= tolerance / 2:
             return stepped.selectExpr("node_no", "stepped AS score")
         accelerated = momentum * F.col("stepped") + (1 - momentum) * F.col("before")

@@ -15,10 +15,11 @@ from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize
 from martwright.schema import ITEMS, LANDED_AT, LINE_NO, ORDERS, Entity, kind_of
 from martwright.sources.export import Export
-from martwright.sources.tables import PartitionedTable, Store
+from martwright.sources.partitions import PartitionedTable
+from martwright.sources.tables import MergeRule, Store, Table
 
 
-def upsert_batch(raw: DataFrame, entity: Entity, batch_id: int, store: Store) -> PartitionedTable:
+def upsert_batch(raw: DataFrame, entity: Entity, batch_id: int, store: Store) -> Table:
     """Merge raw rows into the entity's table of current rows, and return that table.
 
     A stored row gives way only to a later line, so batches may be repeated or come in any order. Rows
@@ -26,8 +27,8 @@ def upsert_batch(raw: DataFrame, entity: Entity, batch_id: int, store: Store) ->
     """
     incomplete = " OR ".join(f"{parsing.read_as(kind_of(name), name)} IS NULL" for name in entity.key)
     store.partitioned(f"quarantined_{entity.name}", by="batch_id").part(batch_id).replace(raw.where(incomplete))
-    table = store.partitioned(f"current_{entity.name}", by="batch_id")
-    table.merge(current_rows(raw, entity.key), entity.key, batch_id, f"new.{LINE_NO} > old.{LINE_NO}")
+    table = store.table(f"current_{entity.name}")
+    table.merge(current_rows(raw, entity.key), MergeRule(entity.key, LINE_NO))
     return table
 
 

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from martwright.runtime.scratch import cached
 from martwright.schema import Entity
 from martwright.sources.inbox import broken_files, entity_records, is_file_of, parse_files
+from martwright.sources.partitions import Partition
 from martwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
 def take_in(
-    files: DataFrame, entity: Entity, clean: Callable[[DataFrame], DataFrame], target: Table, quarantine: Table
+    files: DataFrame,
+    entity: Entity,
+    clean: Callable[[DataFrame], DataFrame],
+    target: Table | Partition,
+    quarantine: Table | Partition,
 ) -> None:
     """Replace `target` by the cleaned records of the entity's files, and `quarantine` by the broken files."""
     with cached(parse_files(files.where(is_file_of(entity)))) as parsed:

@@ -16,35 +16,45 @@ from martwright.operators.cleaning import only_fields, tidy, tidy_lines
 from martwright.operators.keyed import first_per_key, with_unseen_key
 from martwright.quality.reconciliation import rows_never_loaded
 from martwright.runtime.parallel import side_by_side
-from martwright.runtime.scratch import materialize_and_measure
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
 from martwright.sources.export import Export
-from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
+from martwright.sources.load_state import NEVER_LOADED, Load, LoadState, incremental_load, next_run
 from martwright.sources.tables import Store, Table
 
 # What an incremental load adds to each row it stores.
 RUN_NUMBER, LOADED_AT = "run_number", "loaded_at"
 
-type Strategy = Callable[[DataFrame, Table, LoadState, datetime], Load]
+# Takes the raw rows, the table, the load state, the time of the run, and the keyword `time_format`.
+type Strategy = Callable[..., Load]
 
 
-def load_in_full(raw: DataFrame, table: Table, state: LoadState, now: datetime) -> Load:
+def load_in_full(
+    raw: DataFrame, table: Table, state: LoadState, now: datetime, digests: bool = False, time_format: str | None = None
+) -> Load:
     """Replace the table by the tidied export, even if that has no rows."""
-    run_number = _next_run(state.last_load(table.name))
-    return state.record(Load(table.name, now, table.replace(tidy(raw)), "full", run_number))
+    run_number = next_run(state.last_load(table.name))
+    return state.record(Load(table.name, now, table.replace(tidy(raw, time_format, digests)), "full", run_number))
 
 
-def load_by_key(raw: DataFrame, table: Table, state: LoadState, now: datetime, key: Sequence[str]) -> Load:
+def load_by_key(
+    raw: DataFrame, table: Table, state: LoadState, now: datetime, key: Sequence[str], time_format: str | None = None
+) -> Load:
     """Store the first row, in file order, of each key that is not stored yet."""
     previous, stored = state.last_load(table.name), _stored_rows(table)
-    lines = tidy_lines(raw)
+    lines = tidy_lines(raw, time_format)
     if previous and stored is not None:
         lines = with_unseen_key(lines, stored, key)
     return state.record(_insert(only_fields(first_per_key(lines, key)), table, stored, previous, now))
 
 
 def load_by_timestamp(
-    raw: DataFrame, table: Table, state: LoadState, now: datetime, column: str, follow_data: bool = False
+    raw: DataFrame,
+    table: Table,
+    state: LoadState,
+    now: datetime,
+    column: str,
+    follow_data: bool = False,
+    time_format: str | None = None,
 ) -> Load:
     """Store everything at first, and later the rows whose `column` is after the stored cut-off.
 
@@ -53,10 +63,12 @@ def load_by_timestamp(
     the future. Only `load_by_key` is safe against both.
     """
     previous, stored = state.last_load(table.name), _stored_rows(table)
-    rows = since_load(tidy(raw), column, previous)
+    rows = since_load(tidy(raw, time_format), column, previous)
     if previous and stored is not None and RUN_NUMBER in stored.columns:
         from_unfinished_attempt = stored.where(F.col(RUN_NUMBER) > previous.run_number)
-        rows = rows.exceptAll(from_unfinished_attempt.to(rows.schema))
+        # The files' statistics answer this, whereas subtracting would shuffle every row once more.
+        if not from_unfinished_attempt.isEmpty():
+            rows = rows.exceptAll(from_unfinished_attempt.to(rows.schema))
     load = _insert(rows, table, stored, previous, now)
     if follow_data:
         (latest,) = table.read().where(F.col(column) <= moment(now)).agg(F.max(column)).first()
@@ -77,7 +89,7 @@ def backfill_skipped(raw: DataFrame, table: Table, now: datetime, column: str, p
     not_due = ~F.coalesce(F.col(column) > moment(previous.last_loaded_at), F.lit(False))
     stored = table.read()
     skipped = rows_never_loaded(tidy(raw).where(not_due), stored, column).withColumn(LOADED_AT, moment(now))
-    return _write_unless_empty(skipped.to(stored.schema), table.append)
+    return table.append(skipped.to(stored.schema))
 
 
 STRATEGIES: Mapping[Entity, Strategy] = {
@@ -85,7 +97,7 @@ STRATEGIES: Mapping[Entity, Strategy] = {
     ITEMS: partial(load_by_key, key=ITEMS.key),
     PAYMENTS: partial(load_by_key, key=PAYMENTS.key),
     REVIEWS: partial(load_by_timestamp, column="review_creation_date"),
-    CUSTOMERS: load_in_full,
+    CUSTOMERS: partial(load_in_full, digests=CUSTOMERS.keeps_digests),
     PRODUCTS: load_in_full,
     SELLERS: partial(load_by_key, key=SELLERS.key),
     GEOLOCATION: load_in_full,
@@ -99,37 +111,23 @@ def refresh_staging(
     state = LoadState(staging)
 
     def refresh(entity: Entity) -> Load:
-        return strategies[entity](export.raw(entity), staging.table(entity.staging_table), state, now)
+        table = staging.table(entity.staging_table)
+        return strategies[entity](export.raw(entity), table, state, now, time_format=export.time_format)
 
     return side_by_side(export.spark, refresh, strategies)
 
 
 def _stored_rows(table: Table) -> DataFrame | None:
     """Only an absent table counts as empty; one that cannot be read stops the load."""
-    return table.read() if table.exists() else None
+    return table.versions() if table.exists() else None
 
 
 def _insert(rows: DataFrame, table: Table, stored: DataFrame | None, previous: Load | None, now: datetime) -> Load:
     """Write an increment. A first run replaces the table; without rows an existing table is not touched."""
-    run_number = _next_run(previous)
-    stamped = rows.withColumns({RUN_NUMBER: F.lit(run_number).cast("bigint"), LOADED_AT: moment(now)})
-    if stored is None:
-        row_count = table.replace(stamped)
-    elif previous is None:
-        row_count = _write_unless_empty(stamped, table.replace)
+    stamped = rows.withColumns({RUN_NUMBER: F.lit(next_run(previous)).cast("bigint"), LOADED_AT: moment(now)})
+    if stored is None or previous is None:
+        row_count = table.replace(stamped, unless_empty=stored is not None)
     else:
-        # A table that the initial load has rewritten since the last run has no place for the stamps.
-        row_count = _write_unless_empty(stamped if RUN_NUMBER in stored.columns else rows, table.append)
-    load_type = "no_change" if row_count == 0 else "full" if previous is None else "incremental"
-    return Load(table.name, now, row_count, load_type, run_number)
-
-
-def _write_unless_empty(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
-    increment, seen = materialize_and_measure(rows, row_count=F.count("*"))
-    if seen["row_count"]:
-        write(increment)
-    return seen["row_count"]
-
-
-def _next_run(previous: Load | None) -> int:
-    return previous.run_number + 1 if previous else 1
+        # A table that the initial load or a stream has made has no place for the stamps.
+        row_count = table.append(stamped if RUN_NUMBER in stored.columns else rows)
+    return incremental_load(table.name, now, row_count, previous)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import quoted
-from martwright.operators.cleaning import stage_and_count
+from martwright.operators.cleaning import fields_of, stage
 from martwright.runtime.literals import literal_table
 from martwright.runtime.parallel import side_by_side
 from martwright.schema import ENTITIES, Entity
@@ -34,14 +34,17 @@ class TableShape(NamedTuple):
 
 
 def load_staging(export: Export, staging: Store, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Stage each table and report its shape before and after. A 'missing' or 'failed' one stops no other."""
+    """Stage each table and report its shape before and after.
+
+    A 'missing' or 'failed' table keeps its old rows and stops no other.
+    """
 
     def load(entity: Entity) -> TableShape:
         try:
             if not export.has(entity):
                 log.error("No source for %s at %s", entity.staging_table, export.location(entity))
                 return TableShape(entity.staging_table, "missing")
-            return load_table(export.raw(entity), staging.table(entity.staging_table))
+            return _load_table(export, entity, staging.table(entity.staging_table))
         except Exception:
             log.exception("Loading %s failed", entity.staging_table)
             return TableShape(entity.staging_table, "failed")
@@ -49,12 +52,11 @@ def load_staging(export: Export, staging: Store, entities: Sequence[Entity] = EN
     return literal_table(export.spark, side_by_side(export.spark, load, entities), REPORT_COLUMNS)
 
 
-def load_table(raw: DataFrame, table: Table) -> TableShape:
+def _load_table(export: Export, entity: Entity, table: Table) -> TableShape:
     """Replace one staging table. All counts are taken while it is written."""
     read, written = Observation(), Observation()
-    staged = stage_and_count(raw, read)
-    null_cells = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in staged.columns)
+    staged = stage(export.raw(entity), export.time_format, entity.keeps_digests, read)
+    fields = fields_of(staged)
+    null_cells = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in fields)
     staged_rows = table.replace(staged.observe(written, F.expr(f"{null_cells} AS null_cells")))
-    return TableShape(
-        table.name, "loaded", read.get["raw_rows"], staged_rows, len(staged.columns), written.get["null_cells"]
-    )
+    return TableShape(table.name, "loaded", read.get["raw_rows"], staged_rows, len(fields), written.get["null_cells"])

@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from martwright.models.catalog import MODELS, ROW_FLOORS, Model
 from martwright.runtime.literals import literal_table
-from martwright.runtime.parallel import side_by_side
+from martwright.runtime.parallel import side_by_side, started_together
 from martwright.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
-# The tables of one step are built side by side: intermediates, row-level marts, monthly marts.
+# The tables of one step are planned side by side, and then written in this order.
 BUILD_STEPS = (
     ("int_customers_geo", "int_orders_enriched", "int_order_items_enriched", "int_payments_reviews"),
-    ("fact_order_items", "mart_orders", "mart_customer", "mart_delivery_reviews", "mart_payments"),
-    ("mart_product", "mart_seller"),
+    (
+        "fact_order_items",
+        "mart_orders",
+        "mart_customer",
+        "mart_delivery_reviews",
+        "mart_payments",
+        "mart_product",
+        "mart_seller",
+    ),
 )
 
 OUTCOME_COLUMNS = "table_name string, outcome string, error string"
@@ -61,8 +68,8 @@ def build_warehouse(
 ) -> Build:
     """Replace all warehouse tables, then check their row counts, also after a failure.
 
-    Once a table fails no further one is started, and running again completes the warehouse. The outcomes
-    and the checks are stored as the tables build_outcomes and build_validation.
+    The table that fails and all after it keep their old rows, and running again completes the warehouse. The
+    outcomes and the checks are stored as the tables build_outcomes and build_validation.
     """
     outcomes = _build_tables(staging, warehouse, models)
     checks = check_row_floors(warehouse, floors)
@@ -100,19 +107,18 @@ def _build_tables(staging: Store, warehouse: Store, models: Mapping[str, Model])
     def read(name: str) -> DataFrame:
         return (warehouse if name in models else staging).table(name).read()
 
-    def build(name: str) -> Outcome:
-        try:
-            row_count = warehouse.table(name).replace(models[name].build(*map(read, models[name].inputs)))
-        except Exception as error:
-            log.error("Building %s failed: %s", name, error)
-            return Outcome(name, "failed", str(error))
-        log.info("Built %s with %d rows", name, row_count)
-        return Outcome(name, "built")
-
-    outcomes: list[Outcome] = []
+    def plan(name: str) -> DataFrame:
+        return models[name].build(*map(read, models[name].inputs))
+
+    outcomes = {name: Outcome(name, "skipped") for step in BUILD_STEPS for name in step}
     for step in BUILD_STEPS:
-        if all(table.outcome == "built" for table in outcomes):
-            outcomes += side_by_side(warehouse.spark, build, step)
-        else:
-            outcomes += [Outcome(name, "skipped") for name in step]
-    return outcomes
+        with started_together(warehouse.spark, plan, step) as plans:
+            for name, planned in zip(step, plans):
+                try:
+                    row_count = warehouse.table(name).replace(planned.result())
+                except Exception as error:
+                    log.error("Building %s failed: %s", name, error)
+                    return list((outcomes | {name: Outcome(name, "failed", str(error))}).values())
+                log.info("Built %s with %d rows", name, row_count)
+                outcomes[name] = Outcome(name, "built")
+    return list(outcomes.values())

@@ -1,18 +1,49 @@
-"""Profiles of inbox files, taken before anything is loaded. All take the result of `parse_files`."""
+"""Profiles of CSV files, taken before anything is loaded. All but the first take the result of `parse_files`."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import parsing
+from martwright.functions import csv_text, parsing
+from martwright.runtime.literals import literal_table
+from martwright.runtime.paths import visible_names
 from martwright.schema import ID_FIELDS, MONEY_WORDS, TEXT_DESPITE_NAME, TIME_WORDS, Entity, Kind
+from martwright.sources.csv_records import read_lines, to_records
 from martwright.sources.inbox import is_file_of
 
 # What a column's name alone can say about its values.
 KINDS_BY_NAME = {"id": Kind.ID, "time": Kind.TIME, "number": Kind.MONEY, "text": Kind.TEXT}
 
 
+def folder_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of records and the header of each file named *.csv in a folder; null for a broken one.
+
+    Files may have any size, and a large one is read by many tasks. Like Spark, this overlooks names that start
+    with a dot or an underscore. A line break inside a column name is reported as a line feed.
+    """
+    names = [(name,) for name in visible_names(spark, folder, files_only=True) if name.endswith(".csv")]
+    lines = read_lines(spark, folder, pathGlobFilter="*.csv")
+    # Beyond the split that holds the header only the structure matters, which is far less to shuffle.
+    lines = lines.withColumn("text", F.when(F.col("block") > 0, csv_text.outline(F.col("text"))).otherwise(F.col("text")))
+    widths = to_records(lines).selectExpr("file", "IF(is_header, values, NULL) AS header", "array_size(values) AS width")
+    files = widths.groupBy(*widths.columns).count().groupBy("file")
+    sound = files.agg(
+        F.expr("sum(count) - 1 AS row_count"),
+        F.max("header").alias("header"),
+        F.expr("bool_and(width IS NOT NULL) AND max(width) = array_size(max(header)) AS is_sound"),
+    ).where("is_sound")
+    name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))")
+    listed = literal_table(spark, names, "file_name string")
+    return listed.join(sound.withColumn("file_name", name), "file_name", "left").selectExpr(
+        "file_name",
+        "IF(is_sound, 'ok', 'broken') AS status",
+        "row_count",
+        "array_size(header) AS column_count",
+        "array_join(header, '|') AS column_names",
+    )
+
+
 def file_shapes(parsed: DataFrame) -> DataFrame:
     """The number of records and the header of each file; null for a broken one."""
     return parsed.selectExpr(

@@ -1,10 +1,13 @@
 """Comparing figures that should agree, and finding what the insert-only loads leave behind."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.amounts import TOTAL_TYPE, or_zero, ratio, total, total_or_zero
 from martwright.functions.dates import month_label, order_month
+from martwright.models.catalog import AMOUNT_COLUMNS
 from martwright.models.intermediate import payments_per_order
 from martwright.models.marts import revenue_per_order
 from martwright.operators.combine import stack
@@ -12,6 +15,11 @@ from martwright.operators.keyed import with_unseen_key
 from martwright.schema import ITEMS, LINE_NO
 
 
+def control_totals(table_name: str, rows: DataFrame) -> tuple[int, Decimal | None]:
+    """The number of a table's rows, and the sum of its amounts if it has any."""
+    return tuple(rows.agg(F.count("*"), total(AMOUNT_COLUMNS.get(table_name, F.lit(None)))).first())
+
+
 def revenue_by_table(orders: DataFrame, fact: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Monthly revenue according to the order mart, the fact table, the product mart and the seller mart.
 

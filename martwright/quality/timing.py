@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, order_date
-from martwright.functions.parsing import as_time
+from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, month_label, order_date
+from martwright.functions.parsing import as_time, quoted
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import whole_percentiles
 from martwright.schema import LANDED_AT
@@ -41,3 +41,13 @@ def arrival_lags(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     longest = F.max("days").alias("max_days")
     return whole_percentiles(histogram, ["table_name"], "days", "lines", LAG_PERCENTILES, longest)
+
+
+def times_by_month(rows: DataFrame) -> DataFrame:
+    """Where the values of each time column fall. A load that lost its dates shows as a large null month."""
+    columns = [quoted(name) for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+    return (
+        rows.unpivot([], columns, "column_name", "time")
+        .groupBy("column_name", month_label("time").alias("time_month"))
+        .agg(F.count("*").alias("row_count"), F.min("time").alias("earliest"), F.max("time").alias("latest"))
+    )

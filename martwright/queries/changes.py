@@ -1,8 +1,12 @@
 """Corrections, late rows and history: what an insert-only load or a full reload hides."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.amounts import item_total, total_or_zero
 from martwright.functions.dates import PURCHASED_AT, moment
 from martwright.models.catalog import WarehouseView
 from martwright.operators.changes import as_of, snapshot_diff, version_history
@@ -11,9 +15,10 @@ from martwright.operators.joins import lookup
 from martwright.plans import corrections
 from martwright.quality.reconciliation import amount_corrections, stale_months
 from martwright.queries.timeline import AUTUMN_2023, MID_2023, START_OF_2023
+from martwright.runtime.literals import literal_table
 from martwright.schema import ITEMS, LANDED_AT, LINE_NO, ORDERS, SELLERS
 from martwright.sources.export import Export
-from martwright.sources.tables import Store
+from martwright.sources.tables import Store, Table
 
 # The months that were still receiving rows when the fact table was built in mid-2023.
 UNSETTLED_MONTHS = ("2023-05", "2023-06", "2023-07")
@@ -21,14 +26,32 @@ UNSETTLED_MONTHS = ("2023-05", "2023-06", "2023-07")
 
 def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored items after three batches were merged, so that corrections replace earlier lines."""
-    raw, store = Export(spark, data_dir).raw(ITEMS), Store.scratch(spark)
-    landed = F.col(LANDED_AT)
-    batch = F.when(landed <= moment(START_OF_2023), 0).when(landed <= moment(MID_2023), 1).otherwise(2)
-    for batch_id in range(3):
-        table = corrections.upsert_batch(raw.where(batch == batch_id), ITEMS, batch_id, store)
+    store = Store.scratch(spark)
+    for batch_id, batch in enumerate(_item_batches(spark, data_dir, [START_OF_2023, MID_2023])):
+        table = corrections.upsert_batch(batch, ITEMS, batch_id, store)
     return table.read().select(*ITEMS.fields, LINE_NO)
 
 
+def compact_merged_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and files of the item table after four monthly merges, after a compaction, and after one more merge."""
+    store = Store.scratch(spark)
+    *monthly, rest = _item_batches(spark, data_dir, [datetime(2023, month, 1) for month in range(7, 11)])
+
+    def measured(phase: str) -> tuple:
+        live = table.read().agg(F.count("*"), total_or_zero(item_total())).first()
+        return phase, *live, table.versions().count(), len(table.versions().inputFiles())
+
+    for batch_id, batch in enumerate(monthly):
+        table = corrections.upsert_batch(batch, ITEMS, batch_id, store)
+    phases = [measured("merged")]
+    Table.at(spark, table.location).compact()
+    phases.append(measured("compacted"))
+    corrections.upsert_batch(rest, ITEMS, len(monthly), store)
+    phases.append(measured("continued"))
+    columns = "phase string, live_rows bigint, revenue decimal(28,2), stored_rows bigint, data_files bigint"
+    return literal_table(spark, phases, columns)
+
+
 def ignored_item_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and freight corrections that an insert-only load misses, with their effect on revenue."""
     return amount_corrections(read_values(Export(spark, data_dir).raw(ITEMS)))
@@ -83,3 +106,10 @@ def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = corrections.store_fact_by_month(export.at(MID_2023), Store.scratch(spark))
     corrections.backfill_fact(export, fact, UNSETTLED_MONTHS)
     return fact.read().selectExpr("* EXCEPT (order_year)", "order_year")
+
+
+def _item_batches(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The raw items that landed by the first cut, the further ones that landed by each next one, and the rest."""
+    raw = Export(spark, data_dir).raw(ITEMS)
+    batch = sum((F.col(LANDED_AT) > moment(cut)).cast("int") for cut in cuts)
+    return [raw.where(batch == number) for number in range(len(cuts) + 1)]

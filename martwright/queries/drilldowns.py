@@ -29,7 +29,7 @@ def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item with its product's category and weight; an unknown product leaves them null."""
     export = Export(spark, data_dir)
-    return lookup(export.staged(ITEMS).select(*ITEMS.key, "product_id"), export.staged(PRODUCTS), "product_id")
+    return expand(export.staged(ITEMS).select(*ITEMS.key, "product_id"), (export.staged(PRODUCTS), "product_id"))
 
 
 def items_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def customers_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer row once per order, and once with a null order if it has none."""
     export = Export(spark, data_dir)
     customers = export.staged(CUSTOMERS).select("customer_id", "customer_state")
-    return expand(customers, export.staged(ORDERS).select("customer_id", "order_id"), "customer_id")
+    return expand(customers, (export.staged(ORDERS).select("customer_id", "order_id"), "customer_id"))
 
 
 def order_delivery_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +159,15 @@ def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return Export(spark, data_dir).staged(REVIEWS).groupBy(month).agg(F.count("*").alias("review_rows"))
 
 
+def orders_with_payments_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order row with every combination of its payments and reviews, and with nulls for a kind it lacks."""
+    export = Export(spark, data_dir)
+    payments = export.staged(PAYMENTS).select(*PAYMENTS.key, "payment_type", "payment_value")
+    reviews = export.staged(REVIEWS).select("order_id", "review_id", "review_score")
+    orders = export.staged(ORDERS).select("order_id", "customer_id")
+    return expand(orders, (payments, "order_id"), (reviews, "order_id"))
+
+
 def payment_review_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Into how many rows a join to both its payments and its reviews would turn each order row."""
     export = Export(spark, data_dir)

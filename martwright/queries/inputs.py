@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.analytics.distances import zip_centres
-from martwright.models.catalog import WarehouseView
+from martwright.models.catalog import MODELS, WarehouseView
 from martwright.operators.combine import stack
 from martwright.runtime.parallel import side_by_side
+from martwright.runtime.paths import visible_names
 from martwright.schema import ENTITIES, GEOLOCATION, Entity
 from martwright.sources.export import Export
+from martwright.sources.tables import Store
 
 type Measure = Callable[[DataFrame, Entity], DataFrame]
 
@@ -25,8 +27,11 @@ def current(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataF
 
 
 def warehouse_view(spark: SparkSession, data_dir: str) -> WarehouseView:
-    """The warehouse tables, derived straight from the export."""
-    return WarehouseView(spark, Export(spark, data_dir).staged)
+    """The warehouse tables: as stored if the folder is a built warehouse, otherwise derived from its export."""
+    view = WarehouseView(spark, Export(spark, data_dir).staged)
+    stored = [name for name in visible_names(spark, data_dir) if name in MODELS]
+    view.update(zip(stored, side_by_side(spark, lambda name: Store(spark, data_dir).table(name).read(), stored)))
+    return view
 
 
 def per_raw_table(spark: SparkSession, data_dir: str, measure: Measure) -> DataFrame:

@@ -5,7 +5,7 @@ and every pair that the Spark code avoids. They use three kinds of placeholder:
 
 - `{mart_orders}` is another statement of the folder, and `{staged_orders}` a view of a raw table, unless
   the outermost statement has a WITH clause of that name;
-- `{mart_orders@2023-07-01}` is the same over only the rows that had landed by that day;
+- `{mart_orders@2023-07-01}` is the same over the raw rows that had landed by that day, whatever the WITH clauses;
 - `{money(price)}` is one of the expressions in `_MACROS`.
 """
 
@@ -45,7 +45,7 @@ def expand(statement: str) -> str:
 def _fill_in(statement: str, landed_by: str | None, own: Collection[str]) -> str:
     def subquery(match: re.Match) -> str:
         name, cutoff = match[1], match[2] or landed_by
-        return name if name in own else f"({_fill_in(_definition(name, cutoff), cutoff, own)})"
+        return name if name in own and not cutoff else f"({_fill_in(_definition(name, cutoff), cutoff, own)})"
 
     return _RELATION.sub(subquery, statement)
 
@@ -76,6 +76,7 @@ def _views(entity: Entity, landed_by: str | None) -> dict[str, str]:
     return {
         "raw": f"SELECT * FROM {entity.raw_table} WHERE {landed}",
         "text": f"SELECT {each(lambda _, column: _text(column))}, line_no FROM {raw}",
+        "compared": f"SELECT {each(_compared)} FROM {raw} WHERE {filled}",
         "read": f"SELECT {each(_read)}, line_no, landed_at FROM {raw}",
         "staged": f"SELECT {each(_read)} FROM {firsts}",
         "tidied": f"SELECT {each(_tidied)} FROM {firsts}",

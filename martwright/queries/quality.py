@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models.marts import product_months
 from martwright.operators.cleaning import missing_to_null, read_values
 from martwright.operators.combine import stack
 from martwright.plans.extracts import quarantine_items
@@ -121,9 +120,8 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the fact table and three marts, to expose rows that joins lose or multiply."""
     tables = warehouse_view(spark, data_dir)
-    products = product_months(tables["int_order_items_enriched"], tables["int_orders_enriched"])
     return reconciliation.revenue_by_table(
-        tables["mart_orders"], tables["fact_order_items"], products, tables["mart_seller"]
+        tables["mart_orders"], tables["fact_order_items"], tables.product_months(), tables["mart_seller"]
     )
 
 

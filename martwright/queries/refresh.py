@@ -150,7 +150,7 @@ def pending_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = stack({entity.staging_table: export.raw(entity).groupBy(LANDED_AT).count() for entity in ENTITIES})
     loads = load_state_upsert(spark, data_dir).where(F.col("table_name").isin(STAGING_TABLES))
     pending = F.expr(f"sum(IF({LANDED_AT} > last_loaded_at, count, 0)) AS pending_rows")
-    return expand(loads, arrivals, "table_name").groupBy("table_name", "last_loaded_at", "run_number").agg(pending)
+    return expand(loads, (arrivals, "table_name")).groupBy("table_name", "last_loaded_at", "run_number").agg(pending)
 
 
 def load_state_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:

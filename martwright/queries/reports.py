@@ -1,9 +1,12 @@
-"""Business reports. Those on a mart keep its repeated rows; the others use the last version of each key."""
+"""Business reports.
+
+Those on a mart keep its repeated rows, and may be given the folder of a built warehouse instead of an export. The
+others use the last version of each key.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.analytics import baskets, customers, delivery, distances, sales
-from martwright.models.marts import product_months
 from martwright.queries.inputs import current, warehouse_view
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from martwright.sources.export import Export
@@ -26,8 +29,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products of each category and month, with their share of its revenue."""
-    tables = warehouse_view(spark, data_dir)
-    return sales.best_sellers(product_months(tables["int_order_items_enriched"], tables["int_orders_enriched"]))
+    return sales.best_sellers(warehouse_view(spark, data_dir).product_months())
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
+from pyspark.sql import functions as F
+
+from martwright.functions.dates import moment
+from martwright.plans.refresh import refresh_staging
+from martwright.plans.warehouse import build_warehouse
+from martwright.quality.reconciliation import control_totals
+from martwright.queries.timeline import AUTUMN_2023, END_OF_HISTORY, MID_2023
+from martwright.runtime.literals import literal_table
+from martwright.runtime.parallel import side_by_side
+from martwright.schema import CUSTOMERS, ITEMS, LANDED_AT, ORDERS, PAYMENTS, Entity
 from martwright.sources.export import Export
 from martwright.sources.inbox import read_inbox_table
 from martwright.sources.tables import Store
@@ -30,7 +38,31 @@ def stream_payments_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of each payment, merged into staging batch by batch."""
     store, raw = Store.scratch(spark), Export(spark, data_dir).raw(PAYMENTS)
     replay([raw], partial(staging.load_by_key_continuously, entity=PAYMENTS, staging=store))
-    return staging.keyed_table(store, PAYMENTS).read().drop(BATCH_ID)
+    return store.table(PAYMENTS.staging_table).read()
+
+
+def staging_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the shared tables after a batch refresh, streams, another refresh and a warehouse build in turn."""
+    export, store, warehouse = Export(spark, data_dir), Store.scratch(spark), Store.scratch(spark)
+    jobs = {CUSTOMERS: staging.stage_continuously, PAYMENTS: staging.load_by_key_continuously}
+    shared, report = [entity.staging_table for entity in jobs], []
+
+    def stream(entity: Entity) -> None:
+        arrivals = export.at(AUTUMN_2023).raw(entity).where(F.col(LANDED_AT) > moment(MID_2023))
+        replay([arrivals], partial(jobs[entity], entity=entity, staging=store))
+
+    def measure(phase: int, tables: Store, names: list[str]) -> None:
+        report.extend((phase, name, *control_totals(name, tables.table(name).read())) for name in names)
+
+    refresh_staging(export.at(MID_2023), store, MID_2023)
+    measure(1, store, shared)
+    side_by_side(spark, stream, jobs)
+    measure(2, store, shared)
+    refresh_staging(export.at(END_OF_HISTORY), store, END_OF_HISTORY)
+    measure(3, store, shared)
+    build_warehouse(store, warehouse)
+    measure(4, warehouse, ["mart_customer", "mart_payments"])
+    return literal_table(spark, report, "phase int, table_name string, row_count bigint, amount decimal(28,2)")
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +91,4 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the payment lines that landed in time, or with none."""
     store, export = Store.scratch(spark), Export(spark, data_dir)
     replay([export.raw(ORDERS), export.raw(PAYMENTS)], partial(matching.match_payments, store=store))
-    return matching.match_table(store).read().drop(BATCH_ID)
+    return matching.read_matches(store)

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+MID_2022 = datetime(2022, 7, 1)
 START_OF_2023 = datetime(2023, 1, 1)
 MID_2023 = datetime(2023, 7, 1)
 AUTUMN_2023 = datetime(2023, 10, 1)

@@ -1,18 +1,25 @@
 """The warehouse: whole builds, and each table by itself, derived straight from the export."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import MODELS, Model
-from martwright.operators.combine import union_all
-from martwright.plans import warehouse
+from martwright.operators.combine import stack, union_all
+from martwright.plans import erasure, warehouse
 from martwright.plans.nightly import run_nightly
 from martwright.plans.publish import publish_as_csv
 from martwright.plans.refresh import refresh_staging
+from martwright.plans.release import release_warehouse
 from martwright.plans.staging import load_staging
+from martwright.quality.reconciliation import control_totals
 from martwright.queries.inputs import warehouse_view
-from martwright.queries.timeline import END_OF_HISTORY, MID_2023
+from martwright.queries.timeline import END_OF_HISTORY, MID_2022, MID_2023
+from martwright.runtime.literals import literal_table
+from martwright.runtime.parallel import side_by_side
 from martwright.runtime.scratch import materialize, scratch_folder
+from martwright.schema import ENTITIES
 from martwright.sources.export import Export
 from martwright.sources.tables import Store
 
@@ -44,6 +51,39 @@ def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly(tonight, staging, Store.scratch(spark), END_OF_HISTORY)
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A release drill: what another session finds by name after a good release, a failed one and its repetition."""
+    fact = MODELS["fact_order_items"]
+
+    def cut_short(*inputs: DataFrame) -> DataFrame:
+        outage = spark.range(1).selectExpr("string(raise_error('stopped on purpose by the release drill')) AS order_id")
+        return fact.build(*inputs).unionByName(outage, allowMissingColumns=True)
+
+    export, stores = Export(spark, data_dir), (Store.scratch(spark), Store.scratch(spark))
+    failing = MODELS | {"fact_order_items": Model(cut_short, fact.inputs)}
+    releases = {1: (export.at(MID_2023), MODELS), 2: (export, failing), 3: (export, MODELS)}
+    namespace, seen = f"warehouse_{uuid.uuid4().hex}", []
+    for release_no, (source, models) in releases.items():
+        release_warehouse(source, *stores, namespace, models)
+        seen += [(release_no, *table) for table in _published_tables(spark.newSession(), namespace)]
+    columns = "release_no int, table_name string, row_count bigint, column_names string, amount decimal(28,2)"
+    return literal_table(spark, seen, columns)
+
+
+def erase_expired_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left in each stored table after erasing the accounts that have bought nothing since mid-2022."""
+    staging, target = _loaded_staging(spark, data_dir), Store.scratch(spark)
+    tables = [*(staging.table(entity.staging_table) for entity in ENTITIES), *map(target.table, MODELS)]
+
+    def census() -> DataFrame:
+        return stack(dict(side_by_side(spark, lambda table: (table.name, erasure.personal_data(table.read())), tables)))
+
+    warehouse.build_warehouse(staging, target)
+    before = materialize(census().selectExpr("table_name", "row_count AS rows_before"))
+    erasure.erase_expired_accounts(staging, target, inactive_since=MID_2022)
+    return before.join(census().toDF("table_name", "rows_after", "accounts_after", "comments_after"), "table_name")
+
+
 def int_customers_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer address with the mean coordinates of its zip prefix."""
     return _build_one(spark, data_dir, "int_customers_geo")
@@ -103,6 +143,16 @@ def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Store.scratch(spark).save(name, warehouse_view(spark, data_dir)[name])
 
 
+def _published_tables(reader: SparkSession, namespace: str) -> list[tuple]:
+    def describe(name: str) -> tuple:
+        rows = reader.table(f"{namespace}.{name}")
+        row_count, amount = control_totals(name, rows)
+        return name, row_count, ",".join(sorted(rows.columns)), amount
+
+    listed = reader.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect()
+    return side_by_side(reader, describe, [table.tableName for table in listed])
+
+
 def _loaded_staging(spark: SparkSession, data_dir: str) -> Store:
     staging = Store.scratch(spark)
     load_staging(Export(spark, data_dir), staging)

@@ -1,15 +1,22 @@
 """Submitting independent tables side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """The result of `work` for each item, in order. All of them finish before the first error is raised."""
+@contextmanager
+def started_together[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> Iterator[list[Future]]:
+    """The future result of `work` for each item, in order. The block ends only when all have finished."""
     with ThreadPoolExecutor() as pool:
         # Wrapped per item: each thread needs its own copy of the caller's job group and scheduler pool.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """The result of `work` for each item, in order. All of them finish before the first error is raised."""
+    with started_together(spark, work, items) as futures:
+        return [future.result() for future in futures]

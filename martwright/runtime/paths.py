@@ -10,11 +10,11 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def visible_names(spark: SparkSession, location: str) -> Iterator[str]:
+def visible_names(spark: SparkSession, location: str, files_only: bool = False) -> Iterator[str]:
     """What Spark would read at the location: the names in a folder that are not hidden, or that of a file."""
     file_system, path = _resolve(spark, location)
     for entry in file_system.listStatus(path) if file_system.exists(path) else ():
-        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+        if not (name := entry.getPath().getName()).startswith(("_", ".")) and (not files_only or entry.isFile()):
             yield name
 
 
@@ -23,15 +23,28 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     return any(visible_names(spark, location))
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that does not exist yet, and have it removed when the application ends."""
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    return file_system.getContentSummary(path).getLength()
+
+
+class TemporaryFolder:
+    """A folder that did not exist before. It goes when the application ends, unless `remove` is called sooner."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._file_system, self._path = _resolve(spark, location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,21 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.runtime.paths import child, make_temporary_folder
+from martwright.runtime.paths import TemporaryFolder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on the cluster's shared storage, which lasts until the application ends."""
-    folder = child(_shared_folder(spark), f"martwright-{uuid.uuid4().hex}")
-    make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,17 +23,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than an RDD checkpoint: it is compressed, later steps read only the
     columns they need, and the planner learns its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """As `materialize`, and evaluate aggregates over the rows while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return _store_and_measure(rows, scratch_folder(rows.sparkSession), measures)
+
+
+class Iteration:
+    """Scratch space for a loop in which each step reads only the one before, so that it holds at most two."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """As `materialize_and_measure`. The result of the previous call can no longer be read afterwards."""
+        previous, self._latest = self._latest, _new_folder(rows.sparkSession)
+        result = _store_and_measure(rows, self._latest.location, measures)
+        if previous:
+            previous.remove()
+        return result
 
 
 @contextmanager
@@ -48,12 +56,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _store_and_measure(rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    stored = _store(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), folder)
+    return stored, observation.get
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, child(_shared_folder(spark), f"martwright-{uuid.uuid4().hex}"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
     return context.getCheckpointDir()

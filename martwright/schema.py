@@ -7,6 +7,9 @@ from enum import Enum
 LINE_NO = "line_no"
 LANDED_AT = "landed_at"
 
+# What a staging table keeps of a row as it was written, so that a stream can tell a copy when it comes.
+ROW_DIGEST = "row_digest"
+
 # A customer_id names an account; this field names the person, who may have many.
 PERSON = "customer_unique_id"
 
@@ -64,11 +67,15 @@ def kind_of(field: str, keep_text: tuple[str, ...] = TEXT_DESPITE_NAME) -> Kind:
 
 @dataclass(frozen=True)
 class Entity:
-    """One table of the export. `key` is the intended grain, which raw data does not honour."""
+    """One table of the export. `key` is the intended grain, which raw data does not honour.
+
+    Full loads store the digests of its rows if `keeps_digests`, which lets a stream take over from them.
+    """
 
     name: str
     key: tuple[str, ...]
     attributes: tuple[str, ...]
+    keeps_digests: bool = False
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -120,6 +127,7 @@ CUSTOMERS = Entity(
     "customers",
     key=("customer_id",),
     attributes=("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
+    keeps_digests=True,
 )
 PRODUCTS = Entity("products", key=("product_id",), attributes=("product_category_name", "product_weight_g"))
 SELLERS = Entity(

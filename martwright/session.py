@@ -10,6 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A streaming summary keeps every key for good, so its state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Most writes fill a single partition, for which sorting the rows by partition would be wasted.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # A nightly run has several hundred stages, many of them alike; by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

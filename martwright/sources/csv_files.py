@@ -4,59 +4,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martwright.functions import csv_text
 from martwright.operators.cleaning import normalize_column_names, only_fields
 from martwright.schema import LINE_NO
+from martwright.sources.csv_records import read_lines, to_records
 
 # RFC 4180: a quote inside a value is doubled, and no other character is special there.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-IRREGULAR = "_irregular_record"
-# Keeps each written file small enough for the one task that will read it.
-ROWS_PER_FILE = 1_000_000
+EXACT_WRITING = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **QUOTING}
 
 
-def read_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
+class BrokenCsv(ValueError):
+    """A table has no header, files with different headers, or a quote that does not close where it should."""
+
+
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """The fields as text under trimmed, lower-cased names, and a `line_no` that sorts in file order.
 
-    Files count by name, shorter ones first, so that part-10 follows part-9. A short record lacks its last
-    values; a record with values beyond the header, or a file with another header, fails the read. A file
-    that may have line breaks inside quotes is read by one task, so pass `multiline=False` for large files
-    without them.
+    Files count by name, shorter ones first, so that part-10 follows part-9. Outside quotes LF, CR and CRLF end a
+    record, in any mix. A short record lacks its last values. Bad quoting, a record longer than the header and a
+    file with another header fail the read, here or in the job that uses the rows.
+
+    A quick scan shows whether every line is a record, as in most tables. Otherwise the lines are first joined
+    into records, at the cost of a shuffle. Either way a large file is read by many tasks.
     """
-    options = {**QUOTING, "header": True, "multiLine": multiline}
-    if multiline:
-        options["lineSep"] = _line_end(spark, location)
-    sample = spark.read.csv(location, **options)
-    rows = spark.read.csv(
-        location,
-        StructType([*sample.schema, StructField(IRREGULAR, StringType())]),
-        columnNameOfCorruptRecord=IRREGULAR,
-        enforceSchema=len(sample.inputFiles()) == 1,
-        **options,
-    )
-    path = F.col("_metadata.file_path")
-    position = F.struct(F.length(path), path, "_metadata.file_block_start", F.monotonically_increasing_id())
-    checked = rows.withColumn(LINE_NO, position).where(_assert_fits(len(sample.columns)))
-    return normalize_column_names(checked.drop(IRREGULAR))
+    header = _header_of_plain_table(read_lines(spark, location))
+    return _read_plain(spark, location, header) if header else _read_records(spark, location)
 
 
 def write_csv(raw: DataFrame, location: str) -> None:
     """Write the fields unchanged to a new folder, as files whose order is that of `line_no`."""
     # The number of the scan task breaks ties, so that a flood of copies of one line is still spread out.
     ordered = raw.withColumn("_task", F.spark_partition_id()).orderBy(LINE_NO, "_task").drop("_task")
-    only_fields(ordered).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        location, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING
-    )
+    only_fields(ordered).write.csv(location, header=True, **EXACT_WRITING)
+
+
+def _header_of_plain_table(lines: DataFrame) -> list[str] | None:
+    """The header, if Spark's reader would get every line right. It would rename columns and skip blank lines."""
+    text = F.col("text")
+    filled = lines.select(text).where(text != "")
+    (header,) = filled.select(F.get(csv_text.split_records(text), 0)).first() or [None]
+    if not header or len({name.lower() for name in header if name}) < len(header):
+        return None
+    is_plain = csv_text.is_one_record(text, len(header)) & text.rlike(r"[^\x00-\x20]")
+    return header if filled.where(~is_plain).isEmpty() else None
+
+
+def _read_plain(spark: SparkSession, location: str, header: list[str]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in header])
+    rows = spark.read.csv(location, schema, header=True, enforceSchema=False, **QUOTING)
+    source = rows.metadataColumn("_metadata")
+    line_no = _line_no(source["file_path"], source["file_block_start"], F.monotonically_increasing_id())
+    return normalize_column_names(rows.withColumn(LINE_NO, line_no))
+
 
+def _read_records(spark: SparkSession, location: str) -> DataFrame:
+    # Cutting at line feeds alone keeps every carriage return inside a value.
+    records = to_records(read_lines(spark, location, lineSep="\n"))
+    names = F.transform("values", csv_text.column_name)
+    headers = records.where("is_header").groupBy(names).agg(F.min("file")).take(2)
+    if not headers:
+        raise BrokenCsv(f"No header in {location}")
+    for header, file in headers:
+        if header is None:
+            raise BrokenCsv(f"Bad quoting in {file}")
+    if len(headers) > 1:
+        raise BrokenCsv(f"Different headers in {' and '.join(file for _, file in headers)}")
 
-def _line_end(spark: SparkSession, location: str) -> str:
-    """How the header ends. Left to detect this itself, Spark rewrites the line breaks inside quotes."""
-    header = spark.read.text(location, lineSep="\n").select(F.instr("value", "\r"), F.length("value")).first()
-    first_return, length = header or (0, 0)
-    return "\n" if first_return == 0 else "\r\n" if first_return == length else "\r"
+    defect = F.expr("IF(values IS NULL, 'Bad quoting in ', 'More values than the header has names in ') || file")
+    fits = F.assert_true(F.array_size("values") <= len(header), defect).isNull()
+    places = {name: header.index(name) for name in header if name != LINE_NO}
+    fields = (F.nullif(F.get("values", place), F.lit("")).alias(name) for name, place in places.items())
+    line_no = _line_no(*map(F.col, ("file", "block", "line", "position"))).alias(LINE_NO)
+    return records.where("NOT is_header").where(fits).select(*fields, line_no)
 
 
-def _assert_fits(width: int) -> Column:
-    """True, or an error for a record that has a value after its first `width` ones."""
-    one_wider = ", ".join(f"_{place} string" for place in range(width + 1))
-    fits = F.col(IRREGULAR).isNull() | F.from_csv(IRREGULAR, one_wider, QUOTING)[f"_{width}"].isNull()
-    return F.assert_true(fits, F.concat(F.lit("More values than the header has names: "), IRREGULAR)).isNull()
+def _line_no(file: Column, *place: Column) -> Column:
+    return F.struct(F.length(file), file, *place)

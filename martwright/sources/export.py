@@ -1,6 +1,6 @@
 """An export: the folder that holds the raw tables of the marketplace."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.operators import cleaning
 from martwright.runtime.paths import child, holds_data
+from martwright.runtime.scratch import materialize
 from martwright.schema import LANDED_AT, Entity
 from martwright.sources.csv_files import read_csv
 
@@ -21,19 +22,24 @@ class Export:
     """The raw tables in `folder`, each named by putting the entity's name into `file_pattern`.
 
     Parquet tables come from the collector and carry `line_no` and `landed_at`. Any other ending is read
-    as CSV, and `multiline` says whether its values may hold line breaks.
+    as CSV. Times are ISO, or else in the datetime pattern `time_format`.
     """
 
     spark: SparkSession
     folder: str
     file_pattern: str = PARQUET_FILES
-    multiline: bool = True
+    time_format: str | None = None
     landed_by: datetime | None = None
+    _parsed: dict[Entity, DataFrame] | None = field(default=None, compare=False, repr=False)
 
     def at(self, time: datetime) -> "Export":
         """The export as it stood at `time`: only the rows that had landed by then."""
         return replace(self, landed_by=time)
 
+    def parsed_once(self) -> "Export":
+        """The same export for a job that reads it repeatedly: a CSV table is kept in scratch space on first use."""
+        return replace(self, _parsed={})
+
     def location(self, entity: Entity) -> str:
         return child(self.folder, self.file_pattern.format(entity.name))
 
@@ -45,17 +51,24 @@ class Export:
         if self.file_pattern.endswith(".parquet"):
             rows = self.spark.read.parquet(self.location(entity))
         else:
-            rows = read_csv(self.spark, self.location(entity), self.multiline)
+            rows = self._csv_rows(entity)
         return rows if self.landed_by is None else rows.where(F.col(LANDED_AT) <= moment(self.landed_by))
 
     def staged(self, entity: Entity) -> DataFrame:
         """Typed rows without empty and repeated ones."""
-        return cleaning.stage(self.raw(entity))
+        return cleaning.stage(self.raw(entity), self.time_format)
 
     def tidied(self, entity: Entity) -> DataFrame:
         """The staged rows with their text trimmed and cut."""
-        return cleaning.tidy(self.raw(entity))
+        return cleaning.tidy(self.raw(entity), self.time_format)
 
     def current(self, entity: Entity) -> DataFrame:
         """The last version of each key, typed."""
-        return cleaning.only_fields(cleaning.current_rows(self.raw(entity), entity.key))
+        return cleaning.only_fields(cleaning.current_rows(self.raw(entity), entity.key, self.time_format))
+
+    def _csv_rows(self, entity: Entity) -> DataFrame:
+        if self._parsed is None:
+            return read_csv(self.spark, self.location(entity))
+        if entity not in self._parsed:
+            self._parsed[entity] = materialize(read_csv(self.spark, self.location(entity)))
+        return self._parsed[entity]

@@ -12,6 +12,7 @@ from martwright.functions.amounts import or_zero
 from martwright.functions.dates import moment
 from martwright.operators.keyed import last_per_key
 from martwright.runtime.literals import literal_table
+from martwright.sources.partitions import Partition
 from martwright.sources.tables import Store
 
 # The load time reported for a table that has never been loaded.
@@ -21,6 +22,7 @@ STATE_COLUMNS = (
     "table_name string, last_loaded_at timestamp_ntz, rows_last_loaded bigint, load_type string,"
     " run_number bigint"
 )
+_STORED_COLUMNS = f"{STATE_COLUMNS}, batch_id bigint"
 
 
 class Load(NamedTuple):
@@ -33,11 +35,22 @@ class Load(NamedTuple):
     run_number: int
 
 
+def next_run(previous: Load | None) -> int:
+    """The number of the run that follows a load."""
+    return previous.run_number + 1 if previous else 1
+
+
+def incremental_load(table_name: str, loaded_at: datetime, row_count: int, previous: Load | None) -> Load:
+    """The record of a run that added `row_count` rows."""
+    load_type = "no_change" if row_count == 0 else "full" if previous is None else "incremental"
+    return Load(table_name, loaded_at, row_count, load_type, next_run(previous))
+
+
 class LoadState:
     """The state table of a staging store.
 
     Each row is a partition of its own, so an upsert needs no read and tables that load side by side
-    never write to the same place.
+    never write to the same place. Batch loads and streams share it; a stream's batch counts as a run.
     """
 
     def __init__(self, staging: Store):
@@ -48,12 +61,11 @@ class LoadState:
         """The stored rows."""
         if not self._table.exists():
             return literal_table(self._spark, [], STATE_COLUMNS)
-        return self._read(self._table.location)
+        return self._read(self._table.location).select(*Load._fields)
 
     def last_load(self, table_name: str) -> Load | None:
         """The last recorded load of a table, or None before its first."""
-        entry = self._table.part(hashlib.sha256(table_name.encode()).hexdigest())
-        return Load(*self._read(entry.location).first()) if entry.exists() else None
+        return self._entry(table_name)[0]
 
     def look_up(self, table_names: Iterable[str]) -> DataFrame:
         """The stored rows, and a row with run number 0 for each named table that has never been loaded."""
@@ -66,16 +78,35 @@ class LoadState:
 
     def record(self, load: Load) -> Load:
         """Insert or replace the row of one table."""
-        self._upsert(literal_table(self._spark, [load], STATE_COLUMNS))
-        return load
+        return self._write(load, batch_id=None)
+
+    def record_batch(self, table_name: str, batch_id: int, row_count: int, last_arrival: datetime | None) -> Load:
+        """Record a stream's batch as the next run, loaded at the latest arrival so far. A retry counts once."""
+        previous, previous_batch = self._entry(table_name)
+        if previous_batch == batch_id:
+            return previous
+        loaded_at = max(filter(None, (last_arrival, previous and previous.last_loaded_at)), default=NEVER_LOADED)
+        return self._write(incremental_load(table_name, loaded_at, row_count, previous), batch_id)
 
     def apply_log(self, writes: DataFrame) -> None:
         """Upsert a log of state writes; for each table the one with the greatest `write_no` wins."""
-        self._upsert(last_per_key(writes, ["table_name"], order="write_no"))
+        loads = last_per_key(writes, ["table_name"], order="write_no")
+        self._table.overwrite_partitions(loads.select(*Load._fields, F.sha2("table_name", 256).alias("name_hash")))
+
+    def _entry(self, table_name: str) -> tuple[Load | None, int | None]:
+        """The last load, and its batch if a stream made it."""
+        part = self._part(table_name)
+        if not part.exists():
+            return None, None
+        ((*load, batch_id),) = self._read(part.location).collect()
+        return Load(*load), batch_id
+
+    def _write(self, load: Load, batch_id: int | None) -> Load:
+        self._part(load.table_name).replace(literal_table(self._spark, [(*load, batch_id)], _STORED_COLUMNS))
+        return load
 
-    def _upsert(self, loads: DataFrame) -> None:
-        name_hash = F.sha2("table_name", 256).alias("name_hash")
-        self._table.overwrite_partitions(loads.select(*Load._fields, name_hash))
+    def _part(self, table_name: str) -> Partition:
+        return self._table.part(hashlib.sha256(table_name.encode()).hexdigest())
 
     def _read(self, location: str) -> DataFrame:
-        return self._spark.read.schema(STATE_COLUMNS).parquet(location).select(*Load._fields)
+        return self._spark.read.schema(_STORED_COLUMNS).parquet(location)

@@ -1,166 +1,142 @@
-"""Parquet tables in a folder. Each table is assumed to have one writer at a time."""
+"""Parquet tables in a folder, with one layout for batch jobs and streams. A table has one writer at a time.
 
-import re
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+A table's folder holds up to two partitions. `stored_as=rows` has what was loaded, appended or compacted.
+`stored_as=changes` has the versions that merges have added since the last compaction. A merge therefore costs
+only its batch, and readers choose each key's version.
+"""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import quoted
-from martwright.operators.joins import lookup
-from martwright.operators.keyed import with_unseen_key
-from martwright.runtime.paths import child, holds_data, visible_names
-from martwright.runtime.scratch import materialize_and_measure, scratch_folder
+from martwright.operators.keyed import first_per_key, last_per_key, with_unseen_key
+from martwright.runtime.paths import child, size_in_bytes, visible_names
+from martwright.runtime.scratch import scratch_folder
+from martwright.schema import ROW_DIGEST
+from martwright.sources.partitions import Partition, PartitionedTable
+
+LAYOUT_COLUMN = "stored_as"
+COMPACTED_FILE_BYTES = 128 << 20
+# The entry of a column's metadata in which the changes carry their rule.
+RULE_ENTRY = "merge_rule"
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """Of the versions of a `key`, the one with the greatest `order` counts, or with `first_wins` the least.
+
+    Versions that are equal in `order` must be copies. A row without any was stored by a load and never gives way.
+    """
+
+    key: Sequence[str]
+    order: str
+    first_wins: bool = False
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        loaded = versions.where(F.col(self.order).isNull())
+        choose = first_per_key if self.first_wins else last_per_key
+        merged = choose(versions.where(F.col(self.order).isNotNull()), self.key, self.order)
+        return loaded.unionByName(with_unseen_key(merged, loaded.select(*self.key).distinct(), self.key))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole, appended to or merged into. A write that fails changes nothing."""
 
     spark: SparkSession
     name: str
     location: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Table":
+        return cls(spark, location.rstrip("/").rpartition("/")[2], location)
+
+    @property
+    def settled(self) -> Partition:
+        return Partition(self.spark, self.location, LAYOUT_COLUMN, "rows")
+
+    @property
+    def changes(self) -> Partition:
+        return Partition(self.spark, self.location, LAYOUT_COLUMN, "changes")
+
     def exists(self) -> bool:
-        return holds_data(self.spark, self.location)
+        return bool(self._filled_parts())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.location)
+        """The rows, with all merges applied."""
+        return self._resolved().drop(ROW_DIGEST)
 
-    def replace(self, rows: DataFrame) -> int:
+    def versions(self) -> DataFrame:
+        """Everything that the files hold: superseded versions and the digests of rows too."""
+        return _together(self._read_parts())
+
+    def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
         """Replace the rows and the schema, and return the number of rows written."""
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(self.location)
-        return written.get["rows"]
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in the table's own column order and types, or create the table if it is absent."""
-        if self.exists():
-            schema = self.read().schema
-            unknown = sorted(set(rows.columns) - set(schema.names))
-            if unknown:
-                raise ValueError(f"{self.name} has no column for {', '.join(unknown)}; reload it in full.")
-            rows = rows.to(schema)
-        rows.write.mode("append").parquet(self.location)
+        has_changes = self.changes in self._filled_parts()
+        row_count = self.settled.replace(rows, unless_empty)
+        if has_changes and (row_count or not unless_empty):
+            self.changes.truncate()
+        return row_count
 
+    def append(self, rows: DataFrame) -> int:
+        """Add rows, or create the table if it is absent, and return their number."""
+        return self._add(rows, self.settled)
 
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A table in which a change rewrites only the partitions it touches.
+    def merge(self, rows: DataFrame, rule: MergeRule) -> int:
+        """Add versions without reading or touching a stored row, and return their number.
 
-    Changes use Spark's dynamic partition overwrite, which swaps the new files in when the job commits.
-    Until then the old files stay, so a job can read what it replaces and can recompute lost tasks.
-    The values of the `partition` column are plain labels, such as months or batch numbers, read as text.
-    """
+        Batches may be repeated or come in any order. All merges between two compactions need the same rule.
+        """
+        return self._add(rows.withMetadata(rule.order, {RULE_ENTRY: asdict(rule)}), self.changes)
 
-    spark: SparkSession
-    name: str
-    location: str
-    partition: str
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the rows by a function of them, which should pass on the columns that it does not know."""
+        return self.replace(change(self._resolved()))
 
-    def exists(self) -> bool:
-        """Whether any partition has been written to its end."""
-        folders = visible_names(self.spark, self.location)
-        return any(holds_data(self.spark, child(self.location, folder)) for folder in folders)
+    def compact(self, cluster_by: Sequence[str] = ()) -> int:
+        """Drop superseded versions and combine small files. Readers see the same rows, also if it is cut short.
 
-    def read(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.location)
-        return rows.withColumn(self.partition, F.col(self.partition).cast("string"))
-
-    def part(self, label: str | int | None) -> Table:
-        """One partition as a table of its own, without the partition column."""
-        folder = NULL_PARTITION if label is None else str(label)
-        if not re.fullmatch(r"[\w-]+", folder, re.ASCII):
-            raise ValueError(f"{label!r} is not a plain partition label.")
-        return Table(self.spark, self.name, child(self.location, f"{self.partition}={folder}"))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "static")
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`."""
-        self._write(rows, "dynamic")
-
-    def replace_partitions(self, rows: DataFrame, labels: Collection[str | None]) -> None:
-        """Replace exactly the named partitions by their share of `rows`; one without any ends empty."""
-        filled = self._write(rows.where(self._is_in(labels)), "dynamic")
-        for label in set(labels) - filled:
-            self._empty(label, rows)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that equal a row of `keys` in its columns, and insert `rows`."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        stored = self.read()
-        losing = lookup(stored, keys, keys.columns, "semi", nulls_match=True)
-        (touched,) = losing.select(self.partition).union(rows.select(self.partition)).agg(self._labels()).first()
-        if touched:
-            kept = with_unseen_key(stored, keys, keys.columns)
-            self.replace_partitions(kept.unionByName(rows), [label for (label,) in touched])
-
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        insert_into: str | int,
-        update_when: str = "true",
-        update: Mapping[str, str] | None = None,
-    ) -> int:
-        """Upsert rows that are unique per key, like SQL's MERGE, and return how many changed the table.
-
-        An unseen key goes into the partition `insert_into`. A stored row is updated if `update_when`
-        holds, to the new row or to the values in `update`; both are SQL over `new` and `old`. It stays
-        in its partition, so a merge that was cut short can simply be repeated.
+        Clustering lets later reads skip files by those columns.
         """
-        if not self.exists():
-            return self.part(insert_into).replace(rows)
-        stored = self.read()
-        is_insert = f"old.{self.partition} IS NULL"
-        values = {name: f"new.{quoted(name)}" for name in rows.columns}
-        for name, value in (update or {}).items():
-            values[name] = f"IF({is_insert}, {values[name]}, {value})"
-        values[self.partition] = f"coalesce(old.{self.partition}, '{insert_into}')"
-        same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in key))
-        changes = (
-            rows.alias("new")
-            .join(stored.alias("old"), same_key, "left")
-            .where(f"{is_insert} OR ({update_when})")
-            .selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
-            .to(stored.schema)
-        )
-        changes, seen = materialize_and_measure(changes, labels=self._labels(), row_count=F.count("*"))
-        if seen["row_count"]:
-            touched = stored.where(self._is_in([label for (label,) in seen["labels"]]))
-            self.overwrite_partitions(with_unseen_key(touched, changes, key).unionByName(changes))
-        return seen["row_count"]
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[str | None]:
-        written = Observation()
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition).observe(written, self._labels().alias("labels")).write
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location, "overwrite", self.partition)
-        filled = {label for (label,) in written.get["labels"]}
-        if not filled and not self.exists():
-            self._empty(None, rows)
-        return filled
-
-    def _empty(self, label: str | None, like: DataFrame) -> None:
-        """Leave a file without rows in the partition, from which readers still learn the schema."""
-        like.drop(self.partition).limit(0).write.mode("overwrite").parquet(self.part(label).location)
-
-    def _labels(self) -> Column:
-        """Aggregate: the partitions that occur, each wrapped in a struct so that null is kept."""
-        return F.collect_set(F.struct(self.partition))
-
-    def _is_in(self, labels: Collection[str | None]) -> Column:
-        column = F.col(self.partition)
-        named = column.isin([label for label in labels if label is not None])
-        return named | column.isNull() if None in labels else named
+        needed = math.ceil(size_in_bytes(self.spark, self.location) / COMPACTED_FILE_BYTES)
+        files = min(needed, len(self.versions().inputFiles()))
+        if cluster_by:
+            return self.rewrite(lambda rows: rows.repartitionByRange(files, *cluster_by))
+        return self.rewrite(lambda rows: rows.coalesce(files))
+
+    def _add(self, rows: DataFrame, part: Partition) -> int:
+        filled = self._filled_parts()
+        if not filled:
+            return part.replace(rows)
+        if part in filled:
+            schema = part.read().schema
+            if unknown := sorted(set(rows.columns) - set(schema.names)):
+                raise ValueError(f"{self.name} has no column for {', '.join(unknown)}; reload it in full.")
+            rows = rows.to(schema)
+        return part.append(rows)
+
+    def _resolved(self) -> DataFrame:
+        parts = self._read_parts()
+        if self.changes not in parts:
+            return parts[self.settled]
+        (rule,) = (field.metadata[RULE_ENTRY] for field in parts[self.changes].schema if RULE_ENTRY in field.metadata)
+        return MergeRule(**rule).resolve(_together(parts)).withMetadata(rule["order"], {})
+
+    def _read_parts(self) -> dict[Partition, DataFrame]:
+        if not (filled := self._filled_parts()):
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+        return {part: part.read() for part in filled}
+
+    def _filled_parts(self) -> list[Partition]:
+        parts = {part.folder_name: part for part in (self.settled, self.changes)}
+        present = set(visible_names(self.spark, self.location))
+        if foreign := present - parts.keys():
+            raise ValueError(f"{self.location} has another layout: {min(foreign)} is none of {', '.join(parts)}.")
+        return [part for name, part in parts.items() if name in present and part.exists()]
 
 
 @dataclass(frozen=True)
@@ -183,12 +159,36 @@ class Store:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by the result of a query, and return the stored rows."""
-        location = child(self.folder, name)
-        rows.write.mode("overwrite").parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        table = self.table(name)
+        table.replace(rows)
+        return self.spark.read.schema(rows.schema).parquet(table.settled.location)
 
     def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its own name."""
-        for table in map(self.table, visible_names(self.spark, self.folder)):
-            if table.exists():
-                table.read().createOrReplaceTempView(quoted(table.name))
+        """Make every table available to `spark.sql` in this session, under its own name."""
+        for name in visible_names(self.spark, self.folder):
+            column, is_partition, _ = next(visible_names(self.spark, child(self.folder, name)), "").partition("=")
+            table = self.table(name) if column == LAYOUT_COLUMN else self.partitioned(name, column)
+            if is_partition and table.exists():
+                table.read().createOrReplaceTempView(quoted(name))
+
+    def register(self, namespace: str, names: Iterable[str]) -> None:
+        """Enter tables into Spark's catalog, where any session that shares it finds them as `namespace.name`.
+
+        They are external tables, so dropping one leaves its files. Merged tables must be compacted first.
+        """
+        catalog, home = self.spark.catalog, child(self.folder, "_catalog").replace("'", r"\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION '{home}'")
+        for table in map(self.table, names):
+            full_name = f"{quoted(namespace)}.{quoted(table.name)}"
+            if table.changes.exists():
+                raise ValueError(f"Compact {table.name} first: the catalog would not show its merges.")
+            if catalog.tableExists(full_name):
+                if catalog.getTable(full_name).tableType != "EXTERNAL":
+                    raise ValueError(f"{full_name} belongs to the catalog, and replacing it would lose its data.")
+                self.spark.sql(f"DROP TABLE {full_name}")
+            catalog.createTable(full_name, table.settled.location, "parquet")
+
+
+def _together(parts: dict[Partition, DataFrame]) -> DataFrame:
+    first, *others = parts.values()
+    return first.unionByName(*others, allowMissingColumns=True) if others else first

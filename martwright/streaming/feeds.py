@@ -12,7 +12,7 @@ from martwright.runtime.literals import literal_table
 from martwright.runtime.paths import child
 from martwright.runtime.scratch import scratch_folder
 from martwright.schema import LANDED_AT
-from martwright.sources.tables import PartitionedTable, Store
+from martwright.sources.tables import Store, Table
 
 BATCH_ID = "batch_id"
 
@@ -33,14 +33,11 @@ def resumable(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", child(store.folder, f"_progress/{name}"))
 
 
-def earlier_batches(table: PartitionedTable, batch_id: int, like: DataFrame) -> DataFrame:
-    """What the batches before this one have stored, in the columns of `like`.
-
-    The output of a failed attempt at this batch is left out, so that a retry sees the same history.
-    """
+def stored_versions(table: Table, like: DataFrame) -> DataFrame:
+    """All that earlier batches and loads have stored, in the columns of `like`; nothing before the first."""
     if not table.exists():
-        return literal_table(table.spark, [], like.schema.toDDL())
-    return table.read().where(F.col(BATCH_ID).cast("bigint") < batch_id).select(*like.columns)
+        return literal_table(like.sparkSession, [], like.schema.toDDL())
+    return table.versions().select(*like.columns)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,7 +1,7 @@
 """Matching arriving order lines with arriving payment lines.
 
 A stream-to-stream outer join would drop lines behind its watermark, hold back the last unmatched orders
-until more data came, and keep all lines of a hot order in one task. Here both feeds are logged by batch,
+until more data came, and keep all lines of a hot order in one task. Here both feeds are logged,
 and each batch joins its own lines to the part of the other log that is close enough in time. An order is
 flagged as unpaid at once, and the flag is withdrawn when a payment matches.
 """
@@ -16,37 +16,38 @@ from martwright.functions.dates import moment
 from martwright.operators.cleaning import read_values
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import with_unseen_key
-from martwright.runtime.scratch import materialize
+from martwright.runtime.scratch import cached
 from martwright.schema import LANDED_AT, LINE_NO
-from martwright.sources.tables import PartitionedTable, Store
-from martwright.streaming.feeds import BATCH_ID, earlier_batches, resumable
+from martwright.sources.tables import MergeRule, Store
+from martwright.streaming.feeds import resumable, stored_versions
 
 # How long before and after an order line its payment may land.
 PAID_BEFORE, PAID_AFTER = timedelta(days=60), timedelta(days=7)
+MATCHES, LINES = "order_payment_matches", "order_payment_lines"
 PAIR = ["order_line_no", "payment_line_no"]
 
 
-def match_table(store: Store) -> PartitionedTable:
+def read_matches(store: Store) -> DataFrame:
     """One row per matching pair of lines, and one with a null payment per order line without any."""
-    return store.partitioned("order_payment_matches", by=BATCH_ID)
+    return store.table(MATCHES).read().where("NOT withdrawn").drop("withdrawn")
 
 
 def match_payments(raw_orders: DataFrame, raw_payments: DataFrame, store: Store) -> DataStreamWriter:
-    """Maintain the match table from the two feeds. A line that is delivered again counts once."""
-    log, matches = store.partitioned("order_payment_lines", by=BATCH_ID), match_table(store)
+    """Maintain the match table from the two feeds. A line that is delivered again counts once.
+
+    Lines are logged only after their matches are stored, so a batch that was cut short finds them again.
+    """
+    log, matches = store.table(LINES), store.table(MATCHES)
     columns = ["order_id", LINE_NO, LANDED_AT]
     orders = raw_orders.selectExpr("true AS is_order", *columns, "string(NULL) AS payment_value")
     payments = raw_payments.selectExpr("false AS is_order", *columns, "payment_value")
     lines = read_values(orders.union(payments)).dropna(subset="order_id")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        nearby = _within_reach(earlier_batches(log, batch_id, like=batch), batch)
-        log.part(batch_id).replace(with_unseen_key(batch.distinct(), nearby, ["is_order", LINE_NO]))
-        found = _new_matches(log.part(batch_id).read(), nearby)
-        found = materialize(found.withColumn(BATCH_ID, F.lit(str(batch_id))))
-        # The rows that give way are the flags of these orders, and what a failed attempt has stored.
-        flags = found.withColumn("payment_line_no", F.lit(None))
-        matches.replace_keys(flags.unionByName(found).select(*PAIR).distinct(), found)
+        nearby = _within_reach(stored_versions(log, like=batch), batch)
+        with cached(with_unseen_key(batch.distinct(), nearby, ["is_order", LINE_NO])) as new:
+            matches.merge(_new_matches(new, nearby), MergeRule(PAIR, "withdrawn"))
+            log.append(new)
 
     return resumable(lines, store, matches.name).foreachBatch(match)
 
@@ -61,11 +62,14 @@ def _within_reach(logged: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _new_matches(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The pairs in which at least one line is new, and the new order lines that are in none."""
+    """The pairs with a new line, flags for the new orders in none, and withdrawals for the old orders in one."""
     of_new_orders = _pairs(new, old.unionByName(new))
     paid = of_new_orders.select("order_line_no").distinct()
     unpaid = _order_lines(new).join(paid, "order_line_no", "anti").drop("ordered_at")
-    return of_new_orders.unionByName(_pairs(old, new)).unionByName(unpaid, allowMissingColumns=True)
+    standing = of_new_orders.unionByName(unpaid, allowMissingColumns=True).withColumn("withdrawn", F.lit(False))
+    pair_and_flag = """stack(2, payment_line_no, payment_value, false, NULL, NULL, true)
+        AS (payment_line_no, payment_value, withdrawn)"""
+    return standing.unionByName(_pairs(old, new).selectExpr("order_line_no", "order_id", pair_and_flag))
 
 
 def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:

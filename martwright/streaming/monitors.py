@@ -1,6 +1,7 @@
 """Running summaries of a feed, kept by streaming aggregation and upserted into a table.
 
-Neither sets a watermark: a row counts however late it comes.
+Neither sets a watermark: a row counts however late it comes. Their state therefore only grows, and `get_session`
+keeps it in RocksDB.
 """
 
 from collections.abc import Sequence
@@ -15,13 +16,13 @@ from martwright.functions.labels import delivery_status
 from martwright.operators.cleaning import fields_of, read_values
 from martwright.quality.raw import missing_cells
 from martwright.schema import LANDED_AT, LINE_NO, Kind
-from martwright.sources.tables import PartitionedTable, Store
+from martwright.sources.tables import MergeRule, Store, Table
 from martwright.streaming.feeds import BATCH_ID, resumable
 
 
-def order_status_table(store: Store) -> PartitionedTable:
+def order_status_table(store: Store) -> Table:
     """One row per order, maintained by `track_order_status`."""
-    return store.partitioned("order_status", by=BATCH_ID)
+    return store.table("order_status")
 
 
 def track_order_status(raw_orders: DataFrame, store: Store) -> DataStreamWriter:
@@ -42,9 +43,9 @@ def track_order_status(raw_orders: DataFrame, store: Store) -> DataStreamWriter:
     return _upserting(orders, ["order_id"], order_status_table(store), store)
 
 
-def item_quality_table(store: Store) -> PartitionedTable:
+def item_quality_table(store: Store) -> Table:
     """One row per day of arrival, maintained by `monitor_item_quality`."""
-    return store.partitioned("item_feed_quality", by=BATCH_ID)
+    return store.table("item_feed_quality")
 
 
 def monitor_item_quality(raw_items: DataFrame, store: Store) -> DataStreamWriter:
@@ -66,8 +67,8 @@ def monitor_item_quality(raw_items: DataFrame, store: Store) -> DataStreamWriter
     return _upserting(days, ["landed_date"], item_quality_table(store), store)
 
 
-def _upserting(aggregate: DataFrame, key: Sequence[str], table: PartitionedTable, store: Store) -> DataStreamWriter:
+def _upserting(aggregate: DataFrame, key: Sequence[str], table: Table, store: Store) -> DataStreamWriter:
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, key, batch_id)
+        table.merge(changed.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), MergeRule(key, BATCH_ID))
 
     return resumable(aggregate, store, table.name).outputMode("update").foreachBatch(upsert)

@@ -1,11 +1,12 @@
 """Daily sales per seller, kept current while items and their corrections arrive.
 
-A correction has to take back what the earlier version of the item added, which a streaming aggregation
-cannot do. So each batch writes the versions it accepts to a ledger, each beside the version it replaces,
-and then adds the differences to the totals. Both steps are safe to repeat.
+A correction has to take back what the earlier version of the item added, which a streaming aggregation cannot
+do. So each batch looks its items up in a ledger, adds the differences to the totals, and then enters the items.
+Of both tables it reads only the purchase dates that it concerns. A batch is safe to repeat, since a total
+remembers the last batch that changed it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,58 +15,79 @@ from martwright.functions.dates import order_date
 from martwright.operators.cleaning import current_rows
 from martwright.operators.joins import lookup
 from martwright.operators.keyed import last_per_key
+from martwright.runtime.scratch import cached
 from martwright.schema import ITEMS, LINE_NO
-from martwright.sources.tables import Store
-from martwright.streaming.feeds import BATCH_ID, earlier_batches, resumable
+from martwright.sources.tables import MergeRule, Store, Table
+from martwright.streaming.feeds import BATCH_ID, resumable, stored_versions
 
 TOTALS, LEDGER = "seller_daily_sales", "seller_sales_ledger"
+LATEST_TOTAL = MergeRule(("seller_id", "order_date"), BATCH_ID)
+LATEST_ITEM = MergeRule(ITEMS.key, LINE_NO)
 
 
 def read_seller_sales(store: Store) -> DataFrame:
     """The stored totals, without the days whose items have all been corrected away."""
-    return store.partitioned(TOTALS, by=BATCH_ID).read().where("units > 0").drop(BATCH_ID, "through_batch")
+    return store.table(TOTALS).read().where("units > 0").drop(BATCH_ID)
 
 
 def track_seller_sales(raw_items: DataFrame, orders: DataFrame, store: Store) -> DataStreamWriter:
     """Keep units and revenue per seller and purchase date. `orders` is a fixed table of current orders."""
-    ledger, totals = store.partitioned(LEDGER, by=BATCH_ID), store.partitioned(TOTALS, by=BATCH_ID)
+    ledger, totals = store.table(LEDGER), store.table(TOTALS)
     dates = orders.select("order_id", order_date())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = current_rows(batch, ITEMS.key).select(
-            *ITEMS.key, LINE_NO, "seller_id", or_zero(item_total()).alias("amount")
-        )
-        entries = ledger.part(batch_id)
-        entries.replace(_accepted_versions(arrived, earlier_batches(ledger, batch_id, like=arrived)))
-        totals.merge(
-            _differences(entries.read(), dates).withColumn("through_batch", F.lit(batch_id).cast("bigint")),
-            key=["seller_id", "order_date"],
-            insert_into=batch_id,
-            update_when="new.through_batch > old.through_batch",
-            update={"units": "old.units + new.units", "revenue": "old.revenue + new.revenue"},
-        )
+        with cached(_dated_items(batch, dates)) as arrived:
+            concerned = _on_a_date_of(arrived)
+            with cached(_accepted(arrived, _held(ledger, LATEST_ITEM, arrived, concerned))) as accepted:
+                differences = _differences(accepted).withColumn(BATCH_ID, F.lit(-1).cast("bigint"))
+                updated = _summed(differences.unionByName(_held(totals, LATEST_TOTAL, differences, concerned)), batch_id)
+                totals.merge(updated.sortWithinPartitions("order_date"), LATEST_TOTAL)
+                ledger.merge(accepted.select(*arrived.columns).sortWithinPartitions("order_date"), LATEST_ITEM)
 
     return resumable(raw_items, store, TOTALS).foreachBatch(apply)
 
 
-def _accepted_versions(arrived: DataFrame, history: DataFrame) -> DataFrame:
+def _dated_items(batch: DataFrame, dates: DataFrame) -> DataFrame:
+    amount = or_zero(item_total()).alias("amount")
+    items = current_rows(batch, ITEMS.key).select(*ITEMS.key, LINE_NO, "seller_id", amount)
+    # Where the batch is small, this keeps the orders from being shuffled.
+    of_batch = lookup(dates, items.select("order_id").distinct(), "order_id", "semi")
+    return lookup(items, of_batch, "order_id")
+
+
+def _on_a_date_of(items: DataFrame) -> Column:
+    """A filter by which the scan skips the files of other dates. The calendar bounds its length."""
+    dates, column = [date for (date,) in items.select("order_date").distinct().collect()], F.col("order_date")
+    listed = column.isin([date for date in dates if date])
+    return listed | column.isNull() if None in dates else listed
+
+
+def _held(table: Table, rule: MergeRule, arriving: DataFrame, concerned: Column) -> DataFrame:
+    """The stored row of each arriving key."""
+    versions = stored_versions(table, like=arriving).where(concerned)
+    versions = lookup(versions, arriving.select(*rule.key), rule.key, "semi", nulls_match=True)
+    return last_per_key(versions, rule.key, rule.order)
+
+
+def _accepted(arrived: DataFrame, held: DataFrame) -> DataFrame:
     """The arrived items that are new or later than the version held, with what that version contributed."""
-    concerned = lookup(history, arrived.select(*ITEMS.key), ITEMS.key, "semi")
-    held = last_per_key(concerned, ITEMS.key).selectExpr(
-        *ITEMS.key, f"{LINE_NO} AS old_line_no", "seller_id AS old_seller_id", "amount AS old_amount"
-    )
-    return arrived.join(held, list(ITEMS.key), "left").where(f"old_line_no IS NULL OR {LINE_NO} > old_line_no")
+    old = held.selectExpr(*ITEMS.key, f"{LINE_NO} AS old_line_no", "seller_id AS old_seller_id", "amount AS old_amount")
+    return arrived.join(old, list(ITEMS.key), "left").where(f"old_line_no IS NULL OR {LINE_NO} > old_line_no")
 
 
-def _differences(entries: DataFrame, dates: DataFrame) -> DataFrame:
+def _differences(accepted: DataFrame) -> DataFrame:
     postings = """stack(2,
         seller_id, 1, amount,
         old_seller_id, IF(old_line_no IS NULL, 0, -1), -old_amount
     ) AS (seller_id, units, revenue)"""
-    return (
-        lookup(entries, dates, "order_id")
-        .selectExpr("order_date", postings)
-        .where("units <> 0")
-        .groupBy("seller_id", "order_date")
-        .agg(F.sum("units").alias("units"), total("revenue").alias("revenue"))
-    )
+    return accepted.selectExpr("order_date", postings).where("units <> 0").groupBy(*LATEST_TOTAL.key).agg(*_sums())
+
+
+def _summed(totals_and_differences: DataFrame, batch_id: int) -> DataFrame:
+    """The new totals, but for those that an earlier attempt at this batch has already stored."""
+    sums = totals_and_differences.groupBy(*LATEST_TOTAL.key).agg(*_sums(), F.max(BATCH_ID).alias(BATCH_ID))
+    return sums.where(F.col(BATCH_ID) < batch_id).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum("units").alias("units"), total("revenue").alias("revenue")]

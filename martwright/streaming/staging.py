@@ -1,20 +1,22 @@
 """Continuous loads into staging. Each function returns a writer, for the caller to trigger and start."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.parsing import is_missing
 from martwright.operators.cleaning import read_values, stage, tidy_lines
-from martwright.operators.keyed import first_per_key
+from martwright.operators.joins import lookup
+from martwright.operators.keyed import first_per_key, with_unseen_key
 from martwright.plans.intake import take_in
-from martwright.schema import LANDED_AT, LINE_NO, Entity
-from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
-from martwright.sources.tables import PartitionedTable, Store
-from martwright.streaming.feeds import BATCH_ID, resumable
-
-# The number of tasks over which the copies of one row are spread before they meet.
-COPY_SALTS = 64
+from martwright.runtime.scratch import cached
+from martwright.schema import LANDED_AT, LINE_NO, ROW_DIGEST, Entity
+from martwright.sources.load_state import LoadState
+from martwright.sources.partitions import PartitionedTable
+from martwright.sources.tables import MergeRule, Store, Table
+from martwright.streaming.feeds import BATCH_ID, resumable, stored_versions
 
 
 def inbox_table(store: Store, entity: Entity) -> PartitionedTable:
@@ -41,47 +43,40 @@ def ingest_inbox(files: DataFrame, entity: Entity, store: Store) -> DataStreamWr
 
 
 def stage_continuously(raw: DataFrame, entity: Entity, staging: Store) -> DataStreamWriter:
-    """Append to the staging table each row that no earlier batch has brought, however long ago.
+    """Append to the staging table each row that no load or earlier batch has brought, however long ago.
 
-    The state holds a digest of every distinct row; use the RocksDB state store once that outgrows memory.
+    Copies are told by the digests in the table itself. So there is no state, and a batch is safe to repeat.
     """
-    writer = resumable(stage(raw, _first_copies), staging, entity.staging_table)
-    return writer.format("parquet").option("path", staging.table(entity.staging_table).location)
+    table = staging.table(entity.staging_table)
 
+    def append(batch: DataFrame) -> int:
+        if table.exists() and ROW_DIGEST not in table.versions().columns:
+            raise ValueError(f"{table.name} was loaded without digests; reload it in full with them.")
+        with cached(stage(batch, digests=True)) as staged:
+            digests = staged.select(ROW_DIGEST)
+            # Where the batch is small, this keeps the stored digests from being shuffled.
+            known = lookup(stored_versions(table, like=digests), digests, ROW_DIGEST, "semi")
+            return table.append(with_unseen_key(staged, known, [ROW_DIGEST]))
 
-def keyed_table(staging: Store, entity: Entity) -> PartitionedTable:
-    """The staging table that `load_by_key_continuously` maintains."""
-    return staging.partitioned(entity.staging_table, by=BATCH_ID)
+    return _loading(raw, append, table, staging)
 
 
 def load_by_key_continuously(raw: DataFrame, entity: Entity, staging: Store) -> DataStreamWriter:
     """Keep the first tidied row, in file order, of each key, even if that row is the last to arrive.
 
-    The load state is updated after each batch, with the latest arrival so far as its load time.
+    A row that a batch load has stored stays as it is.
     """
-    table, state = keyed_table(staging, entity), LoadState(staging)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(tidy_lines(batch), entity.key)
-        merged = table.merge(firsts, entity.key, batch_id, update_when=f"new.{LINE_NO} < old.{LINE_NO}")
-        previous = state.last_load(table.name)
-        arrivals = (batch.agg(F.max(LANDED_AT)).first()[0], previous and previous.last_loaded_at)
-        loaded_at = max(filter(None, arrivals), default=NEVER_LOADED)
-        load_type = "no_change" if merged == 0 else "full" if batch_id == 0 else "incremental"
-        state.record(Load(table.name, loaded_at, merged, load_type, batch_id + 1))
-
-    return resumable(raw, staging, table.name).foreachBatch(merge)
-
-
-def _first_copies(rows: DataFrame) -> DataFrame:
-    """Streaming `distinct`. It has no partial aggregation, so a salted pass thins out a flood of copies."""
-    return (
-        rows.selectExpr(
-            "*",
-            "unhex(sha2(to_json(struct(*)), 256)) AS _digest",
-            f"spark_partition_id() % {COPY_SALTS} AS _salt",
-        )
-        .dropDuplicates(["_digest", "_salt"])
-        .dropDuplicates(["_digest"])
-        .drop("_digest", "_salt")
-    )
+    table, rule = staging.table(entity.staging_table), MergeRule(entity.key, LINE_NO, first_wins=True)
+    return _loading(raw, lambda batch: table.merge(first_per_key(tidy_lines(batch), entity.key), rule), table, staging)
+
+
+def _loading(raw: DataFrame, write: Callable[[DataFrame], int], table: Table, staging: Store) -> DataStreamWriter:
+    """Write each batch, then record it in the load state that the batch loads use too."""
+    state = LoadState(staging)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        row_count = write(batch)
+        (last_arrival,) = batch.agg(F.max(LANDED_AT)).first()
+        state.record_batch(table.name, batch_id, row_count, last_arrival)
+
+    return resumable(raw, staging, table.name).foreachBatch(load)

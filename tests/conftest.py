@@ -30,7 +30,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables():
     """The folder of the generated tables of a scale, such as "sf0.001"."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+    def folder(scale: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+    return folder
 
 
 @pytest.fixture(scope="session")

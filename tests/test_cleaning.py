@@ -59,7 +59,7 @@ def test_payment_type_is_lost_only_on_request(export_of):
 
 def test_times_can_fall_back_to_another_format(spark):
     raw = literal_table(spark, [("27/03/2023 16:40",), ("2023-01-02",), ("31/02/2023 00:00",)], "due_date string")
-    parsed = cleaning.coerce_timestamps(raw, other_format="dd/MM/yyyy HH:mm")
+    parsed = cleaning.coerce_timestamps(raw, time_format="dd/MM/yyyy HH:mm")
     assert_same_rows(parsed, [(datetime(2023, 3, 27, 16, 40),), (datetime(2023, 1, 2),), (None,)])
 
 

@@ -7,15 +7,25 @@ import random
 import pytest
 
 from martwright.operators.cleaning import missing_to_null, only_fields
+from martwright.plans.staging import load_staging
+from martwright.quality.files import file_shapes, folder_shapes
 from martwright.runtime.literals import literal_table
-from martwright.schema import REVIEWS
+from martwright.schema import REVIEWS, SELLERS
 from martwright.sources.csv_files import read_csv, write_csv
+from martwright.sources.csv_records import read_lines
+from martwright.sources.export import CSV_FILES, Export
 from martwright.sources.inbox import entity_records, parse_files, read_inbox_folder
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, final_plan
 
 HOSTILE = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "a", "#", "\x00", "\N{PACKAGE}", "\x85", "'"]
 
 
+@pytest.fixture
+def small_splits(settings):
+    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        yield
+
+
 def hostile_rows(count: int) -> list[list[str]]:
     dice = random.Random(3)
     return [["".join(dice.choices(HOSTILE, k=dice.randrange(6))) for _ in range(3)] for _ in range(count)]
@@ -38,12 +48,36 @@ def test_round_trip_keeps_every_character_and_the_order_across_files(spark, tmp_
     assert in_file_order(read_csv(spark, str(tmp_path / "out"))) == rows
 
 
-def test_a_split_file_keeps_its_order(spark, tmp_path, settings):
+def test_a_split_file_keeps_its_order_and_needs_no_shuffle(spark, tmp_path, small_splits):
     (tmp_path / "big.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(3000)))
-    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv(spark, str(tmp_path / "big.csv"), multiline=False)
-        assert rows.rdd.getNumPartitions() > 5
-        assert in_file_order(rows) == [(str(n),) for n in range(3000)]
+    rows = read_csv(spark, str(tmp_path / "big.csv"))
+    assert rows.rdd.getNumPartitions() > 5 and "FileScan csv" in final_plan(rows)
+    assert in_file_order(rows) == [(str(n),) for n in range(3000)]
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_one_file_is_read_in_splits_whatever_its_quotes_hold(spark, tmp_path, small_splits, line_breaks):
+    records = [*hostile_rows(700), ["a value longer than a split\n" * 200, "", "x"], *hostile_rows(300)]
+    if not line_breaks:
+        records = [[value.replace("\r", "").replace("\n", "") for value in record] for record in records]
+    with open(tmp_path / "in.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([["a", "b", "c"], *records])
+    assert read_lines(spark, str(tmp_path)).select("block").distinct().count() > 10
+    assert in_file_order(read_csv(spark, str(tmp_path))) == [tuple(value or None for value in row) for row in records]
+    assert_same_rows(folder_shapes(spark, str(tmp_path)), [("in.csv", "ok", len(records), 3, "a|b|c")])
+
+
+@pytest.mark.parametrize(("written", "value"), [("x", "x"), ('"x\r\ny"', "x\r\ny")])
+def test_line_ends_may_be_mixed_within_and_across_files(spark, tmp_path, written, value):
+    (tmp_path / "1.csv").write_text(f"a,b\n1,SP\r\n2,\r\n3,{written}\r4,\n", newline="")
+    (tmp_path / "2.csv").write_text("a,b\r\n5,SP\n6,", newline="")
+    expected = [("1", "SP"), ("2", None), ("3", value), ("4", None), ("5", "SP"), ("6", None)]
+    assert in_file_order(read_csv(spark, str(tmp_path))) == expected
+
+
+def test_blank_lines_and_repeated_headers_are_records(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("\n\na,b\n \na,b\n")
+    assert in_file_order(read_csv(spark, str(tmp_path))) == [(" ", None), ("a", "b")]
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
@@ -55,20 +89,38 @@ def test_line_ends_byte_order_mark_and_short_records(spark, tmp_path, end):
     assert in_file_order(rows) == [("x\r\ny\nz", "1"), ("short", None)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_surplus_values_fail_the_read(spark, tmp_path, multiline):
-    (tmp_path / "in.csv").write_text("a,b\n1,2\n3,4,5\n")
-    with pytest.raises(Exception, match="More values than the header"):
-        read_csv(spark, str(tmp_path / "in.csv"), multiline).collect()
+@pytest.mark.parametrize(
+    "damage", ['s,1,"open,SP', 's,1,12" nail,SP\ns,2,15" nail,SP', 's,1,"x"y,SP', "a,b,c,d,,x", "a,b,c,d,", None]
+)
+def test_a_damaged_or_empty_file_fails_and_leaves_the_old_table(spark, tmp_path, store, damage):
+    lines = [",".join(SELLERS.fields), "s0,1,x,SP", damage, *(f"s{n},1,x,SP" for n in range(100))]
+    (tmp_path / "raw_sellers.csv").write_text("\n".join(lines) if damage else "")
+    store.save(SELLERS.staging_table, spark.range(7))
+    assert load_staging(Export(spark, str(tmp_path), CSV_FILES), store, [SELLERS]).first().status == "failed"
+    assert store.table(SELLERS.staging_table).read().count() == 7
 
 
-def test_files_of_one_table_must_share_their_header(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+@pytest.mark.parametrize("value", ["1", '"1\n"'])
+def test_files_of_one_table_must_share_their_header(spark, tmp_path, value):
+    (tmp_path / "1.csv").write_text(f"a,b\n{value},2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Different headers"):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_folder_read_in_splits_has_the_shapes_of_its_whole_files(spark, tmp_path):
+    dice, pieces = random.Random(5), ['"', '""', ",", ",", "\n", "\r", "\r\n", "a", " ", '"b\nc"']
+    texts = ["", *(dice.choice(["", "x,y,z\n"]) + "".join(dice.choices(pieces, k=n % 9)) for n in range(250))]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number} +%[ç].csv").write_text(text, encoding="utf-8", newline="")
+    (tmp_path / "other.CSV").write_text("a\n")
+    (tmp_path / "folder.csv").mkdir()
+    whole = file_shapes(parsed(spark, *texts)).selectExpr(
+        "file_id || ' +%[ç].csv'", "status", "row_count", "column_count", r"regexp_replace(column_names, '\r\n?', '\n')"
+    )
+    assert_same_rows(folder_shapes(spark, str(tmp_path)), whole)
+
+
 def test_inbox_reads_what_the_csv_module_writes(spark):
     records = [*hostile_rows(300), ['"' * 200_000, "x" * 200_000, ""]]
     text = io.StringIO()

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.analytics import baskets
+from martwright.models.intermediate import int_order_items_enriched
 from martwright.operators.changes import snapshot_diff
 from martwright.operators.components import connected_components
 from martwright.operators.joins import expand, lookup
 from martwright.operators.nearest import nearest_sites
 from martwright.operators.ordered import RANGE, SplitWindow, medians, with_descending_rank
 from martwright.runtime.literals import literal_table
+from martwright.schema import SELLERS
 from tests.comparison import assert_same_rows, final_plan
 
 # Thresholds scaled down so that kilobytes are treated as gigabytes would be.
@@ -58,7 +60,26 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(hot_rows,
 
 def test_expand_lets_spark_split_the_children_of_a_hot_parent(spark, hot_rows, settings):
     with settings(AS_IF_LARGE):
-        assert "skew=true" in final_plan(expand(spark.range(100).toDF("key"), hot_rows, "key"))
+        assert "skew=true" in final_plan(expand(spark.range(100).toDF("key"), (hot_rows, "key")))
+
+
+def test_a_product_with_very_many_staged_rows_is_split(spark, hot_rows, settings):
+    ids = (f"id AS {name}" for name in ("order_id", "order_item_id", "product_id", "seller_id"))
+    items = spark.range(100).selectExpr(*ids, "1 AS price", "1 AS freight_value")
+    products = hot_rows.selectExpr("key AS product_id", "payload AS product_category_name", "1 AS product_weight_g")
+    sellers = spark.range(3).selectExpr("id", "id", "id", "id").toDF(*SELLERS.fields)
+    with settings(AS_IF_LARGE):
+        assert "skew=true" in final_plan(int_order_items_enriched(items, products, sellers))
+
+
+def test_bulk_orders_that_overlap_are_counted_without_their_pairs(spark):
+    # Listing them would take 600 million rows.
+    first, second = (spark.range(20_000).selectExpr(f"'{name}'", "id") for name in ("first", "second"))
+    shifted = spark.range(15_000, 30_000).selectExpr("'shifted'", "id")
+    small = literal_table(spark, [("small", n) for n in (0, 1, 29_999, 50_000)], "order_id string, product_id bigint")
+    counts = baskets.neighbour_counts(small.union(first).union(second).union(shifted)).groupBy("neighbours").count()
+    expected = {19_999: 14_998, 20_001: 2, 29_999: 5_000, 14_999: 9_999, 15_002: 1, 3: 1}
+    assert dict(counts.collect()) == expected
 
 
 @pytest.mark.parametrize(("nulls_match", "of_null"), [(False, None), (True, 0)])

@@ -6,15 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.plans.staging import load_staging
 from martwright.queries import streams
 from martwright.queries.plain_sql import sql_for
+from martwright.queries.timeline import MID_2023
+from martwright.runtime.scratch import scratch_folder
 from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from martwright.sources.export import Export
 from martwright.sources.inbox import read_inbox_table
 from martwright.sources.load_state import LoadState
+from martwright.sources.tables import Table
 from martwright.streaming import matching, monitors, sales, staging
-from martwright.streaming.feeds import BATCH_ID, catch_up, open_feed
+from martwright.streaming.feeds import BATCH_ID, catch_up, open_feed, replay
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+from tests.exports import write_raw
 
 DELIVERIES = 2
 
@@ -28,7 +33,7 @@ def export(spark, awkward_tables):
 def run_roughly(spark, store, tmp_path):
     """Delivers rows at random, copies of a line apart too, and loses the commit of the last batch."""
 
-    def run(job, *tables):
+    def run(job, *tables, compacted=()):
         folders = [str(tmp_path / f"feed{number}") for number in range(len(tables))]
         for parts in zip(*(rows.randomSplit([1.0] * DELIVERIES, seed=5) for rows in tables)):
             for part, folder in zip(parts, folders):
@@ -37,6 +42,8 @@ def run_roughly(spark, store, tmp_path):
         (commit,) = Path(store.folder).glob(f"_progress/*/commits/{DELIVERIES - 1}")
         commit.unlink()
         commit.with_name(f".{commit.name}.crc").unlink()
+        for name in compacted:
+            store.table(name).compact()
         catch_up(job(*(open_feed(spark, folder) for folder in folders)))
         assert commit.exists()
 
@@ -51,7 +58,7 @@ def test_inbox_records_and_quarantine(spark, run_roughly, export, store):
     run_roughly(partial(staging.ingest_inbox, entity=ITEMS, store=store), read_inbox_table(spark, export.folder))
     assert_result_of(streams.stream_inbox_items, staging.inbox_table(store, ITEMS).read(), export)
     broken = "SELECT file_id FROM {profile_csv_folder} WHERE status = 'broken' AND file_name ^@ 'order_items_'"
-    quarantined = store.table("broken_order_items_files").read().select("file_id")
+    quarantined = store.partitioned("broken_order_items_files", by=BATCH_ID).read().select("file_id")
     assert_same_rows(quarantined, sql_rows(export.folder, broken))
 
 
@@ -63,7 +70,7 @@ def test_staged_customers(run_roughly, export, store):
 def test_payments_by_key_and_their_load_state(run_roughly, export, store):
     raw = export.raw(PAYMENTS)
     run_roughly(partial(staging.load_by_key_continuously, entity=PAYMENTS, staging=store), raw)
-    assert_result_of(streams.stream_payments_by_key, staging.keyed_table(store, PAYMENTS).read(), export)
+    assert_result_of(streams.stream_payments_by_key, store.table(PAYMENTS.staging_table).read(), export)
     load = LoadState(store).last_load(PAYMENTS.staging_table)
     assert (load.run_number, load.last_loaded_at) == (DELIVERIES, raw.agg(F.max("landed_at")).first()[0])
 
@@ -79,10 +86,47 @@ def test_item_quality(run_roughly, export, store):
 
 
 def test_seller_sales(run_roughly, export, store):
-    run_roughly(partial(sales.track_seller_sales, orders=export.current(ORDERS), store=store), export.raw(ITEMS))
+    job = partial(sales.track_seller_sales, orders=export.current(ORDERS), store=store)
+    run_roughly(job, export.raw(ITEMS), compacted=[sales.LEDGER, sales.TOTALS])
     assert_result_of(streams.stream_seller_daily_sales, sales.read_seller_sales(store), export)
 
 
 def test_order_payment_matches(run_roughly, export, store):
     run_roughly(partial(matching.match_payments, store=store), export.raw(ORDERS), export.raw(PAYMENTS))
-    assert_result_of(streams.stream_order_payment_match, matching.match_table(store).read(), export)
+    assert_result_of(streams.stream_order_payment_match, matching.read_matches(store), export)
+
+
+def test_a_stream_takes_over_from_the_initial_load(export, store):
+    load_staging(export.at(MID_2023), store, [CUSTOMERS])
+    replay([export.raw(CUSTOMERS)], partial(staging.stage_continuously, entity=CUSTOMERS, staging=store), deliveries=2)
+    assert_same_rows(store.table(CUSTOMERS.staging_table).read(), export.staged(CUSTOMERS))
+
+
+def test_totals_count_a_batch_once_if_it_stops_before_its_ledger(spark, export, store, tmp_path, monkeypatch):
+    def run():
+        catch_up(sales.track_seller_sales(open_feed(spark, str(tmp_path / "feed")), export.current(ORDERS), store))
+
+    def merge_unless_ledger(table, rows, rule, merge=Table.merge):
+        if table.name == sales.LEDGER:
+            raise OSError("made up")
+        return merge(table, rows, rule)
+
+    export.raw(ITEMS).write.parquet(str(tmp_path / "feed"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(Table, "merge", merge_unless_ledger)
+        run()
+    run()
+    assert_result_of(streams.stream_seller_daily_sales, sales.read_seller_sales(store), export)
+
+
+def test_ten_batches_use_no_scratch_space(spark, store, tmp_path):
+    (feed := tmp_path / "feed").mkdir()
+    for line_no in range(10):
+        write_raw(feed / f"{line_no}.parquet", PAYMENTS, [("o1", "1", "card", "1", str(line_no), -line_no)])
+    shared = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(shared.iterdir())
+    stream = spark.readStream.schema(spark.read.parquet(str(feed)).schema).option("maxFilesPerTrigger", 1)
+    catch_up(staging.load_by_key_continuously(stream.parquet(str(feed)), PAYMENTS, store))
+    assert set(shared.iterdir()) == before
+    assert LoadState(store).last_load(PAYMENTS.staging_table).run_number == 10
+    assert_same_rows(store.table(PAYMENTS.staging_table).read().select("payment_value"), [(9,)])

@@ -1,14 +1,22 @@
 """Stored tables, the load state and scratch space."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from martwright.queries import changes
 from martwright.runtime.literals import literal_table
-from martwright.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from martwright.runtime.scratch import SHARED_FOLDER_SETTING, Iteration, materialize, scratch_folder
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
-from tests.comparison import assert_same_rows, data_files
+from martwright.sources.partitions import Partition
+from martwright.sources.tables import MergeRule, Table
+from tests.comparison import assert_same_rows, data_files, sql_rows
+
+LATEST = MergeRule(["id"], "version")
 
 
 @pytest.fixture
@@ -26,6 +34,10 @@ def versions(spark, *rows):
     return literal_table(spark, rows, "id string, version bigint")
 
 
+def failing(rows):
+    return rows.union(rows.sparkSession.range(1).selectExpr("string(raise_error('made up'))", "'2023-01'"))
+
+
 def test_replace_changes_rows_and_schema(spark, store):
     table = store.table("t")
     assert table.replace(spark.range(5)) == 5
@@ -70,20 +82,83 @@ def test_replacing_keys_moves_rows_between_partitions(spark, monthly):
     assert data_files(monthly.part("2023-03").location) == march
 
 
-def test_merge_rewrites_only_partitions_with_an_update(spark, store):
-    table, newer = store.partitioned("t", by="batch"), "new.version > old.version"
-    table.merge(versions(spark, ("a", 5)), ["id"], 0, newer)
-    table.merge(versions(spark, ("b", 1), (None, 1)), ["id"], 1, newer)
-    first = data_files(table.part(0).location)
+def test_a_failed_write_leaves_the_old_rows(spark, store, monthly):
+    table = store.table("t")
+    table.replace(sales(spark, ("a", "2023-01")))
+    for target, write in ((table, table.replace), (table, table.append), (monthly, monthly.replace)):
+        before = target.read().collect()
+        with pytest.raises(Exception, match="made up"):
+            write(failing(sales(spark, ("b", "2023-01"))))
+        assert_same_rows(target.read(), before)
+
+
+def test_a_folder_in_another_layout_is_neither_read_nor_written(spark, store):
+    table = store.table("t")
+    spark.range(3).write.parquet(table.location)
+    for use in (table.read, lambda: table.replace(spark.range(1)), lambda: table.append(spark.range(1))):
+        with pytest.raises(ValueError, match="another layout"):
+            use()
+    assert spark.read.parquet(table.location).count() == 3
+
 
-    batch = versions(spark, ("a", 4), (None, 2), ("c", 1))
-    assert table.merge(batch, ["id"], 2, newer) == 2
-    assert_same_rows(table.read(), [("a", 5, "0"), ("b", 1, "1"), (None, 2, "1"), ("c", 1, "2")])
-    assert data_files(table.part(0).location) == first
+@pytest.fixture
+def merged(spark, store):
+    table = store.table("t")
+    for batch in ([("a", 5)], [("b", 1), (None, 1)], [("a", 4), (None, 2)], [("a", 4), (None, 2)], []):
+        table.merge(versions(spark, *batch), LATEST)
+    return table
 
-    everything = data_files(table.location)
-    assert table.merge(batch, ["id"], 2, newer) == 0
-    assert data_files(table.location) == everything
+
+def test_a_correction_adds_one_row_and_touches_no_file(spark, merged):
+    merged.compact()
+    history = data_files(merged.location)
+    assert merged.merge(versions(spark, ("b", 2)), LATEST) == 1
+    assert history < data_files(merged.location) and merged.versions().count() == 4
+    assert_same_rows(merged.read(), [("a", 5), ("b", 2), (None, 2)])
+
+
+def test_compaction_changes_no_visible_row_even_if_cut_short_or_repeated(spark, merged, monkeypatch):
+    live = [("a", 5), ("b", 1), (None, 2)]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Partition, "truncate", Mock(side_effect=OSError))
+        merged.compact()
+    assert_same_rows(merged.read(), live)
+    for cluster_by in ([], ["id"]):
+        Table.at(spark, merged.location).compact(cluster_by)
+        assert_same_rows(merged.versions(), live)
+        assert len(data_files(merged.location)) == 1
+    merged.merge(versions(spark, ("a", 3)), LATEST)
+    assert_same_rows(merged.read(), live)
+
+
+@pytest.mark.parametrize("data", ["awkward_tables", "empty_tables"])
+def test_items_merged_before_and_after_a_compaction_are_the_current_ones(spark, request, data):
+    folder = request.getfixturevalue(data)
+    merged, compacted, continued = changes.compact_merged_items(spark, folder).collect()
+    for phase, landed_by in ((merged, "2023-10-01"), (compacted, "2023-10-01"), (continued, "9999-01-01")):
+        totals = f"SELECT count(*), coalesce(sum(price + freight_value), 0) FROM {{current_order_items@{landed_by}}}"
+        assert [(phase.live_rows, phase.revenue)] == sql_rows(folder, totals) and phase.stored_rows >= phase.live_rows
+    assert compacted.stored_rows == compacted.live_rows and 1 == compacted.data_files <= merged.data_files
+
+
+def test_a_load_discards_earlier_merges_and_does_not_give_way_to_later_ones(spark, merged):
+    merged.replace(versions(spark, ("a", 0), ("a", 0)).drop("version"))
+    merged.merge(versions(spark, ("a", 9), ("c", 1)), LATEST)
+    assert_same_rows(merged.read(), [("a", None), ("a", None), ("c", 1)])
+
+
+def test_the_catalog_follows_a_table_but_spares_its_own(spark, store, merged):
+    store.save("u", spark.range(2))
+    store.register("followed", ["u"])
+    store.save("u", versions(spark, ("a", 1)))
+    store.register("followed", ["u"])
+    assert_same_rows(spark.newSession().table("followed.u"), [("a", 1)])
+    with pytest.raises(ValueError, match="Compact"):
+        store.register("followed", ["t"])
+    merged.compact()
+    spark.range(1).write.saveAsTable("followed.t")
+    with pytest.raises(ValueError, match="lose its data"):
+        store.register("followed", ["t"])
 
 
 def test_load_state_keeps_one_row_per_table(store):
@@ -101,6 +176,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    iteration, rows, files = Iteration(), spark.range(1, numPartitions=1), []
+    for _ in range(3):
+        rows, _ = iteration.advance(rows.selectExpr("id + 1 AS id"), row_count=F.count("*"))
+        files += rows.inputFiles()
+    assert rows.first().id == 3
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

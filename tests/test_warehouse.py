@@ -1,21 +1,27 @@
 """A tiny shop whose warehouse was worked out by hand, and the jobs that build it."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.cli import main
 from martwright.models.catalog import MODELS, ROW_FLOORS, Model
 from martwright.models.intermediate import int_payments_reviews
+from martwright.plans.erasure import expired_accounts
 from martwright.plans.grading import grade_export
 from martwright.plans.staging import load_staging
 from martwright.plans.warehouse import BUILD_STEPS, build_warehouse, check_row_floors
+from martwright.queries import reports
+from martwright.queries.catalog import QUERIES
 from martwright.schema import CUSTOMERS, ENTITIES, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from martwright.sources.csv_files import read_csv
 from martwright.sources.export import Export
 from martwright.sources.tables import Store
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_files
 
 FILES = "shop_{}.csv"
 SHOP = {
@@ -123,14 +129,55 @@ def test_floors_pass_warn_or_fail(warehouse):
     assert checks == [("mart_orders", 3, 3, "PASS"), ("mart_seller", 2, 3, "WARN"), ("absent", None, 0, "ERROR")]
 
 
-def test_a_failure_stops_the_build_but_not_the_validation(staging, store):
+def test_a_failure_stops_the_build_but_not_the_validation(spark, staging, store):
+    store.save("fact_order_items", spark.range(7))
     broken = Model(lambda orders: orders.selectExpr("string(raise_error('made up')) AS x"), ("stg_orders",))
-    build = build_warehouse(staging, store, {**MODELS, "int_orders_enriched": broken})
+    build = build_warehouse(staging, store, {**MODELS, "fact_order_items": broken})
     (failure,) = [table for table in build.outcomes if table.outcome == "failed"]
-    assert (build.verdict, failure.table_name) == ("FAILED", "int_orders_enriched")
+    assert (build.verdict, failure.table_name) == ("FAILED", "fact_order_items")
     assert "made up" in failure.error
-    assert {table.table_name for table in build.outcomes if table.outcome == "skipped"} == set(ROW_FLOORS)
-    assert_same_rows(build.validation.select("table_name", "status"), [(name, "ERROR") for name in ROW_FLOORS])
+    marts = [name for name in MODELS if name.startswith("mart_")]
+    assert [table.table_name for table in build.outcomes if table.outcome == "skipped"] == marts
+    expected = [("fact_order_items", 7, "WARN"), *((name, None, "ERROR") for name in marts)]
+    assert_same_rows(build.validation.select("table_name", "row_count", "status"), expected)
+
+
+def test_mart_reports_read_a_stored_warehouse(spark, warehouse):
+    best = reports.top_products_by_category(spark, warehouse.folder)
+    assert all("/mart_product/" in file for file in best.inputFiles())
+    assert {"P1", "P2"} <= {row.product_id for row in best.collect()}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fact_order_items",
+        "mart_delivery_reviews",
+        "sales_cube",
+        "lateness_vs_sentiment",
+        "revenue_reconciliation",
+        "fact_month_backfill",
+    ],
+)
+def test_queries_on_reviews_need_no_payments(spark, export_of, name):
+    folder = export_of({entity: [line.split(",") for line in lines] for entity, lines in SHOP.items()}).folder
+    Path(folder, "raw_order_payments.parquet").unlink()
+    assert not QUERIES[name](spark, folder).isEmpty()
+
+
+def test_erasing_leaves_no_trace_of_an_account_but_its_sales(spark, tmp_path):
+    shop = SHOP | {REVIEWS: ["R1,O1,5,private,,", "R2,O3,2,public,,"]}
+    staging, warehouse = (Store(spark, str(tmp_path / name)) for name in ("staging", "warehouse"))
+    export = [write_shop(spark, tmp_path, shop).folder, "--files", FILES]
+    assert main(["release", *export, staging.folder, warehouse.folder, "erasing"]) == 0
+    assert main(["erase", staging.folder, warehouse.folder, "2018-02-01"]) == 0
+
+    stored = repr([pq.read_table(file).to_pylist() for file in data_files(tmp_path)])
+    assert not any(f"'{word}'" in stored for word in ("C1", "U1", "private"))
+    assert all(f"'{word}'" in stored for word in ("C2", "C3", "public"))
+    sales = spark.newSession().table("erasing.mart_orders").select("order_id", "customer_id", "total_revenue")
+    assert_same_rows(sales, [("O1", None, 110), ("O2", None, 110), ("O3", "C2", 0)])
+    assert expired_accounts(staging.table("stg_orders").read(), datetime(2018, 2, 1)).isEmpty()
 
 
 def test_a_missing_or_failing_source_stops_no_other_table(spark, tmp_path, store):
@@ -151,6 +198,7 @@ def test_a_missing_or_failing_source_stops_no_other_table(spark, tmp_path, store
         ({PRODUCTS: ["A,x,1", "A,x,2", "A,x,"]}, "PASSED WITH WARNINGS", [("repeated_keys", "WARN", 2)]),
         ({PRODUCTS: [",x,4", "NA,x,5"]}, "FAILED", [("missing_keys", "FAIL", 2), ("repeated_keys", "WARN", 1)]),
         ({}, "FAILED", [("absent_source", "FAIL", None)]),
+        ({PRODUCTS: ['A,"x,1']}, "FAILED", [("broken_source", "FAIL", None)]),
     ],
 )
 def test_grading_reaches_each_verdict(spark, tmp_path, store, shop, verdict, issues):
@@ -161,12 +209,44 @@ def test_grading_reaches_each_verdict(spark, tmp_path, store, shop, verdict, iss
     assert grades.tables.where("table_name = 'raw_sellers'").first()["total_rows"] == 1
 
 
-def test_command_line_runs_from_csv_to_marts(spark, tmp_path, capsys):
+def test_command_line_shows_the_nulls_of_each_column(spark, tmp_path, capsys):
+    export = write_shop(spark, tmp_path, {PRODUCTS: ["A,NA,1", "B,x,2", "B,,3"], SELLERS: ["S1,1,a,AA,surplus"]})
+    assert main(["grade", export.folder, str(tmp_path / "reports"), "--files", FILES]) == 1
+    assert "product_category_name" in capsys.readouterr().out
+    stored = Store(spark, str(tmp_path / "reports")).table("raw_quality_columns").read()
+    expected = [
+        ("product_id", 3, 0, Decimal("0.0"), Decimal("22.22"), 1, "PASS", "WARN", "FAILED"),
+        ("product_category_name", 3, 2, Decimal("66.7"), Decimal("22.22"), None, None, None, "FAILED"),
+        ("seller_id", *[None] * 7, "FAILED"),
+    ]
+    assert_same_rows(stored.where("table_name IN ('raw_products', 'raw_sellers')").drop("table_name"), expected)
+
+
+@pytest.mark.parametrize("command", ["profile", "inbox"])
+def test_command_line_shows_every_file_of_a_folder(spark, tmp_path, capsys, command):
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text("a,b\n1,2\n")
+    assert main([command, str(tmp_path)]) == 0
+    assert capsys.readouterr().out.count("a|b") == 60
+
+
+@pytest.mark.parametrize("command", ["stage", "refresh"])
+def test_command_line_reads_another_time_format(spark, tmp_path, store, command):
+    written = ["03/02/2023 10:00:00", "2023-02-03 10:00:00", "27/03/2023 16:40", "01/01/1500 00:00:00"]
+    export = write_shop(spark, tmp_path, SHOP | {ORDERS: [f"O1,C1,x,{time},,," for time in written]})
+    assert main([command, export.folder, store.folder, "--files", FILES, "--time-format", "dd/MM/yyyy HH:mm:ss"]) == 0
+    purchases = store.table("stg_orders").read().select("order_purchase_timestamp")
+    assert_same_rows(purchases, [(datetime(2023, 2, 3, 10),), (None,)] * 2)
+
+
+def test_command_line_runs_from_csv_to_marts_and_parses_each_file_once(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("martwright.sources.export.read_csv", reader := Mock(wraps=read_csv))
     export = [write_shop(spark, tmp_path).folder, "--files", FILES]
     staging, warehouse = str(tmp_path / "staging"), str(tmp_path / "warehouse")
     assert main(["build", staging, warehouse]) == 1
     assert main(["nightly", *export, staging, warehouse, "--now", "2018-03-01"]) == 0
     assert "COMPLETED WITH WARNINGS" in capsys.readouterr().out
+    assert len(reader.call_args_list) == len(ENTITIES)
     columns, expected = BY_HAND["mart_seller"]
     statement, output = f"SELECT {', '.join(columns.split())} FROM mart_seller", str(tmp_path / "answer")
     assert main(["sql", warehouse, statement, "--output", output]) == 0
