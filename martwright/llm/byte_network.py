@@ -60,8 +60,9 @@ class ByteNetwork:
     @classmethod
     def untrained(cls, random: np.random.Generator, filters: int = 16, width: int = 6) -> "ByteNetwork":
         """Random filters that start as detectors of flaws, since a maximum shows what occurs but not what lacks."""
-        first_layer = random.normal(0, 0.05, (width, 256, filters)), np.zeros((width, 1, filters)), np.zeros(filters)
-        return cls(*(weights.astype(np.float32) for weights in (*first_layer, np.full(2 * filters, -0.1), np.ones(1))))
+        first_layer = random.normal(0, 0.05, (width, 256, filters)), np.zeros((width, 1, filters)), -np.ones(filters)
+        output_layer = np.full(2 * filters, -0.1), np.full(1, 3.0)
+        return cls(*(weights.astype(np.float32) for weights in (*first_layer, *output_layer)))
 
     def weights(self) -> list[np.ndarray]:
         return list(vars(self).values())
@@ -69,13 +70,13 @@ class ByteNetwork:
     def probabilities(self, chunks: Chunks) -> np.ndarray:
         """The probability of label 1 for each document."""
         peaks = np.concatenate([slab.max(axis=0) for slab in self._activations(chunks.symbols)])
-        return self._output(_pool(np.maximum(peaks + self.filter_bias, 0), chunks.bounds))
+        return self._output(_pool(self._responses(peaks), chunks.bounds))
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy, in the order of `weights`."""
         slabs = [(slab.max(axis=0), slab.argmax(axis=0)) for slab in self._activations(chunks.symbols)]
         peaks, peak_places = map(np.concatenate, zip(*slabs))
-        responses = np.maximum(peaks + self.filter_bias, 0)
+        responses = self._responses(peaks)
         pooled = _pool(responses, chunks.bounds)
         error = (self._output(pooled) - labels) / len(labels)
 
@@ -85,7 +86,7 @@ class ByteNetwork:
         to_maximum /= np.add.reduceat(is_maximum, chunks.bounds[:-1], dtype=np.int64)
         to_peak = np.repeat(to_mean / counts[:, None], counts, axis=0)
         to_peak += np.repeat(to_maximum, counts, axis=0) * is_maximum
-        to_peak *= responses > 0
+        to_peak *= -np.expm1(-responses)
 
         to_table = np.zeros((width, PADDING + 1, filters))
         for shift, table in enumerate(to_table):
@@ -107,6 +108,10 @@ class ByteNetwork:
                 total += tables[shift].take(slab[shift : shift + places], axis=0)
             yield total
 
+    def _responses(self, peaks: np.ndarray) -> np.ndarray:
+        """Softplus. Behind a hard cut at zero, the many good examples would silence every filter for good."""
+        return np.logaddexp(peaks + self.filter_bias, 0)
+
     def _output(self, pooled: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(((pooled * self.output_weights).sum(axis=1) + self.output_bias) / 2)
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from martwright.llm import quality_classifier, queries
-from martwright.llm.byte_network import CHUNK_STEP, PADDING, ByteNetwork, cut_chunks
+from martwright.llm.byte_network import CHUNK_STEP, PADDING, ByteNetwork, cut_chunks, fit
 from martwright.runtime.literals import literal_table
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -63,3 +63,13 @@ def test_held_out_accuracy(spark, tables):
     folder = tables("sf0.01")
     scored = queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
     assert scored.where("held_out").selectExpr("avg(int(quality = predicted))").first()[0] > 0.93
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_rare_class_is_learned_whatever_the_order_of_the_examples(spark, tables, seed):
+    corpus, labels = (queries.read_table(spark, tables("sf0.01"), name) for name in ("documents", "labels"))
+    examples = corpus.join(labels, "doc_id").toArrow().sort_by("doc_id")
+    examples = examples.take(np.random.default_rng(seed).permutation(len(examples))[:300])
+    texts, quality = examples["text"].combine_chunks(), examples["quality"].to_numpy()
+    is_right = (fit(texts, quality).probabilities(cut_chunks(texts)) >= 0.5) == quality
+    assert is_right[quality == 0].mean() > 0.95 and is_right[quality == 1].mean() > 0.99
