@@ -1,24 +1,30 @@
 """Token ids of whole texts, by a tokenizer in the file format of the `tokenizers` library."""
 
-from collections.abc import Iterator
-from itertools import chain, repeat
+import json
+import re
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from martwright.llm.arrays import bounds_of, distinct_slices, portions, ranges, utf8_bytes
 
 ID_BYTES = 4
-PORTION_BYTES = 4 << 20
-# A task forgets the words it has tokenized once it holds this many words or ids.
-MAX_REMEMBERED_WORDS = 1 << 20
-MAX_REMEMBERED_IDS = 1 << 23
+PORTION_BYTES = 2 << 20
+# How byte-level tokenizers cut a text before merging. Long blanks are matched in strides, to spare the stack.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{512})*\s+(?!\S)|\s+"""
 # The bytes with which a white-space character can begin in UTF-8.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# Stands between words that are tokenized in one call. No word holds it, since it would be cut at the space.
+WORD_GAP, WORD_GAP_ID = "\x00 \x7f", 2**31 - 1
+
+type Encoder = Callable[[pa.Array], pa.Array]
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
@@ -26,32 +32,54 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
 
     The file is read here and travels with the tasks, so executors need no copy.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    make_encoder = encoder_factory(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordwiseEncoder(Tokenizer.from_str(definition), end_id)
+        encoder = make_encoder()
         for texts in batches:
-            yield pa.concat_arrays([encoder.encode(part) for part in portions(texts, PORTION_BYTES)])
+            yield from map(encoder, portions(texts, PORTION_BYTES))
 
     return encode(F.make_valid_utf8(text))
 
 
+@cache
+def encoder_factory(definition: str, end_id: int) -> Callable[[], Encoder]:
+    """What makes the fastest encoder that is sure to give the ids of the tokenizer."""
+    tokenizer = Tokenizer.from_str(definition)
+    if not _is_ranked_byte_bpe(tokenizer):
+        return partial(LibraryEncoder, definition, end_id)
+    added = {token.content: token_id for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+    return partial(WordwiseEncoder, _byte_ranks(tokenizer), added, end_id)
+
+
+class LibraryEncoder:
+    """Any tokenizer, applied to whole texts."""
+
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((np.array([*each.ids, self._end_id], "<u4").tobytes() for each in encodings), pa.binary())
+
+
 class WordwiseEncoder:
-    """Gives the tokenizer's own ids, but asks it about each distinct word only once.
+    """A byte-level BPE tokenizer, applied once to each distinct word by the much faster merging of `tiktoken`.
 
-    A byte-level tokenizer always starts afresh at a space before a visible character, so a text can be cut
-    there. Any other tokenizer gets the texts uncut.
+    Such a tokenizer always starts afresh at a space before a visible character, so a text can be cut there.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._end_id = tokenizer, end_id
-        self._starts_word = _word_leads(tokenizer)
-        self._forget()
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int], end_id: int):
+        specials = added | {WORD_GAP: WORD_GAP_ID}
+        self._merger = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+        self._end_id = end_id
+        self._starts_word = np.ones(256, bool)
+        self._starts_word[SPACE_LEADS + [content.encode()[0] for content in added]] = False
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == 0x20) & self._starts_word[data[1:]]
@@ -60,38 +88,52 @@ class WordwiseEncoder:
         cuts = np.flatnonzero(is_cut)
         spelling, spellings = distinct_slices(data, cuts[:-1], cuts[1:])
 
-        entries = self._entries(spellings.to_numpy(zero_copy_only=False))[spelling]
-        counts = self._bounds[entries + 1] - self._bounds[entries]
+        listed = WORD_GAP.encode().join([*spellings.to_numpy(zero_copy_only=False), b""]).decode()
+        listed_ids = self._merger.encode_to_numpy(listed, allowed_special="all")
+        starts = np.append(0, np.flatnonzero(listed_ids == WORD_GAP_ID) + 1)
+        counts = (np.diff(starts) - 1)[spelling]
+
         id_bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-        ids = np.insert(self._ids[ranges(self._bounds[entries], counts)], id_bounds[1:], self._end_id)
+        ids = np.insert(listed_ids[ranges(starts[spelling], counts)], id_bounds[1:], self._end_id).astype("<u4")
         offsets = ID_BYTES * (id_bounds + np.arange(len(id_bounds)))
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        """Where each word's ids are remembered, after tokenizing the new ones."""
-        if len(self._entry_of) > MAX_REMEMBERED_WORDS or len(self._ids) > MAX_REMEMBERED_IDS:
-            self._forget()
-        entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entry_of) + np.arange(len(new))
-        self._entry_of.update(zip(words[new], entries[new].tolist()))
-
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words[new]], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds_of(list(map(len, ids)))[1:])
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), "<u4"))
-        return entries
-
-    def _forget(self) -> None:
-        self._entry_of, self._bounds, self._ids = {}, np.zeros(1, np.int64), np.zeros(0, "<u4")
-
-
-def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    reaches_over_spaces = any(token.rstrip or " " in token.content for token in added)
-    leads = np.full(256, is_byte_level and tokenizer.normalizer is None and not reaches_over_spaces)
-    leads[SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
-    return leads
+
+def _is_ranked_byte_bpe(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer does nothing but join, again and again, the two neighbours that make the lowest id.
+
+    That holds if ids rise with the merges and every token's own spelling merges into it. Two neighbours that spell
+    a token are then always the pair that the list of merges names.
+    """
+    settings = json.loads(tokenizer.to_str())
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = (
+        (model["type"], splitter.get("type"), settings["normalizer"]) == ("BPE", "ByteLevel", None)
+        and (splitter["use_regex"], splitter["add_prefix_space"]) == (True, False)
+        and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(map(_is_plain_marker, settings["added_tokens"]))
+    )
+    if not is_plain:
+        return False
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(pair)] for pair in model["merges"]]
+    return (
+        merged == sorted(set(merged))
+        and len(vocabulary) == 256 + len(merged)
+        and all(len(tokenizer.model.tokenize(token)) == 1 for token in vocabulary)
+    )
+
+
+def _is_plain_marker(added: dict) -> bool:
+    """Whether an added token looks like <|this|> and is matched as it stands."""
+    has_options = added["single_word"] or added["lstrip"] or added["rstrip"]
+    return not has_options and bool(re.fullmatch(r"<[\w|/]+>", added["content"]))
+
+
+def _byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The vocabulary as bytes. It writes a visible byte as itself, and the others as the characters from 256 up."""
+    invisible = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    restore = dict(enumerate(invisible, start=256))
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    return {token.translate(restore).encode("latin-1"): token_id for token, token_id in vocabulary.items()}

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,11 @@ from tokenizers import Tokenizer
 from martwright.llm import packing
 from martwright.llm.bin_plan import best_fit_decreasing, plan_bins, reduce_instance
 from martwright.llm.queries import default_tokenizer_file
-from martwright.llm.tokens import WordwiseEncoder
+from martwright.llm.tokens import LibraryEncoder, WordwiseEncoder, encoder_factory
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose
 
-FRAGMENTS = [*"  \n\t\x85\u00a0\u2003\u3000", "a", "the", "'s", "é", "😀", "1", ".", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\x85\u00a0\u2003\u3000", "a", "the", "'s", "é", "😀", "1", ".", "<|endoftext|>", *"\x00\x7f<"]
 
 
 @pytest.fixture(scope="module")
@@ -22,19 +23,46 @@ def tokenizer():
     return Tokenizer.from_file(default_tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return encoder_factory(tokenizer.to_str(), 0)()
+
+
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def assert_same_ids(encoder, tokenizer: Tokenizer, texts: list[str | None]) -> None:
+    encoded = encoder(pa.array(texts, pa.string())).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
+
+
 def load(pattern) -> int:
     return sum(length * times for length, times in pattern.content)
 
 
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
-def test_cutting_into_words_does_not_change_the_ids(tokenizer, texts):
-    encoded = WordwiseEncoder(tokenizer, 0).encode(pa.array(texts, pa.string())).to_pylist()
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
+def test_cutting_into_words_does_not_change_the_ids(tokenizer, encoder, texts):
+    assert_same_ids(encoder, tokenizer, texts)
+
+
+def test_every_character_is_classed_as_the_tokenizer_does(tokenizer, encoder):
+    characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
+    assert isinstance(encoder, WordwiseEncoder)
+    assert_same_ids(encoder, tokenizer, ["".join(f"{each}'s" for each in characters[n::50]) for n in range(50)])
+
+
+def test_very_long_blanks(tokenizer, encoder):
+    texts = ["\n" * length + end for length in (511, 512, 513, 1024) for end in ("", "x")]
+    assert_same_ids(encoder, tokenizer, [*texts, "\n" * 1_100_000 + "x"])
+
+
+def test_other_kinds_of_tokenizer_are_left_to_their_library():
+    other = Tokenizer.from_file(str(Path(default_tokenizer_file()).with_name("word_bpe_49k.json")))
+    encoder = encoder_factory(other.to_str(), 0)()
+    assert isinstance(encoder, LibraryEncoder)
+    assert_same_ids(encoder, other, [None, "", "Some  WORDS"])
 
 
 @settings(max_examples=400, deadline=None)
