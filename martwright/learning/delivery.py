@@ -8,9 +8,6 @@ number of sellers by one aggregate and one join, and leaves a small linear model
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from martwright.functions.amounts import or_zero
 from martwright.functions.dates import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivery_days, moment, order_date
 from martwright.functions.geo import distance_km
 from martwright.functions.labels import is_late
+from martwright.learning.linear import fitted_probability, fitted_value
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize, materialize_and_measure
 
@@ -102,21 +100,16 @@ def predict_days(features: DataFrame, extrapolate: bool = False) -> DataFrame:
     training, lowest, highest = _training_set(features, F.log1p(F.greatest("actual_delivery_days", F.lit(0))))
     estimate = F.lit(lowest).cast("double")
     if lowest != highest:
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        estimate = _linear_score(model) if extrapolate else _within(_linear_score(model), lowest, highest)
+        fitted = fitted_value(training, SIGNALS)
+        estimate = fitted if extrapolate else _within(fitted, lowest, highest)
     days = F.expm1(estimate).alias("predicted_days")
     return features.where("NOT training").select("order_id", "actual_delivery_days", days)
 
 
-def predict_lateness(features: DataFrame, max_steps: int = 500) -> DataFrame:
+def predict_lateness(features: DataFrame) -> DataFrame:
     """The `late_risk` of each order that is not training data; null without training data."""
     training, lowest, highest = _training_set(features, F.col("is_late").cast("double"))
-    risk = F.lit(lowest).cast("double")
-    if lowest != highest:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=max_steps).fit(training)
-        if model.summary.totalIterations >= max_steps:
-            raise RuntimeError(f"The lateness model did not converge in {max_steps} steps.")
-        risk = 1 / (1 + F.exp(-_linear_score(model)))
+    risk = F.lit(lowest).cast("double") if lowest == highest else fitted_probability(training, SIGNALS)
     return features.where("NOT training").select("order_id", "is_late", risk.alias("late_risk"))
 
 
@@ -158,13 +151,6 @@ def _with_habits(legs: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def _training_set(features: DataFrame, label: Column) -> tuple[DataFrame, float | None, float | None]:
-    """The labelled training vectors, and their lowest and highest label."""
-    vectors = VectorAssembler(inputCols=list(SIGNALS), outputCol="features").transform(features.where("training"))
-    training = vectors.select("features", label.alias("label"))
+    """The labelled training rows, and their lowest and highest label."""
+    training = features.where("training").withColumn("label", label)
     return training, *training.agg(F.min("label"), F.max("label")).first()
-
-
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """The fitted model as an expression over the signals, so that scoring stays in generated code."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(SIGNALS, model.coefficients))
-    return sum(terms, F.lit(model.intercept))

@@ -44,9 +44,9 @@ def expired_accounts(orders: DataFrame, inactive_since: datetime) -> DataFrame:
 
 def personal_data(rows: DataFrame) -> DataFrame:
     """One row: the `row_count`, the distinct `accounts` and the `comments`; null where there is no such column."""
-    accounts = "count(DISTINCT customer_id)" if "customer_id" in rows.columns else "NULL"
-    comments = "count(review_comment_message)" if "review_comment_message" in rows.columns else "NULL"
-    return rows.selectExpr("count(*) AS row_count", f"bigint({accounts}) AS accounts", f"bigint({comments}) AS comments")
+    accounts = "count(DISTINCT customer_id)" if "customer_id" in rows.columns else "bigint(NULL)"
+    comments = "count(review_comment_message)" if "review_comment_message" in rows.columns else "bigint(NULL)"
+    return rows.selectExpr("count(*) AS row_count", f"{accounts} AS accounts", f"{comments} AS comments")
 
 
 def _blanked(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def folder_shapes(spark: SparkSession, folder: str) -> DataFrame:
     names = [(name,) for name in visible_names(spark, folder, files_only=True) if name.endswith(".csv")]
     lines = read_lines(spark, folder, pathGlobFilter="*.csv")
     # Beyond the split that holds the header only the structure matters, which is far less to shuffle.
-    lines = lines.withColumn("text", F.when(F.col("block") > 0, csv_text.outline(F.col("text"))).otherwise(F.col("text")))
-    widths = to_records(lines).selectExpr("file", "IF(is_header, values, NULL) AS header", "array_size(values) AS width")
+    needed = F.when(F.col("block") == 0, F.col("text")).otherwise(csv_text.outline(F.col("text")))
+    records = to_records(lines.withColumn("text", needed))
+    widths = records.selectExpr("file", "IF(is_header, values, NULL) AS header", "array_size(values) AS width")
     files = widths.groupBy(*widths.columns).count().groupBy("file")
     sound = files.agg(
         F.expr("sum(count) - 1 AS row_count"),

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.analytics.distances import areas, item_routes
-from martwright.learning import anomalies, delivery, demand, freight, recommendations, sentiment, zones
+from martwright.learning import anomalies, delivery, demand, fraud, freight, recommendations, sentiment, zones
 from martwright.queries.inputs import current
 from martwright.queries.timeline import AUTUMN_2023
+from martwright.runtime.paths import child
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 
 FIRST_MONDAY_OF_AUTUMN = date(2023, 10, 2)
@@ -59,6 +60,13 @@ def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.rank_by_surprise(anomalies.order_signals(*tables))
 
 
+def order_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order is to be fraud going by earlier audits, and what its own audit found, if anything."""
+    orders, *others = current(spark, data_dir, ORDERS, ITEMS, PAYMENTS, CUSTOMERS, SELLERS)
+    audits = spark.read.parquet(child(data_dir, "order_audits.parquet"))
+    return fraud.predict_fraud(orders, anomalies.order_signals(orders, *others), audits, AUTUMN_2023)
+
+
 def _delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = current(spark, data_dir, ORDERS, ITEMS, PRODUCTS, CUSTOMERS, SELLERS, GEOLOCATION)
     return delivery.order_features(*tables, AUTUMN_2023)

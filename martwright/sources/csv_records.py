@@ -45,7 +45,8 @@ def to_records(lines: DataFrame) -> DataFrame:
         "struct(block, line) = header_place AS starts_file",
     )
     stands_alone = F.expr("flips = 0 AND flips_before % 2 = 0")
-    texts = placed.where(stands_alone).select(*PLACE, "starts_file", "text").union(_rejoined(placed.where(~stands_alone)))
+    single = placed.where(stands_alone).select(*PLACE, "starts_file", "text")
+    texts = single.union(_rejoined(placed.where(~stands_alone)))
 
     records = F.coalesce(csv_text.split_records(F.col("text")), F.array(F.lit(None)))
     parsed = texts.select(*PLACE, "starts_file", F.posexplode(records).alias("position", "values"))

@@ -40,7 +40,8 @@ def track_seller_sales(raw_items: DataFrame, orders: DataFrame, store: Store) ->
             concerned = _on_a_date_of(arrived)
             with cached(_accepted(arrived, _held(ledger, LATEST_ITEM, arrived, concerned))) as accepted:
                 differences = _differences(accepted).withColumn(BATCH_ID, F.lit(-1).cast("bigint"))
-                updated = _summed(differences.unionByName(_held(totals, LATEST_TOTAL, differences, concerned)), batch_id)
+                held = _held(totals, LATEST_TOTAL, differences, concerned)
+                updated = _summed(held.unionByName(differences), batch_id)
                 totals.merge(updated.sortWithinPartitions("order_date"), LATEST_TOTAL)
                 ledger.merge(accepted.select(*arrived.columns).sortWithinPartitions("order_date"), LATEST_ITEM)
 

@@ -115,9 +115,8 @@ def test_a_folder_read_in_splits_has_the_shapes_of_its_whole_files(spark, tmp_pa
         (tmp_path / f"{number} +%[ç].csv").write_text(text, encoding="utf-8", newline="")
     (tmp_path / "other.CSV").write_text("a\n")
     (tmp_path / "folder.csv").mkdir()
-    whole = file_shapes(parsed(spark, *texts)).selectExpr(
-        "file_id || ' +%[ç].csv'", "status", "row_count", "column_count", r"regexp_replace(column_names, '\r\n?', '\n')"
-    )
+    measures = "status", "row_count", "column_count", r"regexp_replace(column_names, '\r\n?', '\n')"
+    whole = file_shapes(parsed(spark, *texts)).selectExpr("file_id || ' +%[ç].csv'", *measures)
     assert_same_rows(folder_shapes(spark, str(tmp_path)), whole)
 
 

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from martwright.learning.linear import fitted_probability
+from martwright.learning.zones import delivery_zones
 from martwright.queries import predictions
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from tests.comparison import assert_same_rows, sql_rows
@@ -194,6 +196,29 @@ def test_planted_oddities_are_the_most_suspect_orders(spark, export_of):
     assert_same_rows(suspects, [("O0", surprise, "payment_gap"), ("O1", surprise, "split_payments")])
 
 
+def test_fraud_is_ranked_high_with_and_without_learning_from_audits(spark, tables):
+    folder = tables("sf0.1")
+    risks = predictions.order_fraud_risk(spark, folder).collect()
+    verdicts = """SELECT {id(order_id)} AS order_id, arg_max(coalesce(outcome, ''), audit_no) AS outcome
+                  FROM order_audits GROUP BY 1"""
+    expected = f"""SELECT order_id, CASE outcome WHEN 'fraud' THEN true WHEN 'cleared' THEN false END
+                   FROM {{current_orders}} LEFT JOIN ({verdicts}) USING (order_id)
+                   WHERE order_purchase_timestamp >= '2023-10-01'"""
+    assert_same_rows([row[:2] for row in risks], sql_rows(folder, expected))
+    audited = [row for row in risks if row.is_fraud is not None]
+    suspicion = dict(predictions.suspicious_order_scores(spark, folder).select("order_id", "suspicion_score").collect())
+    assert area_under_curve(audited) > 0.8
+    assert area_under_curve([(row.is_fraud, suspicion[row.order_id]) for row in audited]) > 0.7
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    points = spark.range(300).selectExpr("sin(id) AS lat", "cos(id * id) AS lng", "1 AS weight", "id % 2 AS label")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        delivery_zones(points, max_steps=1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fitted_probability(points, ["lat", "lng"], max_steps=1)
+
+
 def test_every_order_of_awkward_data_gets_a_finite_score(spark, awkward_tables):
     scored = predictions.suspicious_order_scores(spark, awkward_tables).collect()
     assert_same_rows([row[:1] for row in scored], sql_rows(awkward_tables, "SELECT order_id FROM {current_orders}"))

@@ -136,8 +136,8 @@ def test_timeline_faults_name_each_contradiction(run):
         order("vague", "C", None),
     ]
     reviews = [review("R1", "sound", "2023-01-05"), review("R2", "early", "2023-01-04")]
-    early = [*(f"{step}_before_purchase" for step in ("approved", "delivered", "reviewed")), "delivered_without_promise"]
-    expected = [*(("EARLY", fault) for fault in early), ("VAGUE", "undated"), ("VAGUE", "delivered_without_time")]
+    expected = [("EARLY", f"{step}_before_purchase") for step in ("approved", "delivered", "reviewed")]
+    expected += [("EARLY", "delivered_without_promise"), ("VAGUE", "undated"), ("VAGUE", "delivered_without_time")]
     assert_same_rows(run(quality.order_timeline_faults, {ORDERS: orders, REVIEWS: reviews}), expected)
 
 
