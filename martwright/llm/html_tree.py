@@ -43,7 +43,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. `names` has its id, classes and role without digits, which tend to differ by page."""
+    """A block element. `names` has its id, classes and role."""
 
     tag: str
     names: str
@@ -125,4 +125,4 @@ def _names(attributes: str) -> str:
     names = [values[name] for name in ("id", "class", "role") if name in values]
     if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
         names.append("hidden")
-    return re.sub(r"\d+", "", " ".join(names))
+    return " ".join(names)

@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import dropwhile, groupby, takewhile
 
 from martwright.llm.html_tree import Block, Element, Page, parse
 
@@ -25,23 +26,33 @@ FURNITURE_WORDS = re.compile(
 )
 # Elements that hold or group an article's prose, as opposed to those that lay out a page.
 PROSE_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# Elements that belong to the prose around them, although some sites lay out their pages with them.
+EXHIBIT_TAGS = frozenset("caption details figcaption figure summary table td th tr".split())
+# This many layout elements in a row, each with nothing but varying text, are a site's way of writing paragraphs.
+PARAGRAPH_RUN = 3
 # "Most" of a node's pages, characters or text.
 MOST = 0.75
 # How much constant text counts when choosing the article; it decides if the pages are versions of one text.
 CONSTANT_WEIGHT = 0.02
+# How much more the text counts that follows the title.
+AFTER_TITLE_WEIGHT = 4
+# A block between title and body is a lead, and no byline or date, from this many characters.
+LEAD_CHARS = 80
 
 
 @dataclass(slots=True, eq=False)
 class Node:
     """A node of the template, or of one page's outline, with the elements that it stands for.
 
-    `texts` says on how many pages each text occurs here, and `prose` how much varying text it holds.
+    `texts` says on how many pages each text occurs here, and `prose` how much varying text it holds. Children
+    with one of the `paragraph_labels` are paragraphs whatever their tag.
     """
 
     label: tuple[str, str]
     children: list["Node"]
     elements: list[Element]
     texts: Counter = field(default_factory=Counter)
+    paragraph_labels: set[tuple[str, str]] = field(default_factory=set)
     pages: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -55,10 +66,12 @@ class Node:
 def extract_articles(markups: Sequence[str | None]) -> list[str]:
     """The main text of each of some pages of one site, as blocks joined by line feeds."""
     pages = [_without_furniture(parse(markup)) for markup in markups]
+    _drop_serial_numbers(pages)
     node_of = _induce_template(pages)
     # A page that is there twice is no evidence that its text is constant.
     distinct = list({tuple(block.text for block in page.blocks): page for page in pages}.values())
     _count_texts(distinct, node_of)
+    _find_paragraph_labels(distinct, node_of)
     prose_by_page = [_prose_by_container(page, node_of) for page in pages]
     for prose in prose_by_page:
         # Of repeated records, such as comments, only the largest counts.
@@ -126,6 +139,14 @@ def _without_furniture(page: Page) -> Page:
     return Page(page.elements, [block for block in page.blocks if block.element not in furniture])
 
 
+def _drop_serial_numbers(pages: Sequence[Page]) -> None:
+    """Take the digits out of names such as post-17, which only one page has and which would align with nothing."""
+    seen = Counter(names for page in pages for names in {element.names for element in page.elements})
+    for element in (element for page in pages for element in page.elements if element.names):
+        digits = r"\d+" if seen[element.names] == 1 < len(pages) else r"\d{3,}|(?<=[-_])\d+"
+        element.names = re.sub(digits, "", element.names)
+
+
 def _outline(page: Page) -> Node:
     """The page's tree with repeated siblings folded into one node, so that lists of any length align."""
     shapes, shape_of = {}, {}
@@ -164,10 +185,22 @@ def _induce_template(pages: Sequence[Page]) -> dict[Element, Node]:
         absorb(template, outline, match_trees(template, outline)[1])
     nodes = [template]
     for node in nodes:
-        nodes += node.children
+        nodes += _without_repeats(node.children)
     return {element: node for node in nodes for element in node.elements}
 
 
+def _without_repeats(siblings: list[Node]) -> list[Node]:
+    """Siblings that are one named part, or one kind of prose, in places that differ by page become one node."""
+    kept = {}
+    for node in siblings:
+        tag, names = node.label
+        first = kept.setdefault(node.label if names or tag in PROSE_TAGS else node, node)
+        if first is not node:
+            first.elements += node.elements
+            first.children += node.children
+    return list(kept.values())
+
+
 def _count_texts(pages: Sequence[Page], node_of: dict[Element, Node]) -> None:
     for page in pages:
         once_each = {(node_of[block.element], block.text): block.link_chars for block in page.blocks}
@@ -181,44 +214,99 @@ def _count_texts(pages: Sequence[Page], node_of: dict[Element, Node]) -> None:
         node.recurring_chars = sum(len(text) * count for text, count in node.texts.items() if count > 1)
 
 
+def _find_paragraph_labels(pages: Sequence[Page], node_of: dict[Element, Node]) -> None:
+    for page in pages:
+        varying = {element for element, text, _ in page.blocks if not node_of[element].is_constant(text)}
+        for parent in page.elements:
+            labels = (child in varying and not child.children and (child.tag, child.names) for child in parent.children)
+            runs = (label for label, run in groupby(labels) if label and len(list(run)) >= PARAGRAPH_RUN)
+            node_of[parent].paragraph_labels.update(runs)
+
+
+def _is_paragraph(element: Element, node_of: dict[Element, Node]) -> bool:
+    if element.tag in PROSE_TAGS:
+        return True
+    is_leaf = element.parent is not None and not element.children
+    return is_leaf and (element.tag, element.names) in node_of[element.parent].paragraph_labels
+
+
+def _title(page: Page, node_of: dict[Element, Node]) -> Element | None:
+    titles = (block for block in page.blocks if block.element.tag == "h1")
+    return next((element for element, text, _ in titles if not node_of[element].is_constant(text)), None)
+
+
 def _prose_by_container(page: Page, node_of: dict[Element, Node]) -> dict[Element, float]:
     """How much varying text, links aside, each layout element holds in itself and in its paragraphs."""
-    prose = defaultdict(float)
+    prose, title, after_title = defaultdict(float), _title(page, node_of), []
+    is_past_title = False
     for element, text, link_chars in page.blocks:
-        varying = 0 if node_of[element].is_constant(text) else len(text) - link_chars
-        while element.tag in PROSE_TAGS:
-            element = element.parent
-        prose[element] += varying + CONSTANT_WEIGHT * len(text)
+        varying = 0 if element is title or node_of[element].is_constant(text) else len(text) - link_chars
+        container = next(outer for outer in _ancestry(element) if not _is_paragraph(outer, node_of))
+        prose[container] += varying + CONSTANT_WEIGHT * len(text)
+        if is_past_title and varying:
+            after_title.append(container)
+        is_past_title |= element is title
+    # A single text in a box of its own may be a byline or a lead, with the body still to come.
+    for container, blocks in Counter(after_title).items():
+        prose[container] *= AFTER_TITLE_WEIGHT
+        if blocks > 1 or container is title.parent:
+            break
     return prose
 
 
 def _article(page: Page, prose: dict[Element, float], node_of: dict[Element, Node]) -> list[str]:
     if not prose:
         return []
-    inside = _article_roots(page, prose, node_of)
+    title = _title(page, node_of)
+    bodies = _bodies(prose, title, node_of)
+    frame = next((outer for inner in (title, *bodies) for outer in _ancestry(inner) if outer.tag == "article"), None)
+    inside = {frame, title, *bodies} - {None}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
+    after_title = dropwhile(lambda block: block.element is not title, page.blocks)
+    before_body = takewhile(lambda block: block.element is title or block.element not in inside, after_title)
+    inside |= {block.element for block in before_body if len(block.text) >= LEAD_CHARS}
     blocks = [block for block in page.blocks if block.element in inside]
-    slots = [block.text for block in blocks if not _is_template(block, node_of[block.element])]
+
     paragraphs = {node_of[block.element] for block in blocks if block.element.tag in PROSE_TAGS}
     # If even the paragraphs recur, the pages are versions of one article and what they share is not template.
-    are_versions = 2 * sum(node.recurring_chars for node in paragraphs) > sum(node.chars for node in paragraphs)
-    return [block.text for block in blocks] if are_versions else slots
+    if 2 * sum(node.recurring_chars for node in paragraphs) <= sum(node.chars for node in paragraphs):
+        blocks = [block for block in blocks if not _is_template(block, node_of[block.element])]
+    return [block.text for block in _without_boxes(blocks, {frame, title, *bodies}, node_of)]
 
 
-def _article_roots(page: Page, prose: dict[Element, float], node_of: dict[Element, Node]) -> set[Element]:
-    """The site's richest slot on this page, with the sections like it and the title before it."""
-    titles = (block for block in page.blocks if block.element.tag == "h1")
-    title = next((element for element, text, _ in titles if not node_of[element].is_constant(text)), None)
-    body = max(prose, key=lambda container: (node_of[container].prose, prose[container]))
-    for inner in (title, body):
-        if article := next((outer for outer in _ancestry(inner) if outer.tag == "article"), None):
-            return {article}
-    roots = {body, title} - {None}
-    if body.parent and (body.names or body.tag == "section"):
-        roots.update(other for other in body.parent.children if (other.tag, other.names) == (body.tag, body.names))
-    return roots
+def _bodies(prose: dict[Element, float], title: Element | None, node_of: dict[Element, Node]) -> list[Element]:
+    """The site's richest slot on this page, within the title's article if it has one, and the sections like it."""
+    frame = next((outer for outer in _ancestry(title) if outer.tag == "article"), None)
+    body = max(prose, key=lambda each: (frame in _ancestry(each), node_of[each].prose, prose[each]))
+    if not body.parent or not (body.names or body.tag == "section"):
+        return [body]
+    return [other for other in body.parent.children if (other.tag, other.names) == (body.tag, body.names)]
+
+
+def _without_boxes(blocks: list[Block], bodies: set[Element | None], node_of: dict[Element, Node]) -> list[Block]:
+    """Drop the named boxes of bare text between paragraphs, such as adverts, and all boxes after the last one."""
+
+    def is_own(element: Element) -> bool:
+        while element not in bodies and (element.tag in EXHIBIT_TAGS or _is_paragraph(element, node_of)):
+            element = element.parent
+        is_bare_line = not element.names and not element.children and element.parent in bodies
+        return element in bodies or is_bare_line
+
+    own = [is_own(block.element) for block in blocks]
+    places = [place for place, block in enumerate(blocks) if own[place] and block.element.tag != "h1"]
+    if not places:
+        return blocks
+    return [
+        block
+        for place, block in enumerate(blocks)
+        if own[place] or place < places[0] or (place < places[-1] and not _is_named_box(block.element))
+    ]
+
+
+def _is_named_box(element: Element) -> bool:
+    return bool(element.names) and element.tag not in PROSE_TAGS | EXHIBIT_TAGS
 
 
 def _is_template(block: Block, node: Node) -> bool:

@@ -40,6 +40,30 @@ def test_a_template_without_hints_is_learned_from_its_pages():
     assert extract_articles([unmarked_page(n) for n in range(12)]) == ["\n".join(article(n)) for n in range(12)]
 
 
+@pytest.mark.parametrize(
+    ("paragraph", "layout"),
+    [
+        ("<div>{}</div>", "<div class=x><h1>{title}</h1>{first}{rest}</div>{comments}"),
+        ("{}<br><br>", "<table><tr><td>{side}</td><td><h1>{title}</h1>{first}{rest}</td></tr></table>"),
+        ("<p>{}</p>", "<h1>{title}</h1><article>{first}<div class=b>{side}</div>{rest}{comments}</article>"),
+        ("<p>{}</p>", "<div class=c1><h1>{title}</h1>{first}{rest}</div><div class=c2><p>{side}</p></div>"),
+        ("<p>{}</p>", "<div id=post{seed}><h1>{title}</h1><section>{first}</section><section>{rest}</section></div>"),
+        ("<li>{}", "<h1>{title}</h1><div class=by>{seed}</div><div class=l>{first}</div><div><ul>{rest}</ul></div>"),
+    ],
+    ids=["div paragraphs", "table layout", "boxes inside", "numbered classes", "sections", "lead and byline"],
+)
+def test_other_ways_of_laying_out_an_article(paragraph, layout):
+    pages, expected = [], []
+    for seed in range(10):
+        title, *lines = (f"{line} {line} {line}" for line in article(seed))
+        first, *rest = map(paragraph.format, lines)
+        comments = "".join(f"<div class=u><b>user{n}</b><p>{prose(seed * 50 + n, 40)}</div>" for n in range(seed % 4))
+        parts = {"title": title, "first": first, "rest": "".join(rest), "side": prose(seed + 500, 10), "seed": seed}
+        pages.append(layout.format(**parts, comments=f"<div class=k>{comments}</div>"))
+        expected.append("\n".join([title, *lines]))
+    assert extract_articles(pages) == expected
+
+
 def test_copies_and_versions_of_one_article_are_not_mistaken_for_template():
     versions = [marked_page(1).replace("<div class=\"ad\">", f"<p>update {n}<div class=ad>") for n in (1, 1, 2, 3, 4)]
     assert extract_articles(versions) == ["\n".join([*article(1), f"update {n}"]) for n in (1, 1, 2, 3, 4)]
