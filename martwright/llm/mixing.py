@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 
 from martwright.llm.frames import numbered, packed, unpacked
 from martwright.operators.joins import lookup
-from martwright.runtime.scratch import materialize
+from martwright.runtime.scratch import materialize, materialize_and_measure
 
 IDENTITY = ("doc_id", "source", "text_hash")
 PLACE = ("stream", "weight", "block", "release", "deadline", "slot", "selected")
+# A stream whose weight was rounded up by more than this factor is *overdrawn*: it runs out long before the others.
+MAX_ROUNDING = 1.02
 
 
 @dataclass(frozen=True)
 class Mix:
     """The target shares of documents, and the grain at which they are kept.
 
-    `weights` maps sources to relative weights; a source that it omits has none. Without it, each source
-    weighs its number of documents to the power `temperature`, which tones down the largest. The default
-    `frame` keeps whole percentages and small fractions exact. Sources too light for one slot of the frame
-    are pooled in one stream, so there are never more streams than slots, however many sources there are.
+    `weights` maps sources to relative weights; a source that it omits has none. Without it, a source weighs
+    its number of documents up to the size of the typical document's source, and from there on its weight
+    grows only with the power `temperature`. That tones down the largest and uses all of the others.
+
+    The default `frame` keeps whole percentages and small fractions exact. Sources too light for one slot of the
+    frame are pooled in one stream, so there are never more streams than slots, however many sources there are.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -42,9 +46,9 @@ class Mix:
         if self.block_documents < 1 or self.frame < 2 or any(weight < 0 for weight in (self.weights or {}).values()):
             raise ValueError("Blocks need a document and frames two slots, and weights must not be negative.")
 
-    def raw_weight(self, source: Column, documents: Column) -> Column:
+    def raw_weight(self, source: Column, relative_size: Column) -> Column:
         if self.weights is None:
-            return F.pow(documents, self.temperature)
+            return F.least(relative_size, F.pow(relative_size, self.temperature))
         listed = (F.when(source.eqNullSafe(name), float(weight)) for name, weight in self.weights.items())
         return F.coalesce(*listed, F.lit(0.0))
 
@@ -52,8 +56,10 @@ class Mix:
 def schedule(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Per row: `doc_id`, `source`, its `stream` and `weight`, its `block`, `release`, `deadline` and `slot`.
 
-    The mix ends at the first slot whose stream has run out. Rows before it are `selected`; the others
+    The mix ends at the first slot whose stream has run out. An overdrawn stream instead leaves its slots empty
+    for as long as it would have lasted at its exact weight. Rows before the end are `selected`; the others
     are surplus and keep the slots that they would have had. Rows of a source without weight have only nulls.
+
     A null source is a source of its own, and null ids and texts are scheduled like any other. Rows equal
     in id, source and text get places of their own. Equal deadlines go to the stream with the lower number.
     """
@@ -87,7 +93,8 @@ def _places(keys: DataFrame, mix: Mix) -> DataFrame:
 
     slot = f"block DIV quota * {mix.frame} + frame_slot"
     missing_blocks = streams.selectExpr("stream", f"ceil(documents / {mix.block_documents}) AS block")
-    (end,) = with_slot(missing_blocks).selectExpr(f"coalesce(min({slot}), 0)").first()
+    runs_out = f"IF(quota > {MAX_ROUNDING} * due, bigint(try_divide(block * {mix.frame}, due)), {slot})"
+    (end,) = with_slot(missing_blocks).selectExpr(f"coalesce(min({runs_out}), 0)").first()
 
     stream_of = sources.join(F.broadcast(streams.select("name", "stream")), "name").select("source", "stream")
     lot = F.xxhash64(F.lit(mix.seed), *IDENTITY)
@@ -108,7 +115,9 @@ def _places(keys: DataFrame, mix: Mix) -> DataFrame:
 def _weighted_sources(keys: DataFrame, mix: Mix) -> DataFrame:
     """Each source that has weight, with its `documents`, its `share` of the weight and the `name` of its stream."""
     sizes = keys.groupBy("source").agg(F.count("*").alias("documents"))
-    weighted = sizes.withColumn("raw", mix.raw_weight(F.col("source"), F.col("documents"))).where("raw > 0")
+    sizes, seen = materialize_and_measure(sizes, typical=F.expr("exp(sum(documents * ln(documents)) / sum(documents))"))
+    relative_size = F.col("documents") / round(seen["typical"] or 1)
+    weighted = sizes.withColumn("raw", mix.raw_weight(F.col("source"), relative_size)).where("raw > 0")
     (total,) = weighted.selectExpr("coalesce(sum(raw), 1)").first()
     # Rounding hides the order in which the weights were added up.
     share = (F.col("raw") / total).cast("decimal(13, 12)")
@@ -120,12 +129,12 @@ def _weighted_sources(keys: DataFrame, mix: Mix) -> DataFrame:
 def _streams(sources: DataFrame, mix: Mix) -> DataFrame:
     """Each `stream`'s `quota` of a frame's slots, by largest remainders. Only the pool can be due less than one."""
     due = sources.groupBy("name").agg(F.sum("documents").alias("documents"), (F.sum("share") * mix.frame).alias("due"))
-    claim = "struct(due >= 1 AS served, floor(due) - due AS shortfall, name, documents, int(due) AS whole)"
+    claim = "struct(due >= 1 AS served, floor(due) - due AS shortfall, name, documents, due, int(due) AS whole)"
     claims = due.agg(F.expr(f"sort_array(collect_list({claim})) AS claims"))
     spare = f"{mix.frame} - aggregate(claims.whole, 0, (total, whole) -> total + whole) AS spare"
     ranked = claims.selectExpr(spare, "claims").selectExpr("spare", "posexplode(claims) AS (stream, claim)")
-    quotas = ranked.selectExpr("stream", "claim.name", "claim.documents", "claim.whole + int(stream < spare) AS quota")
-    return quotas.where("quota > 0")
+    quota = "claim.whole + int(stream < spare) AS quota"
+    return ranked.selectExpr("stream", "claim.name", "claim.documents", "claim.due", quota).where("quota > 0")
 
 
 def _earliest_deadline_first(streams: DataFrame, mix: Mix) -> DataFrame:

@@ -111,7 +111,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's slot in a mix that weighs each source by the square root of its size."""
+    """Every document's slot in a mix that tones down the sources of more than typical size."""
     return mixing.schedule(read_table(spark, data_dir, "documents"))
 
 

@@ -1,4 +1,7 @@
 from collections import Counter
+from collections.abc import Collection
+from fractions import Fraction
+from math import ceil, floor
 
 import pytest
 
@@ -10,17 +13,21 @@ def corpus(sizes: dict) -> list[tuple]:
     return [(n, f"text {n}", "aa", source) for n, source in enumerate(Counter(sizes).elements())]
 
 
-def assert_is_pfair(rows: list) -> None:
+def assert_is_pfair(rows: list, may_run_out: Collection[int] = ()) -> None:
     """Replay the selected slots: each takes the most urgent released block, and no stream is a whole block off."""
     blocks = {(row.stream, row.block): row for row in rows if row.slot is not None}
-    weights = {row.stream: row.weight for row in blocks.values()}
+    weights = {row.stream: Fraction(row.weight).limit_denominator() for row in blocks.values()}
     taken = Counter()
-    for slot, row in enumerate(sorted((row for row in blocks.values() if row.selected), key=lambda row: row.slot)):
-        waiting = [blocks[stream, taken[stream]] for stream in weights if (stream, taken[stream]) in blocks]
-        assert row == min((b for b in waiting if b.release <= slot), key=lambda b: (b.deadline, b.stream))
-        assert row.release <= row.slot == slot < row.deadline
-        taken[row.stream] += 1
-        assert all(abs(taken[stream] - weight * (slot + 1)) < 1 for stream, weight in weights.items())
+    for slot in range(1 + max(row.slot for row in rows if row.selected)):
+        windows = [(ceil((taken[n] + 1) / weight), n, floor(taken[n] / weight)) for n, weight in weights.items()]
+        deadline, stream, release = min(window for window in windows if window[2] <= slot)
+        if row := blocks.pop((stream, taken[stream]), None):
+            assert (row.release, row.slot, row.deadline, row.selected) == (release, slot, deadline, True)
+        else:
+            assert stream in may_run_out
+        taken[stream] += 1
+        assert all(abs(taken[n] - weight * (slot + 1)) < 1 for n, weight in weights.items())
+    assert not any(row.selected for row in blocks.values())
 
 
 def test_a_heavy_source_waits_for_its_releases(spark, many_partitions):
@@ -34,19 +41,27 @@ def test_a_heavy_source_waits_for_its_releases(spark, many_partitions):
     assert all(row.selected == (row.source != "unwanted") for row in rows) and not runs_python(scheduled)
 
 
-def test_the_mix_tones_down_a_large_source_and_comes_in_slot_order(spark):
-    table, mix = documents(spark, corpus({"large": 900, "small": 100}), clashing=True), Mix(block_documents=1)
-    mixed = interleave(table, mix)
+def test_the_mix_follows_its_weights_and_comes_in_slot_order(spark):
+    table = documents(spark, corpus({"large": 900, "small": 100}), clashing=True)
+    mixed = interleave(table, Mix({"large": 3, "small": 1}, block_documents=1))
     sources = [row.source for row in mixed.collect()]
     assert mixed.columns == table.columns and sources.count("small") == 100
     assert sources.count("large") == pytest.approx(300, abs=3)
     assert all(abs(sources[:count].count("small") - count / 4) < 1 for count in range(len(sources)))
 
 
+def test_by_default_a_large_source_is_toned_down_and_a_tiny_one_does_not_end_the_mix(spark):
+    sizes = {"large": 8000, None: 1, "tiny": 1} | {f"usual{n}": 500 for n in range(16)}
+    scheduled = schedule(documents(spark, corpus(sizes)), Mix(block_documents=1))
+    kept = dict(scheduled.where("selected").groupBy("source").count().collect())
+    # The typical document's source has 2,000, so the large one weighs as much as 4,000 documents.
+    assert kept == pytest.approx(sizes | {"large": 4000}, rel=0.02)
+
+
 def test_odd_rows_and_more_sources_than_slots(spark):
     rows = corpus({"web": 400} | {f"rare{n}": 1 for n in range(60)}) + odd_rows()
     found = schedule(documents(spark, rows, clashing=True), Mix(temperature=1, block_documents=1, frame=20)).collect()
-    assert_is_pfair(found)
+    assert_is_pfair(found, may_run_out={row.stream for row in found if row.source == "rare0"})
     assert len({row.slot for row in found}) == len(rows) and len({row.stream for row in found}) == 2
 
 
