@@ -28,7 +28,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, the null one too, by the square root of their size, and drop what is then surplus."""
+    """Interleave the sources, the null one too, with the largest toned down, and drop what is then surplus."""
     return mixing.interleave(docs)
 
 
