@@ -81,15 +81,17 @@ def since_load(rows: DataFrame, column: str, previous: Load | None) -> DataFrame
     return rows if previous is None else rows.where(F.col(column) > moment(previous.last_loaded_at))
 
 
-def backfill_skipped(raw: DataFrame, table: Table, now: datetime, column: str, previous: Load) -> int:
+def backfill_skipped(
+    raw: DataFrame, table: Table, now: datetime, column: str, previous: Load, time_format: str | None = None
+) -> int:
     """Append the late and undated rows that loads by timestamp have skipped, and return their number.
 
     They get no run number. Rows after the cut-off are left to the next load, which would store them again.
     """
     not_due = ~F.coalesce(F.col(column) > moment(previous.last_loaded_at), F.lit(False))
     stored = table.read()
-    skipped = rows_never_loaded(tidy(raw).where(not_due), stored, column).withColumn(LOADED_AT, moment(now))
-    return table.append(skipped.to(stored.schema))
+    skipped = rows_never_loaded(tidy(raw, time_format).where(not_due), stored, column)
+    return table.append(skipped.withColumn(LOADED_AT, moment(now)).to(stored.schema))
 
 
 STRATEGIES: Mapping[Entity, Strategy] = {

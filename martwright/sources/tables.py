@@ -176,17 +176,26 @@ class Store:
 
         They are external tables, so dropping one leaves its files. Merged tables must be compacted first.
         """
-        catalog, home = self.spark.catalog, child(self.folder, "_catalog").replace("'", r"\'")
+        home = child(self.folder, "_catalog").replace("'", r"\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION '{home}'")
-        for table in map(self.table, names):
-            full_name = f"{quoted(namespace)}.{quoted(table.name)}"
-            if table.changes.exists():
-                raise ValueError(f"Compact {table.name} first: the catalog would not show its merges.")
-            if catalog.tableExists(full_name):
-                if catalog.getTable(full_name).tableType != "EXTERNAL":
-                    raise ValueError(f"{full_name} belongs to the catalog, and replacing it would lose its data.")
-                self.spark.sql(f"DROP TABLE {full_name}")
-            catalog.createTable(full_name, table.settled.location, "parquet")
+        for name in names:
+            _register(self.table(name), f"{quoted(namespace)}.{quoted(name)}")
+
+
+def _register(table: Table, full_name: str) -> None:
+    """An entry is made anew only if its columns or its location have changed."""
+    if table.changes.exists():
+        raise ValueError(f"Compact {table.name} first: the catalog would not show its merges.")
+    spark, stored = table.spark, table.read()
+    if spark.catalog.tableExists(full_name):
+        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} belongs to the catalog, and replacing it would lose its data.")
+        spark.catalog.refreshTable(full_name)
+        listed = spark.table(full_name)
+        if listed.dtypes == stored.dtypes and set(listed.inputFiles()) == set(stored.inputFiles()):
+            return
+        spark.sql(f"DROP TABLE {full_name}")
+    spark.catalog.createTable(full_name, table.settled.location, "parquet", stored.schema)
 
 
 def _together(parts: dict[Partition, DataFrame]) -> DataFrame:

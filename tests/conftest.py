@@ -18,8 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        # The suite generates thousands of classes, which outgrow the JVM's default code cache.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+        # The suite generates thousands of short-lived classes: too many for the default code cache, and not worth
+        # the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m -XX:TieredStopAtLevel=1",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
