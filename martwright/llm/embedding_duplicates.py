@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified by their exact cosine.
 
-Equal vectors are first reduced to one with a count. The others meet in the cells of the index, in tiles of
-bounded size, and each tile reports link counts and a spanning forest rather than its pairs.
+Equal vectors are first reduced, by their digests, to one with a count. The others meet in the cells of the
+index, in tiles of bounded size, and each tile reports link counts and a spanning forest rather than its pairs.
 """
 
 import math
@@ -21,12 +21,15 @@ from martwright.llm.tiles import map_groups, tiled
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize
 
-# The grid is made fine enough for about this many vectors of the largest label per cell.
-CELL_VECTORS = 32
+# The grid has about this many vectors of the largest label per cell. In a finer one, sending each vector to more
+# cells would cost more than the comparisons saved.
+CELL_VECTORS = 256
 MAX_CODEWORDS = 4096
+SAMPLE_PER_CODEWORD = 512
 BLOCK_VECTORS = 1024
 USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+DIGEST = "struct(xxhash64(1, label, embedding), xxhash64(2, label, embedding))"
 
 
 def find_groups(
@@ -39,24 +42,27 @@ def find_groups(
     is fitted on a sample of at most `sample_values` numbers, but holds every vector.
 
     A row is linked with nothing, and kept, if its id, label or `embedding` is null, or if the vector is
-    empty, zero, or has a null or non-finite component. Rows that repeat an id count as one vector, their
-    least usable one, and all get its result.
+    empty, zero, or has a null or non-finite component. Rows that repeat an id count as one vector, always
+    the same of their usable ones, and all get its result.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"), "embedding")
-    vectors = rows.where(USABLE).groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("vector"))
-    vectors = materialize(vectors.select("vec_id", "vector.*"))
+    vectors = rows.where(USABLE).selectExpr("*", "size(embedding) AS width", f"{DIGEST} AS digest")
+    ids = vectors.groupBy("vec_id").agg(F.min(F.struct("label", "width", "digest")).alias("vector"))
+    ids = materialize(ids.select("vec_id", "vector.*"))
     originals = materialize(
-        vectors.groupBy("label", "embedding").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
+        ids.groupBy("label", "width", "digest").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     )
 
-    index = fit_index(originals, min_cosine, recall, sample_values)
-    tiles = tiled(materialize(_visits(originals, index)), ["label", "width", "cell"], "original", BLOCK_VECTORS)
+    contents = vectors.select("digest", "embedding")
+    index = _fit_index(originals, contents, min_cosine, recall, sample_values)
+    visits = _visits(contents.dropDuplicates(["digest"]).join(originals, "digest").drop("digest"), index)
+    tiles = tiled(visits, ["label", "width", "cell"], "original", BLOCK_VECTORS)
     verify, columns = partial(_verify, min_cosine), "original bigint, n_links bigint, parent bigint"
     found = materialize(map_groups(tiles, ["label", "width", "cell", "tile"], verify, columns))
     groups = smallest_reachable(found.select("original", "parent")).toDF("original", "component")
     linked = found.groupBy("original").agg(F.sum("n_links").alias("n_links")).join(groups, "original")
 
-    copies = lookup(vectors, originals.where("copies > 1"), ["label", "embedding"], "inner")
+    copies = lookup(ids.select("vec_id", "digest"), originals.where("copies > 1"), "digest", "inner")
     members = lookup(rows.select("vec_id"), copies.select("vec_id", "original", "copies"), "vec_id")
     return lookup(members.withColumn("original", F.coalesce("original", "vec_id")), linked, "original").selectExpr(
         "vec_id",
@@ -66,16 +72,20 @@ def find_groups(
     )
 
 
-def fit_index(vectors: DataFrame, min_cosine: float, recall: float, sample_values: int) -> MultiIndex:
-    """An index for usable vectors, fitted on those with the lowest hashes among the ones of the usual length."""
-    sizes = vectors.groupBy("label", F.size("embedding").alias("width")).count()
+def _fit_index(
+    originals: DataFrame, contents: DataFrame, min_cosine: float, recall: float, sample_values: int
+) -> MultiIndex:
+    """An index that is fitted on the vectors with the lowest digests among those of the usual length."""
+    sizes = originals.groupBy("label", "width").count()
     largest = sizes.orderBy(F.desc("count"), "width").select("width", "count").first()
     if largest is None:
         return MultiIndex.fit(np.eye(2), 1, min_cosine, recall)
     width, count = largest
-    drawn = vectors.where(F.size("embedding") == width).select("embedding").orderBy(F.xxhash64("embedding"))
-    sample = drawn.limit(max(sample_values // width, 1)).toArrow()["embedding"].combine_chunks()
     codewords = min(math.ceil(math.sqrt(count / CELL_VECTORS)), MAX_CODEWORDS)
+    sample_size = max(min(sample_values // width, SAMPLE_PER_CODEWORD * codewords), 1)
+    lowest = originals.where(F.col("width") == width).select("digest").orderBy("digest")
+    drawn = contents.join(F.broadcast(lowest.limit(sample_size)), "digest", "semi").dropDuplicates(["digest"])
+    sample = drawn.toArrow().sort_by("digest")["embedding"].combine_chunks()
     return MultiIndex.fit(unit_rows(as_matrix(sample)), codewords, min_cosine, recall)
 
 
@@ -93,9 +103,8 @@ def _visits(vectors: DataFrame, index: MultiIndex) -> DataFrame:
         slabs = (unit_rows(as_matrix(embeddings.take(places))) for places in np.split(by_width, cuts))
         return pa.concat_arrays([as_lists(*index.visits(slab)) for slab in slabs]).take(np.argsort(by_width))
 
-    visits = vectors.withColumn("cells", visited_cells("embedding")).selectExpr(
-        "* EXCEPT (cells)", "size(embedding) AS width", "cells[0] AS home", "explode_outer(cells) AS cell"
-    )
+    indexed = materialize(vectors.withColumn("cells", visited_cells("embedding")))
+    visits = indexed.selectExpr("* EXCEPT (cells)", "cells[0] AS home", "explode_outer(cells) AS cell")
     roles = ("true AS is_probe", "cell = home AS is_member", "1 AS load")
     return visits.where("cell >= home").selectExpr("*", *roles)
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.operators.joins import lookup
+from martwright.runtime.scratch import materialize
 
 type GroupWork = Callable[[pa.RecordBatch, list[slice]], Iterable[Sequence]]
 
@@ -41,7 +42,9 @@ def tiled(rows: DataFrame, bucket: Sequence[str], identity: str, block_load: int
         "is_probe": F.expr("probe_block <=> tile DIV member_blocks"),
         "is_member": F.expr("member_block <=> tile % member_blocks"),
     }
-    dealt = lookup(rows, blocks.dropna(), bucket, "inner").withColumns(own_blocks)
+    # Few buckets need several tiles, so that Spark can usually join them without moving the rows.
+    crowded = materialize(blocks.where("probe_blocks > 1 OR member_blocks > 1"))
+    dealt = lookup(rows, crowded, bucket).fillna(1, ["probe_blocks", "member_blocks"]).withColumns(own_blocks)
     return dealt.withColumn("tile", F.explode(F.expr(tiles))).withColumns(roles).select(*rows.columns, "tile")
 
 
