@@ -2,12 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.ordered import RANGE, SplitWindow
 
 ROW = "row"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MB of rows at a time, unless it has been given a limit of its own.
+
+    Both sides hold several copies of a batch, so Spark's default of 64 MB costs about 200 MB per task of texts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
 def text_or_empty() -> Column:

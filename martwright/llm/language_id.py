@@ -5,6 +5,7 @@ Viterbi algorithm finds the labelling with the best total score when every chang
 penalty. Runs of one label are the spans, and the language with the most letters is that of the text.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import as_lists, bounds_of, portions, ranges, utf8_bytes
-from martwright.llm.frames import packed, unpacked
+from martwright.llm.frames import packed, unpacked, use_small_batches
 from martwright.llm.scripts import SCRIPTS, Words, script_table, split_words
 
 UNDETERMINED = "und"
@@ -29,7 +30,7 @@ MIN_SCRIPT_SHARE = 0.02
 SMOOTHING = 0.02
 # One word counts no more than this against a language, so that a name or a loan word starts no span.
 MAX_WORD_EVIDENCE = 8.0
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 3 << 19
 PREDICTION = "lang_pred string, score double, spans array<struct<lang: string, start: bigint, end: bigint>>"
 
 
@@ -65,6 +66,7 @@ def train(documents: DataFrame, documents_per_language: int = 10_000) -> Languag
     The texts are drawn by their hash, and n-grams are counted on the executors. Without any labelled
     letter, the model knows no language. More than `MAX_LANGUAGES` labels are an error.
     """
+    use_small_batches(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), _readable_text().alias("text")).dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -100,6 +102,7 @@ def identify(documents: DataFrame, model: LanguageModel, switch_penalty: float =
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_predict(part, model, switch_penalty) for part in portions(texts, PORTION_BYTES)])
 
+    use_small_batches(documents.sparkSession)
     predicted = packed(documents, prediction=predict(_readable_text())).select("*", "prediction.*")
     return unpacked(predicted, "lang_pred", "score", "spans")
 
@@ -162,18 +165,19 @@ def _gram_features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch], script_of: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Word counts per script and n-gram counts, as cells of a table with a row per language."""
+    totals = defaultdict(lambda: np.zeros(SCRIPTS + FEATURES))
     for batch in batches:
         languages = batch["language"].to_numpy()
         for language in np.unique(languages).tolist():
-            counts = np.zeros(SCRIPTS + FEATURES)
             for texts in portions(batch["text"].filter(languages == language), PORTION_BYTES):
                 words = split_words(texts, script_of)
                 features, starts = _gram_features(words.spellings)
                 uses = np.repeat(np.bincount(words.spelling), np.diff(starts, append=features.shape[1]))
-                counts[:SCRIPTS] += np.bincount(words.script, minlength=SCRIPTS)
-                counts[SCRIPTS:] += np.bincount(features.ravel(), np.tile(uses, LONGEST_GRAM), FEATURES)
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": language * len(counts) + seen, "count": counts[seen]})
+                totals[language][:SCRIPTS] += np.bincount(words.script, minlength=SCRIPTS)
+                totals[language][SCRIPTS:] += np.bincount(features.ravel(), np.tile(uses, LONGEST_GRAM), FEATURES)
+    for language, counts in totals.items():
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": language * len(counts) + seen, "count": counts[seen]})
 
 
 def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.StructArray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import as_lists, as_matrix, bounds_of, portions, ranges
 from martwright.llm.components import join_trees, smallest_reachable
-from martwright.llm.frames import ROW, packed, unpacked
+from martwright.llm.frames import ROW, packed, unpacked, use_small_batches
 from martwright.llm.minhash import BBitMinHash, shingle_sets
 from martwright.llm.tiles import map_groups, tiled
 from martwright.operators.joins import lookup
@@ -60,6 +60,7 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     null id, which has a null component; both are kept. Rows that repeat an id are one document, which is
     linked through each of its texts. A similarity exactly at the threshold links.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sketches = materialize(texts.mapInArrow(partial(_sketch, likeness), SKETCH))
     comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.bin_plan import Pattern, plan_bins
-from martwright.llm.frames import numbered, once, packed, unpacked
+from martwright.llm.frames import numbered, once, packed, unpacked, use_small_batches
 from martwright.llm.tokens import ID_BYTES, token_ids
 from martwright.runtime.literals import literal_table
 from martwright.runtime.scratch import materialize
@@ -26,6 +26,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048,
     documents over `capacity` are cut: the first piece takes the odd part, and the others are full. Rows with
     a null or repeated id are documents like any other.
     """
+    use_small_batches(documents.sparkSession)
     encoded = documents.select("doc_id", token_ids(F.col("text"), tokenizer_file, end_id).alias("ids"))
     piece_bytes = capacity * ID_BYTES
 
