@@ -1,6 +1,8 @@
 """The ready-made corpus queries on the generated tables, against plain SQL or plain Python."""
 
 import hashlib
+import html
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from martwright.llm import queries, secret_scan
+from martwright.llm.__main__ import main
 from martwright.llm.plain_sql import STATEMENTS
 from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
@@ -58,3 +61,13 @@ def test_pieces_spell_out_their_documents_and_fill_their_sequences(spark, folder
         loads[row.sequence_id] += row.length
     assert sum(loads.values()) == sum(map(len, ids.values())) > 0.99 * 2048 * len(loads)
     assert max(loads.values()) == 2048
+
+
+def test_command_line_extracts_the_article_of_every_page(spark, folder, tmp_path):
+    main(["extract", folder, str(tmp_path / "articles")])
+    found = spark.read.parquet(str(tmp_path / "articles")).join(queries.read_table(spark, folder, "pages"), "page_id")
+    assert found.count() == queries.read_table(spark, folder, "pages").count()
+    for row in found.collect():
+        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
+        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        assert row.text == "\n".join(filter(None, lines))
