@@ -43,7 +43,7 @@ def find_groups(
 
     A row is linked with nothing, and kept, if its id, label or `embedding` is null, or if the vector is
     empty, zero, or has a null or non-finite component. Rows that repeat an id count as one vector, always
-    the same of their usable ones, and all get its result.
+    the same of their usable ones, and all get its result. No rows give no rows, and other columns are not read.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"), "embedding")
     vectors = rows.where(USABLE).selectExpr("*", "size(embedding) AS width", f"{DIGEST} AS digest")

@@ -21,7 +21,9 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 48) -> DataFram
     A host's pages are dealt into panels of about `pages_per_wrapper`. Each panel induces a wrapper from
     all its pages and applies it to them, so a huge host is spread over many tasks and every page is parsed
     once. A null page, or one without an article, gives the empty text. A page without a host is read on
-    its own. Repeated rows stay repeated, and count as one page when the template is learned.
+    its own. Repeated rows stay repeated, and count as one page when the template is learned. Of equally
+    rich parts the first is the article. A null `page_id` stays null, no rows give no rows, and other columns
+    are not read.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     readable = (F.make_valid_utf8(name).alias(name) for name in ("url", "html"))

@@ -95,7 +95,8 @@ def identify(documents: DataFrame, model: LanguageModel, switch_penalty: float =
     `score` is the share of the letters in spans of `lang_pred`, times the probability of that language
     given those spans. A null text or one without letters is 'und' with score 0, and so is every text if
     the model knows no language. Spans in a script that no language uses are 'und'. Ties go to the more
-    frequent language, as does, with score 0, a text of only such spans. Repeated rows stay repeated.
+    frequent language, as does, with score 0, a text of only such spans. Repeated rows stay repeated, and
+    no rows give no rows. Other columns pass through, unless they are named like one of the three new ones.
     """
 
     @F.arrow_udf(PREDICTION)

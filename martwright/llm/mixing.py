@@ -62,6 +62,7 @@ def schedule(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     A null source is a source of its own, and null ids and texts are scheduled like any other. Rows equal
     in id, source and text get places of their own. Equal deadlines go to the stream with the lower number.
+    The length of a text plays no part. No rows give no rows, and other columns are not read.
     """
     return _places(documents.select(*_identity()), mix).select("doc_id", "source", *PLACE)
 

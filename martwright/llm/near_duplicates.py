@@ -58,7 +58,8 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     Whole texts are compared. A null or wordless text is linked with nothing, and neither is a row with a
     null id, which has a null component; both are kept. Rows that repeat an id are one document, which is
-    linked through each of its texts. A similarity exactly at the threshold links.
+    linked through each of its texts. A similarity exactly at the threshold links. No rows give no rows,
+    and other columns are not read, whatever their names.
     """
     use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

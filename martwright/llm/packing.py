@@ -24,7 +24,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048,
 
     A document is the ids of its whole `text` and then `end_id`, so a null or empty text is one token. Only
     documents over `capacity` are cut: the first piece takes the odd part, and the others are full. Rows with
-    a null or repeated id are documents like any other.
+    a null or repeated id are documents like any other. No rows give no rows, and other columns are not read.
     """
     use_small_batches(documents.sparkSession)
     encoded = documents.select("doc_id", token_ids(F.col("text"), tokenizer_file, end_id).alias("ids"))
@@ -50,6 +50,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add the `sequence_id`, from 0, and the gapless `offset` of each piece, using as few sequences as it can.
 
     Pieces of equal `length` are dealt by a hash of `doc_id` and `piece`; repeated rows get places of their own.
+    Other columns pass through, unless named like a new one. A null or oversized `length` is an error.
     """
     rows = materialize(packed(pieces, length=F.col("length").cast("bigint"), lot=F.xxhash64("doc_id", "piece")))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))

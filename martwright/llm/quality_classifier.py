@@ -42,7 +42,8 @@ def train(
 def score(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add `score`, the probability of quality 1 given the whole `text` alone, and `predicted`, 1 from 0.5 up.
 
-    A null text scores as the empty text does, and equal texts score alike. Nothing is shuffled.
+    A null text scores as the empty text does, and equal texts score alike. Nothing is shuffled. Repeated
+    rows stay repeated, and no rows give no rows. Other columns pass through, unless named like a new one.
     """
 
     @F.arrow_udf("double")

@@ -94,7 +94,9 @@ def scan(documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataF
 
     They are sorted by start, and ties by the order of the rules; those of different rules may overlap. A
     null or empty text has none. Every row is verified on its own text, so null and repeated ids are no
-    obstacle. Without a stored `index`, one is built for just the trigrams that the rules ask about.
+    obstacle. No rows give no rows, and all columns but one named `secrets` pass through.
+
+    Without a stored `index`, one is built for just the trigrams that the rules ask about.
     """
     return unpacked(_with_secrets(documents, rules, index), "secrets")
 

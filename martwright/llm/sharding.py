@@ -27,6 +27,7 @@ def assign_shards(
     instead, to within one row; a null or non-positive size counts as 1. Numbers are ordered by value
     and all else as text, with nulls first. Rows at one point of the curve are ordered by a hash of their
     content, and repeated rows get slots of their own. No task sorts more than a range of the rows.
+    No rows give no rows. Other columns pass through, unless they are named like one of the three new ones.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("There must be a shard, and the curve index must have between 1 and 63 bits.")

@@ -29,7 +29,7 @@ def test_viterbi_finds_the_best_labelling_of_each_text():
 
 
 def test_mixed_text_is_cut_into_spans_and_a_loan_word_starts_none(spark, model):
-    parts = ["😀 " + prose(1, 30) + " schungkeit " + prose(2, 30), prose(3, 15, "bb"), prose(4, 3, "cc"), "αβγ δε"]
+    parts = [f"😀 {prose(1, 30)} schungkeit {prose(2, 30)}", prose(3, 15, "bb"), prose(4, 3, "cc"), "αβγ δε"]
     text = ". ".join(parts)
     row = language_id.identify(documents(spark, [(1, text)]), model).first()
     spans = [(span.lang, text[span.start : span.end]) for span in row.spans]
