@@ -5,7 +5,7 @@ is sketched per language and source, and a document fails a rule when it lies fa
 of its own kind. Unlike a cut at a percentile, that takes nothing from a source without outliers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -133,20 +133,33 @@ def _breaks(rule: Rule, spreads: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs again. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs again.
+
+    Sorting puts equal windows side by side. They are first sorted as numbers, with a hash in the high half and the
+    start in the low half, and only those whose hash repeats are then spelled out and sorted as text.
+    """
     count = F.size(words) - (WINDOW_WORDS - 1)
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(WINDOW_WORDS)))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(WINDOW_WORDS)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("bigint"), 32).bitwiseOR(start)
+
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    suspects = _repeated(F.transform(F.sequence(F.lit(0), count - 1), as_number), lambda each: F.shiftright(each, 32))
+    starts = _repeated(F.transform(suspects, as_text), lambda each: each["words"])["start"]
+    places = F.flatten(F.transform(starts, lambda start: F.array(*(start + step for step in range(WINDOW_WORDS)))))
+    return F.when(count > 1, F.size(F.array_distinct(places))).otherwise(0)
+
 
-    def covered(ordered: Column) -> Column:
-        def repeats(entry: Column, place: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+def _repeated(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, which must be the leading part of their sort order, with another."""
 
-        starts = F.filter(ordered, repeats)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1)))
-        return F.size(F.array_distinct(places))
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
 
-    windows = F.transform(F.sequence(F.lit(0), count - 1), window)
-    return F.when(count > 1, once(F.sort_array(windows), covered)).otherwise(0)
+    return once(F.sort_array(entries), beside_a_twin)
