@@ -81,9 +81,11 @@ def build_warehouse(
         verdict = "COMPLETED WITH WARNINGS"
     log.info("Warehouse build: %s", verdict)
 
-    warehouse.save("build_outcomes", literal_table(warehouse.spark, outcomes, OUTCOME_COLUMNS))
-    validation = literal_table(warehouse.spark, checks, CHECK_COLUMNS).withColumn("verdict", F.lit(verdict))
-    return Build(outcomes, warehouse.save("build_validation", validation), verdict)
+    _, validation = warehouse.save_reports(
+        build_outcomes=literal_table(warehouse.spark, outcomes, OUTCOME_COLUMNS),
+        build_validation=literal_table(warehouse.spark, checks, CHECK_COLUMNS).withColumn("verdict", F.lit(verdict)),
+    )
+    return Build(outcomes, validation, verdict)
 
 
 def check_row_floors(store: Store, floors: Mapping[str, int]) -> list[FloorCheck]:

@@ -24,11 +24,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# In local mode one JVM runs the batch work and compiles all generated code, so throughput counts and pauses do not.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"}
 
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("martwright").config(map={**SETTINGS, **(overrides or {})})
+    is_local = (master or "").partition("[")[0] == "local"
+    settings = SETTINGS | (LOCAL_SETTINGS if is_local else {}) | dict(overrides or {})
+    builder = SparkSession.builder.appName("martwright").config(map=settings)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -16,6 +16,8 @@ from martwright.operators.keyed import with_unseen_key
 from martwright.runtime.paths import child, holds_data, visible_names
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A success marker would lie beside the partitions and say nothing about any one of them.
+WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class Partition:
     def _write(self, rows: DataFrame, mode: str) -> int:
         written, label = Observation(), F.lit(self.label).cast("string").alias(self.column)
         writer = rows.observe(written, F.count("*").alias("rows")).select("*", label).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode, self.column)
+        writer.options(**WRITE_OPTIONS).parquet(self.root, mode, self.column)
         return written.get["rows"]
 
 
@@ -124,7 +126,7 @@ class PartitionedTable:
         written = Observation()
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition).observe(written, self._labels().alias("labels")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", self.partition)
+        writer.options(**WRITE_OPTIONS).parquet(self.location, "overwrite", self.partition)
         filled = {label for (label,) in written.get["labels"]}
         for label in set(also_replacing) - filled:
             self.part(label).keep_only_schema(rows.drop(self.partition))

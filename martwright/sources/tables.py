@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import quoted
 from martwright.operators.keyed import first_per_key, last_per_key, with_unseen_key
+from martwright.runtime.parallel import side_by_side
 from martwright.runtime.paths import child, size_in_bytes, visible_names
 from martwright.runtime.scratch import scratch_folder
 from martwright.schema import ROW_DIGEST
@@ -163,6 +164,10 @@ class Store:
         table.replace(rows)
         return self.spark.read.schema(rows.schema).parquet(table.settled.location)
 
+    def save_reports(self, **reports: DataFrame) -> list[DataFrame]:
+        """As `save` for several tables of a few rows, each as one file."""
+        return side_by_side(self.spark, lambda name: self.save(name, reports[name].coalesce(1)), reports)
+
     def create_views(self) -> None:
         """Make every table available to `spark.sql` in this session, under its own name."""
         for name in visible_names(self.spark, self.folder):

@@ -63,6 +63,15 @@ def test_expand_lets_spark_split_the_children_of_a_hot_parent(spark, hot_rows, s
         assert "skew=true" in final_plan(expand(spark.range(100).toDF("key"), (hot_rows, "key")))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_expand_is_a_chain_of_left_joins_at_any_size(spark, lopsided, settings, broadcast_limit):
+    by_group = literal_table(spark, [("hot", 1), ("hot", 2), (None, 3), ("g1", None), ("unused", 5)], "g string, a int")
+    by_value = literal_table(spark, [(5, 1), (5, 1), (None, 2)], "v bigint, b int")
+    expected = lopsided.join(by_group, "g", "left").join(by_value, "v", "left").select("g", "n", "v", "a", "b")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(expand(lopsided, (by_group, "g"), (by_value, "v")), expected)
+
+
 def test_a_product_with_very_many_staged_rows_is_split(spark, hot_rows, settings):
     ids = (f"id AS {name}" for name in ("order_id", "order_item_id", "product_id", "seller_id"))
     items = spark.range(100).selectExpr(*ids, "1 AS price", "1 AS freight_value")
