@@ -108,4 +108,5 @@ def test_upserts_can_be_reordered_and_repeated(spark, awkward_tables):
         table = upsert_batch(raw.where(f"int(line_no > 1000) = {batch_id}"), ITEMS, batch_id, store)
     assert_same_rows(table.read().drop("batch_id"), sql_rows(awkward_tables, "SELECT * FROM {upsert_order_items}"))
     keyless = "SELECT line_no FROM {read_order_items} WHERE order_id IS NULL OR order_item_id IS NULL"
-    assert_same_rows(store.table("quarantined_order_items").read().select("line_no"), sql_rows(awkward_tables, keyless))
+    quarantined = store.partitioned("quarantined_order_items", by="batch_id").read()
+    assert_same_rows(quarantined.select("line_no"), sql_rows(awkward_tables, keyless))
