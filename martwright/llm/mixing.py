@@ -4,24 +4,28 @@ Each source is shuffled and cut into blocks. Block i, from 0, of a source with w
 floor(i / w) and due before ceil((i + 1) / w). Each slot takes the released block with the earliest deadline.
 So after any number t of slots, every source has had its w * t blocks to within less than one.
 
-Weights are rounded to whole slots of a frame, after which the schedule repeats. One frame is therefore
-worked out, whatever the size of the corpus, and every block finds its slot by a join.
+Every source is a stream of its own, however light. Releases and deadlines come from its weight as a ratio of
+whole numbers, so no error builds up along the mix.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.deadlines import earliest_deadline_first
 from martwright.llm.frames import numbered, packed, unpacked
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize, materialize_and_measure
 
 IDENTITY = ("doc_id", "source", "text_hash")
 PLACE = ("stream", "weight", "block", "release", "deadline", "slot", "selected")
-# A stream whose weight was rounded up by more than this factor is *overdrawn*: it runs out long before the others.
-MAX_ROUNDING = 1.02
+# Given weights are scaled to whole numbers, the largest to this many digits: more than a float has.
+WEIGHT_DIGITS = 21
+WHOLE = "decimal(38, 0)"
 
 
 @dataclass(frozen=True)
@@ -31,9 +35,9 @@ class Mix:
     `weights` maps sources to relative weights; a source that it omits has none. Without it, a source weighs
     its number of documents up to the size of the typical document's source, and from there on its weight
     grows only with the power `temperature`. That tones down the largest and uses all of the others.
+    Such a weight is counted in blocks, with a last partial block as a whole one, since it takes a whole slot.
 
-    The default `frame` keeps whole percentages and small fractions exact. Sources too light for one slot of the
-    frame are pooled in one stream, so there are never more streams than slots, however many sources there are.
+    `frame` is about how many slots are worked out together. It has no effect on the result.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -46,19 +50,23 @@ class Mix:
         if self.block_documents < 1 or self.frame < 2 or any(weight < 0 for weight in (self.weights or {}).values()):
             raise ValueError("Blocks need a document and frames two slots, and weights must not be negative.")
 
-    def raw_weight(self, source: Column, relative_size: Column) -> Column:
+    def quota(self, source: Column, documents: Column, typical: int) -> Column:
+        """A source's relative weight as a whole number."""
         if self.weights is None:
-            return F.least(relative_size, F.pow(relative_size, self.temperature))
-        listed = (F.when(source.eqNullSafe(name), float(weight)) for name, weight in self.weights.items())
-        return F.coalesce(*listed, F.lit(0.0))
+            toned_down = F.round(typical * F.pow(documents / typical, self.temperature), 4)
+            return F.greatest(F.ceil(F.least(documents, toned_down) / self.block_documents), F.lit(1)).cast(WHOLE)
+        weights = {name: Decimal(str(float(weight))) for name, weight in self.weights.items()}
+        shift = WEIGHT_DIGITS - 1 - max(weights.values(), default=Decimal(0)).adjusted()
+        listed = (F.when(source.eqNullSafe(name), str(ceil(weight.scaleb(shift)))) for name, weight in weights.items())
+        return F.coalesce(*listed, F.lit("0")).cast(WHOLE)
 
 
 def schedule(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Per row: `doc_id`, `source`, its `stream` and `weight`, its `block`, `release`, `deadline` and `slot`.
 
-    The mix ends at the first slot whose stream has run out. An overdrawn stream instead leaves its slots empty
-    for as long as it would have lasted at its exact weight. Rows before the end are `selected`; the others
-    are surplus and keep the slots that they would have had. Rows of a source without weight have only nulls.
+    The mix ends when the first source is used up, at the least ratio of blocks to weight. Rows before the end are
+    `selected`; the others are surplus and get later slots, also between their release and deadline. Rows of a
+    source without weight have only nulls.
 
     A null source is a source of its own, and null ids and texts are scheduled like any other. Rows equal
     in id, source and text get places of their own. Equal deadlines go to the stream with the lower number.
@@ -83,76 +91,46 @@ def _identity() -> list[Column]:
 
 def _places(keys: DataFrame, mix: Mix) -> DataFrame:
     keys = materialize(keys)
-    sources = materialize(_weighted_sources(keys, mix))
-    streams = materialize(_streams(sources, mix))
-    turns = materialize(_earliest_deadline_first(streams, mix))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        # There is one turn per slot of the frame, and at most as many streams.
-        turned = blocks.join(F.broadcast(streams.drop("name", "documents")), "stream", "left")
-        return turned.withColumn("turn", F.expr("block % quota")).join(F.broadcast(turns), ["stream", "turn"], "left")
-
-    slot = f"block DIV quota * {mix.frame} + frame_slot"
-    missing_blocks = streams.selectExpr("stream", f"ceil(documents / {mix.block_documents}) AS block")
-    runs_out = f"IF(quota > {MAX_ROUNDING} * due, bigint(try_divide(block * {mix.frame}, due)), {slot})"
-    (end,) = with_slot(missing_blocks).selectExpr(f"coalesce(min({runs_out}), 0)").first()
+    streams, seen = materialize_and_measure(
+        _streams(keys, mix),
+        used_up=F.expr("coalesce(min(blocks * total DIV quota), 0)"),
+        last_due=F.expr("coalesce(min((blocks * total + quota - 1) DIV quota), 0)"),
+        longest=F.expr("coalesce(max(blocks / weight), 0)"),
+    )
+    if seen["longest"] >= 2**62:
+        raise ValueError("A weight is too small for its source's slots to be numbered. Use 0 to leave the source out.")
+    blocks = earliest_deadline_first(materialize(_blocks(streams, mix)), ["stream"], mix.frame)
 
-    stream_of = sources.join(F.broadcast(streams.select("name", "stream")), "name").select("source", "stream")
     lot = F.xxhash64(F.lit(mix.seed), *IDENTITY)
+    stream_of = streams.select("source", "stream", "weight")
     shuffled = lookup(keys, stream_of, "source", nulls_match=True).withColumn("lot", lot)
     block = F.expr(f"IF(stream IS NULL, NULL, position DIV {mix.block_documents})")
-    return with_slot(numbered(shuffled, ["stream"], ["lot"]).withColumn("block", block)).selectExpr(
-        *IDENTITY,
-        "stream",
-        f"quota / {mix.frame} AS weight",
-        "block",
-        f"block * {mix.frame} DIV quota AS release",
-        f"((block + 1) * {mix.frame} + quota - 1) DIV quota AS deadline",
-        f"{slot} AS slot",
-        f"coalesce(slot < {end}, false) AS selected",
-    )
+    rows = lookup(numbered(shuffled, ["stream"], ["lot"]).withColumn("block", block), blocks, ["stream", "block"])
+    # Where the end falls within a slot, that slot counts if its block is due.
+    selected = F.expr(f"coalesce(slot < {seen['used_up']} OR deadline <= {seen['last_due']}, false)")
+    return rows.withColumn("selected", selected).select(*IDENTITY, *PLACE)
 
 
-def _weighted_sources(keys: DataFrame, mix: Mix) -> DataFrame:
-    """Each source that has weight, with its `documents`, its `share` of the weight and the `name` of its stream."""
+def _streams(keys: DataFrame, mix: Mix) -> DataFrame:
+    """Each source that has weight, with its `stream`, its `blocks` and its `weight`, which is `quota` / `total`."""
     sizes = keys.groupBy("source").agg(F.count("*").alias("documents"))
     sizes, seen = materialize_and_measure(sizes, typical=F.expr("exp(sum(documents * ln(documents)) / sum(documents))"))
-    relative_size = F.col("documents") / round(seen["typical"] or 1)
-    weighted = sizes.withColumn("raw", mix.raw_weight(F.col("source"), relative_size)).where("raw > 0")
-    (total,) = weighted.selectExpr("coalesce(sum(raw), 1)").first()
-    # Rounding hides the order in which the weights were added up.
-    share = (F.col("raw") / total).cast("decimal(13, 12)")
-    pooled = share * mix.frame < 1
-    name = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("source")).alias("source"))
-    return weighted.select("source", "documents", share.alias("share"), name.alias("name"))
-
-
-def _streams(sources: DataFrame, mix: Mix) -> DataFrame:
-    """Each `stream`'s `quota` of a frame's slots, by largest remainders. Only the pool can be due less than one."""
-    due = sources.groupBy("name").agg(F.sum("documents").alias("documents"), (F.sum("share") * mix.frame).alias("due"))
-    claim = "struct(due >= 1 AS served, floor(due) - due AS shortfall, name, documents, due, int(due) AS whole)"
-    claims = due.agg(F.expr(f"sort_array(collect_list({claim})) AS claims"))
-    spare = f"{mix.frame} - aggregate(claims.whole, 0, (total, whole) -> total + whole) AS spare"
-    ranked = claims.selectExpr(spare, "claims").selectExpr("spare", "posexplode(claims) AS (stream, claim)")
-    quota = "claim.whole + int(stream < spare) AS quota"
-    return ranked.selectExpr("stream", "claim.name", "claim.documents", "claim.due", quota).where("quota > 0")
-
-
-def _earliest_deadline_first(streams: DataFrame, mix: Mix) -> DataFrame:
-    """The `frame_slot` of each `turn` that a `stream` has in a frame."""
-    quotas = streams.agg(F.sort_array(F.collect_list(F.struct("stream", "quota")))["quota"].alias("quotas"))
-    most_urgent = f"""array_min(transform(state.turns, (turn, stream) -> IF(
-        turn * {mix.frame} DIV quotas[stream] <= now,
-        struct(((turn + 1) * {mix.frame} + quotas[stream] - 1) DIV quotas[stream] AS deadline,
-               stream AS stream, turn AS turn),
-        NULL)))"""
-    frame = f"""aggregate(
-        sequence(0, {mix.frame - 1}),
-        struct(CAST(array_repeat(0, size(quotas)) AS ARRAY<BIGINT>) AS turns,
-               CAST(array() AS ARRAY<STRUCT<deadline: BIGINT, stream: INT, turn: BIGINT>>) AS taken),
-        (state, now) -> transform(array({most_urgent}), next -> struct(
-            transform(state.turns, (turn, stream) -> turn + int(stream = next.stream)) AS turns,
-            array_append(state.taken, next) AS taken))[0],
-        state -> state.taken)"""
-    slots = quotas.where("size(quotas) > 0").selectExpr(f"posexplode({frame}) AS (frame_slot, taken)")
-    return slots.select("taken.stream", "taken.turn", "frame_slot")
+    quota = mix.quota(F.col("source"), F.col("documents"), round(seen["typical"] or 1))
+    weighted = sizes.withColumn("quota", quota).where("quota > 0")
+    (total,) = weighted.selectExpr("coalesce(sum(quota), 1)").first()
+    return numbered(weighted, [], ["source"]).selectExpr(
+        "source",
+        "int(position) AS stream",
+        f"ceil(documents / {mix.block_documents}) AS blocks",
+        "quota",
+        f"CAST('{total}' AS {WHOLE}) AS total",
+        f"double(quota) / {total}D AS weight",
+    )
+
+
+def _blocks(streams: DataFrame, mix: Mix) -> DataFrame:
+    """Each `block` of each `stream` with its `release` and `deadline`. A long stream is spread over tasks."""
+    runs = streams.selectExpr("*", f"explode(sequence(0L, blocks - 1, {mix.frame}L)) AS start")
+    block = f"explode(sequence(start, least(start + {mix.frame}, blocks) - 1)) AS block"
+    release, deadline = "block * total DIV quota AS release", "((block + 1) * total + quota - 1) DIV quota AS deadline"
+    return runs.repartition("stream", "start").selectExpr("*", block).selectExpr("stream", "block", release, deadline)

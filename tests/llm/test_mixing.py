@@ -1,5 +1,4 @@
 from collections import Counter
-from collections.abc import Collection
 from fractions import Fraction
 from math import ceil, floor
 
@@ -13,7 +12,7 @@ def corpus(sizes: dict) -> list[tuple]:
     return [(n, f"text {n}", "aa", source) for n, source in enumerate(Counter(sizes).elements())]
 
 
-def assert_is_pfair(rows: list, may_run_out: Collection[int] = ()) -> None:
+def assert_is_pfair(rows: list) -> None:
     """Replay the selected slots: each takes the most urgent released block, and no stream is a whole block off."""
     blocks = {(row.stream, row.block): row for row in rows if row.slot is not None}
     weights = {row.stream: Fraction(row.weight).limit_denominator() for row in blocks.values()}
@@ -21,10 +20,8 @@ def assert_is_pfair(rows: list, may_run_out: Collection[int] = ()) -> None:
     for slot in range(1 + max(row.slot for row in rows if row.selected)):
         windows = [(ceil((taken[n] + 1) / weight), n, floor(taken[n] / weight)) for n, weight in weights.items()]
         deadline, stream, release = min(window for window in windows if window[2] <= slot)
-        if row := blocks.pop((stream, taken[stream]), None):
-            assert (row.release, row.slot, row.deadline, row.selected) == (release, slot, deadline, True)
-        else:
-            assert stream in may_run_out
+        row = blocks.pop((stream, taken[stream]))
+        assert (row.release, row.slot, row.deadline, row.selected) == (release, slot, deadline, True)
         taken[stream] += 1
         assert all(abs(taken[n] - weight * (slot + 1)) < 1 for n, weight in weights.items())
     assert not any(row.selected for row in blocks.values())
@@ -61,8 +58,29 @@ def test_by_default_a_large_source_is_toned_down_and_a_tiny_one_does_not_end_the
 def test_odd_rows_and_more_sources_than_slots(spark):
     rows = corpus({"web": 400} | {f"rare{n}": 1 for n in range(60)}) + odd_rows()
     found = schedule(documents(spark, rows, clashing=True), Mix(temperature=1, block_documents=1, frame=20)).collect()
-    assert_is_pfair(found, may_run_out={row.stream for row in found if row.source == "rare0"})
-    assert len({row.slot for row in found}) == len(rows) and len({row.stream for row in found}) == 2
+    assert_is_pfair(found)
+    assert len({row.slot for row in found}) == len(rows) and len({row.stream for row in found}) == 62
+
+
+def test_thousands_of_small_sources_keep_all_their_documents(spark):
+    small = {f"small{n}": 9 for n in range(2000)} | {f"single{n}": 1 for n in range(500)}
+    scheduled = schedule(documents(spark, corpus(small | {"large": 9000})))
+    kept = dict(scheduled.where("selected").groupBy("source").count().collect())
+    assert sum(kept.get(source, 0) for source in small) == sum(small.values())
+    # The typical document's source has 83, so the large one is due 864.3 documents, which take 217 blocks.
+    assert kept["large"] == 4 * 217
+
+
+@pytest.mark.parametrize("frame", [50, 3600])
+def test_weights_that_do_not_divide_the_frame_stay_exact(spark, many_partitions, frame):
+    weights = {"heavy": 613, "middle": 211} | {f"light{n}": n for n in range(1, 19)}
+    table = documents(spark, corpus({source: 9 + weight // 2 for source, weight in weights.items()}))
+    mix = Mix({source: weight / 1000 for source, weight in weights.items()}, block_documents=1, frame=frame)
+    rows = schedule(table, mix).collect()
+    assert all(row.weight == pytest.approx(weights[row.source] / sum(weights.values()), rel=1e-12) for row in rows)
+    assert_is_pfair(rows)
+    assert all(row.selected for row in rows if row.source == "heavy")
+    assert all(row.release <= row.slot < row.deadline for row in rows) and len({row.slot for row in rows}) == len(rows)
 
 
 def test_empty_table(spark):
