@@ -1,26 +1,34 @@
 """The main text of web pages, by wrappers that are induced from the pages of each host."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martwright.llm.tiles import map_groups
-from martwright.llm.wrappers import extract_articles
+from martwright.llm.wrappers import SiteCounts, extract_articles, placed_texts
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
+PLACED_TEXTS = """host string, panel bigint, digest bigint,
+    texts array<struct<path: bigint, text: bigint, chars: int, link_chars: int>>"""
+PATH_COUNTS = ("pages", "chars", "link_chars", "recurring_chars")
 
 
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 48) -> DataFrame:
     """Per row: `page_id`, `url`, the `text` of the article in the whole `html`, and its `n_chars`.
 
-    A host's pages are dealt into panels of about `pages_per_wrapper`. Each panel induces a wrapper from
-    all its pages and applies it to them, so a huge host is spread over many tasks and every page is parsed
-    once. A null page, or one without an article, gives the empty text. A page without a host is read on
+    A host's pages are dealt into panels of about `pages_per_wrapper`, in which they are aligned, so a huge host
+    is spread over many tasks. Which texts are constant is counted over all pages of the host; where it has
+    several panels, its pages are parsed once more for that.
+
+    A null page, or one without an article, gives the empty text. A page without a host is read on
     its own. Repeated rows stay repeated, and count as one page when the template is learned. Of equally
     rich parts the first is the article. A null `page_id` stays null, no rows give no rows, and other columns
     are not read.
@@ -30,15 +38,58 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 48) -> DataFram
     rows = pages.select(F.col("page_id").cast("bigint"), *readable, host.alias("host"))
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / pages_per_wrapper).alias("panels"))
     panel = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("panels", F.lit(1)))
-    dealt = lookup(rows, materialize(sizes.where("panels > 1")), "host").withColumn("panel", panel).drop("panels")
-    texts = map_groups(dealt, ["host", "panel"], _extract, "page_id bigint, url string, text string")
+    dealt = lookup(rows, materialize(sizes.where("panels > 1")), "host").withColumn("panel", panel)
+    counts = _host_counts(dealt.where("panels > 1 AND host != ''"))
+    with_counts = dealt.drop("panels").unionByName(counts, allowMissingColumns=True)
+    texts = map_groups(with_counts, ["host", "panel"], _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _host_counts(dealt: DataFrame) -> DataFrame:
+    """One row per `host` and `panel`, with the host's `counts` for the paths and recurring texts of its pages."""
+    place = partial(_place_texts, to_arrow_schema(StructType.fromDDL(PLACED_TEXTS)))
+    placed = dealt.select("host", "panel", "html").mapInArrow(place, PLACED_TEXTS)
+    copy = F.struct(F.xxhash64("texts").alias("layout"), F.monotonically_increasing_id().alias("row"))
+    placed = materialize(placed.withColumn("copy", copy))
+    copied = placed.groupBy("digest").agg(F.min("copy").alias("first"), F.count("*").alias("copies"))
+    distinct = lookup(placed, materialize(copied.where("copies > 1")), "digest").where("first IS NULL OR copy = first")
+
+    sums = [F.sum(name).alias(name) for name in ("chars", "link_chars")]
+    texts = distinct.select(F.inline("texts"))
+    recurring = materialize(texts.groupBy("path", "text").agg(F.count("*").alias("times"), *sums).where("times > 1"))
+    shares = (
+        texts.selectExpr("path", "0 AS pages", "chars", "link_chars", "0 AS recurring_chars")
+        .union(distinct.selectExpr("explode(array_distinct(texts.path))", "1", "0", "0", "0"))
+        .union(recurring.selectExpr("path", "0", "0", "0", "chars"))
+    )
+    paths = materialize(shares.groupBy("path").agg(*(F.sum(name).alias(name) for name in PATH_COUNTS)))
+
+    wanted = placed.select("host", "panel", F.inline("texts")).drop("chars", "link_chars")
+    found = lookup(wanted, recurring.select("path", "text", "times"), ["path", "text"])
+    found = lookup(found.withColumn("text", F.expr("IF(times > 1, text, NULL)")), paths, "path").fillna(0, PATH_COUNTS)
+    counts = F.collect_set(F.struct("path", "text", "times", *PATH_COUNTS))
+    return found.distinct().groupBy("host", "panel").agg(counts.alias("counts"))
+
+
+def _place_texts(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        placed = (placed_texts(host.as_py(), html.as_py()) for host, html in zip(batch["host"], batch["html"]))
+        yield pa.record_batch([batch["host"], batch["panel"], *map(list, zip(*placed))], schema=schema)
+
+
 def _extract(batch: pa.RecordBatch, panels: list[slice]) -> Iterator[np.ndarray]:
     for panel in panels:
+        rows = batch[panel]
         # The template depends on the order of the pages, which a shuffle does not fix.
-        pages = batch[panel].sort_by("html").to_pydict()
-        sites = [pages["html"]] if pages["host"][0] else [[markup] for markup in pages["html"]]
-        texts = [text for site in sites for text in extract_articles(site)]
+        pages = rows.drop_columns("counts").filter(rows["counts"].is_null()).sort_by("html").to_pydict()
+        host = pages["host"][0]
+        counts = _site_counts(host, rows["counts"].flatten().to_pylist())
+        sites = [pages["html"]] if host else [[markup] for markup in pages["html"]]
+        texts = [text for site in sites for text in extract_articles(site, counts)]
         yield np.array([pages["page_id"], pages["url"], texts], object)
+
+
+def _site_counts(host: str, entries: list[dict]) -> SiteCounts | None:
+    paths = {entry["path"]: [entry[name] for name in PATH_COUNTS] for entry in entries}
+    texts = {(entry["path"], entry["text"]): entry["times"] for entry in entries if entry["times"]}
+    return SiteCounts(host, paths, texts) if entries else None

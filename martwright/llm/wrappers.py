@@ -5,14 +5,20 @@ elements are inserted (Zhai and Liu, WWW 2005). Nodes whose text is constant ove
 Those whose text varies are slots, and the part of the tree with the most varying prose is the article.
 What the markup itself calls a menu, advert or comment is never content, however much it varies; that also
 serves hosts with a single page.
+
+A site too large to align at once is aligned in parts. Its texts are then counted over all its pages by their
+*path*, which a page has without any alignment, and each node takes the counts of the paths aligned in it.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import dropwhile, groupby, takewhile
+from typing import NamedTuple
+
+import xxhash
 
 from martwright.llm.html_tree import Block, Element, Page, parse
 
@@ -38,6 +44,8 @@ CONSTANT_WEIGHT = 0.02
 AFTER_TITLE_WEIGHT = 4
 # A block between title and body is a lead, and no byline or date, from this many characters.
 LEAD_CHARS = 80
+# How many siblings of one kind are told apart by their place.
+DISTINCT_SIBLINGS = 4
 
 
 @dataclass(slots=True, eq=False)
@@ -45,7 +53,8 @@ class Node:
     """A node of the template, or of one page's outline, with the elements that it stands for.
 
     `texts` says on how many pages each text occurs here, and `prose` how much varying text it holds. Children
-    with one of the `paragraph_labels` are paragraphs whatever their tag.
+    with one of the `paragraph_labels` are paragraphs whatever their tag. A text is measured against all the node's
+    `pages`, unless `pages_at_path` has the number of those with any text at its own path.
     """
 
     label: tuple[str, str]
@@ -53,6 +62,7 @@ class Node:
     elements: list[Element]
     texts: Counter = field(default_factory=Counter)
     paragraph_labels: set[tuple[str, str]] = field(default_factory=set)
+    pages_at_path: dict[str, int] = field(default_factory=dict)
     pages: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -60,17 +70,42 @@ class Node:
     prose: float = 0
 
     def is_constant(self, text: str, min_pages: int = 2) -> bool:
-        return self.texts[text] >= max(min_pages, MOST * self.pages)
+        return self.texts[text] >= max(min_pages, MOST * self.pages_at_path.get(text, self.pages))
+
+
+class SiteCounts(NamedTuple):
+    """Sums of `placed_texts` over all distinct pages of a site.
+
+    `paths` has each path's pages, characters, characters in links and characters in texts that recur.
+    `texts` has the pages of each path and text hash that is on more than one.
+    """
+
+    site: str
+    paths: Mapping[int, Sequence[int]]
+    texts: Mapping[tuple[int, int], int]
+
 
+def placed_texts(site: str, markup: str | None) -> tuple[int, list[tuple[int, int, int, int]]]:
+    """A digest that copies of the page share, and the path, hash, characters and link characters of its texts."""
+    page = _without_furniture(parse(markup))
+    path_of = _paths(site, page)
+    once_each = {(path_of[element], text): link_chars for element, text, link_chars in page.blocks}
+    texts = [(path, _hash(text), len(text), link_chars) for (path, text), link_chars in once_each.items()]
+    return _hash("\n".join([site, *(block.text for block in page.blocks)])), texts
 
-def extract_articles(markups: Sequence[str | None]) -> list[str]:
-    """The main text of each of some pages of one site, as blocks joined by line feeds."""
+
+def extract_articles(markups: Sequence[str | None], counts: SiteCounts | None = None) -> list[str]:
+    """The main text of each page of one site, as blocks joined by line feeds. A part of a site needs its `counts`."""
     pages = [_without_furniture(parse(markup)) for markup in markups]
+    path_of = {element: path for page in pages for element, path in _paths(counts.site, page).items()} if counts else {}
     _drop_serial_numbers(pages)
     node_of = _induce_template(pages)
     # A page that is there twice is no evidence that its text is constant.
     distinct = list({tuple(block.text for block in page.blocks): page for page in pages}.values())
-    _count_texts(distinct, node_of)
+    if counts:
+        _take_counts(pages, node_of, path_of, counts)
+    else:
+        _count_texts(distinct, node_of)
     _find_paragraph_labels(distinct, node_of)
     prose_by_page = [_prose_by_container(page, node_of) for page in pages]
     for prose in prose_by_page:
@@ -139,6 +174,23 @@ def _without_furniture(page: Page) -> Page:
     return Page(page.elements, [block for block in page.blocks if block.element not in furniture])
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _paths(site: str, page: Page) -> dict[Element, int]:
+    """For each element, a hash of the site and of the tags, names without digits and places that lead to it."""
+    path_of = {page.elements[0]: _hash(site)}
+    for parent in page.elements:
+        places = defaultdict(dict)
+        for child in parent.children:
+            label = f"{child.tag} {child.names and re.sub(r'[0-9]+', '', child.names)}"
+            kind = child.names if child.names or child.tag in PROSE_TAGS else child
+            place = places[label].setdefault(kind, min(len(places[label]), DISTINCT_SIBLINGS))
+            path_of[child] = _hash(f"{path_of[parent]} {place} {label}")
+    return path_of
+
+
 def _drop_serial_numbers(pages: Sequence[Page]) -> None:
     """Take the digits out of names such as post-17, which only one page has and which would align with nothing."""
     seen = Counter(names for page in pages for names in {element.names for element in page.elements})
@@ -161,7 +213,7 @@ def _outline(page: Page) -> Node:
             for child in element.children:
                 shape = shape_of[child]
                 # Only its place tells one bare layout element from the next, so the first few stay apart.
-                seen[shape] += child.tag not in PROSE_TAGS and seen[shape] < 4
+                seen[shape] += child.tag not in PROSE_TAGS and seen[shape] < DISTINCT_SIBLINGS
                 siblings[shape, seen[shape]].append(child)
         return Node((elements[0].tag, elements[0].names), [fold(same) for same in siblings.values()], elements)
 
@@ -214,6 +266,21 @@ def _count_texts(pages: Sequence[Page], node_of: dict[Element, Node]) -> None:
         node.recurring_chars = sum(len(text) * count for text, count in node.texts.items() if count > 1)
 
 
+def _take_counts(
+    pages: Sequence[Page], node_of: dict[Element, Node], path_of: dict[Element, int], counts: SiteCounts
+) -> None:
+    """As `_count_texts`, from the counts of the whole site. Optional siblings give one node several paths."""
+    placed = defaultdict(set)
+    for element, text, _ in (block for page in pages for block in page.blocks):
+        placed[node_of[element]].add((path_of[element], text))
+    for node, texts in placed.items():
+        totals = (counts.paths[path] for path in {path for path, _ in texts})
+        node.pages, node.chars, node.link_chars, node.recurring_chars = map(sum, zip(*totals))
+        for path, text in texts:
+            node.texts[text] += counts.texts.get((path, _hash(text)), 1)
+            node.pages_at_path[text] = max(node.pages_at_path.get(text, 0), counts.paths[path][0])
+
+
 def _find_paragraph_labels(pages: Sequence[Page], node_of: dict[Element, Node]) -> None:
     for page in pages:
         varying = {element for element, text, _ in page.blocks if not node_of[element].is_constant(text)}

@@ -120,5 +120,18 @@ def test_a_large_host_is_split_and_odd_rows_have_defined_results(spark):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+@pytest.mark.parametrize("pages_per_wrapper", [6, 48])
+def test_a_rare_layout_is_learned_from_all_pages_of_a_large_host(spark, pages_per_wrapper):
+    markups = [marked_page(n) if n % 101 else unmarked_page(n) for n in range(2000)]
+    rows = [(n, f"https://big.example.org/{n}", markup) for n, markup in enumerate(markups)]
+    expected = {n: "\n".join(article(n)) for n in range(2000)}
+    # Copies of one rare page land in many panels, and must still count as one page.
+    rows += [(n, f"https://big.example.org/{n}", markups[101]) for n in range(2000, 2100)]
+    expected |= {n: expected[101] for n in range(2000, 2100)}
+    found = extract_main_text(literal_table(spark, rows, PAGE), pages_per_wrapper).collect()
+    assert len(found) == len(rows)
+    assert sum(row.text != expected[row.page_id] for row in found) == 0
+
+
 def test_empty_table(spark):
     assert extract_main_text(literal_table(spark, [], PAGE)).count() == 0
