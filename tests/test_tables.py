@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.queries import changes
 from martwright.runtime.literals import literal_table
+from martwright.runtime.paths import size_in_bytes
 from martwright.runtime.scratch import SHARED_FOLDER_SETTING, Iteration, materialize, scratch_folder
 from martwright.sources.load_state import NEVER_LOADED, Load, LoadState
 from martwright.sources.partitions import Partition
@@ -189,3 +190,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_ids_that_never_repeat_are_stored_in_far_less_than_their_length(spark, store):
+    store.save("ids", spark.range(0, 20_000, 1, 1).selectExpr("sha(string(id)) AS id"))
+    assert size_in_bytes(spark, store.table("ids").location) < 0.7 * 40 * 20_000
