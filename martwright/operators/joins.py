@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import quoted
 
+# The 64-bit words of the bitmap by which `screen` knows a set of keys.
+SCREEN_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -45,6 +48,22 @@ def lookup(
     return joined.drop("_key_hash", "_other_key_hash", *aliases)
 
 
+def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of `keys` in its columns, and those that cannot, without shuffling `rows`.
+
+    Each key sets one bit in a bitmap of fixed size, which is broadcast. The first part still needs an exact join:
+    a million keys let one in 70 of the other rows through. Nulls are values like any other.
+    """
+    if rows.select(*map(quoted, keys.columns)).dtypes != keys.dtypes:
+        raise TypeError(f"The key {keys.columns} must have the same types on both sides.")
+    place = f"pmod(xxhash64({', '.join(map(quoted, keys.columns))}), {64 * SCREEN_WORDS}) AS _place"
+    word, bit = F.expr("_place DIV 64"), F.expr("shiftleft(1L, int(_place % 64))")
+    bitmap = keys.selectExpr(place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.selectExpr("*", place).join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_set).drop("_place", "_word", "_bits"), probed.where(~is_set).drop("_place", "_word", "_bits")
+
+
 def expand(parents: DataFrame, *branches: tuple[DataFrame, str]) -> DataFrame:
     """`parents` left-joined to each table of children on its key, where one key may have very many on either side.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import PURCHASED_AT, moment
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, screen
 from martwright.plans.warehouse import Build, build_warehouse
 from martwright.runtime.scratch import cached
 from martwright.schema import CUSTOMERS, ORDERS, REVIEWS
@@ -28,8 +28,9 @@ def erase_expired_accounts(staging: Store, warehouse: Store, inactive_since: dat
     orders, customers, reviews = (staging.table(entity.staging_table) for entity in (ORDERS, CUSTOMERS, REVIEWS))
     with cached(expired_accounts(orders.read(), inactive_since)) as accounts:
         if expired := accounts.count():
-            their_orders = lookup(orders.read(), accounts, "customer_id", "semi").select("order_id").distinct()
-            customers.rewrite(lambda rows: lookup(rows, accounts, "customer_id", "anti"))
+            candidates, _ = screen(orders.read(), accounts)
+            their_orders = lookup(candidates, accounts, "customer_id", "semi").select("order_id").distinct()
+            customers.rewrite(lambda rows: _without(rows, accounts))
             reviews.rewrite(lambda rows: _blanked(rows, "review_comment_message", their_orders))
             orders.rewrite(lambda rows: _blanked(rows, "customer_id", accounts))
     log.info("Erased %d accounts from staging", expired)
@@ -49,7 +50,15 @@ def personal_data(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS row_count", f"{accounts} AS accounts", f"{comments} AS comments")
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have none of the `keys`."""
+    candidates, others = screen(rows, keys)
+    return others.unionByName(lookup(candidates, keys, keys.columns, "anti"))
+
+
 def _blanked(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows with null in `column` where they have one of the distinct `keys`."""
-    marked = lookup(rows, keys.withColumn("_erased", F.lit(True)), keys.columns)
-    return marked.withColumn(column, F.when(F.col("_erased").isNull(), F.col(column))).drop("_erased")
+    candidates, others = screen(rows, keys)
+    marked = lookup(candidates, keys.withColumn("_erased", F.lit(True)), keys.columns)
+    blanked = marked.withColumn(column, F.when(F.col("_erased").isNull(), F.col(column))).drop("_erased")
+    return others.unionByName(blanked)

@@ -64,6 +64,19 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffle_sizes(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """What each shuffle takes in when the rows are computed."""
+
+    def below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName() == "Exchange" else []
+        return own + [size for n in range(node.children().size()) for size in below(node.children().apply(n))]
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _order(row: tuple) -> tuple:
     exact = tuple("" if isinstance(value, float) else repr(value) for value in row)
     return exact, tuple(round(value, 6) for value in row if isinstance(value, float))

@@ -11,7 +11,7 @@ import pytest
 from martwright.cli import main
 from martwright.models.catalog import MODELS, ROW_FLOORS, Model
 from martwright.models.intermediate import int_payments_reviews
-from martwright.plans.erasure import expired_accounts
+from martwright.plans.erasure import _blanked, expired_accounts
 from martwright.plans.grading import grade_export
 from martwright.plans.staging import load_staging
 from martwright.plans.warehouse import BUILD_STEPS, build_warehouse, check_row_floors
@@ -21,8 +21,9 @@ from martwright.schema import CUSTOMERS, ENTITIES, GEOLOCATION, ITEMS, ORDERS, P
 from martwright.sources.csv_files import read_csv
 from martwright.sources.export import Export
 from martwright.sources.tables import Store
-from tests.comparison import assert_same_rows, data_files
+from tests.comparison import assert_same_rows, data_files, shuffle_sizes
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FILES = "shop_{}.csv"
 SHOP = {
     ORDERS: [
@@ -251,3 +252,11 @@ def test_command_line_runs_from_csv_to_marts_and_parses_each_file_once(spark, tm
     statement, output = f"SELECT {', '.join(columns.split())} FROM mart_seller", str(tmp_path / "answer")
     assert main(["sql", warehouse, statement, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_erasing_does_not_shuffle_the_rows_that_it_leaves_alone(spark, settings):
+    rows = spark.range(5_000).selectExpr("string(nullif(id, 7)) AS key", "id AS note")
+    with settings(NO_BROADCASTS):
+        blanked = _blanked(rows, "note", rows.where("note < 10").select("key"))
+        assert sum(shuffle_sizes(blanked)) < 100
+    assert_same_rows(blanked, rows.selectExpr("key", "IF(note < 10 AND key IS NOT NULL, NULL, note)"))
