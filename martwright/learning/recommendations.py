@@ -21,6 +21,8 @@ from martwright.schema import PERSON
 SHOP_WEIGHT = 4
 # The number of places in the first section of a shelf.
 FIRST_SECTION = 10
+# Every buyer starts at the front of the shop's shelf, so that many of its sections are offered in that many copies.
+BUSY_SECTIONS, COPIES = 3, 256
 # Puts a row on the shelf of the whole shop, which is null, and on that of its category if it has one.
 _SHELVES = "explode(array_distinct(array(NULL, product_category_name))) AS shelf"
 
@@ -43,8 +45,9 @@ def recommend(history: DataFrame, products: DataFrame, length: int = 5) -> DataF
         .withColumn("section", F.explode(F.sequence(F.lit(0), _section(F.col("owned") + length))))
     )
     stock = _shelf_places(history).withColumn("section", _section(F.col("place")))
-    candidates = lookup(interests, stock, ["shelf", "section"], "inner", nulls_match=True)
-    candidates = candidates.where(F.col("place") <= F.col("owned") + length)
+    # The join multiplies its rows, so they are dealt out anew before any task has to hold them for grouping.
+    candidates = _offers(interests, stock).where(F.col("place") <= F.col("owned") + length)
+    candidates = candidates.repartition(PERSON, "product_id")
     from_shop = f"{SHOP_WEIGHT} * max(buyers) / {seen['purchases']}"
     from_category = "max(IF(shelf IS NULL, 0, owned * buyers / shelf_buyers))"
     scored = (
@@ -57,6 +60,14 @@ def recommend(history: DataFrame, products: DataFrame, length: int = 5) -> DataF
     return scored.select(PERSON, list_rank.alias("list_rank"), "product_id").where(F.col("list_rank") <= length)
 
 
+def _offers(interests: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each interest with the products in its section of a shelf."""
+    copies = f"IF(shelf IS NULL AND section < {BUSY_SECTIONS}, {COPIES}, 1)"
+    interests = interests.withColumn("copy", F.expr(f"pmod(hash({PERSON}), {copies})"))
+    stock = stock.withColumn("copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+    return lookup(interests, stock, ["shelf", "section", "copy"], "inner", nulls_match=True)
+
+
 def _section(place: Column) -> Column:
     """Shelves are joined in growing sections: most buyers need only the first, and a reseller not very many."""
     return F.floor(F.sqrt((place - 1) / FIRST_SECTION))

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from martwright.learning.linear import fitted_probability
+from martwright.learning.recommendations import _offers
 from martwright.learning.zones import delivery_zones
 from martwright.queries import predictions
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
@@ -236,3 +237,13 @@ def test_every_order_of_awkward_data_gets_a_finite_score(spark, awkward_tables):
 )
 def test_no_rows_in_no_rows_out(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
+
+
+def test_the_buyers_at_the_shelf_of_the_whole_shop_do_not_meet_in_one_task(spark, settings, many_partitions):
+    front = ["string(NULL) AS shelf", "0 AS section"]
+    interests = spark.range(4_000).selectExpr("id AS customer_unique_id", *front)
+    stock = spark.range(5).selectExpr("id AS product_id", *front)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = Counter(_offers(interests, stock).selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 20_000
+    assert max(per_task.values()) < 5_000
