@@ -1,13 +1,18 @@
 """Which tables the warehouse has, what each is built from and how many rows it is expected to hold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import intermediate, marts
+from martwright.models.layout import ANY_KEYS, Layout
+from martwright.operators.cleaning import read_values
 from martwright.runtime.parallel import side_by_side
 from martwright.schema import ENTITIES, Entity
+from martwright.sources.export import Export
 
 
 @dataclass(frozen=True)
@@ -17,6 +22,12 @@ class Model:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
 
+    def apply(self, tables: Iterable[DataFrame], layout: Callable[[], Layout]) -> DataFrame:
+        """The rows made from the input `tables`. The layout is worked out only if `build` takes one."""
+        if "layout" in signature(self.build).parameters:
+            return self.build(*tables, layout=layout())
+        return self.build(*tables)
+
 
 MODELS = {
     "int_customers_geo": Model(intermediate.int_customers_geo, ("stg_customers", "stg_geolocation")),
@@ -78,14 +89,29 @@ _DERIVATIONS = MODELS | {
 class WarehouseView(dict[str, DataFrame]):
     """Staging and warehouse tables by name, derived on first use from the `staged` rows of each entity."""
 
-    def __init__(self, spark: SparkSession, staged: Callable[[Entity], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        staged: Callable[[Entity], DataFrame],
+        layout: Callable[[], Layout] = lambda: ANY_KEYS,
+    ):
         super().__init__()
         self._spark = spark
         self._staged = staged
+        self._layout = cache(layout)
+
+    @classmethod
+    def of(cls, export: Export) -> "WarehouseView":
+        """The tables of an export, in the layout that suits its keys."""
+
+        def rows_of(entity: Entity) -> DataFrame | None:
+            return read_values(export.raw(entity)) if export.has(entity) else None
+
+        return cls(export.spark, export.staged, lambda: Layout.of(export.spark, rows_of))
 
     def __missing__(self, name: str) -> DataFrame:
         if model := _DERIVATIONS.get(name):
-            self[name] = model.build(*side_by_side(self._spark, self.__getitem__, model.inputs))
+            self[name] = model.apply(side_by_side(self._spark, self.__getitem__, model.inputs), self._layout)
         else:
             self[name] = self._staged(_STAGING_ENTITIES[name])
         return self[name]
@@ -94,4 +120,4 @@ class WarehouseView(dict[str, DataFrame]):
         """`mart_product` without its rank, which is not worth deriving for a report that does not use it."""
         if "mart_product" in self:
             return self["mart_product"].drop("revenue_rank")
-        return marts.product_months(*map(self.__getitem__, MODELS["mart_product"].inputs))
+        return marts.product_months(*map(self.__getitem__, MODELS["mart_product"].inputs), self._layout())

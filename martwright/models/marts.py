@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from martwright.functions.amounts import TOTAL_TYPE, item_total, or_zero, rounded_mean, total
 from martwright.functions.dates import order_date, order_month, order_year
 from martwright.functions.labels import payment_segment, sentiment
+from martwright.models.layout import ANY_KEYS, Layout
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import with_descending_rank
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame, summaries: DataFrame) -> DataFrame:
+def fact_order_items(items: DataFrame, orders: DataFrame, summaries: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """Each enriched item with the delivery, score and calendar of its order; items without one drop out."""
-    reviewed = lookup(orders, summaries.select("order_id", "avg_review_score"), "order_id")
-    return lookup(items, reviewed, "order_id", "inner").select(
+    reviewed = layout.join(orders, summaries.select("order_id", "avg_review_score"), "order_id")
+    return layout.join(items, reviewed, "order_id", "inner").select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -43,14 +44,14 @@ def revenue_per_order(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(F.count("*").alias("item_rows"), total(item_total()).alias("revenue"))
 
 
-def mart_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+def mart_orders(orders: DataFrame, items: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """Each staged order row with its date, status and revenue, which is 0 without items."""
-    return lookup(orders, revenue_per_order(items), "order_id").select(
+    return layout.join(orders, revenue_per_order(items), "order_id").select(
         "order_id", "customer_id", order_date(), or_zero("revenue").alias("total_revenue"), "order_status"
     )
 
 
-def mart_customer(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def mart_customer(customers: DataFrame, orders: DataFrame, items: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """Location, order count, lifetime value and lateness of each account, with or without orders.
 
     `avg_order_value` and `late_deliveries` are measured over items, not over orders.
@@ -60,11 +61,11 @@ def mart_customer(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
         F.count("item_total").alias("priced_rows"),
         total("item_total").alias("revenue"),
     )
-    purchases = orders.groupBy("customer_id", "order_id").agg(
+    purchases = layout.gather(orders, "order_id").groupBy("customer_id", "order_id").agg(
         F.count("*").alias("order_rows"), F.expr("count_if(delivery_status = 'late') AS late_rows")
     )
     spending = (
-        lookup(purchases, baskets, "order_id")
+        layout.join(purchases, baskets, "order_id")
         .groupBy("customer_id")
         .agg(
             F.expr("count(order_id) AS total_orders"),
@@ -129,10 +130,10 @@ def mart_payments(summaries: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def product_months(items: DataFrame, orders: DataFrame) -> DataFrame:
+def product_months(items: DataFrame, orders: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """Monthly sales per product: `mart_product` without its rank."""
     product = ["product_id", "product_category_name"]
-    return _monthly_sales(items, orders, product).select(
+    return _monthly_sales(items, orders, product, layout).select(
         *product,
         "order_year",
         "order_month",
@@ -142,15 +143,15 @@ def product_months(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def mart_product(items: DataFrame, orders: DataFrame) -> DataFrame:
+def mart_product(items: DataFrame, orders: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """Monthly sales per product, with one revenue rank over all products and months."""
-    return with_descending_rank(product_months(items, orders), "total_revenue", "revenue_rank")
+    return with_descending_rank(product_months(items, orders, layout), "total_revenue", "revenue_rank")
 
 
-def mart_seller(items: DataFrame, orders: DataFrame) -> DataFrame:
+def mart_seller(items: DataFrame, orders: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """Monthly sales per seller. `avg_delivery_days` and `late_orders` are measured over items."""
     seller = ["seller_id", "seller_city", "seller_state"]
-    return _monthly_sales(items, orders, seller).select(
+    return _monthly_sales(items, orders, seller, layout).select(
         *seller,
         "order_year",
         "order_month",
@@ -162,22 +163,22 @@ def mart_seller(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_sales(items: DataFrame, orders: DataFrame, by: Sequence[str]) -> DataFrame:
+def _monthly_sales(items: DataFrame, orders: DataFrame, by: Sequence[str], layout: Layout) -> DataFrame:
     """Sums over all pairs of an item and a row of its order. Items without one fall in the null month."""
-    sales = items.groupBy(*by, "order_id").agg(
+    sales = layout.gather(items, "order_id").groupBy(*by, "order_id").agg(
         F.count("*").alias("item_rows"),
         total("item_total").alias("revenue"),
         total("price").alias("price_sum"),
         F.count("price").alias("priced_rows"),
     )
-    deliveries = orders.groupBy("order_id", order_year(), order_month()).agg(
+    deliveries = layout.gather(orders, "order_id").groupBy("order_id", order_year(), order_month()).agg(
         F.count("*").alias("order_rows"),
         F.sum("actual_delivery_days").alias("delivery_days"),
         F.count("actual_delivery_days").alias("delivered_rows"),
         F.expr("count_if(delivery_status = 'late') AS late_rows"),
     )
     return (
-        lookup(sales, deliveries, "order_id")
+        layout.join(sales, deliveries, "order_id")
         .fillna({"order_rows": 1})
         .groupBy(*by, "order_year", "order_month")
         .agg(

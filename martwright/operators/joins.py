@@ -9,6 +9,10 @@ from martwright.functions.parsing import quoted
 
 # The 64-bit words of the bitmap by which `screen` knows a set of keys.
 SCREEN_WORDS = 1 << 20
+# The bins of the histogram in which `has_hot_key` looks for a peak.
+KEY_BINS = 1024
+# From this many rows of one key on, the children in a join are worth splitting.
+MANY_CHILDREN = 10_000
 
 
 def lookup(
@@ -83,6 +87,18 @@ def expand(parents: DataFrame, *branches: tuple[DataFrame, str]) -> DataFrame:
     return joined
 
 
+def has_hot_key(rows: DataFrame, key: str, more_than: int) -> bool:
+    """Whether a table too large for a broadcast has a `key`, null included, on about `more_than` rows or more.
+
+    Such a key stands out in a histogram of the keys' hashes, which costs a scan of the column and no real shuffle.
+    """
+    if _fits_a_broadcast(rows):
+        return False
+    bins = rows.groupBy(F.pmod(F.hash(quoted(key)), F.lit(KEY_BINS))).count()
+    counts = [count for _, count in bins.collect()]
+    return max(counts, default=0) - sum(counts) / KEY_BINS > more_than
+
+
 def _fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of their size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

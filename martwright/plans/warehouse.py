@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import MODELS, ROW_FLOORS, Model
+from martwright.models.layout import ANY_KEYS, Layout
 from martwright.runtime.literals import literal_table
 from martwright.runtime.parallel import side_by_side, started_together
 from martwright.sources.tables import Store
@@ -110,7 +111,14 @@ def _build_tables(staging: Store, warehouse: Store, models: Mapping[str, Model])
         return (warehouse if name in models else staging).table(name).read()
 
     def plan(name: str) -> DataFrame:
-        return models[name].build(*map(read, models[name].inputs))
+        return models[name].apply(map(read, models[name].inputs), lambda: layout)
+
+    try:
+        layout = Layout.of(staging.spark, lambda entity: read(entity.staging_table))
+    except Exception as error:
+        # The table that needs the unreadable one fails in its turn, and is reported then.
+        log.warning("The keys in staging cannot be counted: %s", error)
+        layout = ANY_KEYS
 
     outcomes = {name: Outcome(name, "skipped") for step in BUILD_STEPS for name in step}
     for step in BUILD_STEPS:

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.cli import main
-from martwright.models.catalog import MODELS, ROW_FLOORS, Model
+from martwright.models.catalog import MODELS, ROW_FLOORS, Model, WarehouseView
 from martwright.models.intermediate import int_payments_reviews
+from martwright.models.layout import ANY_KEYS, Layout
 from martwright.plans.erasure import _blanked, expired_accounts
 from martwright.plans.grading import grade_export
 from martwright.plans.staging import load_staging
@@ -260,3 +261,28 @@ def test_erasing_does_not_shuffle_the_rows_that_it_leaves_alone(spark, settings)
         blanked = _blanked(rows, "note", rows.where("note < 10").select("key"))
         assert sum(shuffle_sizes(blanked)) < 100
     assert_same_rows(blanked, rows.selectExpr("key", "IF(note < 10 AND key IS NOT NULL, NULL, note)"))
+
+
+@pytest.fixture(scope="module")
+def awkward_view(spark, awkward_tables):
+    view, stored = WarehouseView.of(Export(spark, awkward_tables)), Store.scratch(spark)
+    view.update({name: stored.save(name, view[name]) for name in BUILD_STEPS[0]})
+    return view
+
+
+@pytest.mark.parametrize(
+    "name", ["int_payments_reviews", "fact_order_items", "mart_orders", "mart_customer", "mart_seller"]
+)
+def test_even_keys_give_the_same_rows_in_fewer_shuffles(awkward_view, settings, name):
+    inputs = [awkward_view[table] for table in MODELS[name].inputs]
+    with settings(NO_BROADCASTS):
+        even, split = (MODELS[name].build(*inputs, layout=layout) for layout in (Layout(hot_keys=False), ANY_KEYS))
+        assert len(shuffle_sizes(even)) < len(shuffle_sizes(split))
+    assert_same_rows(even, split)
+
+
+@pytest.mark.parametrize(("key", "is_hot"), [("id", False), ("least(id, 9)", True), ("IF(id < 9, id, NULL)", True)])
+def test_an_order_with_very_many_items_is_not_gathered_in_one_task(spark, settings, key, is_hot):
+    with settings(NO_BROADCASTS):
+        layout = Layout.of(spark, {ITEMS: spark.range(300_000).selectExpr(f"{key} AS order_id")}.get)
+    assert layout.hot_keys == is_hot
