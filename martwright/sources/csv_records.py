@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from martwright.functions import csv_text
 from martwright.runtime.scratch import materialize
 
-SPLIT = ["file", "block"]
-PLACE = [*SPLIT, "line"]
+# A block of short lines has millions of them, too many to sort in one task, so it is split further.
+STRETCH_LINES = 4096
+SPLIT = ["file", "block", "stretch"]
+PLACE = ["file", "block", "line"]
 
 
 def read_lines(spark: SparkSession, location: str, **options: str) -> DataFrame:
@@ -32,6 +34,7 @@ def to_records(lines: DataFrame) -> DataFrame:
     nothing but such a header.
     """
     flips = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2""")
+    lines = lines.withColumn("stretch", F.expr(f"line DIV {STRETCH_LINES}"))
     earlier = Window.partitionBy(*SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = lines.withColumn("flips", flips).withColumn("flips_before", F.sum("flips").over(earlier) - F.col("flips"))
     lines = materialize(counted)
@@ -70,7 +73,7 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.bool_and(steady.when(is_even, opens).otherwise(closes)).alias("sound_from_outside"),
         F.bool_and(steady.when(is_even, closes).otherwise(opens)).alias("sound_from_inside"),
     )
-    earlier_flips = "sum(flips) OVER (PARTITION BY file ORDER BY block) - flips AS flips_in_earlier_splits"
+    earlier_flips = "sum(flips) OVER (PARTITION BY file ORDER BY block, stretch) - flips AS flips_in_earlier_splits"
     is_sound = "IF(flips_in_earlier_splits % 2 = 0, sound_from_outside, sound_from_inside)"
     in_file = "OVER (PARTITION BY file)"
     return summaries.selectExpr("*", earlier_flips).selectExpr(

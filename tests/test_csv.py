@@ -151,3 +151,11 @@ def test_a_folder_can_serve_as_inbox(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     files = parse_files(read_inbox_folder(spark, str(tmp_path)))
     assert_same_rows(files.select("file_name", "header"), [("one.csv", ["ç", "b"])])
+
+
+def test_the_lines_of_one_block_are_shared_out_even_inside_a_value(spark, tmp_path, many_partitions):
+    (tmp_path / "notes.csv").write_text("id,note\n" + "".join(f'{n},"a\nb\nc"\n' for n in range(12_000)))
+    rows = read_csv(spark, str(tmp_path / "notes.csv"))
+    assert max(spark.read.parquet(file).count() for file in rows.inputFiles()) < 30_000
+    in_order = rows.orderBy("line_no").select("id", "note").collect()
+    assert in_order == [(str(n), "a\nb\nc") for n in range(12_000)]
