@@ -286,3 +286,8 @@ def test_an_order_with_very_many_items_is_not_gathered_in_one_task(spark, settin
     with settings(NO_BROADCASTS):
         layout = Layout.of(spark, {ITEMS: spark.range(300_000).selectExpr(f"{key} AS order_id")}.get)
     assert layout.hot_keys == is_hot
+
+
+def test_the_parsed_copy_of_an_export_is_compressed_like_a_table(spark, tmp_path):
+    (file,) = write_shop(spark, tmp_path).parsed_once().raw(ORDERS).inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
