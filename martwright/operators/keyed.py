@@ -21,6 +21,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str = LINE_NO) ->
     return firsts.select(*key, order, "_first.*").selectExpr(*map(quoted, rows.columns))
 
 
+def first_per_unseen_key(rows: DataFrame, seen: DataFrame, key: Sequence[str], order: str = LINE_NO) -> DataFrame:
+    """As `first_per_key` for the keys that do not occur in `seen`, in one shuffle. Only its keys are read."""
+    both = rows.unionByName(seen.select(*key, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    rest = F.struct(*(quoted(name) for name in rows.columns if name not in (*key, order)))
+    firsts = both.groupBy(*key).agg(
+        F.min_by(rest, order).alias("_first"), F.min(order).alias(order), F.max("_seen").alias("_seen")
+    )
+    return firsts.where("_seen IS NULL").select(*key, order, "_first.*").selectExpr(*map(quoted, rows.columns))
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str = LINE_NO) -> DataFrame:
     """The row with the greatest `order` for each key, chosen column by column so that unused ones are not read."""
     rest = [quoted(name) for name in rows.columns if name not in key]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.operators.cleaning import only_fields, tidy, tidy_lines
-from martwright.operators.keyed import first_per_key, with_unseen_key
+from martwright.operators.keyed import first_per_key, first_per_unseen_key
 from martwright.quality.reconciliation import rows_never_loaded
 from martwright.runtime.parallel import side_by_side
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Entity
@@ -43,8 +43,10 @@ def load_by_key(
     previous, stored = state.last_load(table.name), _stored_rows(table)
     lines = tidy_lines(raw, time_format)
     if previous and stored is not None:
-        lines = with_unseen_key(lines, stored, key)
-    return state.record(_insert(only_fields(first_per_key(lines, key)), table, stored, previous, now))
+        firsts = first_per_unseen_key(lines, stored, key)
+    else:
+        firsts = first_per_key(lines, key)
+    return state.record(_insert(only_fields(firsts), table, stored, previous, now))
 
 
 def load_by_timestamp(

@@ -14,11 +14,12 @@ from martwright.models.intermediate import int_order_items_enriched
 from martwright.operators.changes import snapshot_diff
 from martwright.operators.components import connected_components
 from martwright.operators.joins import expand, lookup
+from martwright.operators.keyed import first_per_key, first_per_unseen_key, with_unseen_key
 from martwright.operators.nearest import nearest_sites
 from martwright.operators.ordered import RANGE, SplitWindow, medians, with_descending_rank
 from martwright.runtime.literals import literal_table
 from martwright.schema import SELLERS
-from tests.comparison import assert_same_rows, final_plan
+from tests.comparison import assert_same_rows, final_plan, shuffle_sizes
 
 # Thresholds scaled down so that kilobytes are treated as gigabytes would be.
 AS_IF_LARGE = {
@@ -213,3 +214,12 @@ def test_copurchase_rank_solves_the_pagerank_equations(spark, orders):
     for product, neighbours, score in ranked:
         assert neighbours == np.count_nonzero(weights[place[product]])
         assert score == pytest.approx(exact[place[product]], rel=5e-4)
+
+
+@pytest.mark.parametrize("known", [["hot", "hot", "unused"], [None, "g1"]])
+def test_the_first_rows_of_new_keys_take_one_shuffle(spark, lopsided, settings, known):
+    seen = literal_table(spark, zip(known), "g string")
+    with settings(AS_IF_LARGE):
+        firsts = first_per_unseen_key(lopsided, seen, ["g"], "n")
+        assert len(shuffle_sizes(firsts)) == 1
+    assert_same_rows(firsts, first_per_key(with_unseen_key(lopsided, seen, ["g"]), ["g"], "n"))
