@@ -71,16 +71,16 @@ def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 def expand(parents: DataFrame, *branches: tuple[DataFrame, str]) -> DataFrame:
     """`parents` left-joined to each table of children on its key, where one key may have very many on either side.
 
-    Spark cannot split the right side of a left join. So unless they are few enough to be broadcast, the children get
-    a row of nulls for each key of `parents` that they lack. An inner join, in which it can split either side, then
-    gives the same result.
+    Spark cannot split the right side of a left join. So if a key does have very many, the children get a row of
+    nulls for each key of `parents` that they lack. An inner join, in which it can split either side, then gives the
+    same result.
     """
     joined = parents
     for children, on in branches:
-        if _fits_a_broadcast(children):
+        children = children.dropna(subset=on)
+        if not has_hot_key(children, on, MANY_CHILDREN):
             joined = lookup(joined, children, on)
             continue
-        children = children.dropna(subset=on)
         childless = parents.select(on).distinct().join(children.select(on).distinct(), on, "anti")
         padded = children.unionByName(childless, allowMissingColumns=True)
         joined = lookup(joined, padded, on, "inner", nulls_match=True)

@@ -223,3 +223,9 @@ def test_the_first_rows_of_new_keys_take_one_shuffle(spark, lopsided, settings,
         firsts = first_per_unseen_key(lopsided, seen, ["g"], "n")
         assert len(shuffle_sizes(firsts)) == 1
     assert_same_rows(firsts, first_per_key(with_unseen_key(lopsided, seen, ["g"]), ["g"], "n"))
+
+
+def test_expand_shuffles_the_parents_once_if_no_key_has_many_children(spark, settings):
+    parents, children = spark.range(5_000).toDF("key"), spark.range(100).selectExpr("id AS key", "id AS child")
+    with settings(AS_IF_LARGE):
+        assert sorted(shuffle_sizes(expand(parents, (children, "key")))) == [100, 5_000]
