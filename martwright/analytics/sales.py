@@ -68,21 +68,36 @@ def cube(fact: DataFrame) -> DataFrame:
 
     `rollup_level` adds 4, 2 and 1 for each of the three that is left out, which tells a total from a
     group whose value is null.
+
+    An order counts in a group by the first of its rows there. So the cube only adds numbers up, and holds its
+    groups in memory rather than their orders.
     """
     dimensions = ["order_year", "product_category_name", "delivery_status"]
-    # Reducing to orders first keeps the cube from copying every item eight times.
+    # Reducing to orders first leaves no order more rows than the result has.
     per_order = fact.groupBy(*dimensions, "order_id").agg(
         F.count("*").alias("item_rows"), total("item_total").alias("revenue")
     )
+    # Every subset of three dimensions begins one of their rotations, so three sorts serve all eight.
+    firsts = {}
+    for turn in range(3):
+        rotation = dimensions[turn:] + dimensions[:turn]
+        in_order = Window.partitionBy("order_id").orderBy(*rotation)
+        for kept in range(4):
+            level = sum(4 >> dimensions.index(name) for name in rotation[kept:])
+            group = F.struct(F.lit(True), *rotation[:kept])
+            firsts.setdefault(level, ~F.lag(group).over(in_order).eqNullSafe(group))
+    first_in = sum(is_first.cast("int") * (1 << level) for level, is_first in firsts.items())
+    counts = (F.expr(f"count_if(getbit(first_in, {level}) = 1)") for level in range(8))
     return (
-        per_order.cube(*dimensions)
+        per_order.withColumn("first_in", F.when(F.col("order_id").isNotNull(), first_in))
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
             F.sum("item_rows").alias("item_rows"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.array(*counts).alias("orders"),
             total("revenue").alias("revenue"),
         )
-        .select("rollup_level", *dimensions, "item_rows", "total_orders", "revenue")
+        .selectExpr("rollup_level", *dimensions, "item_rows", "orders[rollup_level] AS total_orders", "revenue")
     )
 
 

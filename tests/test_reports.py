@@ -5,9 +5,10 @@ from datetime import date, datetime
 
 import pytest
 
+from martwright.analytics.sales import cube
 from martwright.queries import changes, drilldowns, predictions, quality, refresh, reports
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffle_sizes
 
 
 @pytest.fixture
@@ -177,3 +178,18 @@ def test_stale_months_are_those_whose_rows_came_or_changed_since(run):
         REVIEWS: landing((review("R", "B"), "2023-08-01")),
     }
     assert_same_rows(run(changes.stale_fact_months, shop), [("2023-05", 1, 1, 0), ("2023-06", 1, 0, 7)])
+
+
+def test_the_cube_counts_orders_exactly_without_a_copy_of_each_per_level(spark):
+    fact = spark.range(3_000).selectExpr(
+        "nullif(id % 700, 0) AS order_id",
+        "nullif(pmod(hash(id, 1), 3), 0) AS order_year",
+        "nullif(pmod(hash(id, 2), 4), 0) AS product_category_name",
+        "nullif(pmod(hash(id, 3), 3), 0) AS delivery_status",
+        "CAST(id AS DECIMAL(18, 2)) AS item_total",
+    )
+    dimensions = "order_year, product_category_name, delivery_status"
+    measures = "count(*), count(DISTINCT order_id), sum(item_total)"
+    plain = f"SELECT grouping_id(), {dimensions}, {measures} FROM {{fact}} GROUP BY CUBE ({dimensions})"
+    assert_same_rows(cube(fact), spark.sql(plain, fact=fact))
+    assert max(shuffle_sizes(cube(fact))) <= 3_000
