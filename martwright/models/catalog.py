@@ -11,8 +11,10 @@ from martwright.models import intermediate, marts
 from martwright.models.layout import ANY_KEYS, Layout
 from martwright.operators.cleaning import read_values
 from martwright.runtime.parallel import side_by_side
+from martwright.runtime.scratch import materialize
 from martwright.schema import ENTITIES, Entity
 from martwright.sources.export import Export
+from martwright.sources.partitions import COMPRESSION
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,25 @@ class WarehouseView(dict[str, DataFrame]):
             self[name] = self._staged(_STAGING_ENTITIES[name])
         return self[name]
 
+    def share_inputs(self, *names: str) -> None:
+        """Store each table from which several of the named ones would be derived, so that it is derived once."""
+        uses: dict[str, int] = {}
+
+        def count_uses(name: str) -> None:
+            if name in self:
+                return
+            if name not in uses and name in _DERIVATIONS:
+                for table in _DERIVATIONS[name].inputs:
+                    count_uses(table)
+            uses[name] = uses.get(name, 0) + 1
+
+        for name in names:
+            count_uses(name)
+        for name, count in uses.items():
+            # A table with a single input joins nothing, and is cheaper to derive again.
+            if count > 1 and (name not in _DERIVATIONS or len(_DERIVATIONS[name].inputs) > 1):
+                self[name] = materialize(self[name], COMPRESSION)
+
     def product_months(self) -> DataFrame:
         """`mart_product` without its rank, which is not worth deriving for a report that does not use it."""
         if "mart_product" in self:

@@ -28,7 +28,7 @@ def current(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataF
 
 def warehouse_view(spark: SparkSession, data_dir: str) -> WarehouseView:
     """The warehouse tables: as stored if the folder is a built warehouse, otherwise derived from its export."""
-    view = WarehouseView(spark, Export(spark, data_dir).staged)
+    view = WarehouseView.of(Export(spark, data_dir))
     stored = [name for name in visible_names(spark, data_dir) if name in MODELS]
     view.update(zip(stored, side_by_side(spark, lambda name: Store(spark, data_dir).table(name).read(), stored)))
     return view

@@ -120,6 +120,7 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the fact table and three marts, to expose rows that joins lose or multiply."""
     tables = warehouse_view(spark, data_dir)
+    tables.share_inputs("mart_orders", "fact_order_items", "mart_product", "mart_seller")
     return reconciliation.revenue_by_table(
         tables["mart_orders"], tables["fact_order_items"], tables.product_months(), tables["mart_seller"]
     )

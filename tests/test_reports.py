@@ -193,3 +193,9 @@ def test_the_cube_counts_orders_exactly_without_a_copy_of_each_per_level(spark):
     plain = f"SELECT grouping_id(), {dimensions}, {measures} FROM {{fact}} GROUP BY CUBE ({dimensions})"
     assert_same_rows(cube(fact), spark.sql(plain, fact=fact))
     assert max(shuffle_sizes(cube(fact))) <= 3_000
+
+
+def test_the_reconciled_tables_do_not_each_stage_the_items_again(run):
+    report = run(quality.revenue_reconciliation, {ORDERS: [order("A", "C", "2023-01-05")], ITEMS: [item("A", 7)]})
+    assert [tuple(row) for row in report.collect()] == [("2023-01", 7, 7, 7, 7, True)]
+    assert not any(ITEMS.raw_table in file for file in report.inputFiles())
