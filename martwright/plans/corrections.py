@@ -11,7 +11,7 @@ from martwright.functions.dates import moment, month_label, order_month
 from martwright.models.catalog import WarehouseView
 from martwright.models.marts import mart_orders
 from martwright.operators.cleaning import current_rows, read_values, stage
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, screen
 from martwright.runtime.scratch import materialize
 from martwright.schema import ITEMS, LANDED_AT, LINE_NO, ORDERS, Entity, kind_of
 from martwright.sources.export import Export
@@ -57,7 +57,7 @@ def update_order_mart(export: Export, mart: PartitionedTable, since: datetime) -
 def store_fact_by_month(export: Export, warehouse: Store) -> PartitionedTable:
     """Build the fact table by month, ready for `backfill_fact`."""
     fact = warehouse.partitioned("fact_order_items_by_month", by="order_month")
-    fact.replace(WarehouseView(export.spark, export.staged)["fact_order_items"])
+    fact.replace(WarehouseView.of(export)["fact_order_items"])
     return fact
 
 
@@ -80,5 +80,6 @@ def _order_mart_rows(raw_orders: DataFrame, raw_items: DataFrame, updated_after:
 
 def _of_orders(raw: DataFrame, order_ids: DataFrame) -> DataFrame:
     """The raw rows, still as written, whose order id reads as one of `order_ids`."""
-    keyed = raw.withColumn("_order", F.expr(parsing.as_id("order_id")))
-    return lookup(keyed, order_ids.toDF("_order"), "_order", "semi", nulls_match=True).drop("_order")
+    wanted = order_ids.toDF("_order")
+    candidates, _ = screen(raw.withColumn("_order", F.expr(parsing.as_id("order_id"))), wanted)
+    return lookup(candidates, wanted, "_order", "semi", nulls_match=True).drop("_order")

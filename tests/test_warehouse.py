@@ -12,6 +12,7 @@ from martwright.cli import main
 from martwright.models.catalog import MODELS, ROW_FLOORS, Model, WarehouseView
 from martwright.models.intermediate import int_payments_reviews
 from martwright.models.layout import ANY_KEYS, Layout
+from martwright.plans.corrections import _of_orders
 from martwright.plans.erasure import _blanked, expired_accounts
 from martwright.plans.grading import grade_export
 from martwright.plans.staging import load_staging
@@ -291,3 +292,11 @@ def test_an_order_with_very_many_items_is_not_gathered_in_one_task(spark, settin
 def test_the_parsed_copy_of_an_export_is_compressed_like_a_table(spark, tmp_path):
     (file,) = write_shop(spark, tmp_path).parsed_once().raw(ORDERS).inputFiles()
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_backfill_does_not_shuffle_the_rows_of_other_orders(spark, settings):
+    raw = spark.range(5_000).selectExpr("' o' || nullif(id, 0) AS order_id")
+    with settings(NO_BROADCASTS):
+        chosen = _of_orders(raw, spark.range(3).selectExpr("'O' || nullif(id, 0)"))
+        assert sum(shuffle_sizes(chosen)) < 100
+    assert_same_rows(chosen, [(None,), (" o1",), (" o2",)])
