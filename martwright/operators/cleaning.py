@@ -73,12 +73,17 @@ def drop_duplicate_rows(
     comparable = coerce_numerics(comparable)
     unique = distinct(comparable) if distinct else comparable.distinct()
     if digests:
-        # The hash skips nulls, so it is told where they are.
-        compared = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, sorted(unique.columns)))
-        unique = unique.selectExpr("*", f"struct(xxhash64(1, {compared}), xxhash64(2, {compared})) AS {ROW_DIGEST}")
+        unique = with_digest(unique, unique.columns)
     return unique.drop(*unreadable)
 
 
+def with_digest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a 128-bit hash of the `columns`, which tells rows apart without their values."""
+    # The hash skips nulls, so it is told where they are.
+    compared = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, sorted(columns)))
+    return rows.selectExpr("*", f"struct(xxhash64(1, {compared}), xxhash64(2, {compared})) AS {ROW_DIGEST}")
+
+
 def normalize_keys(rows: DataFrame) -> DataFrame:
     """Trim and upper-case the join keys. A blank key becomes the empty string."""
     return _rewrite(rows, {name: parsing.key_spelling(name) for name in _text_fields(rows, [Kind.ID])})

@@ -10,9 +10,10 @@ from martwright.functions.dates import month_label, order_month
 from martwright.models.catalog import AMOUNT_COLUMNS
 from martwright.models.intermediate import payments_per_order
 from martwright.models.marts import revenue_per_order
+from martwright.operators.cleaning import with_digest
 from martwright.operators.combine import stack
 from martwright.operators.keyed import with_unseen_key
-from martwright.schema import ITEMS, LINE_NO
+from martwright.schema import ITEMS, LINE_NO, ROW_DIGEST
 
 
 def control_totals(table_name: str, rows: DataFrame) -> tuple[int, Decimal | None]:
@@ -89,10 +90,14 @@ def amount_corrections(item_lines: DataFrame) -> DataFrame:
 
 
 def stale_months(stored_fact: DataFrame, fresh_fact: DataFrame) -> DataFrame:
-    """The months in which two builds of the fact table differ: what a backfill would add, remove and earn."""
+    """The months in which two builds of the fact table differ: what a backfill would add, remove and earn.
+
+    Rows are compared by a digest of all their columns, so that the ids need not be shuffled.
+    """
     both = stored_fact.withColumn("surplus", F.lit(-1)).unionByName(fresh_fact.withColumn("surplus", F.lit(1)))
     return (
-        both.groupBy(*fresh_fact.columns)
+        with_digest(both, fresh_fact.columns)
+        .groupBy("order_month", "item_total", ROW_DIGEST)
         .agg(F.sum("surplus").alias("surplus"))
         .where("surplus <> 0")
         .groupBy("order_month")

@@ -96,7 +96,7 @@ def mart_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the fact table of mid-2023 is out of date, to choose which are worth a backfill."""
     export = Export(spark, data_dir)
-    then, now = WarehouseView(spark, export.at(MID_2023).staged), WarehouseView(spark, export.staged)
+    then, now = WarehouseView.of(export.at(MID_2023)), WarehouseView.of(export)
     return stale_months(then["fact_order_items"], now["fact_order_items"])
 
 

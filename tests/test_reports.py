@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from martwright.analytics.sales import cube
+from martwright.quality.reconciliation import stale_months
 from martwright.queries import changes, drilldowns, predictions, quality, refresh, reports
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from tests.comparison import assert_same_rows, shuffle_sizes
@@ -199,3 +200,12 @@ def test_the_reconciled_tables_do_not_each_stage_the_items_again(run):
     report = run(quality.revenue_reconciliation, {ORDERS: [order("A", "C", "2023-01-05")], ITEMS: [item("A", 7)]})
     assert [tuple(row) for row in report.collect()] == [("2023-01", 7, 7, 7, 7, True)]
     assert not any(ITEMS.raw_table in file for file in report.inputFiles())
+
+
+def test_stale_months_see_a_change_in_any_column_without_shuffling_it(spark):
+    columns = ["string(id % 2) AS order_month", "id AS item_total"]
+    stored = spark.range(2_000).selectExpr(*columns, "repeat(sha(string(id)), 10) AS note")
+    fresh = spark.range(2_000).selectExpr(*columns, "repeat(sha(string(nullif(id, 3))), 10) AS note")
+    stale = stale_months(stored, fresh)
+    assert sum(shuffle_sizes(stale, "dataSize")) < 100 * 4_000
+    assert [tuple(row) for row in stale.collect()] == [("1", 1, 1, 0)]
