@@ -92,9 +92,13 @@ def int_payments_reviews(
     combinations are never built: both children are summarized first and the sum is multiplied.
     """
     pairs = layout.gather(orders, "order_id").groupBy("order_id", "customer_id").agg(F.count("*").alias("order_rows"))
-    summaries = payments_per_order(payments).join(reviews_per_order(reviews), "order_id", "full")
+    paid, reviewed = payments_per_order(payments), reviews_per_order(reviews)
+    if layout.hot_keys:
+        summaries = lookup(pairs, paid.join(reviewed, "order_id", "full"), "order_id")
+    else:
+        summaries = pairs.join(paid, "order_id", "left").join(reviewed, "order_id", "left")
     times_counted = "1" if count_payments_once else "order_rows * coalesce(review_rows, 1)"
-    return layout.join(pairs, summaries, "order_id").selectExpr(
+    return summaries.selectExpr(
         "order_id",
         "customer_id",
         f"CAST(paid * ({times_counted}) AS {TOTAL_TYPE}) AS total_paid",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import MANY_CHILDREN, has_hot_key, lookup
 from martwright.runtime.parallel import side_by_side
-from martwright.schema import ITEMS, ORDERS, PRODUCTS, SELLERS, Entity
+from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS, Entity
 
 # So many rows of one key are still well within the share of one task.
 TASK_ROWS = 250_000
@@ -15,6 +15,7 @@ TASK_ROWS = 250_000
 _KEY_LIMITS = (
     (ORDERS, "order_id", TASK_ROWS),
     (ITEMS, "order_id", TASK_ROWS),
+    (CUSTOMERS, "customer_id", TASK_ROWS),
     (PRODUCTS, "product_id", MANY_CHILDREN),
     (SELLERS, "seller_id", MANY_CHILDREN),
 )

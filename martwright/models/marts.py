@@ -74,14 +74,14 @@ def mart_customer(customers: DataFrame, orders: DataFrame, items: DataFrame, lay
             F.expr("sum(late_rows * coalesce(item_rows, 1)) AS late_rows"),
         )
     )
-    accounts = customers.groupBy("customer_id", "customer_unique_id").agg(
+    accounts = layout.gather(customers, "customer_id").groupBy("customer_id", "customer_unique_id").agg(
         F.min("customer_city").alias("customer_city"),
         F.min("customer_state").alias("customer_state"),
         F.round(F.avg("lat"), 5).alias("lat"),
         F.round(F.avg("lng"), 5).alias("lng"),
         F.count("*").alias("addresses"),
     )
-    return lookup(accounts, spending, "customer_id").select(
+    return layout.join(accounts, spending, "customer_id").select(
         "customer_id",
         "customer_unique_id",
         "customer_city",
@@ -95,10 +95,10 @@ def mart_customer(customers: DataFrame, orders: DataFrame, items: DataFrame, lay
     )
 
 
-def mart_delivery_reviews(orders: DataFrame, summaries: DataFrame) -> DataFrame:
+def mart_delivery_reviews(orders: DataFrame, summaries: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """The delivery outcome of each enriched order beside the sentiment of its reviews."""
     scores = summaries.select("order_id", "avg_review_score", "review_response_days")
-    return lookup(orders, scores, "order_id").select(
+    return layout.join(orders, scores, "order_id").select(
         "order_id",
         "customer_id",
         order_year(),
@@ -112,13 +112,17 @@ def mart_delivery_reviews(orders: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def mart_payments(summaries: DataFrame, orders: DataFrame) -> DataFrame:
+def mart_payments(summaries: DataFrame, orders: DataFrame, layout: Layout = ANY_KEYS) -> DataFrame:
     """The payment summary of each order with its purchase month and installment segment."""
-    # Every summary has an order row, given one undated row for the null id. An inner join is then enough,
-    # and unlike a left join it can be split where an order has very many rows.
     months = orders.dropna(subset="order_id").select("order_id", order_year(), order_month())
-    months = months.union(orders.sparkSession.sql("SELECT NULL, NULL, NULL"))
-    return lookup(summaries, months, "order_id", "inner", nulls_match=True).select(
+    if layout.hot_keys:
+        # Every summary has an order row, given one undated row for the null id. An inner join is then enough,
+        # and unlike a left join it can be split where an order has very many rows.
+        months = months.union(orders.sparkSession.sql("SELECT NULL, NULL, NULL"))
+        dated = lookup(summaries, months, "order_id", "inner", nulls_match=True)
+    else:
+        dated = summaries.join(months, "order_id", "left")
+    return dated.select(
         "order_id",
         "customer_id",
         "total_paid",

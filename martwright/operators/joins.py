@@ -92,14 +92,14 @@ def has_hot_key(rows: DataFrame, key: str, more_than: int) -> bool:
 
     Such a key stands out in a histogram of the keys' hashes, which costs a scan of the column and no real shuffle.
     """
-    if _fits_a_broadcast(rows):
+    if fits_a_broadcast(rows):
         return False
     bins = rows.groupBy(F.pmod(F.hash(quoted(key)), F.lit(KEY_BINS))).count()
     counts = [count for _, count in bins.collect()]
     return max(counts, default=0) - sum(counts) / KEY_BINS > more_than
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
+def fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of their size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

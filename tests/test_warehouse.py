@@ -19,6 +19,7 @@ from martwright.plans.staging import load_staging
 from martwright.plans.warehouse import BUILD_STEPS, build_warehouse, check_row_floors
 from martwright.queries import reports
 from martwright.queries.catalog import QUERIES
+from martwright.runtime.scratch import materialize
 from martwright.schema import CUSTOMERS, ENTITIES, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from martwright.sources.csv_files import read_csv
 from martwright.sources.export import Export
@@ -282,6 +283,18 @@ def test_even_keys_give_the_same_rows_in_fewer_shuffles(awkward_view, settings,
     assert_same_rows(even, split)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("int_payments_reviews", 3), ("mart_customer", 4), ("mart_delivery_reviews", 2), ("mart_payments", 2)],
+)
+def test_even_keys_shuffle_no_rows_twice_by_one_key(awkward_view, settings, name, shuffles):
+    inputs = [materialize(awkward_view[table]) for table in MODELS[name].inputs]
+    with settings(NO_BROADCASTS):
+        even, split = (MODELS[name].build(*inputs, layout=layout) for layout in (Layout(hot_keys=False), ANY_KEYS))
+        assert len(shuffle_sizes(even)) == shuffles
+    assert_same_rows(even, split)
+
+
 @pytest.mark.parametrize(("key", "is_hot"), [("id", False), ("least(id, 9)", True), ("IF(id < 9, id, NULL)", True)])
 def test_an_order_with_very_many_items_is_not_gathered_in_one_task(spark, settings, key, is_hot):
     with settings(NO_BROADCASTS):
@@ -300,3 +313,27 @@ def test_a_backfill_does_not_shuffle_the_rows_of_other_orders(spark, settings):
         chosen = _of_orders(raw, spark.range(3).selectExpr("'O' || nullif(id, 0)"))
         assert sum(shuffle_sizes(chosen)) < 100
     assert_same_rows(chosen, [(None,), (" o1",), (" o2",)])
+
+
+def test_a_large_build_joins_the_rows_of_an_order_where_they_lie(spark, awkward_tables, awkward_view, settings):
+    staging, warehouse = Store.scratch(spark), Store.scratch(spark)
+    load_staging(Export(spark, awkward_tables), staging)
+    shuffles, given = {}, []
+
+    def watched(name: str) -> Model:
+        def build(*inputs, layout):
+            given.extend(inputs)
+            shuffles[name] = shuffle_sizes(MODELS[name].apply(inputs, lambda: layout))
+            return MODELS[name].apply(inputs, lambda: layout)
+
+        return Model(build, MODELS[name].inputs)
+
+    names = ["fact_order_items", "mart_delivery_reviews", "mart_payments"]
+    with settings(NO_BROADCASTS):
+        build_warehouse(staging, warehouse, MODELS | {name: watched(name) for name in names})
+    assert shuffles == {name: [] for name in names}
+    assert not any(rows.storageLevel.useMemory for rows in given)
+    for name in MODELS:
+        # Coordinates are rounded to five places there, and the order in which doubles are added decides a tie.
+        tolerance = 1.1e-5 if name == "mart_customer" else 1e-7
+        assert_same_rows(warehouse.table(name).read(), awkward_view[name], tolerance)
