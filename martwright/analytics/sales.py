@@ -77,20 +77,25 @@ def cube(fact: DataFrame) -> DataFrame:
     per_order = fact.groupBy(*dimensions, "order_id").agg(
         F.count("*").alias("item_rows"), total("item_total").alias("revenue")
     )
+    # The sorts get tasks of their own. Those that derive the fact rows still hold all sides of their joins.
+    per_order = per_order.withColumn("order_hash", F.hash("order_id")).repartition("order_hash")
     # Every subset of three dimensions begins one of their rotations, so three sorts serve all eight.
-    firsts = {}
+    marked, unmarked_levels = per_order.withColumn("first_in", F.expr("IF(order_id IS NULL, NULL, 0)")), set(range(8))
     for turn in range(3):
         rotation = dimensions[turn:] + dimensions[:turn]
-        in_order = Window.partitionBy("order_id").orderBy(*rotation)
+        in_order = Window.partitionBy("order_hash", "order_id").orderBy(*rotation)
+        first_in = F.col("first_in")
         for kept in range(4):
             level = sum(4 >> dimensions.index(name) for name in rotation[kept:])
-            group = F.struct(F.lit(True), *rotation[:kept])
-            firsts.setdefault(level, ~F.lag(group).over(in_order).eqNullSafe(group))
-    first_in = sum(is_first.cast("int") * (1 << level) for level, is_first in firsts.items())
+            if level in unmarked_levels:
+                unmarked_levels.remove(level)
+                group = F.struct(F.lit(True), *rotation[:kept])
+                first_in += (~F.lag(group).over(in_order).eqNullSafe(group)).cast("int") * (1 << level)
+        # Only these bits go into the next sort, not the groups that were compared.
+        marked = marked.withColumn("first_in", first_in)
     counts = (F.expr(f"count_if(getbit(first_in, {level}) = 1)") for level in range(8))
     return (
-        per_order.withColumn("first_in", F.when(F.col("order_id").isNotNull(), first_in))
-        .cube(*dimensions)
+        marked.cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
             F.sum("item_rows").alias("item_rows"),

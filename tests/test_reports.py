@@ -9,7 +9,7 @@ from martwright.analytics.sales import cube
 from martwright.quality.reconciliation import stale_months
 from martwright.queries import changes, drilldowns, predictions, quality, refresh, reports
 from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
-from tests.comparison import assert_same_rows, shuffle_sizes
+from tests.comparison import assert_same_rows, final_plan, shuffle_sizes
 
 
 @pytest.fixture
@@ -209,3 +209,12 @@ def test_stale_months_see_a_change_in_any_column_without_shuffling_it(spark):
     stale = stale_months(stored, fresh)
     assert sum(shuffle_sizes(stale, "dataSize")) < 100 * 4_000
     assert [tuple(row) for row in stale.collect()] == [("1", 1, 1, 0)]
+
+
+def test_the_cube_does_not_sort_in_the_tasks_that_made_its_rows(spark):
+    columns = ["2020 AS order_year", "string(id % 2) AS product_category_name", "'late' AS delivery_status"]
+    fact = spark.range(12).selectExpr(*columns, "string(id % 3) AS order_id", "1.00 AS item_total")
+    totals = cube(fact.repartition("order_id"))
+    below_the_sorts = final_plan(totals).rpartition("Window")[2]
+    assert below_the_sorts.index("Exchange") < below_the_sorts.index("HashAggregate")
+    assert_same_rows(totals.where("rollup_level = 7").select("item_rows", "total_orders"), [(12, 3)])
