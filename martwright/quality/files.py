@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import csv_text, parsing
 from martwright.runtime.literals import literal_table
-from martwright.runtime.paths import visible_names
+from martwright.runtime.paths import child, holds_data, visible_names
 from martwright.schema import ID_FIELDS, MONEY_WORDS, TEXT_DESPITE_NAME, TIME_WORDS, Entity, Kind
 from martwright.sources.csv_records import read_lines, to_records
 from martwright.sources.inbox import is_file_of
@@ -16,27 +16,23 @@ from martwright.sources.inbox import is_file_of
 KINDS_BY_NAME = {"id": Kind.ID, "time": Kind.TIME, "number": Kind.MONEY, "text": Kind.TEXT}
 
 
-def folder_shapes(spark: SparkSession, folder: str) -> DataFrame:
+def folder_shapes(spark: SparkSession, folder: str, with_parts: bool = False) -> DataFrame:
     """The number of records and the header of each file named *.csv in a folder; null for a broken one.
 
     Files may have any size, and a large one is read by many tasks. Like Spark, this overlooks names that start
     with a dot or an underscore. A line break inside a column name is reported as a line feed.
+
+    If `with_parts` is set, a folder named *.csv, as Spark writes one, counts as a file too. It is broken if one of
+    its parts is, or if their headers differ.
     """
-    names = [(name,) for name in visible_names(spark, folder, files_only=True) if name.endswith(".csv")]
-    lines = read_lines(spark, folder, pathGlobFilter="*.csv")
-    # Beyond the split that holds the header only the structure matters, which is far less to shuffle.
-    needed = F.when(F.col("block") == 0, F.col("text")).otherwise(csv_text.outline(F.col("text")))
-    records = to_records(lines.withColumn("text", needed))
-    widths = records.selectExpr("file", "IF(is_header, values, NULL) AS header", "array_size(values) AS width")
-    files = widths.groupBy(*widths.columns).count().groupBy("file")
-    sound = files.agg(
-        F.expr("sum(count) - 1 AS row_count"),
-        F.max("header").alias("header"),
-        F.expr("bool_and(width IS NOT NULL) AND max(width) = array_size(max(header)) AS is_sound"),
-    ).where("is_sound")
-    name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))")
-    listed = literal_table(spark, names, "file_name string")
-    return listed.join(sound.withColumn("file_name", name), "file_name", "left").selectExpr(
+    files = [name for name in visible_names(spark, folder, files_only=True) if name.endswith(".csv")]
+    others = sorted(set(visible_names(spark, folder)).difference(files)) if with_parts else []
+    folders = [name for name in others if name.endswith(".csv") and holds_data(spark, child(folder, name))]
+    sound = _sound_shapes(read_lines(spark, folder, pathGlobFilter="*.csv"), name_place=-1)
+    if folders:
+        sound = sound.union(_sound_shapes(read_lines(spark, child(folder, "*.csv/*")), name_place=-2))
+    listed = literal_table(spark, [(name,) for name in files + folders], "file_name string")
+    return listed.join(sound, "file_name", "left").selectExpr(
         "file_name",
         "IF(is_sound, 'ok', 'broken') AS status",
         "row_count",
@@ -102,6 +98,27 @@ def values_kept_by_name(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _sound_shapes(lines: DataFrame, name_place: int) -> DataFrame:
+    """The `row_count` and `header` under each unbroken `file_name`, which is that segment of the files' paths."""
+    # Beyond the split that holds the header only the structure matters, which is far less to shuffle.
+    needed = F.when(F.col("block") == 0, F.col("text")).otherwise(csv_text.outline(F.col("text")))
+    records = to_records(lines.withColumn("text", needed))
+    widths = records.selectExpr("file", "IF(is_header, values, NULL) AS header", "array_size(values) AS width")
+    files = widths.groupBy(*widths.columns).count().groupBy("file")
+    parts = files.agg(
+        F.expr("sum(count) - 1 AS row_count"),
+        F.max("header").alias("header"),
+        F.expr("bool_and(width IS NOT NULL) AND max(width) = array_size(max(header)) AS is_sound"),
+    )
+    name = F.expr(f"url_decode(replace(split_part(file, '/', {name_place}), '+', '%2B')) AS file_name")
+    shapes = parts.groupBy(name).agg(
+        F.sum("row_count").alias("row_count"),
+        F.max("header").alias("header"),
+        F.expr("bool_and(is_sound IS TRUE) AND min(header) = max(header) AS is_sound"),
+    )
+    return shapes.where("is_sound")
+
+
 def _kind_by_name(name: Column) -> Column:
     return (
         F.when(name.isin(*ID_FIELDS), "id")

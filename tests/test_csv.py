@@ -120,6 +120,32 @@ def test_a_folder_read_in_splits_has_the_shapes_of_its_whole_files(spark, tmp_pa
     assert_same_rows(folder_shapes(spark, str(tmp_path)), whole)
 
 
+def test_a_folder_of_parts_is_profiled_as_one_file_on_request(spark, tmp_path):
+    # The damaged parts are made up for the test.
+    texts = {
+        "single.csv": "a\n1\n",
+        "in +parts.csv/0": "a,b\n",
+        "in +parts.csv/1": 'a,b\n"x\ny",1\na,b\n',
+        "in +parts.csv/2.csv": "a,b\nshort\n",
+        "in +parts.csv/_hidden": '"',
+        "quote.csv/0": "a\n1\n",
+        "quote.csv/1": 'a\n"\n',
+        "wide.csv/0": "a\n1\n",
+        "wide.csv/1": "a\n1,2\n",
+        "headers.csv/0": "a\n1\n",
+        "headers.csv/1": "b\n1\n",
+        "unfinished.csv/_started": "",
+        "other.csv.tmp/0": "a\n1\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    single, in_parts = ("single.csv", "ok", 1, 1, "a"), ("in +parts.csv", "ok", 3, 2, "a|b")
+    broken = [(f"{name}.csv", "broken", None, None, None) for name in ("quote", "wide", "headers")]
+    assert_same_rows(folder_shapes(spark, str(tmp_path), with_parts=True), [single, in_parts, *broken])
+    assert_same_rows(folder_shapes(spark, str(tmp_path)), [single])
+
+
 def test_inbox_reads_what_the_csv_module_writes(spark):
     records = [*hostile_rows(300), ['"' * 200_000, "x" * 200_000, ""]]
     text = io.StringIO()
